@@ -1,0 +1,101 @@
+"""Tables for dashboards, with exact distinct counts at every level."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.functions.money import money, total
+from tillhouse.operators.customers import customer_sales
+from tillhouse.operators.frames import as_rows, stack
+from tillhouse.star import Star
+
+CUBE_ATTRIBUTES = ("year", "region", "product_category", "customer_segment")
+_ACTIVE_DAYS = 28
+_SAME_WEEKDAY_LAST_YEAR = 364
+
+
+def revenue_cube(star: Star, attributes: Sequence[str] = CUBE_ATTRIBUTES) -> DataFrame:
+    """Revenue, units, orders and customers for every combination of the attributes, with all subtotals.
+
+    ``rolled_up`` has one bit per attribute that is totalled over, the first attribute being the highest.
+
+    A plain ``cube`` with two distinct counts would shuffle 48 copies of the facts. Here they are reduced
+    to one row per cell and invoice and one per cell and customer. All cells of an invoice or customer
+    then meet in one partition, where the subtotals are formed without shuffling them again.
+    """
+    sales = (
+        star.dated_sales.join(star.countries, "country_key")
+        .join(star.products, "product_key")
+        .join(star.customers, "customer_key")
+    )
+    counted = ["invoice_no", "customer_key"]
+    cells = sales.groupingSets([[*attributes, name] for name in counted], *attributes, *counted).agg(
+        F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units")
+    )
+
+    level = F.col("rolled_up")
+    kept = [F.when(F.getbit(level, F.lit(bit)) == 0, F.col(name)).alias(name) for bit, name in enumerate(attributes[::-1])]
+    of_customer = F.col("customer_key").isNotNull()
+    return (
+        cells.repartition(*counted)
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(attributes) - 1))))
+        .select(level, *kept, *counted, *[F.when(of_customer, F.col(name)).alias(name) for name in ("revenue", "units")])
+        .groupBy(level, *attributes, *counted)
+        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
+        .groupBy(level, *attributes)
+        .agg(
+            money(F.sum("revenue")).alias("revenue"),
+            F.sum("units").alias("units_sold"),
+            F.count("invoice_no").alias("orders"),
+            F.count("customer_key").alias("customers"),
+        )
+    )
+
+
+def rolling_daily_kpis(star: Star) -> DataFrame:
+    """Every calendar day's revenue and orders, trailing totals, active customers and last year's revenue.
+
+    The final windows see one row per day.
+    """
+    days = star.dates.select("full_date", F.lit(True).alias("in_calendar"))
+    sales = star.dated_sales.groupBy("full_date").agg(
+        F.sum("total_amount").alias("revenue"), F.count_distinct("invoice_no").alias("orders")
+    )
+    timeline = (
+        stack([days, sales, _active_customer_changes(star)])
+        .groupBy("full_date")
+        .agg(
+            F.bool_or("in_calendar").alias("in_calendar"),
+            F.when(F.bool_or("in_calendar"), money(total("revenue"))).alias("revenue"),
+            total("orders").alias("orders"),
+            total("change").alias("change"),
+        )
+    )
+    by_day = Window.orderBy(F.unix_date("full_date"))
+
+    def revenue_between(first: int, last: int) -> Column:
+        return money(F.sum("revenue").over(by_day.rangeBetween(first, last)))
+
+    figures = {
+        "revenue_7d": revenue_between(-6, 0),
+        "revenue_28d": revenue_between(-27, 0),
+        "customers_28d": F.sum("change").over(by_day),
+        "revenue_last_year": revenue_between(-_SAME_WEEKDAY_LAST_YEAR, -_SAME_WEEKDAY_LAST_YEAR),
+    }
+    return timeline.withColumns(figures).where("in_calendar").drop("in_calendar", "change")
+
+
+def _active_customer_changes(star: Star) -> DataFrame:
+    """+1 on each day a customer buys, and -1 when that purchase stops counting or a newer one takes over."""
+    day = F.col("full_date")
+    next_purchase = F.lead(day).over(Window.partitionBy("customer_key").orderBy(day))
+    return (
+        customer_sales(star)
+        .select("customer_key", day)
+        .distinct()
+        .withColumn("until", F.least(next_purchase, F.date_add(day, _ACTIVE_DAYS)))
+        .select(as_rows([{"full_date": day, "change": 1}, {"full_date": F.col("until"), "change": -1}]))
+    )
