@@ -18,11 +18,12 @@ _MEASURES = ("recency_days", "frequency", "monetary")
 def customer_clusters(star: Star, clusters: int = 4, seed: int = 7) -> DataFrame:
     """Run k-means on the standardized logarithms of the three measures. Clusters are numbered by rising mean spend."""
     measures = materialize(rfm_measures(star), "rfm-measures")
-    if measures.isEmpty():
+    logarithms = F.array(*[F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES])
+    clusters = measures.select(logarithms).distinct().limit(clusters).count()
+    if clusters < 2:
         return measures.withColumn("cluster_id", F.lit(0))
 
-    logarithms = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
-    points = measures.withColumn("logarithms", array_to_vector(F.array(*logarithms)))
+    points = measures.withColumn("logarithms", array_to_vector(logarithms))
     points = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(points).transform(points)
     assigned = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points).transform(points)
 

@@ -44,6 +44,7 @@ class _Baskets:
     count: int
     min_baskets: int
     giants: list[str]
+    other_long_ones: DataFrame | None
     products: DataFrame
     items: DataFrame
 
@@ -104,10 +105,13 @@ def _baskets(sales: DataFrame, min_baskets: int, min_share: Decimal, sizes: Work
         raise ValueError("min_baskets must be at least 1")
     contents = materialize(sales.select("invoice_no", "product_key").distinct(), "baskets")
     lengths = contents.groupBy("invoice_no").count()
-    longest = lengths.where(F.col("count") > sizes.products_per_block).orderBy(F.desc("count"), "invoice_no")
-    count, candidates = run_together(sales.sparkSession, lengths.count, lambda: longest.take(_MAX_GIANTS))
+    long_ones = lengths.where(F.col("count") > sizes.products_per_block)
+    count, longest = run_together(
+        sales.sparkSession, lengths.count, lambda: long_ones.orderBy(F.desc("count"), "invoice_no").take(_MAX_GIANTS + 1)
+    )
     min_baskets = max(min_baskets, ceil(min_share * count))
-    giants = [basket.invoice_no for basket in candidates[: min_baskets - 1]]
+    giants = [basket.invoice_no for basket in longest[: min(min_baskets - 1, _MAX_GIANTS)]]
+    others = materialize(long_ones.select("invoice_no"), "long-baskets") if len(longest) > len(giants) else None
 
     giant_bits = [F.when(F.col("invoice_no") == giant, 2**bit) for bit, giant in enumerate(giants)]
     frequent = (
@@ -116,7 +120,7 @@ def _baskets(sales: DataFrame, min_baskets: int, min_share: Decimal, sizes: Work
         .where(F.col("baskets") >= min_baskets)
     )
     products = number_rows(frequent, ["baskets", "product_key"], "item").withColumn("item", F.col("item").cast("int"))
-    return _Baskets(count, min_baskets, giants, products, lookup(contents, products, ["product_key"]))
+    return _Baskets(count, min_baskets, giants, others, products, lookup(contents, products, ["product_key"]))
 
 
 def _frequent_pairs(baskets: _Baskets, sizes: WorkSizes) -> DataFrame:
@@ -128,7 +132,7 @@ def _frequent_pairs(baskets: _Baskets, sizes: WorkSizes) -> DataFrame:
         "invoice_no", "item", F.pmod(F.hash("invoice_no"), tasks).alias("task"), needed.alias("needed")
     )
     tallies = (
-        _partner_lists(entries, sizes.products_per_block)
+        _partner_lists(entries, baskets.other_long_ones, sizes.products_per_block)
         .repartition("item", "task")
         .sortWithinPartitions("item")
         .mapInArrow(_partner_tally(), "item int, partner int, shared bigint")
@@ -146,28 +150,36 @@ def _frequent_pairs(baskets: _Baskets, sizes: WorkSizes) -> DataFrame:
     return counted.where(F.col("baskets") >= baskets.min_baskets)
 
 
-def _partner_lists(entries: DataFrame, block_size: int) -> DataFrame:
+def _partner_lists(entries: DataFrame, long_baskets: DataFrame | None, block_size: int) -> DataFrame:
     """Each basket entry with the more common items of its basket, in arrays of at most ``block_size``."""
+    if long_baskets is None:
+        return _within_blocks(_blocks(entries, "invoice_no"))
+    short = _blocks(lookup(entries, long_baskets, ["invoice_no"], "left_anti"), "invoice_no")
+
     place = F.row_number().over(Window.partitionBy("invoice_no").orderBy("item")) - 1
-    blocks = (
-        entries.withColumn("block", F.floor(place / block_size))
-        .groupBy("invoice_no", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "task", "needed"))).alias("entries"))
-        .withColumn("partners", F.col("entries.item"))
-    )
-    within_blocks = (
-        blocks.select(F.posexplode("entries").alias("position", "entry"), "partners")
-        .select("entry.*", _after_position("partners").alias("partners"))
-        .where(F.size("partners") > 0)
-    )
-    later_blocks = blocks.where(F.col("block") > 0).select("invoice_no", F.col("block").alias("later"), "partners")
+    cut = lookup(entries, long_baskets, ["invoice_no"], "left_semi").withColumn("block", F.floor(place / block_size))
+    blocks = materialize(_blocks(cut, "invoice_no", "block"), "basket-blocks")
     across_blocks = (
-        later_blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("later") - 1)))
+        blocks.where(F.col("block") > 0)
+        .select("invoice_no", "partners", F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block"))
         .join(blocks.drop("partners"), ["invoice_no", "block"])
-        .repartition("invoice_no", "block", "later")
+        .hint("rebalance")
         .select(F.inline("entries"), "partners")
     )
-    return within_blocks.unionByName(across_blocks)
+    return stack([_within_blocks(short), _within_blocks(blocks), across_blocks])
+
+
+def _blocks(entries: DataFrame, *keys: str) -> DataFrame:
+    gathered = F.sort_array(F.collect_list(F.struct("item", "task", "needed"))).alias("entries")
+    return entries.groupBy(*keys).agg(gathered).withColumn("partners", F.col("entries.item"))
+
+
+def _within_blocks(blocks: DataFrame) -> DataFrame:
+    return (
+        blocks.select(F.posexplode("entries").alias("position", "entry"), "partners")
+        .where(F.col("position") < F.size("partners") - 1)
+        .select("entry.*", _after_position("partners").alias("partners"))
+    )
 
 
 def _partner_tally() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

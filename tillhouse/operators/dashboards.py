@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,46 +10,58 @@ from tillhouse.operators.customers import customer_sales
 from tillhouse.operators.frames import as_rows, stack
 from tillhouse.star import Star
 
-CUBE_ATTRIBUTES = ("year", "region", "product_category", "customer_segment")
+_SETTING = {"year": 8, "region": 4, "customer_segment": 1}
+_CATEGORY_BIT = 2
+_SUMS = ("revenue", "units_sold")
 _ACTIVE_DAYS = 28
 _SAME_WEEKDAY_LAST_YEAR = 364
 
 
-def revenue_cube(star: Star, attributes: Sequence[str] = CUBE_ATTRIBUTES) -> DataFrame:
-    """Revenue, units, orders and customers for every combination of the attributes, with all subtotals.
+def revenue_cube(star: Star) -> DataFrame:
+    """Revenue, units, orders and customers per year, region, category and segment, with all subtotals.
 
-    ``rolled_up`` has one bit per attribute that is totalled over, the first attribute being the highest.
+    ``rolled_up`` adds 8, 4, 2 and 1 for those of the four attributes that a row totals over.
 
-    A plain ``cube`` with two distinct counts would shuffle 48 copies of the facts. Here they are reduced
-    to one row per cell and invoice and one per cell and customer. All cells of an invoice or customer
-    then meet in one partition, where the subtotals are formed without shuffling them again.
+    A plain ``cube`` with two distinct counts would shuffle 48 copies of the facts. But an invoice or a
+    customer has few *settings* of year, region and segment, and very many have the same ones. They are
+    counted per such pattern first, and only the patterns are multiplied into subtotals.
     """
-    sales = (
+    counted = ["invoice_no", "customer_key"]
+    cell = [*_SETTING, "product_category"]
+    setting = F.struct(*_SETTING)
+    is_sum = F.col("invoice_no").isNull() & F.col("customer_key").isNull()
+    cells = (
         star.dated_sales.join(star.countries, "country_key")
         .join(star.products, "product_key")
         .join(star.customers, "customer_key")
-    )
-    counted = ["invoice_no", "customer_key"]
-    cells = sales.groupingSets([[*attributes, name] for name in counted], *attributes, *counted).agg(
-        F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units")
+        .groupingSets([cell, [*cell, "invoice_no"], [*cell, "customer_key"]], *cell, *counted)
+        .agg(F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units_sold"))
+        # Sums belong to a single setting, so each cell's sums form a pattern of their own.
+        .withColumns({"owner": F.when(is_sum, setting), **{name: F.when(is_sum, F.col(name)) for name in _SUMS}})
     )
 
-    level = F.col("rolled_up")
-    kept = [F.when(F.getbit(level, F.lit(bit)) == 0, F.col(name)).alias(name) for bit, name in enumerate(attributes[::-1])]
-    of_customer = F.col("customer_key").isNotNull()
-    return (
-        cells.repartition(*counted)
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(attributes) - 1))))
-        .select(level, *kept, *counted, *[F.when(of_customer, F.col(name)).alias(name) for name in ("revenue", "units")])
-        .groupBy(level, *attributes, *counted)
-        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
-        .groupBy(level, *attributes)
+    owner = [*counted, "owner"]
+    patterns = (
+        cells.groupingSets([[*owner, "product_category"], owner], *owner, "product_category")
         .agg(
-            money(F.sum("revenue")).alias("revenue"),
-            F.sum("units").alias("units_sold"),
-            F.count("invoice_no").alias("orders"),
-            F.count("customer_key").alias("customers"),
+            (F.grouping("product_category") * _CATEGORY_BIT).alias("category_level"),
+            F.sort_array(F.collect_set(setting)).alias("settings"),
+            *_sums(*_SUMS),
         )
+        .groupBy("category_level", "product_category", "settings")
+        .agg(*_sums(*_SUMS), F.count("invoice_no").alias("orders"), F.count("customer_key").alias("customers"))
+    )
+
+    def subtotal(one: Column) -> Column:
+        return F.struct(*[F.when(F.col("level").bitwiseAND(bit) == 0, one[name]).alias(name) for name, bit in _SETTING.items()])
+
+    levels = [level for level in range(16) if not level & _CATEGORY_BIT]
+    return (
+        patterns.withColumn("level", F.explode(F.lit(levels)))
+        .select("*", F.inline(F.array_distinct(F.transform("settings", subtotal))))
+        .withColumn("rolled_up", F.col("level") + F.col("category_level"))
+        .groupBy("rolled_up", "year", "region", "product_category", "customer_segment")
+        .agg(money(F.sum("revenue")).alias("revenue"), *_sums("units_sold", "orders", "customers"))
     )
 
 
@@ -88,6 +98,10 @@ def rolling_daily_kpis(star: Star) -> DataFrame:
     return timeline.withColumns(figures).where("in_calendar").drop("in_calendar", "change")
 
 
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def _active_customer_changes(star: Star) -> DataFrame:
     """+1 on each day a customer buys, and -1 when that purchase stops counting or a newer one takes over."""
     day = F.col("full_date")

@@ -34,30 +34,25 @@ def with_ranks(rows: DataFrame, **ranks: Rank) -> DataFrame:
 
 def ranked_query(query: str, **ranks: Rank) -> str:
     """The Spark SQL that adds one column per named rank to the result of ``query``."""
-    joins = "".join(_rank_join(name, rank) for name, rank in ranks.items())
-    return f"WITH unranked AS ({query}) SELECT unranked.*, {', '.join(ranks)} FROM unranked {joins}"
+    columns = ", ".join(f"1 + {name}_bands._above + {name}_values._above AS {name}" for name in ranks)
+    joins = "".join(_rank_joins(name, rank) for name, rank in ranks.items())
+    return f"WITH unranked AS ({query}) SELECT unranked.*, {columns} FROM unranked {joins}"
 
 
-def _rank_join(name: str, rank: Rank) -> str:
+def _rank_joins(name: str, rank: Rank) -> str:
     scope = f"struct({', '.join(rank.within)})" if rank.within else "true"
+    band = f"floor(signum({rank.measure}) * log1p(abs({rank.measure})) * {_BANDS_PER_LOG_UNIT})"
+    values = f"(SELECT {scope} AS _scope, {band} AS _band, {rank.measure} AS _value FROM unranked)"
     return f"""
         LEFT JOIN (
-            WITH tallies AS (
-                SELECT _scope, _value, count(*) AS _ties,
-                       floor(signum(_value) * log1p(abs(_value)) * {_BANDS_PER_LOG_UNIT}) AS _band
-                FROM (SELECT {scope} AS _scope, {rank.measure} AS _value FROM unranked)
-                GROUP BY _scope, _value
-            ), bands AS (
-                SELECT _scope, _band,
-                       sum(sum(_ties)) OVER (PARTITION BY _scope ORDER BY _band DESC) - sum(_ties) AS _above
-                FROM tallies
-                GROUP BY _scope, _band
-            ), in_band AS (
-                SELECT _scope, _band, _value,
-                       sum(_ties) OVER (PARTITION BY _scope, _band ORDER BY _value DESC) - _ties AS _above
-                FROM tallies
-            )
-            SELECT in_band._scope, _value, 1 + bands._above + in_band._above AS {name}
-            FROM in_band JOIN bands ON in_band._scope <=> bands._scope AND in_band._band <=> bands._band
-        ) AS {name}_of ON {name}_of._scope <=> {scope} AND {name}_of._value <=> {rank.measure}
+            SELECT _scope, _band, sum(count(*)) OVER (PARTITION BY _scope ORDER BY _band DESC) - count(*) AS _above
+            FROM {values}
+            GROUP BY _scope, _band
+        ) AS {name}_bands ON {name}_bands._scope <=> {scope} AND {name}_bands._band <=> {band}
+        LEFT JOIN (
+            SELECT _scope, _value,
+                   sum(count(*)) OVER (PARTITION BY _scope, _band ORDER BY _value DESC) - count(*) AS _above
+            FROM {values}
+            GROUP BY _scope, _band, _value
+        ) AS {name}_values ON {name}_values._scope <=> {scope} AND {name}_values._value <=> {rank.measure}
     """

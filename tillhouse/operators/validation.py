@@ -175,13 +175,14 @@ def missing_members(star: Star) -> DataFrame:
 
     Facts are counted per key first, so only distinct keys are shuffled and joined.
     """
-    keys = [dimension.key for dimension in DIMENSIONS]
-    used = star.facts.unpivot([], keys, "key_name", "key").groupBy("key_name", "key").agg(F.count("*").alias("facts"))
-    members = stack(
-        star.table(dimension.table).select(F.lit(dimension.key).alias("key_name"), F.col(dimension.key).alias("key"))
+    return stack(
+        star.facts.groupBy(dimension.key)
+        .count()
+        .join(star.table(dimension.table), dimension.key, "left_anti")
+        .select(F.lit(dimension.key), dimension.key, "count")
+        .toDF("key_name", "key", "facts")
         for dimension in DIMENSIONS
     )
-    return used.join(members, ["key_name", "key"], "left_anti")
 
 
 def orphan_keys(star: Star) -> DataFrame:

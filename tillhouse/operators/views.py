@@ -22,18 +22,11 @@ MONTHLY_TOTALS = f"""
 # the lowest of their keys, so that the text joins the totals and is never shuffled with the facts.
 PRODUCT_TOTALS = f"""
     WITH products AS (
-        SELECT product_key, stock_code, description, product_category FROM {{dim_product}}
+        SELECT product_key, struct(stock_code, description, product_category) AS product FROM {{dim_product}}
     ), repeated AS (
-        SELECT stock_code, description, product_category, min(product_key) AS first_key
-        FROM products
-        GROUP BY stock_code, description, product_category
-        HAVING count(*) > 1
+        SELECT product, min(product_key) AS first_key FROM products GROUP BY product HAVING count(*) > 1
     ), twins AS (
-        SELECT product_key, first_key
-        FROM products JOIN repeated
-          ON products.stock_code <=> repeated.stock_code
-         AND products.description <=> repeated.description
-         AND products.product_category <=> repeated.product_category
+        SELECT product_key, first_key FROM products JOIN repeated USING (product)
     ), totals AS (
         SELECT coalesce(first_key, product_key) AS product_key,
                CAST(sum(total_amount) AS {MONEY}) AS revenue,
@@ -44,7 +37,7 @@ PRODUCT_TOTALS = f"""
         WHERE NOT is_return
         GROUP BY coalesce(first_key, product_key)
     )
-    SELECT stock_code, description, product_category, revenue, units_sold, orders, avg_unit_price
+    SELECT product.*, revenue, units_sold, orders, avg_unit_price
     FROM totals JOIN products USING (product_key)
 """
 

@@ -6,3 +6,25 @@ to a scratch folder that lasts as long as the Spark application.
 Where SQL can state the result of a query ``name``, the constant ``NAME_SQL`` beside it does so in
 DuckDB's dialect. It is written for clarity, not speed, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, getmodule, isfunction
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__) if found.name != "sql_parts"]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if getmodule(function) is module and not name.startswith("_")
+    }

@@ -79,38 +79,39 @@ def parse_records(lines: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT
     """
     carried = [name for name in lines.columns if name != "raw_line"]
     text = F.col("line_text")
-    decoded = lines.select(*carried, F.decode("raw_line", export_format.encoding).alias("line_text"))
-    # A generator keeps Catalyst from copying the costly parsing into every filter that follows.
-    fields = decoded.select("*", F.inline(F.array(F.from_csv(text, _FIELDS, _CSV_OPTIONS)))).withColumns(
-        {name: F.when(~F.col(name).isin(*export_format.null_tokens), F.col(name)) for name in EXPORT_COLUMNS}
-    )
-
+    written = {name: F.col(f"record.{name}") for name in EXPORT_COLUMNS}
     values = {
         "quantity": _whole_number("quantity"),
         "invoice_date": _zoneless_time("invoice_date", export_format.time_format),
         "unit_price": _plain_decimal("unit_price"),
         "customer_id": _whole_number("customer_id"),
     }
-    typed = F.explode(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))).alias("typed")
 
     def invalid(name: str) -> Column:
-        return F.col(name).isNotNull() & F.col(f"typed.{name}").isNull()
+        return F.col(name).isNotNull() & F.col(f"typed_{name}").isNull()
 
     faults = {
-        "field_count": F.col("malformed").isNotNull(),
+        "field_count": F.col("record.malformed").isNotNull(),
         "bad_quantity": invalid("quantity"),
         "bad_date": invalid("invoice_date"),
         "bad_price": invalid("unit_price"),
         "bad_customer": invalid("customer_id"),
     }
     skipped = (text == "") | text.startswith(export_format.header_start)
-    reason = F.when(~skipped, first_label(faults))
-    return fields.select("*", typed).select(
-        *carried,
-        *[f"typed.{name}" if name in values else name for name in EXPORT_COLUMNS],
-        skipped.alias("skipped"),
-        F.when(reason.isNotNull(), text).alias("line_text"),
-        reason.alias("reason"),
+    return (
+        lines.select(*carried, F.decode("raw_line", export_format.encoding).alias("line_text"))
+        .withColumn("record", F.from_csv(text, _FIELDS, _CSV_OPTIONS))
+        .withColumns({name: F.when(~field.isin(*export_format.null_tokens), field) for name, field in written.items()})
+        .withColumns({f"typed_{name}": value for name, value in values.items()})
+        # Filters on a generator's output stay above it. Catalyst would otherwise copy all the parsing into them.
+        .withColumn("reason", F.explode(F.array(F.when(~skipped, first_label(faults)))))
+        .select(
+            *carried,
+            *[F.col(f"typed_{name}").alias(name) if name in values else name for name in EXPORT_COLUMNS],
+            skipped.alias("skipped"),
+            F.when(F.col("reason").isNotNull(), text).alias("line_text"),
+            "reason",
+        )
     )
 
 

@@ -31,13 +31,17 @@ class Database:
         return cls(spark, _settings(spark))
 
     @classmethod
-    def configured_or_embedded(cls, spark: SparkSession) -> Database:
-        """The configured database. A local session without one gets an in-memory Derby that only its process sees."""
-        if _settings(spark) or spark.sparkContext.master.partition("[")[0] != "local":
-            return cls.configured(spark)
-        # Derby would otherwise leave its log in the working directory.
+    def embedded(cls, spark: SparkSession, name: str = "tillhouse") -> Database:
+        """An in-memory Derby database. It opens no port, so only a session that runs in one process can use it."""
+        # Derby would otherwise leave its log in the working directory. It checks no credentials.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, {"url": "jdbc:derby:memory:tillhouse;create=true", "user": "app", "password": "unused"})
+        return cls(spark, {"url": f"jdbc:derby:memory:{name};create=true", "user": "app", "password": "unused"})
+
+    @classmethod
+    def configured_or_embedded(cls, spark: SparkSession) -> Database:
+        """The configured database, or an embedded one for a local session without any database setting."""
+        is_local = spark.sparkContext.master.partition("[")[0] == "local"
+        return cls.embedded(spark) if is_local and not _settings(spark) else cls.configured(spark)
 
     @property
     def connections(self) -> int:
@@ -64,7 +68,7 @@ class Database:
 
         Give a whole-number column as ``split_by`` where the result is large: ranges of it are then read in parallel.
         """
-        options = {"fetchsize": BATCH_ROWS, **self.options, "dbtable": f"({sql}) result_rows"}
+        options = {"fetchsize": BATCH_ROWS, "preferTimestampNTZ": True, **self.options, "dbtable": f"({sql}) q"}
         if split_by:
             key = self.quoted(split_by)
             low, high = self.query(f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM ({sql}) all_rows").first()

@@ -86,7 +86,8 @@ class Release:
         schema = StructType.fromJson(table["schema"])
         folders = [folder for folder, part in table["folders"].items() if parts is None or part in parts]
         if not folders:
-            return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
+            # The limit tells the optimizer that there is nothing to read.
+            return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).parquet(*[f"{self.warehouse.root}/{folder}" for folder in folders])
 
     def star(self) -> Star:

@@ -19,6 +19,8 @@ from tillhouse.sources.csv_export import file_lines, restore_files
 from tillhouse.sources.scratch import job_scratch, scratch_path
 from tillhouse.sources.warehouse import Draft, Warehouse
 
+_MIN_ROWS_PER_FILE = 25_000
+
 # Used where the session does not say otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,7 +44,7 @@ def arriving_csv_lines(spark: SparkSession, folder: str, files_per_batch: int |
 def replay(rows: DataFrame, batches: int) -> DataFrame:
     """Stream a stored table in about so many batches, as in a backfill."""
     spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "arrivals")
-    rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+    rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches)).parquet(folder)
     files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
     return arriving_rows(spark, folder, rows.schema, ceil(len(files) / batches))
 
@@ -50,7 +52,7 @@ def replay(rows: DataFrame, batches: int) -> DataFrame:
 def replay_csv(archive: DataFrame, batches: int) -> DataFrame:
     """Stream archived CSV lines as arriving files, in about so many batches."""
     spark = archive.sparkSession
-    folder = restore_files(archive, scratch_path(spark, "arrivals"), ceil(archive.count() / batches))
+    folder = restore_files(archive, scratch_path(spark, "arrivals"), _rows_per_file(archive, batches))
     return arriving_csv_lines(spark, folder, ceil(len(spark.read.text(folder).inputFiles()) / batches))
 
 
@@ -119,3 +121,10 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 
 def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+
+
+def _rows_per_file(rows: DataFrame, batches: int) -> int:
+    """Small enough that every core gets a file of each batch, as long as the files stay worth opening."""
+    per_batch = ceil(rows.count() / batches)
+    files = min(max(per_batch // _MIN_ROWS_PER_FILE, 1), rows.sparkSession.sparkContext.defaultParallelism)
+    return ceil(per_batch / files)
