@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from math import isclose
 
 import duckdb
@@ -14,6 +15,19 @@ TABLES = ("invoice_lines", "invoice_csv", "delta_lines", *STORED_NAMES.values())
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+@dataclass(frozen=True)
+class Result:
+    """Column names with their Spark types, the rows and, from Spark, the plan that was run."""
+
+    types: list[tuple[str, str]]
+    rows: list[Sequence]
+    plan: str = ""
+
+    def column(self, name: str) -> list:
+        position = list(dict(self.types)).index(name)
+        return [row[position] for row in self.rows]
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -22,13 +36,15 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The same columns, types and rows, in any order of rows."""
+def result_of(rows: DataFrame) -> Result:
+    return Result(rows.dtypes, rows.collect(), rows._jdf.queryExecution().executedPlan().toString())
+
+
+def result_of_statement(statement: str, data_dir: str) -> Result:
     with connect(data_dir) as connection:
-        expected = connection.sql(statement)
-        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result.collect(), expected.fetchall())
+        relation = connection.sql(statement)
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
+        return Result(list(zip(relation.columns, types)), relation.fetchall())
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
