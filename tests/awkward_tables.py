@@ -28,7 +28,7 @@ SCHEMAS = {
 
 INVOICES = [str(number) for number in range(581400, 581500)]
 CODES = [str(number) for number in range(10, 40)]
-ODD_CODES = [None, "", " ", "10a", "10A", "10A ", "\t10", "POST", "post", "M", "m", "POST ", "é1", "\U0001f381", "7" * 51]
+ODD_CODES = [None, "", " ", "10a", "10A", "10A ", "\t10", "POST", "post", "M", "m", "POST ", "é1", "🎁", "7" * 51]
 DESCRIPTIONS = [f"{colour} {thing}" for colour in ("RED", "JADE", "RUST") for thing in ("MUG", "TIN", "DESIGN BAG")]
 ODD_DESCRIPTIONS = [None, "", " \t", "\xa0red mug\N{EM SPACE}", "RED  MUG", '7" café frame, red', "X" * 501]
 COUNTRIES = ["United Kingdom", "France", "Austria"]
@@ -105,7 +105,8 @@ def _lines(random: Random, count: int) -> list[dict]:
             "country": _pick(random, COUNTRIES, ODD_COUNTRIES),
         }
         if lines and random.random() < 0.4:
-            fresh = random.choice(lines) | {name: fresh[name] for name in random.sample(list(fresh), random.randrange(4))}
+            earlier, changed = random.choice(lines), random.sample(list(fresh), random.randrange(4))
+            fresh = earlier | {name: fresh[name] for name in changed}
         lines.append(fresh | {"source_order": position})
     return lines
 
@@ -124,7 +125,11 @@ def _archive(random: Random) -> list[dict]:
         csv.writer(text, lineterminator="\n").writerow(line[name] for name in RAW_LINES.names[1:])
     records = [CSV_HEADER, *text.getvalue().split("\n"), *ODD_RECORDS, *ODD_RECORDS]
     return [
-        {"source_order": 3 * place, "file_name": f"part {place // 200}.csv", "raw_line": record.encode("latin-1", "replace")}
+        {
+            "source_order": 3 * place,
+            "file_name": f"part {place // 200}.csv",
+            "raw_line": record.encode("latin-1", "replace"),
+        }
         for place, record in enumerate(records)
     ]
 

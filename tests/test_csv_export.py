@@ -53,11 +53,13 @@ def test_places_do_not_depend_on_how_files_are_split(spark, tmp_path, split_byte
         (tmp_path / name).write_bytes("\r\n".join([CSV_HEADER, "", *records]).encode())
         expected += [(earlier_lines + number, number, f"{name}:{number}") for number in range(3, count + 3)]
         earlier_lines += count + 2
-    assert values(readable(read_records(session, str(tmp_path))), "source_order", "line_number", "invoice_no") == expected
+    lines = readable(read_records(session, str(tmp_path)))
+    assert values(lines, "source_order", "line_number", "invoice_no") == expected
 
 
 @pytest.mark.parametrize(
-    ("time_format", "text"), [("yyyy-MM-dd HH:mm:ss", "2024-01-02 09:00:05"), ("d MMM yyyy'T'H:mm:ss", "2 Jan 2024T9:00:05")]
+    ("time_format", "text"),
+    [("yyyy-MM-dd HH:mm:ss", "2024-01-02 09:00:05"), ("d MMM yyyy'T'H:mm:ss", "2 Jan 2024T9:00:05")],
 )
 def test_other_encodings_and_time_formats(spark, tmp_path, time_format, text):
     (tmp_path / "export.csv").write_text(f"1,10,ŁÓDŹ MUG,1,{text},1,7,Poland", "utf-8")

@@ -23,7 +23,8 @@ def database(spark):
 
 def test_a_load_replaces_the_table_and_changes_no_value(spark, database):
     export_fact(small_star(spark, [fact(invoice_no="old")]).facts, database)
-    extremes = fact(invoice_no=" é'1 ", unit_price=Decimal("99999999.99"), created_at=datetime(2024, 3, 10, 2, 30, 0, 7))
+    moment = datetime(2024, 3, 10, 2, 30, 0, 7)
+    extremes = fact(invoice_no=" é'1 ", unit_price=Decimal("99999999.99"), created_at=moment)
     facts = small_star(spark, [extremes, fact(customer_key=None, is_return=None, created_at=None)]).facts
     export_fact(facts, database)
     assert_same_rows(database.query("SELECT * FROM fact_sales", split_by="sales_id").collect(), facts.collect())

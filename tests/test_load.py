@@ -16,7 +16,8 @@ from tillhouse.sources.snapshots import write_snapshot
 @pytest.fixture
 def snapshot_of(spark, tmp_path):
     def write(*lines, day=1):
-        return write_snapshot(clean_transactions(raw(spark, *lines)), str(tmp_path / "snapshots"), datetime(2024, 2, day))
+        cleaned = clean_transactions(raw(spark, *lines))
+        return write_snapshot(cleaned, str(tmp_path / "snapshots"), datetime(2024, 2, day))
 
     return write
 
@@ -61,7 +62,9 @@ def test_new_dimension_keys_never_meet_old_facts(spark, snapshot_of, warehouse):
     assert warehouse.current().star().facts.isEmpty()
 
 
-@pytest.mark.parametrize(("table", "figure", "value"), [("fact_sales", "stored_rows", 1), ("dim_product", "orphan_rows", 1)])
+@pytest.mark.parametrize(
+    ("table", "figure", "value"), [("fact_sales", "stored_rows", 1), ("dim_product", "orphan_rows", 1)]
+)
 def test_a_damaged_load_is_reported_and_not_published(snapshot_of, warehouse, table, figure, value):
     job = load.FullLoad(snapshot_of(line(), line(stock_code="11")), warehouse)
     job.write_dimensions()

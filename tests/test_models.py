@@ -52,7 +52,8 @@ def test_clusters_are_tight_and_numbered_by_spend(spark, data_root, size):
 def test_fewer_distinct_customers_than_clusters(spark, amounts):
     facts = [fact(customer_key=key, total_amount=Decimal(amount)) for key, amount in enumerate(amounts)]
     found = customer_clusters(small_star(spark, [*facts, fact(customer_key=None)]))
-    assert values(found, "monetary", "cluster_id") == [(amount, sorted(set(amounts)).index(amount)) for amount in amounts]
+    by_spend = sorted(set(amounts))
+    assert values(found, "monetary", "cluster_id") == [(amount, by_spend.index(amount)) for amount in amounts]
 
 
 @pytest.mark.parametrize(("size", "accuracy"), [("sf0.01", 0.8), ("sf0.1", 0.9)])
@@ -72,7 +73,10 @@ def test_only_training_labels_are_predicted(spark):
         6: ("", None, "Garden"),
         10: ("NEVER SEEN", "Held out", "Garden"),
     }
-    members = [{"product_key": key, "description": text, "product_category": label} for key, (text, label, _) in products.items()]
+    members = [
+        {"product_key": key, "description": text, "product_category": label}
+        for key, (text, label, _) in products.items()
+    ]
     star = small_star(spark, [], dim_product=[*members, {"product_key": 7, "product_category": "Undescribed"}])
     predicted = dict(values(classify_products(star.products), "product_key", "predicted_category"))
     assert predicted == {key: expected for key, (*_, expected) in products.items()}
@@ -81,7 +85,8 @@ def test_only_training_labels_are_predicted(spark):
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_returning_customers_get_higher_chances(spark, data_root, size):
     customers = repeat_purchase_model(stored_star(spark, f"{data_root}/{size}")).collect()
-    returned, lapsed = (np.array([row.probability for row in customers if row.bought_again is it]) for it in (True, False))
+    returned = np.array([row.probability for row in customers if row.bought_again])
+    lapsed = np.array([row.probability for row in customers if not row.bought_again])
     area_under_curve = np.mean(np.sign(returned[:, None] - lapsed)) / 2 + 0.5
     assert area_under_curve >= 0.72
 
@@ -123,8 +128,16 @@ def test_recommendations_beat_the_best_sellers(spark, data_root):
 
 def test_lists_are_filled_from_the_whole_history_and_nothing_later(spark):
     owned = {1: range(30), 2: range(28), 3: [29]}
-    history = [sale(90, customer_key=key, product_key=one, invoice_no=f"{key}-{one}") for key in owned for one in owned[key]]
-    ignored = [sale(89, customer_key=3, product_key=99), sale(89, customer_key=4), sale(90, customer_key=None, product_key=98)]
+    history = [
+        sale(90, customer_key=customer, product_key=product, invoice_no=f"{customer}-{product}")
+        for customer, products in owned.items()
+        for product in products
+    ]
+    ignored = [
+        sale(89, customer_key=3, product_key=99),
+        sale(89, customer_key=4),
+        sale(90, customer_key=None, product_key=98),
+    ]
     found = product_recommendations(star_of_2024(spark, history + ignored))
     assert values(found, *found.columns) == [(2, 1, 29), (2, 2, 28), *[(3, key + 1, key) for key in range(10)]]
 
@@ -137,14 +150,19 @@ def test_the_forecast_beats_last_month_s_mean(spark, data_root):
     """
     baseline = dict(result_of_statement(statement, data_dir).rows)
     days = daily_revenue_forecast(stored_star(spark, data_dir)).collect()
-    errors = np.abs([(float(actual) - forecast, float(actual) - baseline.get(name, 0)) for name, _, actual, forecast in days])
+    errors = [np.abs(np.array([ours, baseline.get(name, 0)]) - float(actual)) for name, _, actual, ours in days]
     error, baseline_error = np.median(errors, axis=0)
     assert error <= 0.85 * baseline_error
 
 
 def test_a_weekly_rhythm_is_continued_whatever_happens_later(spark):
     history = [sale(age, total_amount=Decimal(10 * (age % 7))) for age in range(28, 28 * 12) if age % 7]
-    others = [sale(3, total_amount=Decimal(9999)), sale(360, product_key=2), sale(3, product_key=3), sale(350, product_key=4)]
+    others = [
+        sale(3, total_amount=Decimal(9999)),
+        sale(360, product_key=2),
+        sale(3, product_key=3),
+        sale(350, product_key=4),
+    ]
     products = [{"product_category": name} for name in ("Steady", "Discontinued", "New", None)]
     found = daily_revenue_forecast(star_of_2024(spark, history + others, dim_product=products)).drop("actual_revenue")
     expected = [

@@ -61,7 +61,8 @@ def test_running_aggregates_carry_across_slices(rows, records, operator, combine
         for record in members(records, group):
             seen += [] if record["amount"] is None else [record["amount"]]
             expected.append((record["position"], combine(seen) if seen else None))
-    assert values(operator(rows, ["kind"], ["position"], so_far=F.col("amount")), "position", "so_far") == sorted(expected)
+    found = operator(rows, ["kind"], ["position"], so_far=F.col("amount"))
+    assert values(found, "position", "so_far") == sorted(expected)
 
 
 @pytest.mark.parametrize("method", ["linear", "lower"])
@@ -69,7 +70,8 @@ def test_quantiles_are_exact(rows, records, method):
     fractions = {"least": 0.0, "p25": 0.25, "p50": 0.5, "most": 1.0}
     amounts = {group: [r["amount"] for r in members(records, group) if r["amount"] is not None] for group in GROUPS}
     expected = [(group, *np.quantile(amounts[group], list(fractions.values()), method=method)) for group in GROUPS]
-    assert_same_rows(ordering.exact_quantiles(rows, ["kind"], "amount", fractions, method == "linear").collect(), expected)
+    found = ordering.exact_quantiles(rows, ["kind"], "amount", fractions, interpolate=method == "linear")
+    assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("colours", [("red", "jade"), ("red",)])
@@ -94,9 +96,11 @@ def test_each_row_finds_its_step(rows, records, count):
 
 def test_ranks_are_exact_for_ties_neighbours_and_extremes(scattered):
     random = Random(5)
-    pence = [0, 0, 1, -1, 10**21, 10**21 + 1, -(10**21), *range(99_990, 100_010), *random.sample(range(-9999, 9999), 60)]
+    extremes, neighbours = [10**21, 10**21 + 1, -(10**21)], range(99_990, 100_010)
+    pence = [0, 0, 1, -1, *extremes, *neighbours, *random.sample(range(-9999, 9999), 60)]
     pairs = [(random.choice(GROUPS), Decimal(random.choice(pence)) / 100) for _ in range(300)]
-    rows = frame(scattered, [{"kind": kind, "amount": amount} for kind, amount in pairs], "kind string, amount decimal(22,2)")
+    records = [{"kind": kind, "amount": amount} for kind, amount in pairs]
+    rows = frame(scattered, records, "kind string, amount decimal(22,2)")
     expected = [
         (kind, amount, 1 + sum(a > amount for _, a in pairs), 1 + sum(a < amount and k == kind for k, a in pairs))
         for kind, amount in pairs

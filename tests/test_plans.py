@@ -41,7 +41,9 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["vw_product_performance", "vw_customer_summary", "product_category_rank", "rfm_scores"])
+@pytest.mark.parametrize(
+    "name", ["vw_product_performance", "vw_customer_summary", "product_category_rank", "rfm_scores"]
+)
 def test_full_rankings_sort_only_bands(plan_of, name):
     windows = re.findall(r"Window \[.*", plan_of(name))
     assert windows and all("_band" in window for window in windows)

@@ -38,6 +38,7 @@ def test_dimensions_follow_changed_rules(spark):
     )
     lines = raw(spark, line(), line(stock_code="11", description="mug (3+1)", customer_id=2, unit_price=Decimal(100)))
     cleaned = clean_transactions(lines)
-    assert values(dimensions.dim_product(cleaned, rules), "stock_code", "product_category") == [("10", "Mugs"), ("11", "Sets")]
-    assert values(dimensions.dim_customer(cleaned, rules), "customer_id", "customer_segment") == [(1, "Regular"), (2, "Gold")]
+    products, customers = dimensions.dim_product(cleaned, rules), dimensions.dim_customer(cleaned, rules)
+    assert values(products, "stock_code", "product_category") == [("10", "Mugs"), ("11", "Sets")]
+    assert values(customers, "customer_id", "customer_segment") == [(1, "Regular"), (2, "Gold")]
     assert values(dimensions.dim_country(cleaned, rules), "region") == ["Home"]

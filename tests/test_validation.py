@@ -28,7 +28,8 @@ def test_each_broken_constraint_is_counted(spark):
         dim_date=calendar(date(2024, 1, 1), date(2024, 1, 1)) * 3,
         dim_country=[{"country_name": name} for name in ("France", "FRANCE  ", " France", None, None)],
     )
-    assert values(validation.constraint_violations(star).where("NOT passed"), "column_name", "check_name", "violations") == [
+    broken = validation.constraint_violations(star).where("NOT passed")
+    assert values(broken, "column_name", "check_name", "violations") == [
         ("country_name", "unique", 1),
         ("date_key", "primary_key", 2),
         ("full_date", "unique", 2),

@@ -142,7 +142,8 @@ def _check(spark: SparkSession, options: Namespace) -> bool:
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
     """Clear lost customers from the fact, and quarantine rows that lack another member."""
-    incremental.repair_facts(_star(spark, options), Warehouse(spark, options.warehouse)).groupBy("action").count().show()
+    repairs = incremental.repair_facts(_star(spark, options), Warehouse(spark, options.warehouse))
+    repairs.groupBy("action").count().show()
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:

@@ -25,7 +25,7 @@ def classify_products(products: DataFrame, hold_out_every: int = 5, rules: Rules
         (F.col("product_key") % hold_out_every == 0).alias("held_out"),
     )
     labelled = F.col("stored_category") != rules.category_without_description
-    examples = described.where(labelled & ~F.col("held_out")).select("description", F.col("stored_category").alias("label"))
+    examples = described.where(labelled & ~F.col("held_out")).withColumnRenamed("stored_category", "label")
 
     scores = (
         lookup(described.select("product_key", _words()), word_votes(examples), ["word"])

@@ -79,6 +79,7 @@ def _expected_level(history: DataFrame, horizon_days: int) -> Column:
         total(F.when(place_in_year.between(_PERIOD, _PERIOD + horizon_days - 1), revenue)).alias("after"),
     )
     comparable = (F.col("before") > 0) & (F.col("after") > 0)
-    rise = F.sum(F.when(comparable, F.col("after"))) / F.sum(F.when(comparable, F.col("before"))) * _PERIOD / horizon_days
-    bounded = F.least(F.greatest(F.coalesce(rise, F.lit(1.0)), F.lit(1 / _MAX_SEASONAL_RISE)), F.lit(_MAX_SEASONAL_RISE))
+    before, after = (F.sum(F.when(comparable, F.col(name))) for name in ("before", "after"))
+    rise = F.coalesce((after / horizon_days) / (before / _PERIOD), F.lit(1.0))
+    bounded = F.least(F.greatest(rise, F.lit(1 / _MAX_SEASONAL_RISE)), F.lit(_MAX_SEASONAL_RISE))
     return years.agg(total(F.when(F.col("year") == 0, F.col("before"))) * bounded).scalar()

@@ -32,7 +32,8 @@ def product_recommendations(
         buyers = bought.groupBy("product_key").count()
         return bought, number_rows(buyers, [F.desc("count"), "product_key"], "popularity").drop("count")
 
-    (owned, ranks), pairs = run_together(history.sparkSession, rank_products, lambda: basket_pairs(history, min_baskets))
+    spark = history.sparkSession
+    (owned, ranks), pairs = run_together(spark, rank_products, lambda: basket_pairs(history, min_baskets))
     rules = materialize(_rules(pairs, ranks, min_confidence), "association-rules")
 
     # From here on a product goes by its place in the popularity list.
@@ -78,5 +79,6 @@ def _popular_candidates(owned: DataFrame, products: int, count: int) -> DataFram
         .agg(F.least(F.count("*") + count, F.lit(products)).alias("last"))
         .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
         .repartition("customer_key", "first")
-        .select("customer_key", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))).alias("popularity"))
+        .withColumn("last", F.least(first + _RANKS_PER_ROW - 1, last))
+        .select("customer_key", F.explode(F.sequence(first, last)).alias("popularity"))
     )

@@ -94,7 +94,8 @@ def frequent_itemsets(
         growing = growing.where(F.size("frequent") > 1)
         if growing.isEmpty():
             break
-        occurrences = lookup(occurrences, growing, ["itemset"]).withColumn("rest", F.array_intersect("rest", "frequent"))
+        still_possible = F.array_intersect("rest", "frequent")
+        occurrences = lookup(occurrences, growing, ["itemset"]).withColumn("rest", still_possible)
 
     keys = F.array_join(F.sort_array("itemset").cast("array<string>"), ",")
     return stack(found).select(keys.alias("product_keys"), F.size("itemset").alias("set_size"), "baskets")
@@ -106,9 +107,8 @@ def _baskets(sales: DataFrame, min_baskets: int, min_share: Decimal, sizes: Work
     contents = materialize(sales.select("invoice_no", "product_key").distinct(), "baskets")
     lengths = contents.groupBy("invoice_no").count()
     long_ones = lengths.where(F.col("count") > sizes.products_per_block)
-    count, longest = run_together(
-        sales.sparkSession, lengths.count, lambda: long_ones.orderBy(F.desc("count"), "invoice_no").take(_MAX_GIANTS + 1)
-    )
+    longest_first = long_ones.orderBy(F.desc("count"), "invoice_no")
+    count, longest = run_together(sales.sparkSession, lengths.count, lambda: longest_first.take(_MAX_GIANTS + 1))
     min_baskets = max(min_baskets, ceil(min_share * count))
     giants = [basket.invoice_no for basket in longest[: min(min_baskets - 1, _MAX_GIANTS)]]
     others = materialize(long_ones.select("invoice_no"), "long-baskets") if len(longest) > len(giants) else None
@@ -191,7 +191,8 @@ def _partner_tally() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def frequent(pairs: np.ndarray, counts: np.ndarray, needed: np.ndarray) -> pa.RecordBatch:
             pairs, counts = pairs[counts >= needed], counts[counts >= needed]
-            return pa.record_batch({"item": (pairs >> 32).astype("i4"), "partner": pairs.astype("i4"), "shared": counts})
+            item, partner = (pairs >> 32).astype("i4"), pairs.astype("i4")
+            return pa.record_batch({"item": item, "partner": partner, "shared": counts})
 
         open_pairs = open_counts = open_needed = np.empty(0, "i8")
         for batch in batches:

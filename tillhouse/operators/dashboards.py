@@ -53,7 +53,8 @@ def revenue_cube(star: Star) -> DataFrame:
     )
 
     def subtotal(one: Column) -> Column:
-        return F.struct(*[F.when(F.col("level").bitwiseAND(bit) == 0, one[name]).alias(name) for name, bit in _SETTING.items()])
+        level = F.col("level")
+        return F.struct(*[F.when(level.bitwiseAND(bit) == 0, one[name]).alias(name) for name, bit in _SETTING.items()])
 
     levels = [level for level in range(16) if not level & _CATEGORY_BIT]
     return (

@@ -139,7 +139,8 @@ def product_changes(cleaned: DataFrame, star: Star, loaded_at: datetime, rules:
         .where(~F.col("wording").eqNullSafe(F.col("description")))
         .withColumn("description", F.col("wording"))
     )
-    inserted = incoming.join(star.products.select(code).distinct(), "code", "left_anti").toDF("stock_code", "description")
+    stored_codes = star.products.select(code).distinct()
+    inserted = incoming.join(stored_codes, "code", "left_anti").toDF("stock_code", "description")
     categorized = [dimensions.with_category(members, rules) for members in (inserted, updated)]
     return _changes(*categorized, star, PRODUCT, loaded_at)
 
@@ -150,7 +151,9 @@ def apply_changes(members: DataFrame, changes: DataFrame, dimension: Dimension)
     return untouched.withColumn("action", F.lit("unchanged")).unionByName(changes)
 
 
-def _changes(inserted: DataFrame, updated: DataFrame, star: Star, dimension: Dimension, loaded_at: datetime) -> DataFrame:
+def _changes(
+    inserted: DataFrame, updated: DataFrame, star: Star, dimension: Dimension, loaded_at: datetime
+) -> DataFrame:
     def stored_as(members: DataFrame, action: str) -> DataFrame:
         stamped = members.withColumn("updated_at", time_literal(loaded_at))
         return conform_to_schema(stamped, STAR_SCHEMAS[dimension.table], loaded_at).withColumn("action", F.lit(action))

@@ -122,7 +122,7 @@ def set_aside(numbered: DataFrame) -> DataFrame:
 
 
 def conform_to_schema(rows: DataFrame, schema: StructType, loaded_at: datetime) -> DataFrame:
-    """Give rows a table's columns and types, which rounds money and cuts times to days.
+    """Give rows a table's columns and types: money is rounded, and times are cut to days.
 
     Absent flags become false and absent audit columns the time of the load.
     """

@@ -47,7 +47,8 @@ def segment_history(cleaned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         .withColumn("customer_segment", customer_segment(F.col("spend_at_entry"), rules))
         .withColumn("entered", ~segment.eqNullSafe(F.lag(segment).over(by_day)))
         .where("entered")
-        .select("customer_id", "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"), segment, "spend_at_entry")
+        .withColumn("valid_to", F.lead("valid_from").over(by_day))
+        .select("customer_id", "valid_from", "valid_to", segment, "spend_at_entry")
     )
 
 

@@ -1,17 +1,15 @@
-"""Checks and reports on raw lines that look past the cleaning rules."""
+"""Find mistakes that pass the cleaning rules."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import invoice_day, month_name
-from tillhouse.functions.money import money, rounded_percentage, total
+from tillhouse.functions.dates import invoice_day
 from tillhouse.functions.text import strip
 from tillhouse.operators.cleaning import clean_transactions, sound_lines
 from tillhouse.operators.frames import lookup
 from tillhouse.operators.ordering import exact_quantiles
-from tillhouse.operators.reports import with_order_value
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import EXPORT_COLUMNS
 from tillhouse.sources.scratch import materialize
@@ -52,40 +50,3 @@ def price_outliers(lines: DataFrame, factor: int = 10, rules: Rules = DEFAULT_RU
         .agg(F.min("source_order").alias("source_order"))
         .select("source_order", "invoice_no", F.col("product").alias("stock_code"), price, median)
     )
-
-
-def monthly_revenue_of_lines(cleaned: DataFrame) -> DataFrame:
-    """The monthly revenue report straight from cleaned lines, with each line rounded as the fact would store it."""
-    month = F.col("first_day")
-    totals = (
-        cleaned.dropna(subset=["invoice_date", "invoice_no"])
-        .groupBy(F.trunc(invoice_day(), "month").alias("first_day"))
-        .agg(money(F.sum(money(F.col("total_amount")))).alias("revenue"), F.count_distinct("invoice_no").alias("orders"))
-        .select(
-            F.year(month).alias("year"),
-            F.month(month).alias("month"),
-            month_name(month).alias("month_name"),
-            "revenue",
-            "orders",
-        )
-    )
-    return with_order_value(totals).orderBy("year", "month")
-
-
-def unknown_customer_sales(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per month: revenue and orders of known customers, and of the guests whom the warehouse leaves out."""
-    invoices = (
-        clean_transactions(lines, rules, keep_guests=True)
-        .where(F.col("invoice_date").isNotNull())
-        .groupBy(F.trunc(invoice_day(), "month").alias("first_day"), F.isnotnull("customer_id").alias("known"), "invoice_no")
-        .agg(F.sum(money(F.col("total_amount"))).alias("amount"))
-    )
-    known, amount, invoice = F.col("known"), F.col("amount"), F.col("invoice_no")
-    unknown_revenue = total(F.when(~known, amount))
-    return invoices.groupBy(F.year("first_day").alias("year"), F.month("first_day").alias("month")).agg(
-        money(total(F.when(known, amount))).alias("known_revenue"),
-        money(unknown_revenue).alias("unknown_revenue"),
-        F.count(F.when(known, invoice)).alias("known_orders"),
-        F.count(F.when(~known, invoice)).alias("unknown_orders"),
-        rounded_percentage(unknown_revenue, F.sum(amount)).alias("unknown_pct"),
-    )

@@ -53,10 +53,8 @@ def product_abc(star: Star, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
 
 def identity_groups(cleaned: DataFrame) -> DataFrame:
     """Group the stock codes that any chain of shared descriptions links, under the lowest code of each group."""
-    wordings = materialize(
-        cleaned.where(F.col("stock_code").isNotNull()).select(strip("stock_code").alias("node"), "description").distinct(),
-        "wordings",
-    )
+    coded = cleaned.where(F.col("stock_code").isNotNull())
+    wordings = materialize(coded.select(strip("stock_code").alias("node"), "description").distinct(), "wordings")
     described = wordings.where(F.col("description") != "")
     # Linking each code to the lowest one with its description connects them all, without listing pairs.
     lowest_codes = described.groupBy("description").agg(F.min("node").alias("neighbour"))

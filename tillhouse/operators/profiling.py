@@ -154,10 +154,10 @@ def late_arrivals(lines: DataFrame) -> DataFrame:
     That latest day only rises, and only at the first line of some day. One row per calendar day
     therefore describes it in full, and the lines themselves need neither sorting nor shuffling.
     """
-    dated = lines.where(F.col("invoice_date").isNotNull()).select("source_order", F.unix_date(invoice_day()).alias("day"))
-    first_lines = sorted(dated.groupBy("day").agg(F.min("source_order").alias("start")).select("start", "day").collect())
-    latest_days = accumulate((day for _, day in first_lines), max)
-    steps = {start: latest for (start, _), latest in zip(first_lines, latest_days)}
+    dated = lines.where(F.col("invoice_date").isNotNull()).withColumn("day", F.unix_date(invoice_day()))
+    first_lines = dict(dated.groupBy("day").agg(F.min("source_order")).collect())
+    days = sorted(first_lines, key=first_lines.get)
+    steps = {first_lines[day]: latest for day, latest in zip(days, accumulate(days, max))}
 
     counted = (
         with_step_value(dated, "source_order", steps, "latest_day")

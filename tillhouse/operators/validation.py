@@ -187,7 +187,8 @@ def missing_members(star: Star) -> DataFrame:
 
 def orphan_keys(star: Star) -> DataFrame:
     """One row: per dimension, the facts that point at no member. A null key counts."""
-    counts = [total(F.when(F.col("key_name") == key, F.col("facts"))).alias(name) for key, name in _ORPHAN_COUNTS.items()]
+    key_name, facts = F.col("key_name"), F.col("facts")
+    counts = [total(F.when(key_name == key, facts)).alias(name) for key, name in _ORPHAN_COUNTS.items()]
     return missing_members(star).agg(*counts, (F.count("*") == 0).alias("passed"))
 
 

@@ -51,9 +51,10 @@ def clean_export(
     with job_scratch(spark):
         records = read_records(spark, export_path, export_format)
         lines = readable(records)
+        cleaned = clean_transactions(lines, rules)
         snapshot, *_ = run_together(
             spark,
-            lambda: write_snapshot(clean_transactions(lines, rules), output_folder, run_time or utc_now(), snapshot_format),
+            lambda: write_snapshot(cleaned, output_folder, run_time or utc_now(), snapshot_format),
             lambda: reports.replace(CLEANING_REPORT, cleaning_funnel(lines, rules)),
             lambda: reports.replace(UNREADABLE_RECORDS, unreadable(records).hint("rebalance")),
         )

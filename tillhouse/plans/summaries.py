@@ -61,7 +61,11 @@ def _touched_months(delivered: DataFrame, star: Star, rules: Rules) -> tuple[set
     touched = (
         calendar.join(changed_days.withColumn("changed", F.lit(True)), "date_key", "left")
         .groupBy(F.expr(_BY_MONTH.expression).alias("month"))
-        .agg(F.min("date_key").alias("first_key"), F.max("date_key").alias("last_key"), F.bool_or("changed").alias("changed"))
+        .agg(
+            F.min("date_key").alias("first_key"),
+            F.max("date_key").alias("last_key"),
+            F.bool_or("changed").alias("changed"),
+        )
         .where("changed")
         .collect()
     )
@@ -76,7 +80,7 @@ def _touched_months(delivered: DataFrame, star: Star, rules: Rules) -> tuple[set
 
 def _restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     month = ["year", "month"]
-    previous = before.select(*month, F.col("revenue").alias("previous_revenue"), F.col("orders").alias("previous_orders"))
+    previous = before.select(*month, "revenue", "orders").toDF(*month, "previous_revenue", "previous_orders")
     differs = (F.col("revenue") != F.col("previous_revenue")) | (F.col("orders") != F.col("previous_orders"))
     both = after.select(*month, "revenue", "orders").join(previous, month, "full").fillna(0)
     return both.withColumn("restated", differs).orderBy(*month)

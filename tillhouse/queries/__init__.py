@@ -21,7 +21,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Every query of this package, by name."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__) if found.name != "sql_parts"]
+    names = [module.name for module in iter_modules(__path__) if module.name != "sql_parts"]
+    modules = [import_module(f"{__name__}.{name}") for name in names]
     return {
         name: function
         for module in modules

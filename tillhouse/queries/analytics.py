@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import baskets, customers, dashboards, line_checks, products
+from tillhouse.operators import baskets, customers, dashboards, line_reports, products
 from tillhouse.operators.cleaning import clean_transactions, clean_with_repeats
 from tillhouse.queries import sql_parts as sql
 from tillhouse.sources.tables import raw_lines, stored_star
@@ -14,7 +14,7 @@ _CUSTOMER_SALES = f"(FROM {sql.DATED_SALES} WHERE customer_key IS NOT NULL)"
 
 def raw_to_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue report straight from the typed export, without waiting for a load."""
-    return line_checks.monthly_revenue_of_lines(clean_transactions(raw_lines(spark, data_dir)))
+    return line_reports.monthly_revenue(clean_transactions(raw_lines(spark, data_dir)))
 
 
 RAW_TO_MONTHLY_REVENUE_SQL = f"""
@@ -27,7 +27,7 @@ RAW_TO_MONTHLY_REVENUE_SQL = f"""
 
 def unknown_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much monthly revenue the warehouse misses by dropping the lines of guests."""
-    return line_checks.unknown_customer_sales(raw_lines(spark, data_dir))
+    return line_reports.unknown_customer_sales(raw_lines(spark, data_dir))
 
 
 UNKNOWN_CUSTOMER_SALES_SQL = f"""
@@ -48,7 +48,8 @@ def net_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NET_PRODUCT_REVENUE_SQL = f"""
-    SELECT *, rank() OVER (ORDER BY gross_revenue DESC) AS gross_rank, rank() OVER (ORDER BY net_revenue DESC) AS net_rank
+    SELECT *, rank() OVER (ORDER BY gross_revenue DESC) AS gross_rank,
+           rank() OVER (ORDER BY net_revenue DESC) AS net_rank
     FROM (
         SELECT product_key, stock_code,
                coalesce(sum(total_amount) FILTER (NOT is_return), 0)::DECIMAL(22, 2) AS gross_revenue,
@@ -107,7 +108,8 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 REVENUE_CUBE_SQL = f"""
     SELECT grouping(year, region, product_category, customer_segment)::INT AS rolled_up,
            year, region, product_category, customer_segment, sum(total_amount)::DECIMAL(22, 2) AS revenue,
-           sum(quantity)::BIGINT AS units_sold, count(DISTINCT invoice_no) AS orders, count(DISTINCT customer_key) AS customers
+           sum(quantity)::BIGINT AS units_sold, count(DISTINCT invoice_no) AS orders,
+           count(DISTINCT customer_key) AS customers
     FROM {sql.DATED_SALES}
     JOIN wh_country USING (country_key) JOIN wh_product USING (product_key) JOIN wh_customer USING (customer_key)
     GROUP BY CUBE (year, region, product_category, customer_segment) HAVING count(*) > 0
@@ -121,14 +123,17 @@ def rolling_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROLLING_DAILY_KPIS_SQL = f"""
     WITH days AS (
-        SELECT full_date, coalesce(sum(total_amount), 0)::DECIMAL(22, 2) AS revenue, count(DISTINCT invoice_no) AS orders
+        SELECT full_date, coalesce(sum(total_amount), 0)::DECIMAL(22, 2) AS revenue,
+               count(DISTINCT invoice_no) AS orders
         FROM wh_date LEFT JOIN {sql.SALES} USING (date_key) GROUP BY full_date
     ), visits AS (
         SELECT DISTINCT full_date, customer_key FROM {_CUSTOMER_SALES}
     )
     SELECT *,
-           (SELECT sum(revenue)::DECIMAL(22, 2) FROM days WHERE today.full_date - full_date BETWEEN 0 AND 6) AS revenue_7d,
-           (SELECT sum(revenue)::DECIMAL(22, 2) FROM days WHERE today.full_date - full_date BETWEEN 0 AND 27) AS revenue_28d,
+           (SELECT sum(revenue)::DECIMAL(22, 2) FROM days WHERE today.full_date - full_date BETWEEN 0 AND 6)
+               AS revenue_7d,
+           (SELECT sum(revenue)::DECIMAL(22, 2) FROM days WHERE today.full_date - full_date BETWEEN 0 AND 27)
+               AS revenue_28d,
            (SELECT count(DISTINCT customer_key) FROM visits WHERE today.full_date - full_date BETWEEN 0 AND 27)
                AS customers_28d,
            (SELECT revenue FROM days WHERE full_date = today.full_date - 364) AS revenue_last_year
@@ -182,10 +187,12 @@ SEGMENT_MIGRATION_SQL = f"""
         SELECT customer_key, year, sum(total_amount) AS spend, {sql.segment("sum(total_amount)")} AS segment
         FROM {_CUSTOMER_SALES} GROUP BY 1, 2
     )
-    SELECT year, coalesce(earlier.segment, 'Inactive') AS from_segment, coalesce(later.segment, 'Inactive') AS to_segment,
+    SELECT year,
+           coalesce(earlier.segment, 'Inactive') AS from_segment, coalesce(later.segment, 'Inactive') AS to_segment,
            count(*) AS customers, coalesce(sum(earlier.spend), 0)::DECIMAL(22, 2) AS previous_revenue,
            coalesce(sum(later.spend), 0)::DECIMAL(22, 2) AS revenue
-    FROM (SELECT * REPLACE (year + 1 AS year) FROM yearly) AS earlier FULL JOIN yearly AS later USING (customer_key, year)
+    FROM (SELECT * REPLACE (year + 1 AS year) FROM yearly) AS earlier
+    FULL JOIN yearly AS later USING (customer_key, year)
     WHERE year IN (SELECT year FROM wh_date) AND year - 1 IN (SELECT year FROM wh_date)
     GROUP BY 1, 2, 3
 """

@@ -42,7 +42,8 @@ def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CUSTOMER_SEGMENT_HISTORY_SQL = f"""
     WITH days AS (
-        SELECT customer_id, invoice_date::DATE AS d, sum(sum(total_amount)) OVER (PARTITION BY customer_id ORDER BY d) AS spend
+        SELECT customer_id, invoice_date::DATE AS d,
+               sum(sum(total_amount)) OVER (PARTITION BY customer_id ORDER BY d) AS spend
         FROM {sql.cleaned()} WHERE invoice_date IS NOT NULL GROUP BY customer_id, d
     )
     SELECT customer_id, min(d) AS valid_from, lead(min(d)) OVER (PARTITION BY customer_id ORDER BY min(d)) AS valid_to,

@@ -23,7 +23,8 @@ UPSERT_DIM_CUSTOMER_SQL = f"""
     WITH incoming AS (
         FROM {sql.customers(sql.cleaned())} WHERE country IS NOT NULL
     ), stored_spend AS (
-        SELECT customer_id, sum(total_amount) AS amount FROM {sql.SALES} JOIN wh_customer USING (customer_key) GROUP BY ALL
+        SELECT customer_id, sum(total_amount) AS amount
+        FROM {sql.SALES} JOIN wh_customer USING (customer_key) GROUP BY ALL
     ), merged AS (
         SELECT customer_key, customer_id, least(stored.first_purchase_date, incoming.first_purchase_date) AS first_day,
                coalesce(incoming.country, stored.country) AS new_country,
@@ -49,7 +50,8 @@ def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPSERT_DIM_PRODUCT_SQL = f"""
     WITH incoming AS (
-        SELECT {sql.strip("stock_code")} AS code, arg_max(description, source_order) FILTER (description <> '') AS wording
+        SELECT {sql.strip("stock_code")} AS code,
+               arg_max(description, source_order) FILTER (description <> '') AS wording
         FROM {sql.cleaned("delta_lines")} WHERE stock_code IS NOT NULL GROUP BY code
     ), stored AS (
         SELECT *, upper({sql.strip("stock_code")}) AS code FROM wh_product
@@ -79,7 +81,8 @@ def _with_new_members(dimension: str, natural_key: str, of_line: str, of_member:
     return f"""(
         SELECT {dimension}_key, {natural_key} FROM wh_{dimension}
         UNION ALL
-        SELECT (SELECT coalesce(max({dimension}_key), 0) FROM wh_{dimension}) + row_number() OVER (ORDER BY member), member
+        SELECT (SELECT coalesce(max({dimension}_key), 0) FROM wh_{dimension}) + row_number() OVER (ORDER BY member),
+               member
         FROM (SELECT {of_line} AS member FROM incoming EXCEPT SELECT {of_member} FROM wh_{dimension})
     )"""
 
@@ -87,7 +90,8 @@ def _with_new_members(dimension: str, natural_key: str, of_line: str, of_member:
 _MERGED_STAR = f"""
     WITH incoming AS {sql.INCOMING_LINES},
     merged_customer AS {_with_new_members("customer", "customer_id", "customer_id", "customer_id")},
-    merged_product AS {_with_new_members("product", "stock_code", sql.strip("stock_code"), sql.strip("upper(stock_code)"))},
+    merged_product AS
+        {_with_new_members("product", "stock_code", sql.strip("stock_code"), sql.strip("upper(stock_code)"))},
     merged_country AS {_with_new_members("country", "country_name", sql.strip("country"), sql.strip("country_name"))},
     merged_date AS (
         SELECT date_key, full_date FROM wh_date
@@ -97,9 +101,9 @@ _MERGED_STAR = f"""
     ), merged_sales AS (
         SELECT * EXCLUDE (created_at) FROM {sql.SURVIVING_FACTS}
         UNION ALL
-        SELECT (SELECT coalesce(max(sales_id), 0) FROM wh_sales) + row_number() OVER (ORDER BY source_order), invoice_no,
-               customer_key, product_key, date_key, country_key, quantity, round(unit_price, 2)::DECIMAL(10, 2),
-               round(total_amount, 2)::DECIMAL(12, 2), false
+        SELECT (SELECT coalesce(max(sales_id), 0) FROM wh_sales) + row_number() OVER (ORDER BY source_order),
+               invoice_no, customer_key, product_key, date_key, country_key, quantity,
+               round(unit_price, 2)::DECIMAL(10, 2), round(total_amount, 2)::DECIMAL(12, 2), false
         FROM {sql.resolved("incoming", "merged_")}
     )
 """

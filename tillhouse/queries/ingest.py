@@ -32,7 +32,9 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.in_scratch(spark).store(UNREADABLE_RECORDS, csv_export.unreadable(records))
 
 
-CSV_QUARANTINE_SQL = f"SELECT source_order, file_name, line_text, reason FROM {sql.CSV_RECORDS} WHERE reason IS NOT NULL"
+CSV_QUARANTINE_SQL = f"""
+    SELECT source_order, file_name, line_text, reason FROM {sql.CSV_RECORDS} WHERE reason IS NOT NULL
+"""
 
 
 def clean_export_job(spark: SparkSession, data_dir: str) -> DataFrame:

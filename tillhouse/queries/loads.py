@@ -113,9 +113,11 @@ LOAD_FACT_JOB_SQL = f"{sql.built_star()} SELECT * FROM fact_sales"
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole chain from the CSV exports to a stored star with its views, and return the load's reconciliation."""
-    report = load.build_warehouse(csv_folder(spark, data_dir), scratch_path(spark, "snapshots"), Warehouse.in_scratch(spark))
-    return spark.range(1).select(*[F.lit(report[name]).cast(kind).alias(name) for name, kind in _RECONCILIATION.items()])
+    """Run the whole chain from the CSV exports to a stored star with its views, and return its reconciliation."""
+    exports, snapshots = csv_folder(spark, data_dir), scratch_path(spark, "snapshots")
+    report = load.build_warehouse(exports, snapshots, Warehouse.in_scratch(spark))
+    figures = [F.lit(report[name]).cast(kind).alias(name) for name, kind in _RECONCILIATION.items()]
+    return spark.range(1).select(*figures)
 
 
 BUILD_WAREHOUSE_SQL = f"""
@@ -153,7 +155,8 @@ def rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         load.rebuild(snapshot, warehouse)
         seen[phase] = warehouse.current()
     return stack(
-        validation.table_totals(release.star()).select(F.lit(phase).alias("phase"), "*") for phase, release in seen.items()
+        validation.table_totals(release.star()).select(F.lit(phase).alias("phase"), "*")
+        for phase, release in seen.items()
     )
 
 

@@ -73,7 +73,8 @@ def invoice_drilldown(spark: SparkSession, data_dir: str, invoice_no: str = "581
 INVOICE_DRILLDOWN_SQL = """
     SELECT invoice_no, full_date, customer_id, country_name, sum(quantity)::BIGINT AS total_units,
            sum(total_amount)::DECIMAL(22, 2) AS total_revenue
-    FROM wh_sales JOIN wh_date USING (date_key) JOIN wh_customer USING (customer_key) JOIN wh_country USING (country_key)
+    FROM wh_sales
+    JOIN wh_date USING (date_key) JOIN wh_customer USING (customer_key) JOIN wh_country USING (country_key)
     WHERE invoice_no = '581483' GROUP BY ALL
 """
 

@@ -170,7 +170,7 @@ CSV_RECORDS = r"""(
                ] AS written
         FROM decoded WHERE line_text <> '' AND NOT starts_with(line_text, 'InvoiceNo,')
     ), fields AS (
-        SELECT *, [CASE WHEN field NOT IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN') THEN field END FOR field IN written] AS f
+        SELECT *, [if(field IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN'), NULL, field) FOR field IN written] AS f
         FROM split
     )
     SELECT source_order, file_name, line_text, f[1] AS invoice_no, f[2] AS stock_code, f[3] AS description,

@@ -77,12 +77,15 @@ def stream_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_arriving_deliveries(replay(delivered_lines(spark, data_dir), BATCHES), warehouse).awaitTermination()
     facts = warehouse.current().star().facts
     return facts.groupBy("invoice_no").agg(
-        F.count("*").alias("line_count"), F.sum("quantity").alias("units"), money(F.sum("total_amount")).alias("revenue")
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("units"),
+        money(F.sum("total_amount")).alias("revenue"),
     )
 
 
 STREAM_MERGE_DELIVERIES_SQL = f"""
-    SELECT invoice_no, count(*) AS line_count, sum(quantity)::BIGINT AS units, sum(total_amount)::DECIMAL(22, 2) AS revenue
+    SELECT invoice_no, count(*) AS line_count, sum(quantity)::BIGINT AS units,
+           sum(total_amount)::DECIMAL(22, 2) AS revenue
     FROM (
         SELECT invoice_no, quantity, total_amount FROM {sql.SURVIVING_FACTS}
         UNION ALL SELECT invoice_no, quantity, round(total_amount, 2) FROM {sql.INCOMING_LINES}
@@ -106,5 +109,6 @@ STREAM_CANCELLATION_PAIRS_SQL = """
     JOIN invoice_lines AS purchase
       ON purchase.customer_id = undo.customer_id AND upper(purchase.stock_code) = upper(undo.stock_code)
      AND undo.invoice_date BETWEEN purchase.invoice_date AND purchase.invoice_date + INTERVAL 24 HOUR
-    WHERE starts_with(undo.invoice_no, 'C') AND starts_with(purchase.invoice_no, 'C') IS NOT TRUE AND purchase.quantity > 0
+    WHERE starts_with(undo.invoice_no, 'C')
+      AND starts_with(purchase.invoice_no, 'C') IS NOT TRUE AND purchase.quantity > 0
 """

@@ -98,7 +98,9 @@ def repair_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 REPAIR_ORPHANS_SQL = f"""
     SELECT sales_id, CASE WHEN action <> 'customer_cleared' THEN customer_key END AS customer_key, action, reason
     FROM (
-        SELECT *, CASE WHEN no_product THEN 'product' WHEN no_date THEN 'date' WHEN no_country THEN 'country' END AS reason,
+        SELECT *,
+               CASE WHEN no_product THEN 'product' WHEN no_date THEN 'date' WHEN no_country THEN 'country' END
+                   AS reason,
                CASE WHEN reason IS NOT NULL THEN 'quarantined'
                     WHEN no_customer AND customer_key IS NOT NULL THEN 'customer_cleared' ELSE 'kept' END AS action
         FROM {_MARKED_FACTS}
@@ -112,7 +114,8 @@ def fact_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FACT_SANITY_SQL = """
-    SELECT coalesce(sum(total_amount), 0)::DECIMAL(22, 2) AS total_revenue, count(DISTINCT customer_key) AS unique_customers,
+    SELECT coalesce(sum(total_amount), 0)::DECIMAL(22, 2) AS total_revenue,
+           count(DISTINCT customer_key) AS unique_customers,
            min(date_key) AS min_date_key, max(date_key) AS max_date_key
     FROM wh_sales
 """

@@ -68,7 +68,7 @@ def read_records(spark: SparkSession, path: str, export_format: ExportFormat = D
 
 def file_lines(text_scan: DataFrame) -> DataFrame:
     """From Spark's text source, batch or streaming, to ``file_name`` and the undecoded bytes in ``raw_line``."""
-    return text_scan.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").cast("binary").alias("raw_line"))
+    return text_scan.select("_metadata.file_path", F.col("value").cast("binary")).toDF("file_name", "raw_line")
 
 
 def parse_records(lines: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> DataFrame:

@@ -71,9 +71,10 @@ class Database:
         options = {"fetchsize": BATCH_ROWS, "preferTimestampNTZ": True, **self.options, "dbtable": f"({sql}) q"}
         if split_by:
             key = self.quoted(split_by)
-            low, high = self.query(f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM ({sql}) all_rows").first()
+            low, high = self.query(f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM ({sql}) r").first()
             if low is not None:
-                options.update(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections)
+                ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
+                options.update(ranges, numPartitions=self.connections)
         return self.spark.read.format("jdbc").options(**options).load()
 
 

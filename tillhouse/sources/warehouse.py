@@ -141,7 +141,8 @@ class Draft(Release):
         if layout:
             # Rebalancing gives each part few, well-sized files, and spreads a large part over many tasks.
             arranged = rows.withColumn(layout.name, F.expr(layout.expression)).hint("rebalance", layout.name)
-            arranged.sortWithinPartitions(layout.name, *layout.sorted_by).write.parquet(target.path, partitionBy=layout.name)
+            arranged = arranged.sortWithinPartitions(layout.name, *layout.sorted_by)
+            arranged.write.parquet(target.path, partitionBy=layout.name)
             added = {f"{version}/{child}": int(child.split("=")[1]) for child in target.names() if "=" in child}
         else:
             rows.write.parquet(target.path)

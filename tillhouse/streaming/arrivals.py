@@ -31,7 +31,9 @@ STATE_SETTINGS = {
 }
 
 
-def arriving_rows(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def arriving_rows(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder."""
     return spark.readStream.load(folder, "parquet", schema, **_batch_limit(files_per_batch))
 

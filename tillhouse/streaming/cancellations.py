@@ -8,14 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import invoice_day, seconds_between
 from tillhouse.functions.labels import is_cancellation
+from tillhouse.operators.cleaning import normalize_text
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.arrivals import start
 
 ALERTS = "cancellation_alerts"
-_ALERT_COLUMNS = (
-    "cancel_source_order bigint, purchase_source_order bigint, customer_id bigint, stock_code string, minutes_between int"
-)
+_ALERT_COLUMNS = """
+    cancel_source_order bigint, purchase_source_order bigint, customer_id bigint, stock_code string, minutes_between int
+"""
 
 # Part of the stored state's keys: a stream cannot resume with another number.
 _SALTS = 8
@@ -40,7 +41,7 @@ def cancellation_pairs(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     A cancellation looks only at the purchases of its own day and the day before. Those are spread over
     several keys, because a streaming join cannot split a hot key by itself.
     """
-    lines = lines.dropna(subset=["customer_id", "stock_code", "invoice_date"]).withColumn("stock_code", F.upper("stock_code"))
+    lines = normalize_text(lines.dropna(subset=["customer_id", "stock_code", "invoice_date"]))
     purchases = lines.where(~is_cancellation(rules) & (F.col("quantity") > 0)).withColumns(
         {"day": invoice_day(), "salt": F.pmod(F.hash("source_order"), _SALTS)}
     )

@@ -77,7 +77,8 @@ def track_customer_segments(
     additions = derive_line_amount(new_lines).select("customer_id", "country", "invoice_date", "total_amount")
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        buckets = draft.notes.setdefault("customer_buckets", int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = draft.notes.setdefault("customer_buckets", partitions)
         layout = Layout("bucket", f"pmod(xxhash64(customer_id), {buckets})", sorted_by=("customer_id",))
         touched = layout.parts(batch)
         tallies = customer_tallies(batch)
