@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import fact, line, small_star, table, values
+from tests.builders import delivered, fact, line, small_star, table, values
 from tests.comparison import assert_same_rows, result_of_statement
 from tillhouse.operators.validation import orphan_keys
 from tillhouse.plans.load import import_star
@@ -21,6 +21,7 @@ from tillhouse.sources.warehouse import Draft
 from tillhouse.streaming import cancellations, cleaning, totals
 from tillhouse.streaming.arrivals import STATE_SETTINGS, arriving_csv_lines, arriving_rows
 from tillhouse.streaming.deliveries import merge_arriving_deliveries
+from tillhouse.streaming.replay import replay_deliveries
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +123,12 @@ def test_deliveries_may_come_in_pieces_late_and_twice(spark, inbox, warehouse):
     star = warehouse.current().star()
     assert values(star.facts, "invoice_no", "quantity") == [("1001", 20), ("1001", 30), ("1002", 50)]
     assert orphan_keys(star).first().passed
+
+
+def test_a_replay_brings_whole_deliveries_in_time_order(spark, tmp_path):
+    times = [datetime(2024, 4, day) for day in (9, 1, 5, 1, 9, 2)]
+    batches = []
+    for stream in replay_deliveries(delivered(spark, *[line(delivered_at=time) for time in times]), 3):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(values(batch, "delivered_at")))
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+    assert [[time.day for time in batch] for batch in batches] == [[1, 1, 2], [5], [9, 9]]

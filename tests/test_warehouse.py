@@ -52,6 +52,26 @@ def test_replacing_parts_leaves_the_others_in_place(spark, warehouse):
     assert values(spark.read.option("recursiveFileLookup", True).parquet(*unused), "id") == [0, 0, 1, 2, 3, 4, 10]
 
 
+def test_parts_of_a_table_that_has_none_are_an_error(spark, warehouse):
+    warehouse.store("a", spark.range(5))
+    with pytest.raises(ValueError, match="not stored in parts"):
+        warehouse.current().read("a", parts={0})
+
+
+def test_compacting_keeps_rows_and_parts(spark, warehouse):
+    draft = warehouse.draft()
+    for first in (0, 1):
+        draft.append("plain", spark.range(first, 20, 10))
+        draft.replace_parts("parted", spark.range(first, 20, 10), TENS, parts=())
+    draft.publish()
+
+    for name, files in (("plain", 1), ("parted", 2)):
+        warehouse.compact(name)
+        compacted = warehouse.current().read(name)
+        assert (values(compacted, "id"), len(compacted.inputFiles())) == ([0, 1, 10, 11], files)
+    assert values(warehouse.current().read("parted", parts={1}), "id") == [10, 11]
+
+
 def test_a_job_frees_its_own_scratch_tables_and_no_others(spark):
     kept = materialize(spark.range(3), "kept")
     with job_scratch(spark):

@@ -188,6 +188,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     job(stream, Warehouse(spark, options.warehouse), options.interval).awaitTermination()
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Write a table that many merges or batches have added to again, in few files."""
+    Warehouse(spark, options.warehouse).compact(options.table)
+
+
 def _unused(spark: SparkSession, options: Namespace) -> None:
     """List the warehouse's folders that its current release does not need."""
     print(*Warehouse(spark, options.warehouse).current().unused_folders(), sep="\n")
@@ -208,6 +213,7 @@ def _parser() -> ArgumentParser:
         "data_dir": {"help": "a folder of Parquet tables"},
         "database": {"help": "the name of the catalog database"},
         "location": {"help": "the folder for the database's tables"},
+        "table": {"help": "the name of a table in the warehouse"},
         "invoice_no": {"help": "the exact invoice number"},
         "statement": {"help": "a Spark SQL query"},
         "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
@@ -239,6 +245,7 @@ def _parser() -> ArgumentParser:
         "create-schema": (_create_schema, "database", "location", "--copy-from"),
         "export": (_export, "warehouse"),
         "stream": (_stream, "job", "arrivals", "warehouse", "--interval", "--files-per-batch"),
+        "compact": (_compact, "table", "warehouse"),
         "unused": (_unused, "warehouse"),
         "query": (_query, "query", "data_dir", *result),
     }

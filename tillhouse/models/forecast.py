@@ -82,4 +82,5 @@ def _expected_level(history: DataFrame, horizon_days: int) -> Column:
     before, after = (F.sum(F.when(comparable, F.col(name))) for name in ("before", "after"))
     rise = F.coalesce((after / horizon_days) / (before / _PERIOD), F.lit(1.0))
     bounded = F.least(F.greatest(rise, F.lit(1 / _MAX_SEASONAL_RISE)), F.lit(_MAX_SEASONAL_RISE))
-    return years.agg(total(F.when(F.col("year") == 0, F.col("before"))) * bounded).scalar()
+    # A few earlier years show chance as much as season, so only half of their rise, as a factor, is trusted.
+    return years.agg(total(F.when(F.col("year") == 0, F.col("before"))) * F.sqrt(bounded)).scalar()

@@ -14,7 +14,7 @@ from tillhouse.functions.text import strip_upper
 from tillhouse.operators import dimensions
 from tillhouse.operators.cleaning import clean_transactions
 from tillhouse.operators.facts import conform_to_schema, key_lookup, normalize_join_keys, unfit_value
-from tillhouse.operators.frames import lookup
+from tillhouse.operators.frames import lookup, stack
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import STAR_SCHEMAS
 from tillhouse.sources.scratch import materialize
@@ -38,9 +38,37 @@ def latest_deliveries(delivered: DataFrame) -> DataFrame:
     return lookup(numbered, newest, ["invoice_no", "delivered_at"], "left_semi")
 
 
+def of_same_invoices(rows: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows whose invoice number occurs among the delivered lines."""
+    return lookup(rows, delivered.select("invoice_no").distinct(), ["invoice_no"], "left_semi")
+
+
+def fresh_lines(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The delivered lines that are not among those received earlier."""
+    line_id = ["delivered_at", "source_order"]
+    return lookup(delivered, earlier.select(*line_id).distinct(), line_id, "left_anti")
+
+
+def lines_to_load(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """All lines of each invoice's newest delivery, where that has a fresh line.
+
+    Fresh lines without an invoice number come along, so that the load sets them aside.
+    """
+    lines = stack([fresh.withColumn("is_fresh", F.lit(True)), earlier])
+    newest_fresh = F.max(F.when(F.col("is_fresh"), F.col("delivered_at")))
+    changed = (
+        lines.where(F.col("invoice_no").isNotNull())
+        .groupBy("invoice_no")
+        .agg(F.max("delivered_at").alias("delivered_at"), newest_fresh.alias("newest_fresh"))
+        .where(F.col("newest_fresh") == F.col("delivered_at"))
+    )
+    newest = lookup(lines.drop("is_fresh"), changed, ["invoice_no", "delivered_at"], "left_semi")
+    return newest.unionByName(fresh.where(F.col("invoice_no").isNull()))
+
+
 def replaced_facts(facts: DataFrame, delivered: DataFrame) -> DataFrame:
     """The stored facts that the delivered invoices replace."""
-    return lookup(facts.where(is_replaceable()), delivered.select("invoice_no").distinct(), ["invoice_no"], "left_semi")
+    return of_same_invoices(facts.where(is_replaceable()), delivered)
 
 
 def surviving_facts(facts: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from tillhouse.queries import sql_parts as sql
 from tillhouse.sources.tables import archived_csv, delivered_lines, raw_lines, stored_star
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import cancellations, cleaning, totals
-from tillhouse.streaming.arrivals import replay, replay_csv
 from tillhouse.streaming.deliveries import merge_arriving_deliveries
+from tillhouse.streaming.replay import replay, replay_csv, replay_deliveries
 
 BATCHES = 3
 
@@ -74,7 +74,8 @@ STREAM_CUSTOMER_SEGMENTS_SQL = f"SELECT * FROM {sql.customers(sql.cleaned())}"
 def stream_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into a copy of the stored star as they arrive, and total the final fact per invoice."""
     warehouse = import_star(stored_star(spark, data_dir), Warehouse.in_scratch(spark))
-    merge_arriving_deliveries(replay(delivered_lines(spark, data_dir), BATCHES), warehouse).awaitTermination()
+    for stream in replay_deliveries(delivered_lines(spark, data_dir), BATCHES):
+        merge_arriving_deliveries(stream, warehouse).awaitTermination()
     facts = warehouse.current().star().facts
     return facts.groupBy("invoice_no").agg(
         F.count("*").alias("line_count"),

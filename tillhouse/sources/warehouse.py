@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection
-from copy import deepcopy
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from typing import Any
 from uuid import uuid4
 
@@ -68,6 +67,16 @@ class Warehouse:
         draft.replace(name, rows)
         return draft.publish().read(name)
 
+    def compact(self, name: str) -> None:
+        """Write a table again in few, well-sized files. Each merge and each batch of a stream adds a folder."""
+        draft = self.draft()
+        rows, layout = draft.read(name), draft.tables[name]["layout"]
+        if layout:
+            draft.replace(name, rows, Layout(*layout))
+        else:
+            draft.replace(name, rows.hint("rebalance"))
+        draft.publish()
+
 
 @dataclass
 class Release:
@@ -82,13 +91,11 @@ class Release:
         """A table, or only some of its parts."""
         if name not in self.tables:
             raise LookupError(f"The warehouse at {self.warehouse.root} has no table {name}")
-        spark, table = self.warehouse.spark, self.tables[name]
-        schema = StructType.fromJson(table["schema"])
+        table = self.tables[name]
+        if parts is not None and None in table["folders"].values():
+            raise ValueError(f"The table {name} is not stored in parts")
         folders = [folder for folder, part in table["folders"].items() if parts is None or part in parts]
-        if not folders:
-            # The limit tells the optimizer that there is nothing to read.
-            return spark.createDataFrame([], schema).limit(0)
-        return spark.read.schema(schema).parquet(*[f"{self.warehouse.root}/{folder}" for folder in folders])
+        return self._read_folders(folders, StructType.fromJson(table["schema"]))
 
     def star(self) -> Star:
         return Star(self.read)
@@ -106,36 +113,47 @@ class Release:
                 unused += [f"{root.path}/{folder}" for folder in candidates if folder not in table["folders"]]
         return unused
 
+    def _read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        spark, root = self.warehouse.spark, self.warehouse.root
+        if not folders:
+            # The limit tells the optimizer that there is nothing to read.
+            return spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(schema).parquet(*[f"{root}/{folder}" for folder in folders])
+
 
 class Draft(Release):
     """A release in the making. It reads its own writes; nobody else does until it is published."""
 
     def create(self, name: str, schema: StructType) -> None:
         """Declare an empty table, in place of any of that name."""
-        self.tables[name] = {"schema": schema.jsonValue(), "folders": {}}
+        self.tables[name] = {"schema": schema.jsonValue(), "layout": None, "folders": {}}
 
     def drop(self, name: str) -> None:
         """Leave a table out of this release, if it is there."""
         self.tables.pop(name, None)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Make these rows a table's whole contents."""
         self._write(name, rows, layout, keep=lambda part: False)
 
     def replace_parts(self, name: str, rows: DataFrame, layout: Layout, parts: Collection[int]) -> None:
         """Drop the given parts and add the rows, which may also fall into other parts."""
         self._write(name, rows, layout, keep=lambda part: part not in parts)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        self._write(name, rows, None, keep=lambda part: True)
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, which need not exist yet, and return just those rows as stored."""
+        return self._read_folders(self._write(name, rows, None, keep=lambda part: True), rows.schema)
 
     def publish(self) -> Release:
         """Make all writes visible at once."""
-        contents = {"number": self.number, "tables": self.tables, "notes": self.notes}
-        path = f"{self.warehouse.root}/_releases/{self.number:012}.json"
-        Location(self.warehouse.spark, path).create_text(json.dumps(contents))
-        return Release(self.warehouse, **deepcopy(contents))
-
-    def _write(self, name: str, rows: DataFrame, layout: Layout | None, keep: Callable[[int | None], bool]) -> None:
+        contents = json.dumps({"number": self.number, "tables": self.tables, "notes": self.notes})
+        Location(self.warehouse.spark, f"{self.warehouse.root}/_releases/{self.number:012}.json").create_text(contents)
+        return Release(self.warehouse, **json.loads(contents))
+
+    def _write(
+        self, name: str, rows: DataFrame, layout: Layout | None, keep: Callable[[int | None], bool]
+    ) -> Collection[str]:
+        """Write rows to new folders, and return those. The table is then they and the old parts that it keeps."""
         version = f"{name}/{self.number}-{uuid4().hex}"
         target = Location(self.warehouse.spark, f"{self.warehouse.root}/{version}")
         if layout:
@@ -149,4 +167,9 @@ class Draft(Release):
             added = {version: None}
         earlier = self.tables[name]["folders"] if name in self.tables else {}
         kept = {folder: part for folder, part in earlier.items() if keep(part)}
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": kept | added}
+        self.tables[name] = {
+            "schema": rows.schema.jsonValue(),
+            "layout": layout and astuple(layout),
+            "folders": kept | added,
+        }
+        return added

@@ -8,19 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.csv_export import file_lines, restore_files
+from tillhouse.sources.csv_export import file_lines
 from tillhouse.sources.scratch import job_scratch, scratch_path
 from tillhouse.sources.warehouse import Draft, Warehouse
 
-_MIN_ROWS_PER_FILE = 25_000
-
 # Used where the session does not say otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,27 +32,12 @@ def arriving_rows(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder."""
-    return spark.readStream.load(folder, "parquet", schema, **_batch_limit(files_per_batch))
+    return spark.readStream.load(folder, "parquet", schema, **_source_options(files_per_batch))
 
 
 def arriving_csv_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The undecoded lines of the CSV files that arrive in a folder."""
-    return file_lines(spark.readStream.load(folder, "text", **_batch_limit(files_per_batch)))
-
-
-def replay(rows: DataFrame, batches: int) -> DataFrame:
-    """Stream a stored table in about so many batches, as in a backfill."""
-    spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "arrivals")
-    rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches)).parquet(folder)
-    files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    return arriving_rows(spark, folder, rows.schema, ceil(len(files) / batches))
-
-
-def replay_csv(archive: DataFrame, batches: int) -> DataFrame:
-    """Stream archived CSV lines as arriving files, in about so many batches."""
-    spark = archive.sparkSession
-    folder = restore_files(archive, scratch_path(spark, "arrivals"), _rows_per_file(archive, batches))
-    return arriving_csv_lines(spark, folder, ceil(len(spark.read.text(folder).inputFiles()) / batches))
+    return file_lines(spark.readStream.load(folder, "text", **_source_options(files_per_batch)))
 
 
 def count_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -121,12 +103,6 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-
-
-def _rows_per_file(rows: DataFrame, batches: int) -> int:
-    """Small enough that every core gets a file of each batch, as long as the files stay worth opening."""
-    per_batch = ceil(rows.count() / batches)
-    files = min(max(per_batch // _MIN_ROWS_PER_FILE, 1), rows.sparkSession.sparkContext.defaultParallelism)
-    return ceil(per_batch / files)
+def _source_options(files_per_batch: int | None) -> dict[str, int]:
+    # With subfolders, a sender can make many files appear at once by renaming the folder that holds them.
+    return {"recursiveFileLookup": True, **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})}

@@ -14,19 +14,25 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.arrivals import start
 
 ALERTS = "cancellation_alerts"
+_SALTS_NOTE = "cancellation_salts"
 _ALERT_COLUMNS = """
     cancel_source_order bigint, purchase_source_order bigint, customer_id bigint, stock_code string, minutes_between int
 """
 
-# Part of the stored state's keys: a stream cannot resume with another number.
-_SALTS = 8
-
 
 def flag_cancellations(
-    lines: DataFrame, warehouse: Warehouse, interval: str | None = None, rules: Rules = DEFAULT_RULES
+    lines: DataFrame, warehouse: Warehouse, interval: str | None = None, rules: Rules = DEFAULT_RULES, salts: int = 8
 ) -> StreamingQuery:
-    """Append each pair of a purchase and its cancellation to the alerts, once, whichever of the two arrives first."""
-    writer = cancellation_pairs(lines, rules).writeStream.format("parquet").option("path", _alerts_path(warehouse))
+    """Append each pair of a purchase and its cancellation to the alerts, once, whichever of the two arrives first.
+
+    ``salts`` is part of the stored state's keys, so a stream that resumes keeps the number it started with.
+    """
+    draft = warehouse.draft()
+    if _SALTS_NOTE not in draft.notes:
+        draft.notes[_SALTS_NOTE] = salts
+        draft.publish()
+    pairs = cancellation_pairs(lines, draft.notes[_SALTS_NOTE], rules)
+    writer = pairs.writeStream.format("parquet").option("path", _alerts_path(warehouse))
     return start(writer, warehouse, ALERTS, interval)
 
 
@@ -35,20 +41,20 @@ def read_alerts(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(_ALERT_COLUMNS).parquet(_alerts_path(warehouse))
 
 
-def cancellation_pairs(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def cancellation_pairs(lines: DataFrame, salts: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Pair each cancellation with the same customer's purchases of the product in the 24 hours up to it.
 
     A cancellation looks only at the purchases of its own day and the day before. Those are spread over
-    several keys, because a streaming join cannot split a hot key by itself.
+    ``salts`` keys, because a streaming join cannot split a hot key by itself.
     """
     lines = normalize_text(lines.dropna(subset=["customer_id", "stock_code", "invoice_date"]))
     purchases = lines.where(~is_cancellation(rules) & (F.col("quantity") > 0)).withColumns(
-        {"day": invoice_day(), "salt": F.pmod(F.hash("source_order"), _SALTS)}
+        {"day": invoice_day(), "salt": F.pmod(F.hash("source_order"), salts)}
     )
     cancellations = (
         lines.where(is_cancellation(rules))
         .withColumn("day", F.explode(F.array(F.date_sub(invoice_day(), 1), invoice_day())))
-        .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     keys = ["customer_id", "stock_code", "day", "salt"]
 

@@ -24,11 +24,16 @@ DAILY_REVENUE = "daily_revenue"
 CUSTOMER_SEGMENTS = "customer_segments"
 CUSTOMER_TALLIES = "customer_tallies"
 
+_BY_MONTH = Layout("invoice_month", "year(invoice_day) * 100 + month(invoice_day)")
+
 
 def track_daily_revenue(
     lines: DataFrame, warehouse: Warehouse, interval: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Keep ``daily_revenue`` current: lines, revenue and orders per day and country. Late lines restate their day."""
+    """Keep ``daily_revenue`` current: lines, revenue and orders per day and country.
+
+    Late lines restate their day. A batch writes only the months of its own days again.
+    """
     day_and_country = ["invoice_day", "country"]
     # Each line stands for itself and, with a null ``line``, for its order.
     entries = (
@@ -54,13 +59,14 @@ def track_daily_revenue(
     )
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        rows = batch.unionByName(draft.read(DAILY_REVENUE)) if DAILY_REVENUE in draft.tables else batch
+        months = _BY_MONTH.parts(batch)
+        rows = batch.unionByName(draft.read(DAILY_REVENUE, months)) if DAILY_REVENUE in draft.tables else batch
         totals = rows.groupBy(*day_and_country).agg(
             F.sum("line_count").alias("line_count"),
             money(total("revenue")).alias("revenue"),
             F.sum("orders").alias("orders"),
         )
-        draft.replace(DAILY_REVENUE, totals)
+        draft.replace_parts(DAILY_REVENUE, totals, _BY_MONTH, months)
 
     return apply_batches(additions, warehouse, DAILY_REVENUE, upsert, interval)
 
