@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillhouse.models import anomalies, clusters, forecast, recommendations, repeat_purchase
-from tillhouse.operators import customers, dashboards, products, profiling, reports, validation
+from tillhouse.operators import cube, customers, daily, products, profiling, reports, validation
 from tillhouse.operators.views import REPORT_VIEWS
 from tillhouse.plans import database, incremental, load
 from tillhouse.plans.clean_export import clean_export
@@ -47,8 +47,8 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
             customers.cohort_retention,
             customers.rfm_scores,
             customers.segment_migration,
-            dashboards.revenue_cube,
-            dashboards.rolling_daily_kpis,
+            cube.revenue_cube,
+            daily.rolling_daily_kpis,
             clusters.customer_clusters,
             repeat_purchase.repeat_purchase_model,
             recommendations.product_recommendations,

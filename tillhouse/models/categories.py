@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import lookup
 from tillhouse.rules import DEFAULT_RULES, Rules
+from tillhouse.sources.scratch import materialize
 
 
 def classify_products(products: DataFrame, hold_out_every: int = 5, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -27,12 +28,15 @@ def classify_products(products: DataFrame, hold_out_every: int = 5, rules: Rules
     labelled = F.col("stored_category") != rules.category_without_description
     examples = described.where(labelled & ~F.col("held_out")).withColumnRenamed("stored_category", "label")
 
-    scores = (
-        lookup(described.select("product_key", _words()), word_votes(examples), ["word"])
+    # Spark underrates the size of exploded rows. In a left join it cannot choose to broadcast them.
+    words = described.repartition("product_key").select("product_key", _words())
+    winners = (
+        lookup(words, materialize(word_votes(examples), "word-votes"), ["word"], "left")
         .groupBy("product_key", "label")
         .agg(F.sum("vote").alias("score"))
+        .groupBy("product_key")
+        .agg(_best_label("score").alias("label"))
     )
-    winners = scores.groupBy("product_key").agg(_best_label("score").alias("label"))
     commonest = examples.groupBy("label").count().agg(_best_label("count")).scalar()
     return described.join(winners, "product_key", "left").select(
         "product_key", "stored_category", "held_out", F.coalesce("label", commonest).alias("predicted_category")
@@ -57,4 +61,4 @@ def _words() -> Column:
 
 
 def _best_label(score: str) -> Column:
-    return F.min(F.struct(-F.col(score), "label"))["label"]
+    return F.min(F.when(F.isnotnull("label"), F.struct(-F.col(score), "label")))["label"]

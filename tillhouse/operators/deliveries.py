@@ -49,20 +49,22 @@ def fresh_lines(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
     return lookup(delivered, earlier.select(*line_id).distinct(), line_id, "left_anti")
 
 
-def lines_to_load(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
-    """All lines of each invoice's newest delivery, where that has a fresh line.
-
-    Fresh lines without an invoice number come along, so that the load sets them aside.
-    """
-    lines = stack([fresh.withColumn("is_fresh", F.lit(True)), earlier])
+def changed_invoices(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The invoices whose newest delivery has a fresh line, each with the time of that delivery."""
     newest_fresh = F.max(F.when(F.col("is_fresh"), F.col("delivered_at")))
-    changed = (
-        lines.where(F.col("invoice_no").isNotNull())
+    return (
+        stack([fresh.withColumn("is_fresh", F.lit(True)), earlier])
+        .where(F.col("invoice_no").isNotNull())
         .groupBy("invoice_no")
         .agg(F.max("delivered_at").alias("delivered_at"), newest_fresh.alias("newest_fresh"))
         .where(F.col("newest_fresh") == F.col("delivered_at"))
+        .drop("newest_fresh")
     )
-    newest = lookup(lines.drop("is_fresh"), changed, ["invoice_no", "delivered_at"], "left_semi")
+
+
+def lines_to_load(fresh: DataFrame, earlier: DataFrame, changed: DataFrame) -> DataFrame:
+    """All lines of the changed invoices' newest deliveries. Fresh lines without an invoice come along to be refused."""
+    newest = lookup(fresh.unionByName(earlier), changed, ["invoice_no", "delivered_at"], "left_semi")
     return newest.unionByName(fresh.where(F.col("invoice_no").isNull()))
 
 

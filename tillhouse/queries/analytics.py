@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import baskets, customers, dashboards, line_reports, products
+from tillhouse.operators import baskets, cube, customers, daily, line_reports, products
 from tillhouse.operators.cleaning import clean_transactions, clean_with_repeats
 from tillhouse.queries import sql_parts as sql
 from tillhouse.sources.tables import raw_lines, stored_star
@@ -102,7 +102,7 @@ PRODUCT_IDENTITY_GROUPS_SQL = f"""
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers for every combination of year, region, category and segment, with subtotals."""
-    return dashboards.revenue_cube(stored_star(spark, data_dir))
+    return cube.revenue_cube(stored_star(spark, data_dir))
 
 
 REVENUE_CUBE_SQL = f"""
@@ -118,7 +118,7 @@ REVENUE_CUBE_SQL = f"""
 
 def rolling_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and orders on the full calendar, with trailing totals, active customers and last year's figure."""
-    return dashboards.rolling_daily_kpis(stored_star(spark, data_dir))
+    return daily.rolling_daily_kpis(stored_star(spark, data_dir))
 
 
 ROLLING_DAILY_KPIS_SQL = f"""
