@@ -44,7 +44,7 @@ ODD_TIMES = [
 ]
 ODD_PRICES = [None, *map(Decimal, ("0", "-1", "0.001", "0.005", "0.25", "25", "250", "99999999.994", "99999999.995"))]
 
-# Records that are broken on purpose, and some that only look so.
+# Made up for the tests: records that are broken on purpose, and some that only look so.
 ODD_RECORDS = [
     "",
     " ",

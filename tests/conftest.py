@@ -21,7 +21,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "6g",
+            # These shorten the start of thousands of tiny jobs.
             "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -26,11 +26,17 @@ def test_a_quote_inside_an_unquoted_field_is_text(spark):
     assert values(readable(parse(spark, '1,10,7" FRAME,1,1/2/2024 9:00,1,7,France')), "description") == ['7" FRAME']
 
 
+def test_a_very_long_field_is_read_whole(spark):
+    records = parse(spark, '1,10,"' + '7"", ' * 30_000 + '",1,1/2/2024 9:00,1,7,France')
+    assert values(readable(records), "description") == ['7", ' * 30_000]
+
+
 def test_each_unreadable_record_gets_its_first_reason(spark):
-    # Broken on purpose.
+    # Broken records, made up for the test.
     reasons = {
         "1,10,MUG,1,1/2/2024 9:00,1,7": "field_count",
         '1,10,"MUG,1,1/2/2024 9:00,1,7,France': "field_count",
+        "," * 30_000: "field_count",
         "1,10,MUG,two,never,tbc,guest,France": "bad_quantity",
         "1,10,MUG,1,31/1/2024 9:00,tbc,guest,France": "bad_date",
         '1,10,MUG,1,1/2/2024 9:00,"1,50",guest,France': "bad_price",

@@ -13,7 +13,7 @@ from tillhouse.plans.clean_export import CLEANING_REPORT, UNREADABLE_RECORDS
 from tillhouse.plans.load import build_warehouse
 from tillhouse.sources.warehouse import Warehouse
 
-# The last record is broken on purpose.
+# Made up for the test. The last record is broken on purpose.
 EXPORT = f"""{CSV_HEADER}
 1001,10a, christmas bag ,10,12/31/2010 9:00,20.00,1,France
 1001,10a, christmas bag ,10,12/31/2010 9:00,20.00,1,France

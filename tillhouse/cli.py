@@ -185,7 +185,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         stream = arrivals.arriving_rows(spark, options.arrivals, schema, options.files_per_batch)
     else:
         stream = arrivals.arriving_csv_lines(spark, options.arrivals, options.files_per_batch)
-    job(stream, Warehouse(spark, options.warehouse), options.interval).awaitTermination()
+    job(stream, Warehouse(spark, options.warehouse), arrivals.StreamOptions(options.interval)).awaitTermination()
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:

@@ -72,7 +72,8 @@ def returns_with_purchases(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     )
 
     candidates = sound_lines(lines, rules).dropna(subset=["stock_code", "invoice_date"]).select("*", product)
-    purchases = clean_transactions(lookup(candidates, returns, pair, "left_semi"), rules).select(
+    candidates = lookup(candidates, returns.select(*pair).distinct(), pair, "left_semi")
+    purchases = clean_transactions(candidates, rules).select(
         "customer_id",
         product,
         "invoice_date",

@@ -26,10 +26,12 @@ _ROW_BITS = 33
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Put a column ``name`` first that counts on from ``after``, without gaps. ``order`` must have no ties."""
     placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), name)
-    slice_number = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(slice_number).count().collect()) if len(placed.inputFiles()) > 1 else {}
-    first_numbers = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    number = _constant_array(first_numbers)[slice_number] + F.col("_place").bitwiseAND(2**_ROW_BITS - 1)
+    number = F.col("_place").bitwiseAND(2**_ROW_BITS - 1) + after + 1
+    if len(placed.inputFiles()) > 1:
+        slice_number = F.shiftright("_place", _ROW_BITS).cast("int")
+        sizes = dict(placed.groupBy(slice_number).count().collect())
+        rows_before = accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0)
+        number += _constant_array(rows_before)[slice_number]
     return placed.select(number.alias(name), *rows.columns)
 
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +10,7 @@ from tillhouse.operators.cleaning import clean_transactions
 from tillhouse.operators.facts import resolve_keys
 from tillhouse.operators.reports import monthly_revenue
 from tillhouse.rules import DEFAULT_RULES, Rules
+from tillhouse.schemas import FACT_SALES
 from tillhouse.sources.scratch import job_scratch, materialize
 from tillhouse.sources.warehouse import Layout, Warehouse
 from tillhouse.star import DATE, Star
@@ -49,33 +47,17 @@ def _touched_months(delivered: DataFrame, star: Star, rules: Rules) -> tuple[set
     cleaned = clean_transactions(deliveries.latest_deliveries(delivered), rules)
     lines = materialize(cleaned.where(deliveries.unloadable().isNull()), "delivered-lines")
     calendar = materialize(star.dates.unionByName(deliveries.new_members(lines, star, DATE)), "calendar")
-    incoming = (
-        resolve_keys(lines, star.with_tables(dim_date=calendar), [DATE])
-        .withColumn("total_amount", F.col("total_amount").cast(star.facts.schema["total_amount"].dataType))
-        .select(*_SUMMARIZED)
-    )
+    incoming = resolve_keys(lines, star.with_tables(dim_date=calendar), [DATE]).select(*_SUMMARIZED)
+    incoming = incoming.withColumn("total_amount", F.col("total_amount").cast(FACT_SALES["total_amount"].dataType))
     stored = star.facts.select(*_SUMMARIZED)
 
     changed_days = deliveries.replaced_facts(stored, delivered).unionByName(incoming).select("date_key").distinct()
-    # One row per calendar month, with the range of date keys that lets the fact scan skip the other months.
-    touched = (
-        calendar.join(changed_days.withColumn("changed", F.lit(True)), "date_key", "left")
-        .groupBy(F.expr(_BY_MONTH.expression).alias("month"))
-        .agg(
-            F.min("date_key").alias("first_key"),
-            F.max("date_key").alias("last_key"),
-            F.bool_or("changed").alias("changed"),
-        )
-        .where("changed")
-        .collect()
-    )
-    months = {row.month for row in touched}
-    in_range = reduce(or_, [F.col("date_key").between(row.first_key, row.last_key) for row in touched], F.lit(False))
-    merged = star.with_tables(
-        fact_sales=deliveries.surviving_facts(stored.where(in_range), delivered).unionByName(incoming),
-        dim_date=calendar.where(F.expr(_BY_MONTH.expression).isin(months)),
-    )
-    return months, monthly_revenue(merged)
+    months = _BY_MONTH.parts(calendar.join(changed_days, "date_key", "left_semi"))
+    days = calendar.where(F.expr(_BY_MONTH.expression).isin(months))
+    # As constants, the bounds reach the scan, which then skips the years that no delivery touches.
+    first_key, last_key = days.agg(F.min("date_key"), F.max("date_key")).first()
+    surviving = deliveries.surviving_facts(stored.where(F.col("date_key").between(first_key, last_key)), delivered)
+    return months, monthly_revenue(star.with_tables(fact_sales=surviving.unionByName(incoming), dim_date=days))
 
 
 def _restatements(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import money
 from tillhouse.plans.load import import_star
@@ -12,15 +15,14 @@ from tillhouse.sources.tables import archived_csv, delivered_lines, raw_lines, s
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import cancellations, cleaning, totals
 from tillhouse.streaming.deliveries import merge_arriving_deliveries
-from tillhouse.streaming.replay import replay, replay_csv, replay_deliveries
+from tillhouse.streaming.replay import options_for, replay, replay_csv, replay_deliveries
 
 BATCHES = 3
 
 
 def stream_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the CSV exports as the files arrive, dropping lines that an earlier file already brought."""
-    warehouse = Warehouse.in_scratch(spark)
-    cleaning.clean_exports(replay_csv(archived_csv(spark, data_dir), BATCHES), warehouse).awaitTermination()
+    warehouse = _caught_up(cleaning.clean_exports, archived_csv(spark, data_dir), replay_csv)
     return warehouse.current().read(cleaning.CLEANED_LINES)
 
 
@@ -29,8 +31,7 @@ STREAM_CLEAN_EXPORT_SQL = f"SELECT * EXCLUDE (source_order) FROM {sql.cleaned(sq
 
 def stream_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invoice day, how many lines each cleaning rule has removed from the stream."""
-    warehouse = Warehouse.in_scratch(spark)
-    cleaning.monitor_funnel(replay(raw_lines(spark, data_dir), BATCHES), warehouse).awaitTermination()
+    warehouse = _caught_up(cleaning.monitor_funnel, raw_lines(spark, data_dir))
     return warehouse.current().read(cleaning.DAILY_FUNNEL)
 
 
@@ -49,8 +50,7 @@ STREAM_CLEANING_FUNNEL_SQL = f"""
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders per day and country from a stream of raw lines, with late lines restating their day."""
-    warehouse = Warehouse.in_scratch(spark)
-    totals.track_daily_revenue(replay(raw_lines(spark, data_dir), BATCHES), warehouse).awaitTermination()
+    warehouse = _caught_up(totals.track_daily_revenue, raw_lines(spark, data_dir))
     return warehouse.current().read(totals.DAILY_REVENUE)
 
 
@@ -63,8 +63,7 @@ STREAM_DAILY_REVENUE_SQL = f"""
 
 def stream_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spend, segment, first purchase and main country, kept current as lines stream in."""
-    warehouse = Warehouse.in_scratch(spark)
-    totals.track_customer_segments(replay(raw_lines(spark, data_dir), BATCHES), warehouse).awaitTermination()
+    warehouse = _caught_up(totals.track_customer_segments, raw_lines(spark, data_dir))
     return warehouse.current().read(totals.CUSTOMER_SEGMENTS)
 
 
@@ -97,8 +96,7 @@ STREAM_MERGE_DELIVERIES_SQL = f"""
 
 def stream_cancellation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that are cancelled within a day, flagged as the lines stream in."""
-    warehouse = Warehouse.in_scratch(spark)
-    cancellations.flag_cancellations(replay(raw_lines(spark, data_dir), BATCHES), warehouse).awaitTermination()
+    warehouse = _caught_up(cancellations.flag_cancellations, raw_lines(spark, data_dir))
     return cancellations.read_alerts(warehouse)
 
 
@@ -113,3 +111,11 @@ STREAM_CANCELLATION_PAIRS_SQL = """
     WHERE starts_with(undo.invoice_no, 'C')
       AND starts_with(purchase.invoice_no, 'C') IS NOT TRUE AND purchase.quantity > 0
 """
+
+
+def _caught_up(
+    job: Callable[..., StreamingQuery], table: DataFrame, feed: Callable[[DataFrame, int], DataFrame] = replay
+) -> Warehouse:
+    warehouse = Warehouse.in_scratch(table.sparkSession)
+    job(feed(table, BATCHES), warehouse, options_for(table)).awaitTermination()
+    return warehouse

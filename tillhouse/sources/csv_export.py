@@ -20,6 +20,9 @@ from tillhouse.sources.scratch import materialize
 
 _FIELDS = ", ".join(f"{name} string" for name in (*EXPORT_COLUMNS, "malformed"))
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
+_PARSER_FIELD_LIMIT = 20_480
+_FIELD = '(?:"[^"]*+")*+[^,]*+'
+_EIGHT_FIELDS = rf"\A(?:{_FIELD},){{7}}{_FIELD}\z"
 
 # Tools that hold ids as floats write them with ".0".
 _WHOLE_NUMBER = r"\A-?[0-9]+(\.0)?\z"
@@ -91,7 +94,7 @@ def parse_records(lines: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT
         return F.col(name).isNotNull() & F.col(f"typed_{name}").isNull()
 
     faults = {
-        "field_count": F.col("record.malformed").isNotNull(),
+        "field_count": F.isnull("record") | F.isnotnull("record.malformed"),
         "bad_quantity": invalid("quantity"),
         "bad_date": invalid("invoice_date"),
         "bad_price": invalid("unit_price"),
@@ -100,7 +103,7 @@ def parse_records(lines: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT
     skipped = (text == "") | text.startswith(export_format.header_start)
     return (
         lines.select(*carried, F.decode("raw_line", export_format.encoding).alias("line_text"))
-        .withColumn("record", F.from_csv(text, _FIELDS, _CSV_OPTIONS))
+        .withColumn("record", _fields(text))
         .withColumns({name: F.when(~field.isin(*export_format.null_tokens), field) for name, field in written.items()})
         .withColumns({f"typed_{name}": value for name, value in values.items()})
         # Filters on a generator's output stay above it. Catalyst would otherwise copy all the parsing into them.
@@ -135,6 +138,12 @@ def restore_files(archive: DataFrame, path: str, lines_per_file: int = 0) -> str
     return path
 
 
+def _fields(text: Column) -> Column:
+    # The parser fails the whole job on a record with too many fields, so very long records are counted first.
+    within_limit = (F.octet_length(text) < _PARSER_FIELD_LIMIT) | text.rlike(_EIGHT_FIELDS)
+    return F.from_csv(F.when(within_limit, text), _FIELDS, _CSV_OPTIONS)
+
+
 def _whole_number(name: str) -> Column:
     digits = F.substring_index(name, ".", 1)
     return F.when(F.col(name).rlike(_WHOLE_NUMBER), digits.try_cast(EXPORT[name].dataType))

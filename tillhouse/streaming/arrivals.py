@@ -1,13 +1,14 @@
 """Read arriving files as a stream, and apply each micro-batch to a warehouse exactly once.
 
 Lines come up to months late and each of them must count, so these streams set no watermark and their
-state grows with the distinct lines. It is kept in RocksDB, on disk and spread over the shuffle partitions.
+state grows with the distinct lines. It is kept in RocksDB, on disk and spread over the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from tillhouse.sources.csv_export import file_lines
 from tillhouse.sources.scratch import job_scratch, scratch_path
 from tillhouse.sources.warehouse import Draft, Warehouse
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Used where the session does not say otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,6 +31,24 @@ STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a streaming job runs.
+
+    With an ``interval`` such as "1 minute" it keeps looking for files; without, it ends when it has caught up.
+    ``state_partitions`` defaults to the session's shuffle partitions, and is fixed when a stream first starts.
+    """
+
+    interval: str | None = None
+    state_partitions: int | None = None
+
+    def partitions(self, spark: SparkSession) -> int:
+        return self.state_partitions or int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+CATCH_UP = StreamOptions()
+
+
 def arriving_rows(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -55,7 +76,11 @@ def count_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def apply_batches(
-    changes: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, Draft], None], interval: str | None
+    changes: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[DataFrame, Draft], None],
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Start a stream that calls ``apply`` with each batch and a draft, and then publishes the draft.
 
@@ -77,30 +102,32 @@ def apply_batches(
         draft.notes[note] = number
         draft.publish()
 
-    return start(changes.writeStream.outputMode("update").foreachBatch(apply_once), warehouse, name, interval)
+    return start(changes.writeStream.outputMode("update").foreachBatch(apply_once), warehouse, name, options)
 
 
-def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None) -> StreamingQuery:
-    """Start a stream, or resume it from its checkpoint in the warehouse.
-
-    With an ``interval`` such as "1 minute" it keeps looking for files. Without, it ends when it has caught up.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_settings(warehouse.spark):
+def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, options: StreamOptions) -> StreamingQuery:
+    """Start a stream, or resume it from its checkpoint in the warehouse."""
+    spark = warehouse.spark
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    settings = {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+    with _settings_while_starting(spark, {**settings, _SHUFFLE_PARTITIONS: str(options.partitions(spark))}):
         return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").trigger(**trigger).start()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _settings_while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need to hold only that long."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _source_options(files_per_batch: int | None) -> dict[str, int]:

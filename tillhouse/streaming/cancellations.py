@@ -11,7 +11,7 @@ from tillhouse.functions.labels import is_cancellation
 from tillhouse.operators.cleaning import normalize_text
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.arrivals import start
+from tillhouse.streaming.arrivals import CATCH_UP, StreamOptions, start
 
 ALERTS = "cancellation_alerts"
 _SALTS_NOTE = "cancellation_salts"
@@ -21,7 +21,11 @@ _ALERT_COLUMNS = """
 
 
 def flag_cancellations(
-    lines: DataFrame, warehouse: Warehouse, interval: str | None = None, rules: Rules = DEFAULT_RULES, salts: int = 8
+    lines: DataFrame,
+    warehouse: Warehouse,
+    options: StreamOptions = CATCH_UP,
+    rules: Rules = DEFAULT_RULES,
+    salts: int = 8,
 ) -> StreamingQuery:
     """Append each pair of a purchase and its cancellation to the alerts, once, whichever of the two arrives first.
 
@@ -33,7 +37,7 @@ def flag_cancellations(
         draft.publish()
     pairs = cancellation_pairs(lines, draft.notes[_SALTS_NOTE], rules)
     writer = pairs.writeStream.format("parquet").option("path", _alerts_path(warehouse))
-    return start(writer, warehouse, ALERTS, interval)
+    return start(writer, warehouse, ALERTS, options)
 
 
 def read_alerts(warehouse: Warehouse) -> DataFrame:

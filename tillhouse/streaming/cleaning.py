@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from tillhouse.schemas import EXPORT_COLUMNS
 from tillhouse.session import run_together
 from tillhouse.sources.csv_export import DEFAULT_FORMAT, ExportFormat, parse_records
 from tillhouse.sources.warehouse import Draft, Warehouse
-from tillhouse.streaming.arrivals import apply_batches, count_arrivals
+from tillhouse.streaming.arrivals import CATCH_UP, StreamOptions, apply_batches, count_arrivals
 
 CLEANED_LINES = "cleaned_lines"
 UNREADABLE_ARRIVALS = "unreadable_arrivals"
@@ -24,7 +26,7 @@ DAILY_FUNNEL = "daily_funnel"
 def clean_exports(
     csv_lines: DataFrame,
     warehouse: Warehouse,
-    interval: str | None = None,
+    options: StreamOptions = CATCH_UP,
     export_format: ExportFormat = DEFAULT_FORMAT,
     rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
@@ -48,11 +50,11 @@ def clean_exports(
             lambda: draft.append(UNREADABLE_ARRIVALS, unreadable.hint("rebalance")),
         )
 
-    return apply_batches(count_arrivals(records, records.columns), warehouse, CLEANED_LINES, append, interval)
+    return apply_batches(count_arrivals(records, records.columns), warehouse, CLEANED_LINES, append, options)
 
 
 def monitor_funnel(
-    lines: DataFrame, warehouse: Warehouse, interval: str | None = None, rules: Rules = DEFAULT_RULES
+    lines: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep ``daily_funnel`` current: per invoice day, the lines received, removed by each rule, and left."""
     # Every line adds to the counter of its day and fault. A sound one is also looked up among those seen before.
@@ -69,28 +71,30 @@ def monitor_funnel(
     is_counter = F.col("line").isNull()
     changes = count_arrivals(entries, entries.columns).where(is_counter | F.col("is_new"))
     changes = changes.select("invoice_day", "fault", F.when(is_counter, F.col("arrivals")).alias("lines_so_far"))
-    faults = list(line_faults(rules))
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        so_far = F.col("lines_so_far")
-        figures = [
-            batch.select(
-                "invoice_day",
-                *[F.when(F.col("fault") == name, so_far).alias(name) for name in faults],
-                F.when(F.col("fault").isNull(), so_far).alias("sound"),
-                so_far.isNull().cast("bigint").alias("final_rows"),
-            )
-        ]
-        if DAILY_FUNNEL in draft.tables:
-            figures.append(draft.read(DAILY_FUNNEL).withColumn("sound", F.col(DUPLICATES) + F.col("final_rows")))
-        # Counters only grow, so the greater of the stored and the new figure is the current one.
-        current = {name: F.coalesce(F.max(name), F.lit(0)) for name in (*faults, "sound")}
-        funnel = stack(figures).groupBy("invoice_day").agg(
-            sum(current.values()).alias("initial_rows"),
-            *[current[name].alias(name) for name in faults],
-            (current["sound"] - F.sum("final_rows")).alias(DUPLICATES),
-            F.sum("final_rows").alias("final_rows"),
-        )
-        draft.replace(DAILY_FUNNEL, funnel)
+        stored = draft.read(DAILY_FUNNEL) if DAILY_FUNNEL in draft.tables else None
+        draft.replace(DAILY_FUNNEL, _updated_funnel(stored, batch, list(line_faults(rules))))
+
+    return apply_batches(changes, warehouse, DAILY_FUNNEL, update, options)
 
-    return apply_batches(changes, warehouse, DAILY_FUNNEL, update, interval)
+
+def _updated_funnel(stored: DataFrame | None, changes: DataFrame, faults: Sequence[str]) -> DataFrame:
+    """The table of one row per day after a batch. A change without ``lines_so_far`` is one more line that stays."""
+    fault, so_far = F.col("fault"), F.col("lines_so_far")
+    figures = changes.select(
+        "invoice_day",
+        *[F.when(fault == name, so_far).alias(name) for name in faults],
+        F.when(fault.isNull(), so_far).alias("sound"),
+        so_far.isNull().cast("bigint").alias("final_rows"),
+    )
+    if stored is not None:
+        figures = stack([figures, stored.withColumn("sound", F.col(DUPLICATES) + F.col("final_rows"))])
+    # Counters only grow, so the greater of the stored and the new figure is the current one.
+    current = {name: F.coalesce(F.max(name), F.lit(0)) for name in (*faults, "sound")}
+    return figures.groupBy("invoice_day").agg(
+        sum(current.values()).alias("initial_rows"),
+        *[current[name].alias(name) for name in faults],
+        (current["sound"] - F.sum("final_rows")).alias(DUPLICATES),
+        F.sum("final_rows").alias("final_rows"),
+    )

@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.plans.incremental import write_deliveries
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.arrivals import apply_batches
+from tillhouse.streaming.arrivals import CATCH_UP, StreamOptions, apply_batches
 
 
 def merge_arriving_deliveries(
-    delivered: DataFrame, warehouse: Warehouse, interval: str | None = None, rules: Rules = DEFAULT_RULES
+    delivered: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Publish each batch's new members and facts together. Neither the order nor the cut of the batches matters."""
-    return apply_batches(delivered, warehouse, "deliveries", partial(write_deliveries, rules=rules), interval)
+    return apply_batches(delivered, warehouse, "deliveries", partial(write_deliveries, rules=rules), options)

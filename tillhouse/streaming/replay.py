@@ -12,9 +12,10 @@ from tillhouse.functions.dates import seconds_between
 from tillhouse.sources.csv_export import restore_files
 from tillhouse.sources.files import Location, OwnFolder
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.streaming.arrivals import arriving_csv_lines, arriving_rows
+from tillhouse.streaming.arrivals import StreamOptions, arriving_csv_lines, arriving_rows
 
 _MIN_ROWS_PER_FILE = 25_000
+_ROWS_PER_STATE_PARTITION = 5_000_000
 
 
 def replay(rows: DataFrame, batches: int) -> DataFrame:
@@ -48,6 +49,12 @@ def replay_deliveries(delivered: DataFrame, waves: int) -> Iterator[DataFrame]:
             yield arriving_rows(spark, arrived.path, delivered.schema)
 
 
+def options_for(rows: DataFrame) -> StreamOptions:
+    """Size a replay's state by its table. Spark cannot merge small state partitions, and each costs every batch."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return StreamOptions(state_partitions=max(cores, ceil(rows.count() / _ROWS_PER_STATE_PARTITION)))
+
+
 def _rows_per_file(rows: DataFrame, batches: int) -> int:
     """Few enough that every core gets a file of each batch, as long as the files stay worth opening."""
     per_batch = ceil(rows.count() / batches)

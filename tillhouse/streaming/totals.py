@@ -18,7 +18,7 @@ from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import EXPORT_COLUMNS
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Draft, Layout, Warehouse
-from tillhouse.streaming.arrivals import apply_batches, count_arrivals
+from tillhouse.streaming.arrivals import CATCH_UP, StreamOptions, apply_batches, count_arrivals
 
 DAILY_REVENUE = "daily_revenue"
 CUSTOMER_SEGMENTS = "customer_segments"
@@ -28,7 +28,7 @@ _BY_MONTH = Layout("invoice_month", "year(invoice_day) * 100 + month(invoice_day
 
 
 def track_daily_revenue(
-    lines: DataFrame, warehouse: Warehouse, interval: str | None = None, rules: Rules = DEFAULT_RULES
+    lines: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep ``daily_revenue`` current: lines, revenue and orders per day and country.
 
@@ -68,23 +68,22 @@ def track_daily_revenue(
         )
         draft.replace_parts(DAILY_REVENUE, totals, _BY_MONTH, months)
 
-    return apply_batches(additions, warehouse, DAILY_REVENUE, upsert, interval)
+    return apply_batches(additions, warehouse, DAILY_REVENUE, upsert, options)
 
 
 def track_customer_segments(
-    lines: DataFrame, warehouse: Warehouse, interval: str | None = None, rules: Rules = DEFAULT_RULES
+    lines: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep ``customer_segments`` current: each customer's first purchase, main country, spend and segment.
 
-    Customers are stored in as many buckets as the first run had shuffle partitions. A batch writes only
+    Customers are stored in as many buckets as the first run had state partitions. A batch writes only
     the buckets of its own customers again.
     """
     new_lines = count_arrivals(sound_lines(lines, rules), EXPORT_COLUMNS).where("is_new")
     additions = derive_line_amount(new_lines).select("customer_id", "country", "invoice_date", "total_amount")
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        partitions = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = draft.notes.setdefault("customer_buckets", partitions)
+        buckets = draft.notes.setdefault("customer_buckets", options.partitions(warehouse.spark))
         layout = Layout("bucket", f"pmod(xxhash64(customer_id), {buckets})", sorted_by=("customer_id",))
         touched = layout.parts(batch)
         tallies = customer_tallies(batch)
@@ -96,4 +95,4 @@ def track_customer_segments(
             lambda: draft.replace_parts(CUSTOMER_SEGMENTS, customer_profiles(tallies, rules), layout, touched),
         )
 
-    return apply_batches(additions, warehouse, CUSTOMER_SEGMENTS, upsert, interval)
+    return apply_batches(additions, warehouse, CUSTOMER_SEGMENTS, upsert, options)
