@@ -38,6 +38,11 @@ def first_fault(rules: Rules = DEFAULT_RULES) -> Column:
     return first_label(line_faults(rules))
 
 
+def whole_line() -> Column:
+    """All export columns as one value. Lines repeat each other if this is equal; nulls inside it count as equal."""
+    return F.struct(*EXPORT_COLUMNS)
+
+
 def drop_null_customers(lines: DataFrame) -> DataFrame:
     """Remove the lines of guests."""
     return lines.where(~line_faults()["null_customer_id"])
@@ -77,7 +82,7 @@ def drop_duplicate_rows(lines: DataFrame, within: Sequence[str] = ()) -> DataFra
     ``within`` names further columns that separate sets of lines, each of which is treated on its own.
     """
     first = F.min("source_order").alias("source_order")
-    return lines.groupBy(*EXPORT_COLUMNS, *within).agg(first).select(*RAW_LINES.names, *within)
+    return lines.groupBy(whole_line().alias("line"), *within).agg(first).select("source_order", "line.*", *within)
 
 
 def normalize_text(lines: DataFrame) -> DataFrame:
@@ -106,8 +111,7 @@ def cleaning_funnel(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     """The quality report: lines at the start, lines removed by each rule, and lines left, in one scan."""
     sound = F.col("fault").isNull()
     # Faulty lines need no comparing, so they reach the shuffle as one row per fault.
-    compared = [F.when(sound, F.col(name)).alias(name) for name in EXPORT_COLUMNS]
-    groups = lines.withColumn("fault", first_fault(rules)).groupBy("fault", *compared).count()
+    groups = lines.withColumn("fault", first_fault(rules)).groupBy("fault", F.when(sound, whole_line())).count()
 
     count = F.col("count")
     steps = {

@@ -29,6 +29,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
     number = F.col("_place").bitwiseAND(2**_ROW_BITS - 1) + after + 1
     if len(placed.inputFiles()) > 1:
         slice_number = F.shiftright("_place", _ROW_BITS).cast("int")
+        # One row per shuffle partition.
         sizes = dict(placed.groupBy(slice_number).count().collect())
         rows_before = accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0)
         number += _constant_array(rows_before)[slice_number]

@@ -20,13 +20,16 @@ MONTHLY_TOTALS = f"""
 
 # Members that agree in code, description and category are one product. Their sales are gathered under
 # the lowest of their keys, so that the text joins the totals and is never shuffled with the facts.
+# Comparing hashes too gives the join for twins a shuffle of its own, in which Spark can split a hot product.
 PRODUCT_TOTALS = f"""
     WITH products AS (
         SELECT product_key, struct(stock_code, description, product_category) AS product FROM {{dim_product}}
     ), repeated AS (
         SELECT product, min(product_key) AS first_key FROM products GROUP BY product HAVING count(*) > 1
     ), twins AS (
-        SELECT product_key, first_key FROM products JOIN repeated USING (product)
+        SELECT product_key, first_key
+        FROM products JOIN repeated
+          ON products.product = repeated.product AND hash(products.product) = hash(repeated.product)
     ), totals AS (
         SELECT coalesce(first_key, product_key) AS product_key,
                CAST(sum(total_amount) AS {MONEY}) AS revenue,

@@ -66,5 +66,6 @@ def clean_export(
 def snapshot_deliveries(delivered: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> list[Snapshot]:
     """Clean each delivery on its own into a snapshot named after its time."""
     runs = delivered.withColumn("snapshot_name", snapshot_name(F.col("delivered_at")))
+    # One row per snapshot, including those of deliveries that keep no line.
     names = [name for (name,) in runs.select("snapshot_name").distinct().collect()]
     return write_snapshots(clean_transactions(runs, rules, within=["snapshot_name"]), names, folder)

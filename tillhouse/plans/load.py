@@ -15,7 +15,7 @@ from tillhouse.operators.dimensions import dimension_builders
 from tillhouse.operators.frames import side_by_side
 from tillhouse.plans.clean_export import clean_export
 from tillhouse.rules import DEFAULT_RULES, Rules
-from tillhouse.schemas import FACT_SALES, STAR_SCHEMAS
+from tillhouse.schemas import DELIVERED_LINES, FACT_SALES, STAR_SCHEMAS
 from tillhouse.session import run_together
 from tillhouse.sources import catalog
 from tillhouse.sources.csv_export import DEFAULT_FORMAT, ExportFormat
@@ -175,4 +175,4 @@ class FullLoad:
     def _discard_facts(self) -> None:
         self.draft.create("fact_sales", FACT_SALES)
         # The deliveries merged so far go with the old facts, so they may be merged again.
-        self.draft.drop(RECEIVED_LINES)
+        self.draft.create(RECEIVED_LINES, DELIVERED_LINES)

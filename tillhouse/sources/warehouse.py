@@ -33,7 +33,7 @@ class Layout:
     sorted_by: tuple[str, ...] = ()
 
     def parts(self, rows: DataFrame) -> set[int]:
-        """The parts that rows fall into."""
+        """The parts that rows fall into: one number per folder."""
         return {part for (part,) in rows.selectExpr(self.expression).distinct().collect()}
 
 
@@ -128,10 +128,6 @@ class Draft(Release):
         """Declare an empty table, in place of any of that name."""
         self.tables[name] = {"schema": schema.jsonValue(), "layout": None, "folders": {}}
 
-    def drop(self, name: str) -> None:
-        """Leave a table out of this release, if it is there."""
-        self.tables.pop(name, None)
-
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Make these rows a table's whole contents."""
         self._write(name, rows, layout, keep=lambda part: False)

@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import invoice_day
-from tillhouse.operators.cleaning import DUPLICATES, derive_line_amount, first_fault, line_faults, normalize_text
+from tillhouse.operators.cleaning import (
+    DUPLICATES,
+    derive_line_amount,
+    first_fault,
+    line_faults,
+    normalize_text,
+    whole_line,
+)
 from tillhouse.operators.frames import stack
 from tillhouse.rules import DEFAULT_RULES, Rules
-from tillhouse.schemas import EXPORT_COLUMNS
 from tillhouse.session import run_together
 from tillhouse.sources.csv_export import DEFAULT_FORMAT, ExportFormat, parse_records
 from tillhouse.sources.warehouse import Draft, Warehouse
@@ -36,7 +42,7 @@ def clean_exports(
         parse_records(csv_lines, export_format)
         .where(~F.col("skipped") & (~readable | first_fault(rules).isNull()))
         .select(
-            F.when(readable, F.struct(*EXPORT_COLUMNS)).alias("line"),
+            F.when(readable, whole_line()).alias("line"),
             F.when(~readable, F.struct("file_name", "line_text", "reason")).alias("unreadable"),
         )
     )
@@ -65,7 +71,7 @@ def monitor_funnel(
         .select(
             invoice_day().alias("invoice_day"),
             "fault",
-            F.when(~F.col("is_counter"), F.struct(*EXPORT_COLUMNS)).alias("line"),
+            F.when(~F.col("is_counter"), whole_line()).alias("line"),
         )
     )
     is_counter = F.col("line").isNull()

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import invoice_day
 from tillhouse.functions.money import money, total
 from tillhouse.functions.text import strip
-from tillhouse.operators.cleaning import derive_line_amount, sound_lines
+from tillhouse.operators.cleaning import derive_line_amount, sound_lines, whole_line
 from tillhouse.operators.dimensions import add_tallies, customer_profiles, customer_tallies
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import EXPORT_COLUMNS
@@ -43,7 +43,7 @@ def track_daily_revenue(
             invoice_day().alias("invoice_day"),
             strip("country").alias("country"),
             "invoice_no",
-            F.explode(F.array(F.struct(*EXPORT_COLUMNS), F.lit(None))).alias("line"),
+            F.explode(F.array(whole_line(), F.lit(None))).alias("line"),
         )
     )
     is_line = F.col("line").isNotNull()
