@@ -34,25 +34,29 @@ def with_ranks(rows: DataFrame, **ranks: Rank) -> DataFrame:
 
 def ranked_query(query: str, **ranks: Rank) -> str:
     """The Spark SQL that adds one column per named rank to the result of ``query``."""
-    columns = ", ".join(f"1 + {name}_bands._above + {name}_values._above AS {name}" for name in ranks)
-    joins = "".join(_rank_joins(name, rank) for name, rank in ranks.items())
-    return f"WITH unranked AS ({query}) SELECT unranked.*, {columns} FROM unranked {joins}"
+    joins = "".join(_rank_join(name, rank) for name, rank in ranks.items())
+    return f"WITH unranked AS ({query}) SELECT unranked.*, {', '.join(ranks)} FROM unranked {joins}"
 
 
-def _rank_joins(name: str, rank: Rank) -> str:
+def _rank_join(name: str, rank: Rank) -> str:
+    """The rollup adds a row with a null value for each band. Bands are summed among bands, values within theirs."""
     scope = f"struct({', '.join(rank.within)})" if rank.within else "true"
-    band = f"floor(signum({rank.measure}) * log1p(abs({rank.measure})) * {_BANDS_PER_LOG_UNIT})"
-    values = f"(SELECT {scope} AS _scope, {band} AS _band, {rank.measure} AS _value FROM unranked)"
     return f"""
         LEFT JOIN (
-            SELECT _scope, _band, sum(count(*)) OVER (PARTITION BY _scope ORDER BY _band DESC) - count(*) AS _above
-            FROM {values}
-            GROUP BY _scope, _band
-        ) AS {name}_bands ON {name}_bands._scope <=> {scope} AND {name}_bands._band <=> {band}
-        LEFT JOIN (
+            WITH banded AS (
+                SELECT {scope} AS _scope, {rank.measure} AS _value,
+                       floor(signum({rank.measure}) * log1p(abs({rank.measure})) * {_BANDS_PER_LOG_UNIT}) AS _band
+                FROM unranked
+            ), tallies AS (
+                SELECT _scope, _band, _value,
+                       sum(count(*)) OVER (
+                           PARTITION BY _scope, if(_value IS NULL, NULL, _band) ORDER BY _band DESC, _value DESC
+                       ) - count(*) AS _above
+                FROM banded
+                GROUP BY _scope, _band, ROLLUP(_value)
+            )
             SELECT _scope, _value,
-                   sum(count(*)) OVER (PARTITION BY _scope, _band ORDER BY _value DESC) - count(*) AS _above
-            FROM {values}
-            GROUP BY _scope, _band, _value
-        ) AS {name}_values ON {name}_values._scope <=> {scope} AND {name}_values._value <=> {rank.measure}
+                   1 + _above + max(if(_value IS NULL, _above, NULL)) OVER (PARTITION BY _scope, _band) AS {name}
+            FROM tallies
+        ) AS {name}_of ON {name}_of._scope <=> {scope} AND {name}_of._value <=> {rank.measure}
     """

@@ -52,7 +52,7 @@ def load_dimensions(snapshot_folder: str, warehouse: Warehouse, rules: Rules = D
     with job_scratch(warehouse.spark):
         load = FullLoad(latest_snapshot(warehouse.spark, snapshot_folder), warehouse, rules)
         load.write_dimensions()
-    counts = dimension_counts(load.draft.publish().star()).first().asDict()
+    counts = dimension_counts(load.draft.publish().star())
     logger.info("Loaded dimensions from %s: %s", load.snapshot.name, counts)
     return counts
 
@@ -105,9 +105,10 @@ def trial_star(cleaned: DataFrame, rules: Rules = DEFAULT_RULES) -> Star:
     return star.with_tables(fact_sales=facts.fact_sales(lines, star))
 
 
-def dimension_counts(star: Star) -> DataFrame:
-    """One row with a column ``<dimension>_rows`` for each dimension."""
-    return side_by_side(*[star.table(each.table).agg(F.count("*").alias(f"{each.name}_rows")) for each in DIMENSIONS])
+def dimension_counts(star: Star) -> dict[str, int]:
+    """The members of each dimension, as ``<dimension>_rows``."""
+    counts = [star.table(each.table).agg(F.count("*").alias(f"{each.name}_rows")) for each in DIMENSIONS]
+    return side_by_side(*counts).first().asDict()
 
 
 class FullLoad:
@@ -152,13 +153,14 @@ class FullLoad:
         rounding many lines below a penny can cause one in a sound load.
         """
         star = self.draft.star()
-        checks = side_by_side(
-            facts.unresolved_key_audit(lines),
-            dimension_counts(star),
-            validation.reconcile_load(facts.accepted(lines), star.facts),
-            validation.orphan_keys(star),
+        checks = run_together(
+            self._spark,
+            lambda: facts.unresolved_key_audit(lines).first().asDict(),
+            lambda: dimension_counts(star),
+            lambda: validation.reconcile_load(facts.accepted(lines), star.facts).first().asDict(),
+            lambda: validation.orphan_keys(star).first().asDict(),
         )
-        report = checks.first().asDict()
+        report = {name: figure for check in checks for name, figure in check.items()}
         report["orphan_rows"] = 0 if report.pop("passed") else validation.orphan_facts(star).count()
         report["published"] = report["rows_match"] and report["orphan_rows"] == 0
 
