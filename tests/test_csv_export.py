@@ -73,6 +73,7 @@ def test_other_encodings_and_time_formats(spark, tmp_path, time_format, text):
     assert values(lines, "description", "invoice_date") == [("ŁÓDŹ MUG", datetime(2024, 1, 2, 9, 0, 5))]
 
 
-def test_a_missing_export_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        read_records(spark, str(tmp_path / "absent.csv"))
+def test_a_missing_export_or_an_empty_folder_is_an_error(spark, tmp_path):
+    for path in (tmp_path / "absent.csv", tmp_path):
+        with pytest.raises(FileNotFoundError):
+            read_records(spark, str(path))

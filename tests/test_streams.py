@@ -125,6 +125,15 @@ def test_deliveries_may_come_in_pieces_late_and_twice(spark, inbox, warehouse):
     assert orphan_keys(star).first().passed
 
 
+def test_a_checkpoint_that_is_behind_the_tables_is_an_error(spark, inbox, warehouse):
+    draft = warehouse.draft()
+    draft.notes["last_batch_of_deliveries"] = 5
+    draft.publish()
+    pq.write_table(table([line(delivered_at=datetime(2024, 4, 1))], DELIVERED_LINES), inbox / "first.parquet")
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        merge_arriving_deliveries(arriving_rows(spark, str(inbox), DELIVERED_LINES), warehouse).awaitTermination()
+
+
 def test_a_replay_brings_whole_deliveries_in_time_order(spark, tmp_path):
     times = [datetime(2024, 4, day) for day in (9, 1, 5, 1, 9, 2)]
     batches = []

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from tillhouse.operators.frames import aggregate_each, stack
 from tillhouse.operators.views import REPORT_VIEWS
 from tillhouse.schemas import STAR_SCHEMAS
 from tillhouse.session import run_together
+from tillhouse.sources.files import Location, OwnFolder
 from tillhouse.star import Star
 
 
@@ -26,11 +26,12 @@ def create_star_schema(spark: SparkSession, database: str, location: str) -> Non
 
     The tables are external and get new folders under ``location``, so dropping them deletes no file.
     """
+    location = Location(spark, location).uri
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {{location}}", location=location)
     for table, schema in STAR_SCHEMAS.items():
         name = f"{quoted(database)}.{table}"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=f"{location}/{table}-{uuid4().hex}", source="parquet", schema=schema)
+        spark.catalog.createTable(name, path=OwnFolder(spark, location, table).path, source="parquet", schema=schema)
 
 
 def insert_star(spark: SparkSession, database: str, star: Star) -> None:

@@ -48,9 +48,10 @@ def read_records(spark: SparkSession, path: str, export_format: ExportFormat = D
     Each record gets its ``file_name``, its ``line_number`` in that file, and a ``source_order`` that counts
     lines through all files in the order of their names. None of these depends on how Spark splits the files.
     """
-    if not Location(spark, path).exists():
+    text = spark.read.text(path) if Location(spark, path).exists() else None
+    if text is None or not text.inputFiles():
         raise FileNotFoundError(f"There is no export at {path}")
-    lines = file_lines(spark.read.text(path)).select(
+    lines = file_lines(text).select(
         "*", F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place")
     )
     records = materialize(parse_records(lines, export_format), "csv-records")

@@ -20,6 +20,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, for places that would resolve a relative path against something else."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

@@ -90,7 +90,10 @@ def apply_batches(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         draft = warehouse.draft()
-        if number <= draft.notes.get(note, -1):
+        last_applied = draft.notes.get(note, -1)
+        if number < last_applied:
+            raise RuntimeError(f"The checkpoint of {name} is older than its tables, which hold batch {last_applied}")
+        if number == last_applied:
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
