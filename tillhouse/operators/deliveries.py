@@ -68,9 +68,11 @@ def lines_to_load(fresh: DataFrame, earlier: DataFrame, changed: DataFrame) -> D
     return newest.unionByName(fresh.where(F.col("invoice_no").isNull()))
 
 
-def replaced_facts(facts: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored facts that the delivered invoices replace."""
-    return of_same_invoices(facts.where(is_replaceable()), delivered)
+def replaced_days(facts: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The ``date_key`` of each stored day that loses facts to the delivered invoices."""
+    # Facts are reduced to invoices first. If the deliveries are small enough to broadcast, Spark swaps the two steps.
+    invoice_days = facts.where(is_replaceable()).select("invoice_no", "date_key").distinct()
+    return of_same_invoices(invoice_days, delivered).select("date_key").distinct()
 
 
 def surviving_facts(facts: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def surviving_facts(facts: DataFrame, delivered: DataFrame) -> DataFrame:
 def reconcile_resent_invoices(delivered: DataFrame, facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each stored invoice that was sent again: rows and revenue of its newest delivery against the stored ones."""
     stored = (
-        replaced_facts(facts, delivered)
+        facts.where(is_replaceable())
         .groupBy("invoice_no")
         .agg(F.count("*").alias("stored_rows"), money(F.sum("total_amount")).alias("stored_revenue"))
     )
@@ -93,7 +95,7 @@ def reconcile_resent_invoices(delivered: DataFrame, facts: DataFrame, rules: Rul
         .agg(F.count("*").alias("lines"), F.sum("total_amount").alias("amount"))
     )
     source_rows, source_revenue = F.coalesce("lines", F.lit(0)), money(F.coalesce("amount", F.lit(0)))
-    return stored.join(source, "invoice_no", "left").select(
+    return of_same_invoices(stored, delivered).join(source, "invoice_no", "left").select(
         "invoice_no",
         source_rows.alias("source_rows"),
         "stored_rows",

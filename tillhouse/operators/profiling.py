@@ -157,7 +157,7 @@ def late_arrivals(lines: DataFrame) -> DataFrame:
     dated = lines.where(F.col("invoice_date").isNotNull()).withColumn("day", F.unix_date(invoice_day()))
     first_lines = dict(dated.groupBy("day").agg(F.min("source_order")).collect())
     days = sorted(first_lines, key=first_lines.get)
-    steps = {first_lines[day]: latest for day, latest in zip(days, accumulate(days, max))}
+    steps = {first_lines[day]: day for day, latest in zip(days, accumulate(days, max)) if day == latest}
 
     counted = (
         with_step_value(dated, "source_order", steps, "latest_day")

@@ -51,7 +51,7 @@ def _touched_months(delivered: DataFrame, star: Star, rules: Rules) -> tuple[set
     incoming = incoming.withColumn("total_amount", F.col("total_amount").cast(FACT_SALES["total_amount"].dataType))
     stored = star.facts.select(*_SUMMARIZED)
 
-    changed_days = deliveries.replaced_facts(stored, delivered).unionByName(incoming).select("date_key").distinct()
+    changed_days = deliveries.replaced_days(stored, delivered).union(incoming.select("date_key").distinct())
     months = _BY_MONTH.parts(calendar.join(changed_days, "date_key", "left_semi"))
     days = calendar.where(F.expr(_BY_MONTH.expression).isin(months))
     # As constants, the bounds reach the scan, which then skips the years that no delivery touches.

@@ -42,6 +42,8 @@ FACT_LAYOUT = Layout("sales_month", "date_key DIV 100", sorted_by=("date_key", "
 
 @dataclass(frozen=True)
 class Warehouse:
+    """The tables under ``root``. The folder is created by the first job that writes to it."""
+
     spark: SparkSession
     root: str
 
