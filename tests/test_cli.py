@@ -10,6 +10,7 @@ import pytest
 from tests.builders import CSV_HEADER, fact, line, small_star, table, values
 from tillhouse.cli import main
 from tillhouse.plans.load import import_star
+from tillhouse.queries import all_queries
 from tillhouse.schemas import DELIVERED_LINES
 
 
@@ -42,3 +43,9 @@ def test_an_unknown_report_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["report", "weather", "anywhere"])
     assert "monthly_revenue" in capsys.readouterr().err
+
+
+def test_every_query_says_what_it_does(spark, capsys):
+    assert main(["list"]) == 0
+    described = capsys.readouterr().out.splitlines()
+    assert len(described) == len(all_queries()) and all(entry.endswith(".") for entry in described)

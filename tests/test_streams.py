@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from tillhouse.schemas import DELIVERED_LINES, RAW_LINES
 from tillhouse.sources.tables import table_path
 from tillhouse.sources.warehouse import Draft
 from tillhouse.streaming import cancellations, cleaning, totals
-from tillhouse.streaming.arrivals import STATE_SETTINGS, arriving_csv_lines, arriving_rows
+from tillhouse.streaming.arrivals import STATE_SETTINGS, StreamOptions, arriving_csv_lines, arriving_rows
 from tillhouse.streaming.deliveries import merge_arriving_deliveries
 from tillhouse.streaming.replay import replay_deliveries
 
@@ -125,6 +126,24 @@ def test_deliveries_may_come_in_pieces_late_and_twice(spark, inbox, warehouse):
     assert orphan_keys(star).first().passed
 
 
+def test_a_running_stream_takes_a_file_with_an_old_time_stamp(spark, inbox, warehouse):
+    pq.write_table(table([line()], RAW_LINES), inbox / "today.parquet")
+    options = StreamOptions(interval="100 milliseconds", state_partitions=2)
+    stream = totals.track_daily_revenue(arriving_rows(spark, str(inbox), RAW_LINES), warehouse, options)
+    try:
+        stream.processAllAvailable()
+        forgotten = inbox.parent / "forgotten.parquet"
+        pq.write_table(table([line(), line(quantity=5)], RAW_LINES), forgotten)
+        os.utime(forgotten, (datetime(2020, 1, 1).timestamp(),) * 2)
+        forgotten.rename(inbox / forgotten.name)
+        # A listing that began just before the file came may end the first wait.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert values(warehouse.current().read(totals.DAILY_REVENUE), "line_count", "revenue", "orders") == [(2, 12, 1)]
+
+
 def test_a_checkpoint_that_is_behind_the_tables_is_an_error(spark, inbox, warehouse):
     draft = warehouse.draft()
     draft.notes["last_batch_of_deliveries"] = 5

@@ -198,6 +198,12 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
     print(*Warehouse(spark, options.warehouse).current().unused_folders(), sep="\n")
 
 
+def _list(spark: SparkSession, options: Namespace) -> None:
+    """Say what each named query does."""
+    for name, query in all_queries().items():
+        print(f"{name:<30}{query.__doc__}")
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
     _deliver(all_queries()[options.query](spark, options.data_dir), options)
@@ -247,6 +253,7 @@ def _parser() -> ArgumentParser:
         "stream": (_stream, "job", "arrivals", "warehouse", "--interval", "--files-per-batch"),
         "compact": (_compact, "table", "warehouse"),
         "unused": (_unused, "warehouse"),
+        "list": (_list,),
         "query": (_query, "query", "data_dir", *result),
     }
     parser = ArgumentParser(prog="tillhouse", description=__doc__)

@@ -27,6 +27,7 @@ def dim_country(cleaned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def with_region(countries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Give countries the region of their name."""
     return countries.withColumn("region", labels.region(F.col("country_name"), rules))
 
 
@@ -44,6 +45,7 @@ def first_descriptions(cleaned: DataFrame) -> DataFrame:
 
 
 def with_category(products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Give products the category of their description."""
     return products.withColumn("product_category", labels.product_category(F.col("description"), rules))
 
 

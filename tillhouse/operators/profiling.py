@@ -107,7 +107,7 @@ def anomalies(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def duplicates(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """One row: the number of lines that repeat an earlier one."""
-    return lines.groupBy(*columns).count().agg(total(F.col("count") - 1).alias("duplicate_rows"))
+    return lines.groupBy(F.struct(*columns)).count().agg(total(F.col("count") - 1).alias("duplicate_rows"))
 
 
 def date_span(lines: DataFrame, column: str = "invoice_date") -> DataFrame:

@@ -24,6 +24,7 @@ def monthly_revenue(star: Star) -> DataFrame:
 
 
 def with_order_value(totals: DataFrame) -> DataFrame:
+    """Add revenue per order, to the penny."""
     return totals.withColumn("avg_order_value", money(F.col("revenue") / F.col("orders")))
 
 

@@ -39,22 +39,27 @@ class Constraint:
 
 
 def not_null(table: str, column: str) -> Constraint:
+    """Every row has a value."""
     return Constraint(table, column, "not_null", lambda value: F.count_if(value.isNull()))
 
 
 def max_length(table: str, column: str, limit: int) -> Constraint:
+    """No text has more than ``limit`` characters."""
     return Constraint(table, column, "max_length", lambda value: F.count_if(F.length(value) > limit))
 
 
 def money_in_range(column: str) -> Constraint:
+    """Every amount fits the fact's column once it is rounded."""
     return Constraint("fact_sales", column, "in_range", lambda _: F.count_if(overflows(column)))
 
 
 def primary_key(table: str, column: str) -> Constraint:
+    """No value is null or repeats an earlier one."""
     return Constraint(table, column, "primary_key", lambda value: F.count("*") - F.count_distinct(value))
 
 
 def unique(table: str, column: str, compared_as: Callable[[Column], Column] = lambda value: value) -> Constraint:
+    """No value repeats an earlier one. Nulls may."""
     return Constraint(table, column, "unique", lambda value: F.count(value) - F.count_distinct(compared_as(value)))
 
 

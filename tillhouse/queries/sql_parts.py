@@ -18,6 +18,7 @@ FITS_FACT = "length(invoice_no) <= 50 AND round(unit_price, 2) < 100000000 AND r
 
 
 def strip(text: str) -> str:
+    """Text without white space of any kind at its ends."""
     characters = " || ".join(f"chr({ord(character)})" for character in WHITE_SPACE)
     return f"trim({text}, {characters})"
 
@@ -30,6 +31,7 @@ def ratio(dividend: str, divisor: str, precision: int = 22, places: int = 2) ->
 
 
 def segment(spend: str) -> str:
+    """The customer segment of a spend."""
     return f"""
         CASE WHEN {spend} >= 5000 THEN 'VIP' WHEN {spend} >= 1000 THEN 'High Value'
              WHEN {spend} >= 200 THEN 'Mid Value' ELSE 'Low Value' END
@@ -37,6 +39,7 @@ def segment(spend: str) -> str:
 
 
 def category(description: str) -> str:
+    """The product category of an uppercase description."""
     hits = " ".join(
         f"WHEN contains({description}, '{keyword}') THEN '{name}'"
         for name, keywords in CATEGORY_KEYWORDS.items()
@@ -46,6 +49,7 @@ def category(description: str) -> str:
 
 
 def region(country: str) -> str:
+    """The sales region of a country."""
     listed = " ".join(f"WHEN {country} IN {list(names)} THEN '{name}'" for name, names in REGION_COUNTRIES.items())
     return f"CASE {listed} ELSE 'Other' END"
 
@@ -61,6 +65,7 @@ def judged(lines: str = "invoice_lines") -> str:
 
 
 def normalized(lines: str) -> str:
+    """Lines with their text normalized and their amount added."""
     return f"""(
         SELECT source_order, invoice_no, upper(stock_code) AS stock_code, upper({strip("description")}) AS description,
                quantity, invoice_date, unit_price, customer_id, country,
@@ -70,6 +75,7 @@ def normalized(lines: str) -> str:
 
 
 def cleaned(lines: str = "invoice_lines") -> str:
+    """The lines that cleaning keeps."""
     return normalized(f"(FROM {judged(lines)} WHERE reason IS NULL)")
 
 

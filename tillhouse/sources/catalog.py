@@ -18,6 +18,7 @@ from tillhouse.star import Star
 
 
 def quoted(name: str) -> str:
+    """Any text as one identifier of Spark SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 

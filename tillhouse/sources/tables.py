@@ -26,14 +26,17 @@ STORED_NAMES = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one file or as a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed but uncleaned export."""
     return spark.read.schema(RAW_LINES).parquet(table_path(data_dir, "invoice_lines"))
 
 
 def archived_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV exports, one row of bytes per line."""
     return spark.read.schema(ARCHIVED_CSV).parquet(table_path(data_dir, "invoice_csv"))
 
 
@@ -43,10 +46,12 @@ def csv_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all deliveries."""
     return spark.read.schema(DELIVERED_LINES).parquet(table_path(data_dir, "delta_lines"))
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star of the earlier load. It may hold orphans and repeated members."""
     return Star(lambda name: spark.read.schema(STAR_SCHEMAS[name]).parquet(table_path(data_dir, STORED_NAMES[name])))
 
 

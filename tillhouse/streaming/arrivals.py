@@ -133,6 +133,11 @@ def _settings_while_starting(spark: SparkSession, settings: Mapping[str, str]) -
                 spark.conf.set(key, value)
 
 
-def _source_options(files_per_batch: int | None) -> dict[str, int]:
-    # With subfolders, a sender can make many files appear at once by renaming the folder that holds them.
-    return {"recursiveFileLookup": True, **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})}
+def _source_options(files_per_batch: int | None) -> dict[str, str]:
+    options = {
+        # With subfolders, a sender can make many files appear at once by renaming the folder that holds them.
+        "recursiveFileLookup": "true",
+        # By default Spark skips, without a word, a file whose time stamp is a week behind the newest.
+        "maxFileAge": "36500d",
+    }
+    return {**options, "maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else options
