@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from collections import Counter
 from decimal import Decimal
 from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark import cloudpickle
 
 from tests.builders import frame, scattered_session
 from tests.comparison import assert_same_rows
-from tillhouse.operators.baskets import WorkSizes, basket_pairs, frequent_itemsets
+from tillhouse.operators.baskets import WorkSizes, _partner_tally, basket_pairs, frequent_itemsets
 
 TINY = WorkSizes(products_per_block=3, baskets_per_task=10)
 
@@ -64,3 +67,8 @@ def test_a_giant_basket_counts_towards_every_pair(spark):
     couples = spark.range(20_000).selectExpr("string(id DIV 2) AS invoice_no", "id AS product_key")
     pairs = basket_pairs(whole_range.union(couples), min_baskets=2).select("product_a", "product_b", "baskets")
     assert_same_rows(pairs.collect(), [(key, key + 1, 2) for key in range(0, 20_000, 2)])
+
+
+def test_the_tally_reaches_executors_that_lack_this_package():
+    without_package = "import pickle, sys; sys.modules['tillhouse'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", without_package], input=cloudpickle.dumps(_partner_tally()), check=True)

@@ -34,6 +34,15 @@ def test_clean_load_merge_check_and_report(spark, tmp_path, capsys):
     assert "Western Europe" in capsys.readouterr().out
 
 
+def test_a_stream_of_exports_takes_their_format(spark, tmp_path, warehouse):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "export.csv").write_text("1,10,café mug,3,2024-01-02 09:00,1.5,7,France\n", "utf-8")
+    options = ["--encoding", "UTF-8", "--time-format", "yyyy-MM-dd HH:mm", "--state-partitions", "2"]
+    assert main(["stream", "clean", str(inbox), warehouse.root, *options]) == 0
+    assert values(warehouse.current().read("cleaned_lines"), "description") == ["CAFÉ MUG"]
+
+
 def test_a_failed_check_sets_the_exit_status_until_it_is_repaired(spark, warehouse):
     import_star(small_star(spark, [fact(), fact(product_key=9)]), warehouse)
     assert [main([command, warehouse.root]) for command in ("check", "repair", "check")] == [1, 0, 0]

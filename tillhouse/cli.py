@@ -185,7 +185,9 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         stream = arrivals.arriving_rows(spark, options.arrivals, schema, options.files_per_batch)
     else:
         stream = arrivals.arriving_csv_lines(spark, options.arrivals, options.files_per_batch)
-    job(stream, Warehouse(spark, options.warehouse), arrivals.StreamOptions(options.interval)).awaitTermination()
+        job = partial(job, export_format=_export_format(options))
+    stream_options = arrivals.StreamOptions(options.interval, options.state_partitions)
+    job(stream, Warehouse(spark, options.warehouse), stream_options).awaitTermination()
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -231,10 +233,12 @@ def _parser() -> ArgumentParser:
         "--copy-from": {"help": "a warehouse whose rows fill the new tables"},
         "--interval": {"help": "keep running, and look for files this often, such as '1 minute'"},
         "--files-per-batch": {"type": int, "help": "the most files in one batch"},
+        "--state-partitions": {"type": int, "help": "fixed at the first start (default: the shuffle partitions)"},
         "--output": {"help": "write the whole result to this new Parquet folder"},
         "--rows": {"type": int, "default": 50, "help": "rows to show without --output (default: %(default)s)"},
     }
     csv, result = ("--encoding", "--time-format"), ("--output", "--rows")
+    batches = ("--interval", "--files-per-batch", "--state-partitions")
     commands = {
         "profile": (_profile, "export", *csv),
         "clean": (_clean, "export", "snapshots", "--snapshot-format", *csv),
@@ -250,7 +254,7 @@ def _parser() -> ArgumentParser:
         "sql": (_sql, "statement", "warehouse", *result),
         "create-schema": (_create_schema, "database", "location", "--copy-from"),
         "export": (_export, "warehouse"),
-        "stream": (_stream, "job", "arrivals", "warehouse", "--interval", "--files-per-batch"),
+        "stream": (_stream, "job", "arrivals", "warehouse", *batches, *csv),
         "compact": (_compact, "table", "warehouse"),
         "unused": (_unused, "warehouse"),
         "list": (_list,),

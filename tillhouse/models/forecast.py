@@ -3,6 +3,8 @@
 A single category's days are noisy, so the level and the season are learned from all categories together:
 
     forecast = recent level of all sales x rise at this time of earlier years x category's usual share on the weekday
+
+It predicts a typical day. Rare large orders are not foreseen, so the forecasts tend to add up to less than is sold.
 """
 
 from __future__ import annotations
