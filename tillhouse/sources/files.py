@@ -44,10 +44,13 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. An existing file is never replaced."""
         pending = Location(self._spark, f"{self.path}.{uuid4().hex}.pending")
         with closing(self._file_system.create(pending._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         pending.move_to(self)
 
     def move_to(self, target: Location) -> None:

@@ -34,14 +34,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table and return it.
 
     This cuts the lineage like a checkpoint. In addition, later steps read only the columns they need,
     and Spark decides whether to broadcast the table by its measured size.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
