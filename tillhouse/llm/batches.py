@@ -46,6 +46,10 @@ class Ragged(NamedTuple):
         """The row of each value."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
 
+    def take(self, rows: np.ndarray) -> Ragged:
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        return Ragged.of_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
+
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 

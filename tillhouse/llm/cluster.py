@@ -6,14 +6,14 @@ from io import BytesIO
 from pathlib import Path
 from zipfile import ZipFile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tillhouse
 from tillhouse.sources.files import OwnFolder
 from tillhouse.sources.scratch import shared_folder
 
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 _ARCHIVE = "tillhouse-tasks.zip"
 
 
@@ -33,6 +33,10 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile((folder / _ARCHIVE).uri)
 
 
-def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows, and broadcast it only if they are few. Otherwise joins shuffle it."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+def broadcast_if_few(stored: DataFrame, items: Column | int = 1) -> DataFrame:
+    """Count a stored table of narrow rows, and broadcast it only if they are few. Otherwise joins shuffle it.
+
+    A row that holds an array counts as ``items`` rows.
+    """
+    total = stored.agg(F.sum(F.lit(items))).first()[0] or 0
+    return F.broadcast(stored) if total <= BROADCAST_ROWS else stored

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Ragged, document_chunks, ranges
+from tillhouse.llm.expressions import constant_array, quotient
 from tillhouse.llm.tokenizing import TOKENIZER_CHUNK_BYTES, share_tokenizer, text_encoder
 from tillhouse.sources.scratch import materialize
 
@@ -71,7 +72,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         .join(F.broadcast(plan), fits)
         .select(
             "row.*",
-            (F.col("first_sequence") + F.call_function("div", turn, F.col("per_sequence"))).alias("sequence_id"),
+            (F.col("first_sequence") + quotient(turn, F.col("per_sequence"))).alias("sequence_id"),
             (F.col("first_offset") + turn % F.col("per_sequence") * F.col("length")).alias("offset"),
         )
     )
@@ -142,8 +143,8 @@ def _pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: in
 
 def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """``row``, ``length`` and a gapless ``rank`` from 0. A common length is ranked in many hash buckets."""
-    length, bucket_counts = F.col("length"), _bucket_counts(histogram)
-    buckets = F.split(F.lit(",".join(map(str, bucket_counts))), ",").cast("array<int>")[length.cast("int")]
+    length = F.col("length")
+    buckets = constant_array(_bucket_counts(histogram))[length.cast("int")]
     bucket = F.pmod(F.xxhash64("doc_id", "piece"), buckets)
     bucketed = pieces.select(F.struct("*").alias("row"), length, bucket.alias("bucket"))
 

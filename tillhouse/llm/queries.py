@@ -6,13 +6,18 @@ that two runs can be compared row by row. Files go to a scratch folder that last
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import encode_documents
+from tillhouse.llm.jaccard_join import near_duplicate_groups
 from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.personal_data import KINDS, find_personal_data, personal_spans
+from tillhouse.llm.quality import KEEP_FROM, QualityModel, score_quality, train_quality_model
+from tillhouse.llm.sharding import SlotMapStore, shard_documents, write_shards
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.tokenizing import tokenizer_file
+from tillhouse.llm.vector_search import build_approximation_file, integer_vectors, search
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.tables import table_path
 
@@ -43,13 +48,124 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[place:place + 4], ' ') FOR place IN generate_series(1, greatest(len(words) - 4, 1))]
+    ) AS shingle
+    FROM worded WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), entries AS (
+    SELECT * FROM shingles JOIN sizes USING (doc_id)
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM entries a JOIN entries b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))
+), reached (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its group at a Jaccard similarity of 0.8."""
+    return near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT asked.vec_id AS query_id, stored.vec_id, list_inner_product(asked.vector, stored.vector)::BIGINT AS score
+    FROM vectors asked JOIN vectors stored ON asked.vec_id <> stored.vec_id WHERE asked.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 20
+"""
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is a multiple of 20, the 20 others with the highest inner product."""
+    vectors = integer_vectors(corpus_table(spark, data_dir, "embeddings"), scale=64)
+    return search(build_approximation_file(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the seeds of each kind, a digest of their spans, and all spans with the discovered ones."""
+    documents = corpus_table(spark, data_dir, "documents")
+    seeds = F.filter("spans", lambda span: span["is_seed"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(seeds, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return personal_spans(documents, find_personal_data(documents)).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(seeds), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether its label was held out from training."""
+    documents = corpus_table(spark, data_dir, "documents")
+    return score_quality(documents, quality_model(documents, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"),
+    )
+
+
+def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
+    """The model for some documents, learned from four fifths of the folder's labels. The rest can test it."""
+    labels = corpus_table(documents.sparkSession, data_dir, "labels")
+    return train_quality_model(documents, labels.where(~_is_held_out()))
+
+
+def shard_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as eight shards of nearly equal bytes, and list from the files where each document went.
+
+    ``slot`` is its position in the shard. ``grown_shard`` is null, because under the law of equal bytes the shard
+    after adding one depends on the whole corpus and not on the key.
+    """
+    folder = scratch_path(spark, "shards")
+    placed = shard_documents(corpus_table(spark, data_dir, "documents"), SlotMapStore(spark, f"{folder}/map"), shards=8)
+    return write_shards(placed, f"{folder}/documents").select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 2,048 tokens, and list each piece's place and checksum."""
-    return packing_list(corpus_table(spark, data_dir, "documents"))
+    return packed_corpus(corpus_table(spark, data_dir, "documents")).drop("token_ids")
 
 
-def packing_list(documents: DataFrame) -> DataFrame:
-    """The packed pieces of any documents, with a checksum in place of their ids."""
+def packed_corpus(documents: DataFrame) -> DataFrame:
+    """The packed pieces of any documents, with their ids and a checksum of those."""
     pieces = pack_documents(documents, tokenizer_file(WORD_TOKENIZER), end_id=0, capacity=2048)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "token_ids")
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
