@@ -19,7 +19,7 @@ def spark_hash(*values: bytes | int) -> int:
 def fingerprint_by_hand(text: str | None) -> str:
     words = (text or "").lower().encode().split()
     hashes = [spark_hash(*words[start : start + 5]) for start in range(max(len(words) - 4, 1))]
-    minima = {hashed >> 56: hashed for hashed in sorted(hashes, reverse=True)}
+    minima = {(hashed ^ 2**63) >> 56: hashed for hashed in sorted(hashes, reverse=True)}
 
     def source(number: int) -> int:
         probes = [number] + [spark_hash(number, -attempt) >> 56 for attempt in range(1, 25)]
