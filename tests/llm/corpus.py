@@ -52,7 +52,8 @@ def documents_of(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
     """A table of documents with extra columns whose names clash with the operators' own."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    return spark.createDataFrame(table).coalesce(3).select("*", *[F.lit("extra").alias(name) for name in CLASHING_NAMES])
+    extras = [F.lit("extra").alias(name) for name in CLASHING_NAMES]
+    return spark.createDataFrame(table).coalesce(3).select("*", *extras)
 
 
 @cache

@@ -58,7 +58,7 @@ def test_no_text_role_or_pair_of_parts_can_forge_a_control_string(spark):
     rows += [(key, 1, "assistant", [{"text": one}, {"text": other}]) for key, (one, other) in enumerate(pairs)]
     records = format_conversations(spark.createDataFrame(rows, TURNS))
     assert read_back(records) == {
-        (key, 0): ([(one + other, ""), ("assistant", one + other)], one + other) for key, (one, other) in enumerate(pairs)
+        (key, 0): ([(text, ""), ("assistant", text)], text) for key, text in enumerate(map("".join, pairs))
     }
     assert {sum(map(row.formatted.count, CONTROL_STRINGS)) for row in records.collect()} == {6}
 
@@ -83,7 +83,8 @@ def test_odd_turns_all_stay_and_long_conversations_are_cut_into_records(scattere
         (1, None): ([("assistant", "last")], "last"),
         (None, 0): ([("assistant", long_text)], long_text),
     }
-    assert set(conversation_digests(records).collect()) == set(conversation_digests(format_conversations(turns)).collect())
+    uncut = format_conversations(turns)
+    assert set(conversation_digests(records).collect()) == set(conversation_digests(uncut).collect())
 
 
 def test_no_turns_give_no_records(spark):

@@ -12,7 +12,8 @@ from tillhouse.llm.fingerprints import MinHash, fingerprint_documents
 def spark_hash(*values: bytes | int) -> int:
     hashed = 42
     for value in values:
-        hashed = xxh64_intdigest(value if isinstance(value, bytes) else value.to_bytes(4, "little", signed=True), hashed)
+        content = value if isinstance(value, bytes) else value.to_bytes(4, "little", signed=True)
+        hashed = xxh64_intdigest(content, hashed)
     return hashed
 
 
@@ -31,7 +32,8 @@ def fingerprint_by_hand(text: str | None) -> str:
 
 def test_odd_documents_get_the_fingerprints_of_a_plain_implementation(spark):
     fingerprinted = fingerprint_documents(documents_of(spark, ODD_DOCUMENTS).withColumn("fingerprint", F.lit(1)))
-    assert [row.fingerprint for row in fingerprinted.collect()] == [fingerprint_by_hand(row[1]) for row in ODD_DOCUMENTS]
+    expected = [fingerprint_by_hand(text) for _, text in ODD_DOCUMENTS]
+    assert [row.fingerprint for row in fingerprinted.collect()] == expected
     assert fingerprint_documents(documents_of(spark, [])).collect() == []
 
 

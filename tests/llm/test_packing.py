@@ -45,7 +45,7 @@ def test_odd_documents_and_one_common_length_are_packed_whole_and_without_gaps(s
     placed = pack_documents(documents_of(scattered, rows), tokenizer_file(WORD_TOKENIZER), end_id=0, capacity=64)
     pieces = placed.collect()
 
-    assert Counter((row.doc_id, row.piece, row.start, row.length, *unpacked(row.token_ids)) for row in pieces) == Counter(
+    assert Counter((*row[:4], *unpacked(row.token_ids)) for row in pieces) == Counter(
         (doc_id, piece, 64 * piece, len(ids), *ids)
         for doc_id, text in rows
         for piece, ids in enumerate(batched(library_ids(WORD_TOKENIZER, text) + [0], 64))

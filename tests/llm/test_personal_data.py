@@ -27,7 +27,7 @@ def seeds_by_plain_rules(text: str) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and luhn(digits(match))),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, rule, holds in rules for match in re.finditer(rule, text) if holds(match[0])]
+    return [(kind, *each.span()) for kind, rule, holds in rules for each in re.finditer(rule, text) if holds(each[0])]
 
 
 @settings(database=None, deadline=None, max_examples=400)
@@ -63,7 +63,7 @@ def test_patterns_learned_from_seeds_and_from_discoveries_find_new_identifiers(s
         [],
         [],
     ]
-    assert {(row.pattern, row.kind) for row in found.patterns.collect()} == {("me at _", "phone"), ("hotline _", "phone")}
+    assert {row[:2] for row in found.patterns.collect()} == {("me at _", "phone"), ("hotline _", "phone")}
 
 
 def test_redaction_changes_only_the_spans_and_keeps_odd_rows(spark):
@@ -76,7 +76,8 @@ def test_redaction_changes_only_the_spans_and_keeps_odd_rows(spark):
     documents = documents_of(spark, rows)
     redacted = redact(documents, find_personal_data(documents))
     assert redacted.dtypes == documents.dtypes
-    assert Counter(row[:2] for row in redacted.collect()) == Counter((key, changes.get(text, text)) for key, text in rows)
+    expected = Counter((key, changes.get(text, text)) for key, text in rows)
+    assert Counter(row[:2] for row in redacted.collect()) == expected
 
 
 def test_no_documents_have_no_spans(spark):

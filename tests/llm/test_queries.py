@@ -73,7 +73,8 @@ def test_the_shard_listing_describes_every_text(spark, folder, texts):
 
 
 def test_shards_fingerprints_and_chats_need_no_python_and_one_shuffle_at_most(spark, data_root, tmp_path):
-    documents, messages = (queries.corpus_table(spark, f"{data_root}/sf0.001", name) for name in ("documents", "conversations"))
+    documents = queries.corpus_table(spark, f"{data_root}/sf0.001", "documents")
+    messages = queries.corpus_table(spark, f"{data_root}/sf0.001", "conversations")
     for rows in (
         shard_documents(documents, SlotMapStore(spark, str(tmp_path)), 8),
         fingerprint_documents(documents),

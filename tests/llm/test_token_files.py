@@ -60,7 +60,8 @@ def test_a_full_cache_still_gives_the_right_ids():
 def test_odd_documents_come_back_from_ordered_files_of_ranks(scattered, tmp_path):
     rows = ODD_DOCUMENTS + [(100 - number, prose(number, 20)) for number in range(30)]
     folder = tmp_path / "corpus"
-    write_token_files(documents_of(scattered, rows), str(folder), tokenizer_file(WORD_TOKENIZER), 2, documents_per_file=4)
+    documents = documents_of(scattered, rows)
+    write_token_files(documents, str(folder), tokenizer_file(WORD_TOKENIZER), end_id=2, documents_per_file=4)
 
     stored = sorted(read_token_files(scattered, str(folder)).collect(), key=lambda row: row.start)
     expected = [(doc_id, (*library_ids(WORD_TOKENIZER, text), 2)) for doc_id, text in rows]

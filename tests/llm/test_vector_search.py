@@ -32,7 +32,8 @@ def test_many_blocks_with_ties_and_odd_vectors_equal_brute_force(scattered):
 
 def test_fewer_candidates_than_k_are_all_returned(spark):
     vectors = vectors_of(spark, [(1, [1.0]), (2, [-0.01])])
-    assert sorted(search(build_approximation_file(vectors), vectors, k=20).collect()) == [(1, 1, 2, -64), (2, 1, 1, -64)]
+    found = search(build_approximation_file(vectors), vectors, k=20)
+    assert sorted(found.collect()) == [(1, 1, 2, -64), (2, 1, 1, -64)]
 
 
 def test_no_vectors_give_no_results(spark):

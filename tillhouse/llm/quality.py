@@ -80,7 +80,8 @@ def train_quality_model(
 
     with job_scratch(spark):
         examples = documents.select("doc_id", "text").join(F.broadcast(sampled), "doc_id")
-        examples = examples.select(F.xxhash64("doc_id", "text").alias("lot"), "is_good", features("text").alias("lines"))
+        lot = F.xxhash64("doc_id", "text").alias("lot")
+        examples = examples.select(lot, "is_good", features("text").alias("lines"))
         examples = materialize(examples.dropDuplicates(["lot"]), "quality-examples")
         sizes = examples.select("lot", F.size("lines").alias("size")).orderBy("lot").limit(max_documents)
         filled = sizes.select("lot", F.sum("size").over(Window.orderBy("lot")).alias("filled"))
