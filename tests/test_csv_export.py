@@ -7,7 +7,9 @@ import pytest
 
 from tests.builders import CSV_HEADER, frame, values
 from tillhouse.schemas import EXPORT_COLUMNS
-from tillhouse.sources.csv_export import ExportFormat, parse_records, read_records, readable, unreadable
+from tillhouse.sources.csv_export import ExportFormat, parse_records, read_records, readable, restore_files, unreadable
+from tillhouse.streaming.arrivals import StreamOptions, arriving_csv_lines
+from tillhouse.streaming.cleaning import CLEANED_LINES, UNREADABLE_ARRIVALS, clean_exports
 
 
 def parse(spark, *records):
@@ -48,6 +50,26 @@ def test_each_unreadable_record_gets_its_first_reason(spark):
     assert readable(records).isEmpty()
 
 
+@pytest.mark.parametrize("length", [100, 30_000])
+def test_quotes_and_carriage_returns_get_one_verdict_at_any_length_and_by_any_way(spark, tmp_path, warehouse, length):
+    # Broken records, made up for the test.
+    start = f"10,{'X' * length},1,1/2/2024 9:00,1,7"
+    sound = {'"Korea, South"': "Korea, South", '"a\rb"': "a\rb", "a\rc": "a\rc", "Peru\r": "Peru\r"}
+    broken = [f"1,{start},{country}" for country in ('"Korea, South', '"Korea" South', '"Korea""')] + ["\r"]
+    records = [f"1,{start},{country}" for country in sound] + broken + ["", CSV_HEADER]
+    lines = [{"raw_line": record.encode()} for record in records]
+    archive = frame(spark, lines, "source_order bigint, raw_line binary")
+    folder = restore_files(archive, str(tmp_path / "exports"))
+
+    for parsed in (parse_records(archive), read_records(spark, folder)):
+        assert values(readable(parsed), "country") == sorted(sound.values())
+        assert values(unreadable(parsed), "line_text") == sorted(broken)
+        assert parsed.count() == len(records)
+    clean_exports(arriving_csv_lines(spark, folder), warehouse, StreamOptions(state_partitions=1)).awaitTermination()
+    assert values(warehouse.current().read(CLEANED_LINES), "country") == sorted(sound.values())
+    assert values(warehouse.current().read(UNREADABLE_ARRIVALS), "line_text") == sorted(broken)
+
+
 @pytest.mark.parametrize("split_bytes", [400, 10**6])
 def test_places_do_not_depend_on_how_files_are_split(spark, tmp_path, split_bytes):
     session = spark.newSession()

@@ -14,14 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_label
+from tillhouse.operators.frames import lookup
 from tillhouse.schemas import EXPORT, EXPORT_COLUMNS
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import materialize
 
+# Only a line feed ends a record. Spark's default would also end one at a carriage return inside a field.
+LINE_END = "\n"
+
 _FIELDS = ", ".join(f"{name} string" for name in (*EXPORT_COLUMNS, "malformed"))
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
-_PARSER_FIELD_LIMIT = 20_480
-_FIELD = '(?:"[^"]*+")*+[^,]*+'
+# A field is either enclosed in quotes from its first character to its last, or does not start with one.
+_FIELD = '(?:(?:"[^"]*+")++|(?!")[^,]*+)'
 _EIGHT_FIELDS = rf"\A(?:{_FIELD},){{7}}{_FIELD}\z"
 
 # Tools that hold ids as floats write them with ".0".
@@ -48,7 +52,7 @@ def read_records(spark: SparkSession, path: str, export_format: ExportFormat = D
     Each record gets its ``file_name``, its ``line_number`` in that file, and a ``source_order`` that counts
     lines through all files in the order of their names. None of these depends on how Spark splits the files.
     """
-    text = spark.read.text(path) if Location(spark, path).exists() else None
+    text = spark.read.text(path, lineSep=LINE_END) if Location(spark, path).exists() else None
     if text is None or not text.inputFiles():
         raise FileNotFoundError(f"There is no export at {path}")
     lines = file_lines(text).select(
@@ -71,8 +75,13 @@ def read_records(spark: SparkSession, path: str, export_format: ExportFormat = D
 
 
 def file_lines(text_scan: DataFrame) -> DataFrame:
-    """From Spark's text source, batch or streaming, to ``file_name`` and the undecoded bytes in ``raw_line``."""
-    return text_scan.select("_metadata.file_path", F.col("value").cast("binary")).toDF("file_name", "raw_line")
+    """From Spark's text source, batch or streaming, to ``file_name`` and the undecoded bytes in ``raw_line``.
+
+    One carriage return before the line feed belongs to the line end.
+    """
+    line = F.col("value").cast("binary")
+    length = F.octet_length(line) - (F.substring(line, -1, 1) == F.lit(b"\r")).cast("int")
+    return text_scan.select("_metadata.file_path", F.substring(line, 1, length)).toDF("file_name", "raw_line")
 
 
 def parse_records(lines: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
@@ -135,14 +144,24 @@ def restore_files(archive: DataFrame, path: str, lines_per_file: int = 0) -> str
     The files are cut by size, not by their original names, so that no large file goes through one task.
     """
     lines = archive.orderBy("source_order").select(F.col("raw_line").cast("string"))
-    lines.write.option("maxRecordsPerFile", lines_per_file).text(path)
+    lines.write.option("maxRecordsPerFile", lines_per_file).text(path, lineSep="\r" + LINE_END)
     return path
 
 
+def as_archived(records: DataFrame, archive: DataFrame) -> DataFrame:
+    """Give the records of restored files the file names and line numbers that they had in the archive.
+
+    The archive's ``source_order`` must count from 1 through one file after the other.
+    """
+    files = archive.groupBy("file_name").agg((F.min("source_order") - 1).alias("lines_before"))
+    named = records.drop("file_name").join(archive.select("source_order", "file_name"), "source_order")
+    placed = lookup(named, files, ["file_name"])
+    return placed.withColumn("line_number", F.col("source_order") - F.col("lines_before")).drop("lines_before")
+
+
 def _fields(text: Column) -> Column:
-    # The parser fails the whole job on a record with too many fields, so very long records are counted first.
-    within_limit = (F.octet_length(text) < _PARSER_FIELD_LIMIT) | text.rlike(_EIGHT_FIELDS)
-    return F.from_csv(F.when(within_limit, text), _FIELDS, _CSV_OPTIONS)
+    # The parser guesses at broken quotes and fails the whole job on very many fields, so it sees only sound records.
+    return F.from_csv(F.when(text.rlike(_EIGHT_FIELDS), text), _FIELDS, _CSV_OPTIONS)
 
 
 def _whole_number(name: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.csv_export import file_lines
+from tillhouse.sources.csv_export import LINE_END, file_lines
 from tillhouse.sources.scratch import job_scratch, scratch_path
 from tillhouse.sources.warehouse import Draft, Warehouse
 
@@ -58,7 +58,7 @@ def arriving_rows(
 
 def arriving_csv_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The undecoded lines of the CSV files that arrive in a folder."""
-    return file_lines(spark.readStream.load(folder, "text", **_source_options(files_per_batch)))
+    return file_lines(spark.readStream.load(folder, "text", lineSep=LINE_END, **_source_options(files_per_batch)))
 
 
 def count_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
