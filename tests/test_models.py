@@ -173,6 +173,18 @@ def test_a_weekly_rhythm_is_continued_whatever_happens_later(spark):
     assert_same_rows(found.collect(), expected)
 
 
+def test_the_forecast_learns_from_every_year_and_follows_any_season(spark):
+    def forecasts(history):
+        star = small_star(spark, history, dim_date=calendar(LAST_DAY - timedelta(1200), LAST_DAY))
+        return values(daily_revenue_forecast(star), "forecast_revenue")
+
+    peak_of_nine = [sale(age, total_amount=Decimal(9 if age % 364 < 28 else 1)) for age in range(28, 28 * 28)]
+    assert forecasts(peak_of_nine) == pytest.approx([3] * 28)
+    # In the last year alone, most periods had sales on only one weekday.
+    quiet_year = [sale(age) for age in range(28, 28 * 42) if age % 7 == 0 or not 28 * 6 <= age < 28 * 13]
+    assert forecasts(quiet_year) == pytest.approx([2] * 28)
+
+
 def test_planted_oddities_lead_the_unusual_invoices(spark):
     random = Random(6)
 

@@ -20,7 +20,7 @@ from tillhouse.star import Star
 # Whole weeks, so that periods hold the same weekdays.
 _YEAR = 364
 _PERIOD = 28
-_MAX_SEASONAL_RISE = 2.0
+_NEWEST_WEIGHT = 1024
 
 
 def daily_revenue_forecast(star: Star, horizon_days: int = 28) -> DataFrame:
@@ -29,7 +29,10 @@ def daily_revenue_forecast(star: Star, horizon_days: int = 28) -> DataFrame:
     # Day 0 is the cutoff; later days are positive.
     day = F.col("day")
     daily = materialize(
-        star.dated_sales.join(star.products, "product_key")
+        star.sales.groupBy("product_key", "date_key")
+        .agg(F.sum("total_amount").alias("total_amount"))
+        .join(star.dates, "date_key")
+        .join(star.products, "product_key")
         .where(F.col("product_category").isNotNull())
         .groupBy("product_category", F.datediff("full_date", cutoff).alias("day"))
         .agg(F.sum("total_amount").alias("revenue")),
@@ -54,15 +57,19 @@ def daily_revenue_forecast(star: Star, horizon_days: int = 28) -> DataFrame:
 
 
 def _usual_shares(history: DataFrame) -> DataFrame:
-    """Per category and weekday: the median, over the last year, of a day's revenue as a share of its period's."""
+    """Per category and weekday: the median of a day's revenue as a share of its period's, over all days.
+
+    A day counts half as much as the one a year after it.
+    """
     day = F.col("day")
     period = F.floor(-day / _PERIOD).alias("period")
     period_totals = history.groupBy(period).agg(F.sum("revenue").alias("period_revenue")).where("period_revenue > 0")
     share = F.coalesce("revenue", F.lit(0)).cast("double") / F.col("period_revenue")
-    medians = [F.median(F.when(F.pmod(day, 7) == weekday, share)) for weekday in range(7)]
+    weight = F.ceil(_NEWEST_WEIGHT * F.pow(2, day / _YEAR))
+    medians = [F.percentile(F.when(F.pmod(day, 7) == weekday, share), 0.5, weight) for weekday in range(7)]
     return (
         history.groupBy("product_category")
-        .agg(F.greatest(F.min(day), F.lit(1 - _YEAR)).alias("first_day"))
+        .agg(F.min(day).alias("first_day"))
         .select("product_category", F.explode(F.sequence("first_day", F.lit(0))).alias("day"))
         .join(history, ["product_category", "day"], "left")
         .select("*", period)
@@ -83,6 +90,5 @@ def _expected_level(history: DataFrame, horizon_days: int) -> Column:
     comparable = (F.col("before") > 0) & (F.col("after") > 0)
     before, after = (F.sum(F.when(comparable, F.col(name))) for name in ("before", "after"))
     rise = F.coalesce((after / horizon_days) / (before / _PERIOD), F.lit(1.0))
-    bounded = F.least(F.greatest(rise, F.lit(1 / _MAX_SEASONAL_RISE)), F.lit(_MAX_SEASONAL_RISE))
     # A few earlier years show chance as much as season, so only half of their rise, as a factor, is trusted.
-    return years.agg(total(F.when(F.col("year") == 0, F.col("before"))) * F.sqrt(bounded)).scalar()
+    return years.agg(total(F.when(F.col("year") == 0, F.col("before"))) * F.sqrt(rise)).scalar()
