@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.builders import frame, line, raw, values
+from tillhouse.functions.labels import product_category, region
 from tillhouse.functions.text import strip, strip_upper
 from tillhouse.operators import dimensions
 from tillhouse.operators.cleaning import clean_transactions, rejected_lines
@@ -23,6 +24,48 @@ def test_strip_and_upper_agree_with_python(spark):
     assert sorted(map(tuple, results)) == sorted((text, text.strip(), text.strip().upper()) for text in texts)
 
 
+def labelled(spark, label, texts):
+    rows = frame(spark, [{"text": text} for text in texts], "id int, text string")
+    return dict(rows.select("text", label(F.col("text"))).collect())
+
+
+def test_every_keyword_selects_its_category(spark):
+    spelled_out = {
+        "Bags & Purses": "bag,purse,tote,handbag,christmas bag",
+        "Kitchen & Dining": "mug,cup,bowl,plate,kitchen,cake,glass",
+        "Lighting & Candles": "candle,holder,lantern,light,lamp",
+        "Stationery & Cards": "card,wrap,paper,envelope,sticker,notebook",
+        "Home Decor": "frame,clock,sign,plaque,wall,mirror,design",
+        "Children & Toys": "children,child,baby,toy,game,doll",
+        "Seasonal & Gifts": "christmas,xmas,easter,halloween,holiday",
+        "Garden & Floral": "flower,plant,garden,botanical,rose",
+        "Jewelry & Accessories": "charm,bracelet,necklace,earring,jewel",
+        "General Giftware": "doormat,",
+    }
+    expected = {word: category for category, words in spelled_out.items() for word in words.split(",")}
+    assert labelled(spark, product_category, [*expected, None]) == expected | {None: "Uncategorized"}
+
+
+def test_every_country_has_its_region(spark):
+    spelled_out = [
+        ("Western Europe", "United Kingdom,EIRE,Channel Islands,Germany,France,Netherlands,Belgium,Switzerland"),
+        ("Western Europe", "Austria,European Community"),
+        ("Southern Europe", "Spain,Portugal,Italy,Greece,Cyprus,Malta"),
+        ("Northern Europe", "Norway,Sweden,Denmark,Finland,Iceland"),
+        ("Eastern Europe", "Poland,Czech Republic,Lithuania"),
+        ("North America", "USA,Canada"),
+        ("Oceania", "Australia"),
+        ("Asia", "Japan,Singapore,Hong Kong"),
+        ("Middle East", "Israel,Lebanon,Bahrain,Saudi Arabia,United Arab Emirates"),
+        ("South America", "Brazil"),
+        ("Africa", "South Africa,Nigeria,RSA"),
+        ("Unknown", "Unspecified"),
+        ("Other", "france,France ,Peru"),
+    ]
+    expected = {country: name for name, countries in spelled_out for country in countries.split(",")}
+    assert labelled(spark, region, expected) == expected
+
+
 def test_cleaning_follows_changed_rules(spark):
     rules = Rules(cancellation_prefix="X", non_product_codes=("FRT",))
     lines = raw(spark, line(invoice_no="C1"), line(invoice_no="X1"), line(stock_code="POST"), line(stock_code="FRT"))
