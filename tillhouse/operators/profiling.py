@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import invoice_day, seconds_between
 from tillhouse.functions.labels import is_cancellation
 from tillhouse.functions.money import percentage, share_of_rows, total
-from tillhouse.operators.frames import aggregate_each, side_by_side
+from tillhouse.operators.frames import aggregate_each
 from tillhouse.operators.ordering import exact_quantiles, with_step_value
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import EXPORT_COLUMNS
@@ -73,12 +73,7 @@ def numeric_profile(lines: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS)
 
 def cardinality(lines: DataFrame) -> DataFrame:
     """One row: the exact numbers of distinct customers, products, invoices and countries."""
-    return lines.agg(
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("stock_code").alias("unique_products"),
-        F.count_distinct("invoice_no").alias("unique_invoices"),
-        F.count_distinct("country").alias("unique_countries"),
-    )
+    return lines.agg(*_distinct_counts())
 
 
 def top_values(lines: DataFrame, column: str = "country", count: int = 10) -> DataFrame:
@@ -112,9 +107,7 @@ def duplicates(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> Dat
 
 def date_span(lines: DataFrame, column: str = "invoice_date") -> DataFrame:
     """One row: the first and last time, and the full 24-hour periods between them."""
-    first, last = F.min(column), F.max(column)
-    days = (seconds_between(first, last) / _SECONDS_PER_DAY).cast("int")
-    return lines.agg(first.alias("first_time"), last.alias("last_time"), days.alias("span_days"))
+    return lines.agg(*_time_span(column))
 
 
 def daily_counts(lines: DataFrame) -> DataFrame:
@@ -129,9 +122,16 @@ def max_length(lines: DataFrame, column: str = "description") -> DataFrame:
 
 
 def summary(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row with the export's size, gaps, anomalies, repeats, distinct counts and time span."""
-    rows = F.count("*")
-    guests, undescribed = F.count_if(F.isnull("customer_id")), F.count_if(F.isnull("description"))
+    """One row with the export's size, gaps, anomalies, repeats, distinct counts and time span.
+
+    The export is read once. Equal lines are merged, and every figure is taken from those, weighted by their copies.
+    """
+
+    def lines_where(condition: Column) -> Column:
+        return total(F.when(condition, F.col("count")))
+
+    rows = total("count")
+    guests, undescribed = lines_where(F.isnull("customer_id")), lines_where(F.isnull("description"))
     anomaly = _anomalies(rules)
     figures = {
         "total_rows": rows,
@@ -140,12 +140,14 @@ def summary(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "null_customers_pct": share_of_rows(guests, rows, "decimal(4,1)"),
         "null_descriptions": undescribed,
         "null_descriptions_pct": share_of_rows(undescribed, rows, "decimal(4,1)"),
-        "negative_quantities": F.count_if(anomaly["negative_quantity"]),
-        "invalid_prices": F.count_if(anomaly["invalid_price"]),
-        "cancelled_lines": F.count_if(anomaly["cancelled"]),
+        "negative_quantities": lines_where(anomaly["negative_quantity"]),
+        "invalid_prices": lines_where(anomaly["invalid_price"]),
+        "cancelled_lines": lines_where(anomaly["cancelled"]),
+        "duplicate_rows": rows - F.count("*"),
     }
-    counts = lines.agg(*[figure.alias(name) for name, figure in figures.items()])
-    return side_by_side(counts, duplicates(lines), cardinality(lines), date_span(lines))
+    counts = [figure.alias(name) for name, figure in figures.items()]
+    merged = lines.groupBy(F.struct(*EXPORT_COLUMNS).alias("line")).count().select("line.*", "count")
+    return merged.agg(*counts, *_distinct_counts(), *_time_span("invoice_date"))
 
 
 def late_arrivals(lines: DataFrame) -> DataFrame:
@@ -169,6 +171,17 @@ def late_arrivals(lines: DataFrame) -> DataFrame:
     return counted.withColumn("cumulative_pct", percentage(at_most_this_late, all_lines)).orderBy("days_late")
 
 
+def _distinct_counts() -> list[Column]:
+    counted = {"customers": "customer_id", "products": "stock_code", "invoices": "invoice_no", "countries": "country"}
+    return [F.count_distinct(column).alias(f"unique_{name}") for name, column in counted.items()]
+
+
+def _time_span(column: str) -> list[Column]:
+    first, last = F.min(column), F.max(column)
+    days = (seconds_between(first, last) / _SECONDS_PER_DAY).cast("int")
+    return [first.alias("first_time"), last.alias("last_time"), days.alias("span_days")]
+
+
 def _anomalies(rules: Rules) -> dict[str, Column]:
     return {
         "negative_quantity": F.col("quantity") < 0,

@@ -39,19 +39,24 @@ def ranked_query(query: str, **ranks: Rank) -> str:
 
 
 def _rank_join(name: str, rank: Rank) -> str:
-    """The rollup adds a row with a null value for each band. Bands are summed among bands, values within theirs."""
+    """The rollup adds a row with a null value for each band. Bands are summed among bands, values within theirs.
+
+    Whole rows are counted. Spark would otherwise prune the query's columns for each rank, which makes it a different
+    query that is run again; this way every rank reuses the shuffles of the first.
+    """
     scope = f"struct({', '.join(rank.within)})" if rank.within else "true"
     return f"""
         LEFT JOIN (
             WITH banded AS (
                 SELECT {scope} AS _scope, {rank.measure} AS _value,
+                       if({rank.measure} IS NULL, NULL, struct(unranked.*)) AS _row,
                        floor(signum({rank.measure}) * log1p(abs({rank.measure})) * {_BANDS_PER_LOG_UNIT}) AS _band
                 FROM unranked
             ), tallies AS (
                 SELECT _scope, _band, _value,
-                       sum(count(*)) OVER (
+                       sum(count(_row)) OVER (
                            PARTITION BY _scope, if(_value IS NULL, NULL, _band) ORDER BY _band DESC, _value DESC
-                       ) - count(*) AS _above
+                       ) - count(_row) AS _above
                 FROM banded
                 GROUP BY _scope, _band, ROLLUP(_value)
             )

@@ -12,10 +12,10 @@ from tillhouse.functions.money import WHOLE_POUNDS, money
 from tillhouse.operators import views
 from tillhouse.operators.frames import lookup
 from tillhouse.operators.ranking import Rank, with_ranks
-from tillhouse.sources.scratch import materialize
 from tillhouse.star import Star
 
 _PRODUCT = ("stock_code", "description", "product_category")
+_MAX_LISTED_KEYS = 1000
 
 
 def monthly_revenue(star: Star) -> DataFrame:
@@ -131,10 +131,12 @@ def _leading_products(star: Star, count: int) -> DataFrame:
         .orderBy(*order)
         .limit(count)
     )
-    members = materialize(lookup(star.products, leaders, _PRODUCT, "left_semi"), "leading-products")
-    their_facts = star.facts.join(members, "product_key", "left_semi")
-    totals = star.with_tables(fact_sales=their_facts, dim_product=members).sql(views.PRODUCT_TOTALS)
-    return totals.orderBy(*order).limit(count)
+    keys = lookup(star.products, leaders, _PRODUCT, "left_semi").select("product_key").take(_MAX_LISTED_KEYS + 1)
+    if len(keys) <= _MAX_LISTED_KEYS:
+        # As constants the keys reach the scans. With more of them, all products are totalled, to the same result.
+        leads = F.col("product_key").isin([key for (key,) in keys])
+        star = star.with_tables(fact_sales=star.facts.where(leads), dim_product=star.products.where(leads))
+    return star.sql(views.PRODUCT_TOTALS).orderBy(*order).limit(count)
 
 
 def _best_first(measure: str, *tie_breaks: str) -> list[Column]:
