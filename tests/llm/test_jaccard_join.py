@@ -70,18 +70,17 @@ def test_skipping_the_tiles_inside_large_groups_changes_no_group(scattered, rows
     assert Counter(map(tuple, found.collect())) == Counter(row[:3] for row in groups_by_brute_force(rows))
 
 
-def test_a_huge_group_of_near_copies_takes_tiles_in_proportion_to_its_size(spark, monkeypatch):
-    tile_sides, tiles = jaccard_join._tile_sides, []
+def test_a_huge_group_of_near_copies_fills_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    tile_rows, placed = jaccard_join._tile_rows, []
 
     def counted(*arguments):
-        sides = tile_sides(*arguments)
-        tiles.append(sides.select("tile").distinct().count())
-        return sides
+        placed.append(tile_rows(*arguments).count())
+        return tile_rows(*arguments)
 
-    monkeypatch.setattr(jaccard_join, "_tile_sides", counted)
+    monkeypatch.setattr(jaccard_join, "_tile_rows", counted)
     copies = documents_of(spark, [(number, f"{prose(1, 80)} page{number}") for number in range(2000)])
     assert {row.component_id for row in near_duplicate_groups(copies, JoinSettings(block_rows=20)).collect()} == {0}
-    assert sum(tiles) <= 110
+    assert sum(placed) < 3 * 2000
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

@@ -7,8 +7,9 @@ overlap. Bounds that follow from the rows' sizes leave little of that product to
    columns that each row has to itself, which rules out most rows.
 2. With columns ordered from rare to frequent, two linked rows share one of their first ``(1 - threshold) * n + 1``.
    Rows are gathered in families by such a column, and families are cut into blocks of bounded size.
-3. A tile, one block times another, is multiplied only if the two families share such a column early enough for
-   their sizes. It discards the overlaps that are too small, and reports one row per linked text, never the pairs.
+3. Two families are multiplied only if they share such a column early enough for their sizes. The larger is the host,
+   and all its smaller partners are pooled in blocks of guests. A tile, one block times another, discards the
+   overlaps that are too small, and reports one row per linked text, never the pairs.
 
 No step can lose a link. Shingles are compared by 64-bit hashes.
 """
@@ -27,7 +28,7 @@ from tillhouse.llm import incidence
 from tillhouse.llm.batches import Ragged, document_chunks, text_chunks
 from tillhouse.llm.cluster import broadcast_if_few, ship_package
 from tillhouse.llm.expressions import quotient, text_digest
-from tillhouse.operators.frames import lookup
+from tillhouse.operators.frames import lookup, stack
 from tillhouse.operators.graph import connected_components
 from tillhouse.sources.scratch import job_scratch, materialize, scratch_path
 
@@ -35,6 +36,8 @@ from tillhouse.sources.scratch import job_scratch, materialize, scratch_path
 _FREQUENT = 8
 # A column's sort key has its frequency level above this many bits of its hash.
 _HASH_BITS = 56
+# The weight of the rows that fill a block.
+_FULL_BLOCK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -110,7 +113,7 @@ def _join(documents: DataFrame, settings: JoinSettings, count_links: bool) -> tu
         rows = materialize(_matrix_rows(documents, texts.where("may_link"), settings), "matrix-rows", "zstd")
         members = materialize(_prefixes(rows, settings), "prefixes")
         if count_links:
-            found = _multiply(rows, members, settings)
+            found = _multiply(rows, members, _family_pairs(members, settings), settings)
         else:
             found = _multiply_unless_connected(rows, members, settings)
         _with_leaders(texts, found).write.parquet(result_path)
@@ -207,79 +210,90 @@ def _prefixes(rows: DataFrame, settings: JoinSettings) -> DataFrame:
 def _multiply_unless_connected(rows: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Enough links to connect every group, without multiplying a large group of near copies with itself.
 
-    A family of several blocks is first multiplied with just its first block. Every large component that this
+    Of a family with several blocks, just the first meets all its partners at first. Every large component that this
     reveals becomes a family of its own, marked by a negative number, and meets only other families from then on.
     """
-    if _families(members, settings).where(F.col("blocks") > 1).isEmpty():
-        return _multiply(rows, members, settings)
-    first_links = _multiply(rows, members, settings, first_blocks_only=True)
+    pairs = _family_pairs(members, settings)
+    of_large_hosts = pairs.where(F.col("host_blocks") > 1)
+    if of_large_hosts.isEmpty():
+        return _multiply(rows, members, pairs, settings)
+    first_links = _multiply(rows, members, of_large_hosts, settings, first_block_only=True)
     roots = _roots(first_links)
     large = roots.groupBy("root").count().where(F.col("count") > settings.block_rows // 64).select("root")
     regrouped = members.join(lookup(roots, large, ["root"]), "row", "left")
     regrouped = regrouped.withColumn("family", F.coalesce(-1 - F.col("root"), "family")).drop("root")
-    return first_links.union(_multiply(rows, materialize(regrouped, "prefixes"), settings))
+    regrouped = materialize(regrouped, "prefixes")
+    return first_links.union(_multiply(rows, regrouped, _family_pairs(regrouped, settings), settings))
+
+
+def _family_pairs(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The families that may link, each pair once, as ``host`` and ``guest``. A family can be its own guest.
+
+    ``host_blocks`` is the number of the host's blocks, and ``guest_blocks`` that of all its other guests together.
+    """
+    share = F.least(F.greatest(F.col("size") / settings.block_entries, F.lit(1 / settings.block_rows)), F.lit(1))
+    weights = members.groupBy("family").agg(F.sum(F.ceil(share * _FULL_BLOCK)).alias("weight"))
+    # Two rows overlap only from their first common column on.
+    reach = F.col("size") - F.col("place")
+    postings = materialize(
+        lookup(members, weights, ["family"])
+        .select("family", "weight", "size", F.posexplode("prefix").alias("place", "key"))
+        .groupBy("key", "weight", "family")
+        .agg(F.min("size").alias("size"), F.max(reach).alias("reach"), F.count("*").alias("rows")),
+        "postings",
+    )
+    hosts, guests = (postings.select("key", F.struct(*postings.columns[1:]).alias(role)) for role in ("host", "guest"))
+    host, guest = F.col("host"), F.col("guest")
+    within = (host == guest) & (host["rows"] > 1) & (host["family"] >= 0)
+    pairs = (
+        lookup(hosts, guests, ["key"])
+        .where(within | (host > guest))
+        .where(settings.links(F.least(host["reach"], guest["reach"]), host["size"], guest["size"]))
+        .select(host["family"], guest["family"], host["weight"], F.when(within, 0).otherwise(guest["weight"]))
+        .toDF("host", "guest", "host_weight", "guest_weight")
+    )
+    pairs = materialize(pairs.distinct(), "family-pairs")
+    blocks = pairs.groupBy("host").agg(
+        F.ceil(F.max("host_weight") / _FULL_BLOCK).alias("host_blocks"),
+        F.ceil(F.sum("guest_weight") / _FULL_BLOCK).alias("guest_blocks"),
+    )
+    return lookup(pairs, blocks, ["host"]).select("host", "guest", "host_blocks", "guest_blocks")
 
 
 def _multiply(
-    rows: DataFrame, members: DataFrame, settings: JoinSettings, first_blocks_only: bool = False
+    rows: DataFrame, members: DataFrame, pairs: DataFrame, settings: JoinSettings, first_block_only: bool = False
 ) -> DataFrame:
     """Per tile and linked ``row``: the lowest row that it reaches there as ``root``, and its ``links`` there."""
-    blocks = lookup(members, _families(members, settings), ["family"])
-    blocks = materialize(blocks.withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks"))), "blocks")
-    sides = _tile_sides(_family_pairs(blocks, settings), first_blocks_only)
-    placed = lookup(blocks.select("row", "family", "block"), sides, ["family", "block"])
 
     def multiply(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, settings)
 
-    tiles = rows.join(placed.select("row", "tile", "is_left", "is_right"), "row").groupBy("tile")
+    tiles = rows.join(_tile_rows(members, pairs, first_block_only), "row").groupBy("host", "left", "right")
     return materialize(tiles.applyInArrow(multiply, "row long, root long, links long"), "links")
 
 
-def _families(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    weight = F.greatest(F.col("size") / settings.block_entries, F.lit(1 / settings.block_rows))
-    return members.groupBy("family").agg(F.ceil(F.sum(F.least(weight, F.lit(1.0)))).alias("blocks"))
+def _tile_rows(members: DataFrame, pairs: DataFrame, first_block_only: bool) -> DataFrame:
+    """Each ``row`` in each of its tiles, which are known by ``host`` and their ``left`` and ``right`` block.
 
-
-def _family_pairs(blocks: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The families that may link, each pair once. Rows overlap only from their first common column on."""
-    reach = F.col("size") - F.col("place")
-    postings = (
-        blocks.select("family", "blocks", "size", F.posexplode("prefix").alias("place", "key"))
-        .groupBy("key", "family", "blocks")
-        .agg(F.min("size").alias("size"), F.max(reach).alias("reach"), F.count("*").alias("rows"))
-    )
-    others = postings.toDF("key", *[f"other_{name}" for name in postings.columns[1:]])
-    within = (F.col("family") == F.col("other_family")) & (F.col("rows") > 1) & (F.col("family") >= 0)
-    return (
-        lookup(postings, others, ["key"])
-        .where(within | (F.col("family") < F.col("other_family")))
-        .where(settings.links(F.least("reach", "other_reach"), F.col("size"), F.col("other_size")))
-        .select("family", "blocks", "other_family", "other_blocks")
-        .distinct()
-    )
-
-
-def _tile_sides(pairs: DataFrame, first_blocks_only: bool) -> DataFrame:
-    """One row per ``tile`` and block in it. On the diagonal, one block is both the left and the right side."""
-    within = F.col("family") == F.col("other_family")
-    last_block, other_last_block = F.col("blocks") - 1, F.col("other_blocks") - 1
-    if first_blocks_only:
-        pairs = pairs.where(last_block + other_last_block > 0)
-        last_block, other_last_block = F.lit(0), F.when(within, other_last_block).otherwise(0)
-    other_blocks = F.sequence(F.when(within, F.col("block")).otherwise(0), other_last_block)
-    left = F.struct("family", "block")
-    right = F.struct(F.col("other_family").alias("family"), F.col("other_block").alias("block"))
+    A host's blocks count from 0, and those of its guests follow. The left block is always the host's.
+    """
+    is_own, host_blocks, block = F.col("host") == F.col("guest"), F.col("host_blocks"), F.col("block")
+    hosts = pairs.groupBy("host", "host_blocks", "guest_blocks").agg(F.bool_or(is_own).alias("meets_itself"))
+    guests = pairs.where(~is_own).withColumnRenamed("guest", "family")
+    roles = stack([hosts.withColumn("family", F.col("host")), guests])
+    is_host, lot = F.col("family") == F.col("host"), F.xxhash64("row")
+
+    first_partner = F.when(is_host & ~F.col("meets_itself"), host_blocks).otherwise(0)
+    last_partner = host_blocks + F.when(is_host, F.col("guest_blocks")).otherwise(0) - 1
+    if first_block_only:
+        last_partner = F.when(block == 0, last_partner).otherwise(0)
+    own_block = F.when(is_host, F.pmod(lot, host_blocks)).otherwise(host_blocks + F.pmod(lot, F.col("guest_blocks")))
     return (
-        pairs.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
-        .withColumn("other_block", F.explode(other_blocks))
-        .withColumn("member", F.explode(F.array_distinct(F.array(left, right))))
-        .select(
-            F.concat_ws(" ", "family", "block", "other_family", "other_block").alias("tile"),
-            (F.col("member") == left).alias("is_left"),
-            (F.col("member") == right).alias("is_right"),
-            "member.*",
-        )
+        lookup(members.select("row", "family"), roles, ["family"])
+        .withColumn("block", own_block)
+        .where(first_partner <= last_partner)
+        .select("row", "host", block, F.explode(F.sequence(first_partner, last_partner)).alias("partner"))
+        .withColumns({"left": F.least(block, "partner"), "right": F.greatest(block, "partner")})
     )
 
 
@@ -287,7 +301,7 @@ def _links_in_tile(tile: pa.Table, settings: JoinSettings) -> pa.Table:
     tile = tile.sort_by("row")
     rows, copies = tile["row"].to_numpy(), tile["copies"].to_numpy()
     matrix = Ragged.of_lists(tile["columns"].combine_chunks())
-    left, right = np.flatnonzero(tile["is_left"].to_numpy()), np.flatnonzero(tile["is_right"].to_numpy())
+    left, right = (np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy()) for side in ("left", "right"))
 
     overlap = incidence.overlap_counts(matrix.take(left), matrix.take(right))
     linked = settings.links(overlap, matrix.lengths[left, None], matrix.lengths[right])
