@@ -103,11 +103,12 @@ def test_the_product_is_exact_over_sparse_and_dense_columns():
     assert (incidence.overlap_counts(*blocks) == left.astype(int) @ right.T).all()
 
 
-def test_columns_stay_private_to_exact_copies_when_a_block_is_folded_on_the_way(monkeypatch):
+def test_exact_copies_share_no_columns_when_a_block_is_folded_on_the_way(monkeypatch):
     monkeypatch.setattr(incidence, "COLUMN_BLOCK_ENTRIES", 3)
-    texts = {11: "a b c", 12: "c d e f", 13: "f g"}
-    messages = [
-        incidence.column_blocks(incidence.shingle_rows(pa.array(map(texts.get, owners)), 1), np.array(owners), 1)
-        for owners in ([11, 12], [11], [13], [12])
-    ]
-    assert incidence.count_private_columns(messages).to_pydict() == {"owner": [11, 12, 13], "private": [2, 2, 1]}
+    texts = {11: "a b c", 13: "c d e f", 15: "f g", 17: "x y"}
+    messages = []
+    for owners in ([11, 13], [17], [15, 17]):
+        rows = incidence.shingle_rows(pa.array(map(texts.get, owners)), 1)
+        messages += incidence.column_blocks(rows, np.array(owners), 1)
+    credits = pa.Table.from_batches(incidence.credit_shared_columns(messages, 1))
+    assert incidence.total_credits(credits).to_pydict() == {"owner": [11, 13, 15], "shared": [1, 2, 1]}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.batches import Ragged, chunks, offsets_of, ranges, run_starts, split_words
 
-COLUMN_BLOCK_SCHEMA = "block long, owners binary, counts binary, columns binary"
+CREDITS_SCHEMA = "block long, owners binary, counts binary"
+COLUMN_BLOCK_SCHEMA = f"{CREDITS_SCHEMA}, columns binary"
 COLUMN_BLOCK_ENTRIES = 2_000_000
-# Stands in for the owner of a column that several rows hold.
+# Stands in for the owner of a column that several rows hold. Real owners are odd numbers.
 _SEVERAL = 0
 _PRODUCT_CELLS = 1 << 21
 # A column that touches more than this share of a tile's cells is multiplied faster as part of a dense panel.
@@ -39,46 +41,51 @@ def shingle_rows(texts: pa.StringArray, width: int) -> Ragged:
     return Ragged(shingles.values[is_first].view(np.int64), offsets_of(is_first)[shingles.offsets])
 
 
-def column_blocks(rows: Ragged, owners: np.ndarray, blocks: int) -> pa.RecordBatch:
+def column_blocks(rows: Ragged, owners: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
     """Deal the distinct columns of some rows to blocks, each with its owner if only one of these rows holds it.
 
+    The other columns are known to be shared. One more message, without columns, credits their owners with them.
     Within its block a column is known by 32 bits. Two that collide look shared, which never rules a row out.
     """
     order = np.argsort(rows.values)
-    columns = rows.values[order]
+    columns, holder = rows.values[order], rows.row_numbers[order]
     is_first = run_starts(columns)
-    holder = np.where(is_first & np.roll(is_first, -1), rows.row_numbers[order], len(owners))[is_first]
-    columns = columns[is_first]
+    is_alone = is_first & np.roll(is_first, -1)
+    shared_here = np.bincount(holder[~is_alone], minlength=len(owners))
+    credits, _ = _by_block(np.full(len(owners), (owners[0] >> 1) % blocks), owners, shared_here)
+    yield credits.append_column("columns", pa.nulls(1, pa.binary()))
 
+    columns, holder = columns[is_first], np.where(is_alone, holder, len(owners))[is_first]
     runs = (columns >> 32) % blocks * (len(owners) + 1) + holder
     order = np.argsort(runs)
     run_offsets = np.append(np.flatnonzero(run_starts(runs[order])), len(runs))
     block, holder = np.divmod(runs[order[run_offsets[:-1]]], len(owners) + 1)
-    block_offsets = np.append(np.flatnonzero(run_starts(block)), len(block))
-    return pa.record_batch(
-        {
-            "block": block[block_offsets[:-1]],
-            "owners": Ragged(np.append(owners, _SEVERAL)[holder], block_offsets).to_binary(),
-            "counts": Ragged(np.diff(run_offsets).astype(np.uint32), block_offsets).to_binary(),
-            "columns": Ragged(columns[order].astype(np.uint32), run_offsets[block_offsets]).to_binary(),
-        }
-    )
-
-
-def count_private_columns(block: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
-    """Per owner, how many columns of one block no other row holds. Repeats are folded as they arrive."""
-    columns, owners, unfolded = [], [], 0
-    for batch in block:
-        columns.append(Ragged.of_binary(batch["columns"], np.uint32).values)
-        counts = Ragged.of_binary(batch["counts"], np.uint32).values
-        owners.append(np.repeat(Ragged.of_binary(batch["owners"], np.int64).values, counts))
-        unfolded += len(columns[-1])
-        if unfolded > COLUMN_BLOCK_ENTRIES:
-            folded_columns, folded_owners = _fold(columns, owners)
-            columns, owners, unfolded = [folded_columns], [folded_owners], 0
-    _, sole_owners = _fold(columns, owners)
-    owner, private = np.unique(sole_owners[sole_owners != _SEVERAL], return_counts=True)
-    return pa.record_batch({"owner": owner, "private": private})
+    messages, offsets = _by_block(block, np.append(owners, _SEVERAL)[holder], np.diff(run_offsets))
+    yield messages.append_column("columns", Ragged(columns[order].astype(np.uint32), run_offsets[offsets]).to_binary())
+
+
+def credit_shared_columns(block: Iterable[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Credit owners with their columns in one block that another row holds too, and deal the credits by owner.
+
+    Columns are folded as they arrive. A copy of a row that comes after a fold may be credited again, which again
+    never rules a row out.
+    """
+    columns, owners, unfolded = [np.empty(0, np.uint32)], [np.empty(0, np.int64)], 0
+    for batch in chain(block, [None]):
+        if batch is not None:
+            yield _credits(*_owners_and_counts(batch.filter(batch["columns"].is_null())), blocks)
+            columns.append(Ragged.of_binary(batch["columns"].drop_null(), np.uint32).values)
+            owners.append(np.repeat(*_owners_and_counts(batch.drop_null())))
+            unfolded += len(columns[-1])
+        if batch is None or unfolded > COLUMN_BLOCK_ENTRIES:
+            distinct, sole_owners, sharing = _fold(np.concatenate(columns), np.concatenate(owners))
+            columns, owners, unfolded = [distinct], [sole_owners], 0
+            yield _credits(sharing, np.ones(len(sharing)), blocks)
+
+
+def total_credits(credits: pa.Table) -> pa.Table:
+    """Per ``owner``, a number that its ``shared`` columns do not exceed."""
+    return pa.table(list(_summed(*_owners_and_counts(pa.concat_batches(credits.to_batches())))), ["owner", "shared"])
 
 
 def overlap_counts(left: Ragged, right: Ragged) -> np.ndarray:
@@ -116,13 +123,39 @@ def lowest_reachable(nodes: int, ones: np.ndarray, others: np.ndarray) -> np.nda
     return roots
 
 
-def _fold(columns: list[np.ndarray], owners: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    column, owner = np.concatenate(columns), np.concatenate(owners)
-    order = np.argsort(column)
-    column, owner = column[order], owner[order]
-    starts = np.flatnonzero(run_starts(column))
-    lowest = np.minimum.reduceat(owner, starts)
-    return column[starts], np.where(lowest == np.maximum.reduceat(owner, starts), lowest, _SEVERAL)
+def _fold(columns: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct columns with their sole owners, and one owner for each entry of a column that has several."""
+    order = np.argsort(columns)
+    columns, owners = columns[order], owners[order]
+    is_first = run_starts(columns)
+    distinct = np.cumsum(is_first, dtype=np.int32) - 1
+    sole_owners = owners[is_first]
+    sole_owners[distinct[run_starts(owners) & ~is_first]] = _SEVERAL
+    return columns[is_first], sole_owners, owners[(sole_owners == _SEVERAL)[distinct] & (owners != _SEVERAL)]
+
+
+def _credits(owners: np.ndarray, counts: np.ndarray, blocks: int) -> pa.RecordBatch:
+    owners, counts = _summed(owners[counts > 0], counts[counts > 0])
+    block = (owners >> 1) % blocks
+    order = np.argsort(block)
+    return _by_block(block[order], owners[order], counts[order])[0]
+
+
+def _summed(owners: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, places = np.unique(owners, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
+
+
+def _by_block(block: np.ndarray, owners: np.ndarray, counts: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """One message for each run of equal blocks, and where the runs start."""
+    offsets = np.append(np.flatnonzero(run_starts(block)), len(block))
+    packed = {"owners": Ragged(owners, offsets), "counts": Ragged(counts.clip(0, 2**31).astype(np.uint32), offsets)}
+    fields = {"block": block[offsets[:-1]]} | {name: rows.to_binary() for name, rows in packed.items()}
+    return pa.record_batch(fields), offsets
+
+
+def _owners_and_counts(messages: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return Ragged.of_binary(messages["owners"], np.int64).values, Ragged.of_binary(messages["counts"], np.uint32).values
 
 
 def _transposed(rows: Ragged, places: np.ndarray, columns: int) -> Ragged:

@@ -3,8 +3,8 @@
 With one row per distinct text and one column per shingle, the incidence matrix times its transpose holds every
 overlap. Bounds that follow from the rows' sizes leave little of that product to compute:
 
-1. A row of size ``n`` links only if ``threshold * n`` of its columns occur in other rows. Column blocks count the
-   columns that each row has to itself, which rules out most rows.
+1. A row of size ``n`` links only if ``threshold * n`` of its columns occur in other rows. Column blocks count
+   those for each row, which rules out most rows.
 2. With columns ordered from rare to frequent, two linked rows share one of their first ``(1 - threshold) * n + 1``.
    Rows are gathered in families by such a column, and families are cut into blocks of bounded size.
 3. Two families are multiplied only if they share such a column early enough for their sizes. The larger is the host,
@@ -104,7 +104,8 @@ def _join(documents: DataFrame, settings: JoinSettings, count_links: bool) -> tu
     """Each document's digest and size; and for each distinct text with words, its group's leader and its links."""
     spark = documents.sparkSession
     ship_package(spark)
-    documents = documents.select("doc_id", "text", text_digest().alias("digest"), F.xxhash64("text").alias("owner"))
+    owner = F.xxhash64("text").bitwiseOR(1).alias("owner")
+    documents = documents.select("doc_id", "text", text_digest().alias("digest"), owner)
     sizes = materialize(documents.withColumn("n_shingles", _shingle_count(settings)).drop("text"), "set-sizes")
     result_path = scratch_path(spark, "text-groups")
 
@@ -136,37 +137,36 @@ def _distinct_texts(documents: DataFrame, sizes: DataFrame, settings: JoinSettin
         .groupBy("digest", "owner", F.col("n_shingles").alias("size"))
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    # Should two texts have the same 64-bit owner, each is credited with the shared columns of both.
-    shared = F.sum("size").over(Window.partitionBy("owner")) - F.coalesce("private", F.lit(0))
     entries = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-    return texts.join(_private_columns(documents, entries, settings), "owner", "left").select(
+    return texts.join(_shared_columns(documents, entries, settings), "owner", "left").select(
         F.monotonically_increasing_id().alias("row"),
         "digest",
         "doc_id",
         "copies",
-        (100 * shared >= settings.percent * F.col("size")).alias("may_link"),
+        (100 * F.coalesce("shared", F.lit(0)) >= settings.percent * F.col("size")).alias("may_link"),
     )
 
 
-def _private_columns(documents: DataFrame, entries: int, settings: JoinSettings) -> DataFrame:
+def _shared_columns(documents: DataFrame, entries: int, settings: JoinSettings) -> DataFrame:
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = partitions * (1 + entries // (partitions * incidence.COLUMN_BLOCK_ENTRIES))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, texts in document_chunks(batches):
             owners, firsts = np.unique(chunk["owner"].to_numpy(), return_index=True)
-            yield incidence.column_blocks(incidence.shingle_rows(texts.take(firsts), settings.width), owners, blocks)
+            rows = incidence.shingle_rows(texts.take(firsts), settings.width)
+            yield from incidence.column_blocks(rows, owners, blocks)
 
-    def count(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield incidence.count_private_columns(block)
+    def credit(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from incidence.credit_shared_columns(block, blocks)
 
     return (
         documents.select("owner", "text")
         .mapInArrow(deal, incidence.COLUMN_BLOCK_SCHEMA)
         .groupBy("block")
-        .applyInArrow(count, "owner long, private long")
-        .groupBy("owner")
-        .agg(F.sum("private").alias("private"))
+        .applyInArrow(credit, incidence.CREDITS_SCHEMA)
+        .groupBy("block")
+        .applyInArrow(incidence.total_credits, "owner long, shared long")
     )
 
 
