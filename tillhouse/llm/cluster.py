@@ -15,10 +15,29 @@ from tillhouse.sources.scratch import shared_folder
 
 BROADCAST_ROWS = 1_000_000
 _ARCHIVE = "tillhouse-tasks.zip"
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this package. Only the first call of an application does anything."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, and keep their batches small.
+
+    Spark's default of 10,000 rows is a lot of whole documents, so a session that sets no limit in bytes gets one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def broadcast_if_few(stored: DataFrame, items: Column | int = 1) -> DataFrame:
+    """Count a stored table of narrow rows, and broadcast it only if they are few. Otherwise joins shuffle it.
+
+    A row that holds an array counts as ``items`` rows.
+    """
+    total = stored.agg(F.sum(F.lit(items))).first()[0] or 0
+    return F.broadcast(stored) if total <= BROADCAST_ROWS else stored
+
+
+def _ship_package(spark: SparkSession) -> None:
     root = Path(tillhouse.__file__).parent
     submitted_as_archive = not root.is_dir()
     if submitted_as_archive or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
@@ -31,12 +50,3 @@ def ship_package(spark: SparkSession) -> None:
     folder.remove_at_exit()
     (folder / _ARCHIVE).create_bytes(content.getvalue())
     spark.sparkContext.addPyFile((folder / _ARCHIVE).uri)
-
-
-def broadcast_if_few(stored: DataFrame, items: Column | int = 1) -> DataFrame:
-    """Count a stored table of narrow rows, and broadcast it only if they are few. Otherwise joins shuffle it.
-
-    A row that holds an array counts as ``items`` rows.
-    """
-    total = stored.agg(F.sum(F.lit(items))).first()[0] or 0
-    return F.broadcast(stored) if total <= BROADCAST_ROWS else stored

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import incidence
 from tillhouse.llm.batches import Ragged, document_chunks, text_chunks
-from tillhouse.llm.cluster import broadcast_if_few, ship_package
+from tillhouse.llm.cluster import broadcast_if_few, prepare_workers
 from tillhouse.llm.expressions import quotient, text_digest
 from tillhouse.operators.frames import lookup, stack
 from tillhouse.operators.graph import connected_components
@@ -103,7 +103,7 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
 def _join(documents: DataFrame, settings: JoinSettings, count_links: bool) -> tuple[DataFrame, DataFrame]:
     """Each document's digest and size; and for each distinct text with words, its group's leader and its links."""
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     owner = F.xxhash64("text").bitwiseOR(1).alias("owner")
     documents = documents.select("doc_id", "text", text_digest().alias("digest"), owner)
     sizes = materialize(documents.withColumn("n_shingles", _shingle_count(settings)).drop("text"), "set-sizes")

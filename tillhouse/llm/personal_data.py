@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
 from tillhouse.llm.batches import text_chunks
-from tillhouse.llm.cluster import broadcast_if_few, ship_package
+from tillhouse.llm.cluster import broadcast_if_few, prepare_workers
 from tillhouse.llm.expressions import text_digest
 from tillhouse.llm.identifiers import candidate_spans, context_patterns, seed_spans
 from tillhouse.operators.frames import lookup
@@ -61,7 +61,7 @@ class PersonalData:
 
 def find_personal_data(documents: DataFrame, settings: Bootstrapping = Bootstrapping()) -> PersonalData:
     """Learn patterns from all documents, and find the seeds and the identifiers that those patterns discover."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     mentions = materialize(_mentions(documents), "mentions")
     patterns, discovered = _bootstrap(mentions, settings)
 

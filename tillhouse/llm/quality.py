@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Ragged, text_chunks
-from tillhouse.llm.cluster import ship_package
+from tillhouse.llm.cluster import prepare_workers
 from tillhouse.llm.crf import ChainModel, fit_chains
 from tillhouse.llm.line_features import FEATURES, line_features, with_neighbours
 from tillhouse.sources.scratch import job_scratch, materialize
@@ -63,7 +63,7 @@ def train_quality_model(
     any labelled line, the model gives every line 0.5.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     sampled = (
         labels.dropna(subset=["doc_id", "quality"])
         .groupBy("doc_id")
@@ -98,13 +98,13 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
     Only the text decides. A null text, or one without words, scores 0.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return documents.select("doc_id", _assessment(model).alias("quality")).select("doc_id", "quality.*")
 
 
 def keep_good_documents(documents: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
     """The rows that score at least ``keep_from``, with all their columns."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return documents.where(_assessment(model)["score"] >= keep_from)
 
 

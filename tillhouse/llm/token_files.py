@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import varbyte
 from tillhouse.llm.batches import Ragged, text_chunks
-from tillhouse.llm.cluster import broadcast_if_few, ship_package
+from tillhouse.llm.cluster import broadcast_if_few, prepare_workers
 from tillhouse.llm.tokenizing import TOKEN_ID, TOKENIZER_CHUNK_BYTES, id_count, share_tokenizer, text_encoder
 from tillhouse.operators.ordering import running_sums
 from tillhouse.sources.scratch import job_scratch, materialize
@@ -90,7 +90,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: ``doc_id``, ``start`` (the tokens of all documents before it), ``n_tokens`` and
     ``token_ids``, the tokenizer's own ids as little-endian unsigned 32-bit numbers.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     file_starts = spark.read.parquet(f"{folder}/manifest").select("file", F.col("start").alias("file_start"))
     id_of_rank = _id_of_rank(spark, folder)
 

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import Ragged, split_words
-from tillhouse.llm.cluster import ship_package
+from tillhouse.llm.cluster import prepare_workers
 
 TOKEN_ID = np.dtype("<u4")
 # Each chunk is matched against the whole cache, so chunks are larger here than elsewhere.
@@ -47,7 +47,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
     """Send a tokenizer definition to the executors, which need not have the file."""
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 

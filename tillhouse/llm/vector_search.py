@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Ragged
-from tillhouse.llm.cluster import ship_package
+from tillhouse.llm.cluster import prepare_workers
 from tillhouse.sources.scratch import materialize
 
 _BOUNDS_AT_ONCE = 1 << 20
@@ -76,7 +76,7 @@ def build_approximation_file(vectors: DataFrame, bits: int = 5) -> Approximation
     """Fit a grid to all ``integer_vectors`` and store each with its approximation. Short vectors end in zeros."""
     if not 1 <= bits <= 8:
         raise ValueError("A cell number takes 1 to 8 bits")
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     size, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     vectors = vectors.select("vec_id", _resized(dimensions or 1))
     grid = _fit_grid(vectors, bits)
