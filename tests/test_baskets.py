@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 
 from tests.builders import frame, scattered_session
 from tests.comparison import assert_same_rows
+from tillhouse.operators import baskets as mining
 from tillhouse.operators.baskets import WorkSizes, _partner_tally, basket_pairs, frequent_itemsets
 
 TINY = WorkSizes(products_per_block=3, baskets_per_task=10)
@@ -69,6 +70,22 @@ def test_a_giant_basket_counts_towards_every_pair(spark):
     assert_same_rows(pairs.collect(), [(key, key + 1, 2) for key in range(0, 20_000, 2)])
 
 
+def test_sixteen_disjoint_long_baskets_cause_linear_work(spark, monkeypatch):
+    tally, tallied = mining._tally, []
+
+    def measured(partner_lists):
+        tallied.append(partner_lists.selectExpr("sum(size(partners))").first()[0])
+        return tally(partner_lists)
+
+    monkeypatch.setattr(mining, "_tally", measured)
+    products = spark.range(16 * 3000)
+    long_ones = products.selectExpr("concat('long ', id DIV 3000) AS invoice_no", "id AS product_key")
+    couples = products.selectExpr("string(id DIV 2) AS invoice_no", "id AS product_key")
+    pairs = basket_pairs(long_ones.union(couples), min_baskets=2).select("product_a", "product_b", "baskets")
+    assert_same_rows(pairs.collect(), [(key, key + 1, 2) for key in range(0, 48_000, 2)])
+    assert tallied == [24_000]
+
+
 def test_the_tally_reaches_executors_that_lack_this_package():
     without_package = "import pickle, sys; sys.modules['tillhouse'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", without_package], input=cloudpickle.dumps(_partner_tally()), check=True)

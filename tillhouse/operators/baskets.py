@@ -5,8 +5,8 @@ All counts are exact, yet the pairs within a basket never become rows:
 - Products are numbered from rare to common. Each is sent the more common products of its baskets, as
   arrays. A task tallies them as they stream by and lets out only the partners that are frequent enough.
 - A product in very many baskets is tallied by several tasks, whose tallies are then added.
-- A pair that needs n baskets occurs outside the n - 1 largest. Giant baskets are therefore left out of
-  the tally, and are added afterwards from one bit per product. Other long baskets are cut into blocks.
+- A pair that needs n baskets occurs outside the n - 1 longest of its rarer product. Each product is therefore
+  tallied without those, which are counted back for the partners that remain. Other long baskets are cut into blocks.
 """
 
 from __future__ import annotations
@@ -23,11 +23,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import lookup, stack
 from tillhouse.operators.ordering import number_rows
-from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 
-_MAX_GIANTS = 62
-
 
 @dataclass(frozen=True)
 class WorkSizes:
@@ -43,8 +40,7 @@ class _Baskets:
 
     count: int
     min_baskets: int
-    giants: list[str]
-    other_long_ones: DataFrame | None
+    long_ones: DataFrame | None
     products: DataFrame
     items: DataFrame
 
@@ -105,83 +101,95 @@ def _baskets(sales: DataFrame, min_baskets: int, min_share: Decimal, sizes: Work
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
     contents = materialize(sales.select("invoice_no", "product_key").distinct(), "baskets")
-    lengths = contents.groupBy("invoice_no").count()
-    long_ones = lengths.where(F.col("count") > sizes.products_per_block)
-    longest_first = long_ones.orderBy(F.desc("count"), "invoice_no")
-    count, longest = run_together(sales.sparkSession, lengths.count, lambda: longest_first.take(_MAX_GIANTS + 1))
+    lengths = contents.groupBy("invoice_no").agg(F.count("*").alias("length"))
+    is_long = F.col("length") > sizes.products_per_block
+    count, long_count = lengths.agg(F.count("*"), F.count_if(is_long)).first()
     min_baskets = max(min_baskets, ceil(min_share * count))
-    giants = [basket.invoice_no for basket in longest[: min(min_baskets - 1, _MAX_GIANTS)]]
-    others = materialize(long_ones.select("invoice_no"), "long-baskets") if len(longest) > len(giants) else None
-
-    giant_bits = [F.when(F.col("invoice_no") == giant, 2**bit) for bit, giant in enumerate(giants)]
-    frequent = (
-        contents.groupBy("product_key")
-        .agg(F.count("*").alias("baskets"), F.bit_or(F.coalesce(*giant_bits, F.lit(0))).alias("in_giants"))
-        .where(F.col("baskets") >= min_baskets)
-    )
+    long_ones = materialize(lengths.where(is_long), "long-baskets") if long_count else None
+
+    frequent = contents.groupBy("product_key").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
     products = number_rows(frequent, ["baskets", "product_key"], "item").withColumn("item", F.col("item").cast("int"))
-    return _Baskets(count, min_baskets, giants, others, products, lookup(contents, products, ["product_key"]))
+    return _Baskets(count, min_baskets, long_ones, products, lookup(contents, products, ["product_key"]))
 
 
 def _frequent_pairs(baskets: _Baskets, sizes: WorkSizes) -> DataFrame:
     """Each frequent pair as ``rarer`` and ``commoner``, structs of key and own baskets, and the shared ``baskets``."""
-    tasks = F.ceil(F.col("baskets") / sizes.baskets_per_task)
-    # A partial tally proves nothing, so a product that is spread over tasks lets out all its few partners.
-    needed = F.when(tasks > 1, 1).otherwise(baskets.min_baskets - F.bit_count("in_giants"))
-    entries = baskets.items.where(~F.col("invoice_no").isin(baskets.giants)).select(
-        "invoice_no", "item", F.pmod(F.hash("invoice_no"), tasks).alias("task"), needed.alias("needed")
-    )
-    tallies = (
-        _partner_lists(entries, baskets.other_long_ones, sizes.products_per_block)
-        .repartition("item", "task")
-        .sortWithinPartitions("item")
-        .mapInArrow(_partner_tally(), "item int, partner int, shared bigint")
-        .groupBy("item", "partner")
-        .agg(F.sum("shared").alias("shared"))
-    )
+    if baskets.long_ones is None:
+        counts = _tally(_partners_in_basket(_entries(baskets.items, F.lit(baskets.min_baskets), sizes)))
+    else:
+        counts = _tally_with_long_baskets(baskets, sizes)
 
     def described(item: str, role: str) -> DataFrame:
-        details = F.struct("product_key", "baskets", "in_giants")
-        return baskets.products.select(F.col("item").alias(item), details.alias(role))
-
-    pairs = lookup(lookup(tallies, described("item", "rarer"), ["item"]), described("partner", "commoner"), ["partner"])
-    shared_giants = F.bit_count(F.col("rarer.in_giants").bitwiseAND(F.col("commoner.in_giants")))
-    counted = pairs.select("rarer", "commoner", (F.col("shared") + shared_giants).alias("baskets"))
-    return counted.where(F.col("baskets") >= baskets.min_baskets)
-
-
-def _partner_lists(entries: DataFrame, long_baskets: DataFrame | None, block_size: int) -> DataFrame:
-    """Each basket entry with the more common items of its basket, in arrays of at most ``block_size``."""
-    if long_baskets is None:
-        return _within_blocks(_blocks(entries, "invoice_no"))
-    short = _blocks(lookup(entries, long_baskets, ["invoice_no"], "left_anti"), "invoice_no")
-
-    place = F.row_number().over(Window.partitionBy("invoice_no").orderBy("item")) - 1
-    cut = lookup(entries, long_baskets, ["invoice_no"], "left_semi").withColumn("block", F.floor(place / block_size))
-    blocks = materialize(_blocks(cut, "invoice_no", "block"), "basket-blocks")
-    across_blocks = (
-        blocks.where(F.col("block") > 0)
-        .select("invoice_no", "partners", F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block"))
-        .join(blocks.drop("partners"), ["invoice_no", "block"])
-        .hint("rebalance")
-        .select(F.inline("entries"), "partners")
-    )
-    return stack([_within_blocks(short), _within_blocks(blocks), across_blocks])
+        return baskets.products.select(F.col("item").alias(item), F.struct("product_key", "baskets").alias(role))
 
+    pairs = counts.where(F.col("shared") >= baskets.min_baskets)
+    pairs = lookup(lookup(pairs, described("item", "rarer"), ["item"]), described("partner", "commoner"), ["partner"])
+    return pairs.select("rarer", "commoner", F.col("shared").alias("baskets"))
 
-def _blocks(entries: DataFrame, *keys: str) -> DataFrame:
-    gathered = F.sort_array(F.collect_list(F.struct("item", "task", "needed"))).alias("entries")
-    return entries.groupBy(*keys).agg(gathered).withColumn("partners", F.col("entries.item"))
 
+def _tally_with_long_baskets(baskets: _Baskets, sizes: WorkSizes) -> DataFrame:
+    """Tally each item without its own longest baskets, and then look its surviving partners up in those."""
+    entry = ["invoice_no", "item"]
+    in_long = materialize(lookup(baskets.items.select(*entry), baskets.long_ones, ["invoice_no"]), "long-entries")
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("length"), "invoice_no"))
+    spared = in_long.withColumn("place", place).where(F.col("place") < baskets.min_baskets).select(*entry)
+    spared = materialize(spared, "spared-entries")
+
+    items = lookup(baskets.items, spared.groupBy("item").count(), ["item"], "left")
+    entries = _entries(items, baskets.min_baskets - F.coalesce("count", F.lit(0)), sizes)
+    short = lookup(entries, baskets.long_ones, ["invoice_no"], "left_anti")
+    long = lookup(entries, baskets.long_ones, ["invoice_no"]).join(spared, entry, "left_anti")
+    lists = stack([_partners_in_basket(short), _partners_by_block(long, in_long, sizes.products_per_block)])
+    candidates = materialize(_tally(lists), "candidate-pairs")
 
-def _within_blocks(blocks: DataFrame) -> DataFrame:
+    present = in_long.select("invoice_no", F.col("item").alias("partner"))
+    in_spared = lookup(candidates, spared, ["item"]).join(present, ["invoice_no", "partner"], "left_semi")
+    return _summed(candidates.unionByName(in_spared.select("item", "partner", F.lit(1).alias("shared"))))
+
+
+def _entries(items: DataFrame, needed: Column, sizes: WorkSizes) -> DataFrame:
+    """Each item of each basket, with the ``task`` that tallies it and the tally that a partner has ``needed`` there."""
+    tasks = F.ceil(F.col("baskets") / sizes.baskets_per_task)
+    # A partial tally proves nothing, so a product that is spread over tasks lets out all its few partners.
+    needed = F.when(tasks > 1, 1).otherwise(needed)
+    return items.select("invoice_no", "item", F.pmod(F.hash("invoice_no"), tasks).alias("task"), needed.alias("needed"))
+
+
+def _partners_in_basket(entries: DataFrame) -> DataFrame:
+    """Each entry of a short basket with the more common items of that basket."""
+    gathered = F.sort_array(F.collect_list(F.struct("item", "task", "needed"))).alias("entries")
     return (
-        blocks.select(F.posexplode("entries").alias("position", "entry"), "partners")
+        entries.groupBy("invoice_no")
+        .agg(gathered)
+        .withColumn("partners", F.col("entries.item"))
+        .select(F.posexplode("entries").alias("position", "entry"), "partners")
         .where(F.col("position") < F.size("partners") - 1)
         .select("entry.*", _after_position("partners").alias("partners"))
     )
 
 
+def _partners_by_block(entries: DataFrame, contents: DataFrame, block_size: int) -> DataFrame:
+    """The same for long baskets, whose items are hashed into blocks so that no task holds a whole one."""
+    block_count = F.ceil(F.col("length") / block_size)
+    block = F.pmod(F.hash("item"), block_count).alias("block")
+    blocks = contents.groupBy("invoice_no", block).agg(F.collect_list("item").alias("partners"))
+    return (
+        entries.withColumn("block", F.explode(F.sequence(F.lit(0), block_count - 1)))
+        .repartition("invoice_no", "block")
+        .join(blocks, ["invoice_no", "block"])
+        .select("item", "task", "needed", F.filter("partners", lambda each: each > F.col("item")).alias("partners"))
+    )
+
+
+def _tally(partner_lists: DataFrame) -> DataFrame:
+    by_item = partner_lists.repartition("item", "task").sortWithinPartitions("item")
+    return _summed(by_item.mapInArrow(_partner_tally(), "item int, partner int, shared bigint"))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
+
+
 def _partner_tally() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that counts partners in rows sorted by item. It holds one batch, and the tally of one item.
 
