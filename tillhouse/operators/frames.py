@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_HOT_SHARE = 0.02
+
 
 def lookup(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to members with the same keys, where null matches null. Keys appear once in the result.
@@ -23,6 +25,30 @@ def lookup(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str =
     return rows.join(members.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    counted_in: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``lookup``, but the rows of a hot key are spread over all partitions, by a column that tells them apart.
+
+    Adaptive execution goes by compressed bytes, and so misses a hot key whose rows are much alike. Here a first pass
+    over the keys finds all that hold 2 percent of the rows, among 50 at most, and their members are sent to every salt.
+    That pass reads ``counted_in``, where a stored table has the same keys as rows that are costly to compute.
+    """
+    key = F.xxhash64(*keys)
+    hot_keys = (counted_in or rows).select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(key.isin(hot_keys), 4 * partitions).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(spread, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import invoice_day
 from tillhouse.functions.labels import customer_segment, first_label, is_cancellation
 from tillhouse.functions.money import line_amount
 from tillhouse.operators.cleaning import clean_transactions, drop_duplicate_rows, sound_lines
-from tillhouse.operators.frames import as_rows, lookup, stack
+from tillhouse.operators.frames import as_rows, salted_lookup, stack
 from tillhouse.operators.ordering import running_maxima, runs
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sources.scratch import materialize
@@ -71,8 +71,9 @@ def returns_with_purchases(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
         "returns",
     )
 
+    returned = returns.select(*pair).distinct()
     candidates = sound_lines(lines, rules).dropna(subset=["stock_code", "invoice_date"]).select("*", product)
-    candidates = lookup(candidates, returns.select(*pair).distinct(), pair, "left_semi")
+    candidates = salted_lookup(candidates, returned, pair, "left_semi", spread_by="source_order")
     purchases = clean_transactions(candidates, rules).select(
         "customer_id",
         product,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import invoice_day
 from tillhouse.functions.text import strip
 from tillhouse.operators.cleaning import clean_transactions, sound_lines
-from tillhouse.operators.frames import lookup
+from tillhouse.operators.frames import salted_lookup
 from tillhouse.operators.ordering import exact_quantiles
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import EXPORT_COLUMNS
@@ -42,9 +42,10 @@ def price_outliers(lines: DataFrame, factor: int = 10, rules: Rules = DEFAULT_RU
     )
     medians = materialize(medians.withColumnRenamed("stock_code", "product"), "median-prices")
     price, median = F.col("unit_price"), F.col("median_price")
+    with_product = coded.withColumn("product", F.upper("stock_code"))
     # Repeats are removed after the comparison this time, when few lines are left to shuffle.
     return (
-        lookup(coded.withColumn("product", F.upper("stock_code")), medians, ["product"])
+        salted_lookup(with_product, medians, ["product"], spread_by="source_order")
         .where((price >= median * factor) | (price * factor <= median))
         .groupBy(*EXPORT_COLUMNS, "product", median)
         .agg(F.min("source_order").alias("source_order"))
