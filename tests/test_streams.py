@@ -69,10 +69,24 @@ def test_totals_survive_a_stop(spark, data_dir, inbox, warehouse, job, result, s
     stop_at_first_publication(start, published)
     pq.write_table(lines[700:], inbox / "second.parquet")
     start().awaitTermination()
-    assert_same_rows(warehouse.current().read(result).collect(), result_of_statement(statement, data_dir).rows)
+    release = warehouse.current()
+    rows = totals.read_customer_segments(release) if result == totals.CUSTOMER_SEGMENTS else release.read(result)
+    assert_same_rows(rows.collect(), result_of_statement(statement, data_dir).rows)
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_batch_writes_only_its_own_customers_until_the_tables_are_compacted(spark, inbox, warehouse, monkeypatch):
+    monkeypatch.setattr(totals, "_BATCHES_PER_COMPACTION", 2)
+    batches = [[line(customer_id=number) for number in range(50)], [line(quantity=100)], [line(quantity=400)]]
+    for number, (lines, stored_rows, spend) in enumerate(zip(batches, (50, 51, 50), (2, 202, 1002))):
+        pq.write_table(table(lines, RAW_LINES), inbox / f"{number}.parquet")
+        stream = arriving_rows(spark, str(inbox), RAW_LINES)
+        totals.track_customer_segments(stream, warehouse, StreamOptions(state_partitions=1)).awaitTermination()
+        release = warehouse.current()
+        assert {release.read(name).count() for name in release.tables} == {stored_rows}
+        assert values(totals.read_customer_segments(release), "total_spend") == [2] * 49 + [spend]
+
+
 def test_cleaned_lines_are_written_once_across_files_and_stops(spark, data_dir, inbox, warehouse):
     records = pq.read_table(table_path(data_dir, "invoice_csv"))["raw_line"].to_pylist()
 

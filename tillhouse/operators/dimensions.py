@@ -75,10 +75,9 @@ def customer_tallies(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def add_tallies(tallies: DataFrame, more: DataFrame) -> DataFrame:
-    """The tallies of two sets of lines together."""
-    both = tallies.unionByName(more)
-    return both.groupBy("customer_id", "country").agg(
+def summed_tallies(tallies: DataFrame) -> DataFrame:
+    """The tallies of several sets of lines together."""
+    return tallies.groupBy("customer_id", "country").agg(
         F.sum("line_count").alias("line_count"),
         F.min("first_purchase_date").alias("first_purchase_date"),
         F.sum("total_spend").alias("total_spend"),

@@ -64,7 +64,7 @@ STREAM_DAILY_REVENUE_SQL = f"""
 def stream_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spend, segment, first purchase and main country, kept current as lines stream in."""
     warehouse = _caught_up(totals.track_customer_segments, raw_lines(spark, data_dir))
-    return warehouse.current().read(totals.CUSTOMER_SEGMENTS)
+    return totals.read_customer_segments(warehouse.current())
 
 
 STREAM_CUSTOMER_SEGMENTS_SQL = f"SELECT * FROM {sql.customers(sql.cleaned())}"

@@ -13,11 +13,11 @@ from tillhouse.functions.dates import invoice_day
 from tillhouse.functions.money import money, total
 from tillhouse.functions.text import strip
 from tillhouse.operators.cleaning import derive_line_amount, sound_lines, whole_line
-from tillhouse.operators.dimensions import add_tallies, customer_profiles, customer_tallies
+from tillhouse.operators.dimensions import customer_profiles, customer_tallies, summed_tallies
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import EXPORT_COLUMNS
 from tillhouse.session import run_together
-from tillhouse.sources.warehouse import Draft, Layout, Warehouse
+from tillhouse.sources.warehouse import Draft, Layout, Release, Warehouse
 from tillhouse.streaming.arrivals import CATCH_UP, StreamOptions, apply_batches, count_arrivals
 
 DAILY_REVENUE = "daily_revenue"
@@ -25,6 +25,7 @@ CUSTOMER_SEGMENTS = "customer_segments"
 CUSTOMER_TALLIES = "customer_tallies"
 
 _BY_MONTH = Layout("invoice_month", "year(invoice_day) * 100 + month(invoice_day)")
+_BATCHES_PER_COMPACTION = 50
 
 
 def track_daily_revenue(
@@ -76,23 +77,32 @@ def track_customer_segments(
 ) -> StreamingQuery:
     """Keep ``customer_segments`` current: each customer's first purchase, main country, spend and segment.
 
-    Customers are stored in as many buckets as the first run had state partitions. A batch writes only
-    the buckets of its own customers again.
+    A batch appends the tallies of its lines and a new row for each of its customers. ``read_customer_segments`` takes
+    everyone's newest row. Every fifty batches, both tables are written again without their history.
     """
     new_lines = count_arrivals(sound_lines(lines, rules), EXPORT_COLUMNS).where("is_new")
     additions = derive_line_amount(new_lines).select("customer_id", "country", "invoice_date", "total_amount")
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        buckets = draft.notes.setdefault("customer_buckets", options.partitions(warehouse.spark))
-        layout = Layout("bucket", f"pmod(xxhash64(customer_id), {buckets})", sorted_by=("customer_id",))
-        touched = layout.parts(batch)
-        tallies = customer_tallies(batch)
-        if CUSTOMER_TALLIES in draft.tables:
-            tallies = add_tallies(tallies, draft.read(CUSTOMER_TALLIES, touched))
-        run_together(
-            warehouse.spark,
-            lambda: draft.replace_parts(CUSTOMER_TALLIES, tallies, layout, touched),
-            lambda: draft.replace_parts(CUSTOMER_SEGMENTS, customer_profiles(tallies, rules), layout, touched),
-        )
+        added = draft.append(CUSTOMER_TALLIES, customer_tallies(batch))
+        their_tallies = draft.read(CUSTOMER_TALLIES).join(added, "customer_id", "left_semi")
+        profiles = customer_profiles(summed_tallies(their_tallies), rules)
+        draft.append(CUSTOMER_SEGMENTS, profiles.withColumn("release", F.lit(draft.number).cast("bigint")))
+        if len(draft.tables[CUSTOMER_SEGMENTS]["folders"]) > _BATCHES_PER_COMPACTION:
+            run_together(
+                warehouse.spark,
+                lambda: draft.replace(CUSTOMER_TALLIES, summed_tallies(draft.read(CUSTOMER_TALLIES))),
+                lambda: draft.replace(CUSTOMER_SEGMENTS, _newest_profiles(draft)),
+            )
 
     return apply_batches(additions, warehouse, CUSTOMER_SEGMENTS, upsert, options)
+
+
+def read_customer_segments(release: Release) -> DataFrame:
+    """The current profile of every customer that the stream has seen."""
+    return _newest_profiles(release).drop("release")
+
+
+def _newest_profiles(release: Release) -> DataFrame:
+    newest = F.max_by(F.struct("*"), "release").alias("newest")
+    return release.read(CUSTOMER_SEGMENTS).groupBy("customer_id").agg(newest).select("newest.*")
