@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import isclose
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tillhouse.sources.tables import STORED_NAMES, table_path
 
@@ -40,6 +44,21 @@ def result_of(rows: DataFrame) -> Result:
     return Result(rows.dtypes, rows.collect(), rows._jdf.queryExecution().executedPlan().toString())
 
 
+@contextmanager
+def written_plans() -> Iterator[dict[SparkSession, list[str]]]:
+    """Collect, per session, the physical plans of everything that is written inside the block."""
+    plans: dict[SparkSession, list[str]] = defaultdict(list)
+    writer_of = ClassicDataFrame.write.fget
+
+    def recording(rows: DataFrame):
+        plans[rows.sparkSession].append(rows._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "write", property(recording))
+        yield plans
+
+
 def result_of_statement(statement: str, data_dir: str) -> Result:
     with connect(data_dir) as connection:
         relation = connection.sql(statement)

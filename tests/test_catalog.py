@@ -1,8 +1,13 @@
 from __future__ import annotations
 
-from tests.builders import fact, small_star, values
+from datetime import datetime
+
+from tests.builders import delivered, fact, line, small_star, values
 from tillhouse.operators.views import REPORT_VIEWS
+from tillhouse.plans import incremental, load
 from tillhouse.sources import catalog
+from tillhouse.sources.snapshots import latest_snapshot
+from tillhouse.sources.warehouse import Warehouse
 
 
 def test_database_views_follow_their_tables(spark, tmp_path):
@@ -18,6 +23,27 @@ def test_database_views_follow_their_tables(spark, tmp_path):
     assert spark.table("shop.vw_monthly_revenue").isEmpty()
 
 
+def test_a_built_warehouse_stays_current_for_old_and_new_sessions(spark, tmp_path):
+    def revenues(session):
+        return set(values(catalog.object_totals(session, "built"), "revenue"))
+
+    export, snapshots = tmp_path / "export.csv", str(tmp_path / "snapshots")
+    export.write_text("1,10,MUG,1,1/2/2024 9:00,100,7,France\n2,11,CUP,1,1/3/2024 9:00,10,7,France")
+    warehouse = Warehouse(spark, str(tmp_path / "the shop's warehouse"))
+    load.build_warehouse(str(export), snapshots, warehouse, database="built")
+    assert revenues(spark) == {110}
+
+    incremental.merge_deliveries(delivered(spark, line(delivered_at=datetime(2024, 2, 1), invoice_no="1")), warehouse)
+    assert revenues(spark) == revenues(spark.newSession()) == {12}
+
+    warehouse.store("dim_product", warehouse.current().star().products.where("stock_code = '10'"))
+    incremental.repair_facts(warehouse.current().star(), warehouse)
+    assert revenues(spark.newSession()) == {2}
+
+    load.rebuild(latest_snapshot(spark, snapshots), warehouse)
+    assert revenues(spark.newSession()) == {110}
+
+
 def test_session_views_follow_the_registered_star(spark):
     session = spark.newSession()
     catalog.register_star(small_star(session, [fact()]))

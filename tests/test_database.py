@@ -8,11 +8,15 @@ from uuid import uuid4
 
 import pytest
 
-from tests.builders import fact, line, raw, small_star, values
+from tests.builders import delivered, fact, line, raw, small_star, values
 from tests.comparison import assert_same_rows
 from tillhouse.operators.cleaning import clean_transactions
 from tillhouse.operators.facts import resolve_keys
+from tillhouse.plans import database as jobs
 from tillhouse.plans.database import ExportMismatch, export_dimensions, export_fact, read_lookups
+from tillhouse.plans.incremental import merge_deliveries
+from tillhouse.plans.load import import_star
+from tillhouse.schemas import STAR_SCHEMAS
 from tillhouse.sources.jdbc import SETTINGS_PREFIX, Database
 
 
@@ -46,6 +50,58 @@ def test_a_load_that_inserted_twice_is_noticed_and_repeated(spark, database, mon
             export_fact(facts, database)
 
 
+@pytest.mark.parametrize("length", [60, 40_000])
+def test_a_long_invoice_number_arrives_unchanged(spark, database, length):
+    export_fact(small_star(spark, [fact(invoice_no="9" * length)]).facts, database)
+    assert values(database.query("SELECT * FROM fact_sales"), "invoice_no") == ["9" * length]
+
+
+def test_nothing_is_emptied_if_a_column_is_too_narrow(spark, database):
+    database.replace_table("fact_sales", small_star(spark, [fact()]).facts, "invoice_no VARCHAR(50)")
+    with pytest.raises(jobs.ColumnTooNarrow, match="holds 50 characters, but 60"):
+        jobs.export_star(small_star(spark, [fact(invoice_no="9" * 60)]), database)
+    assert values(database.query("SELECT * FROM fact_sales"), "invoice_no") == ["1001"]
+
+
+def test_an_export_empties_the_fact_before_the_dimensions_and_counts_orphans(spark, database, monkeypatch):
+    export_fact(small_star(spark, [fact()]).facts, database)
+    replace_table, facts_met = Database.replace_table, []
+
+    def watched(self, *arguments):
+        facts_met.append(self.query("SELECT * FROM fact_sales").count())
+        replace_table(self, *arguments)
+
+    monkeypatch.setattr(Database, "replace_table", watched)
+    figures = jobs.export_star(small_star(spark, [fact(customer_key=None), fact(customer_key=9, date_key=1)]), database)
+    assert facts_met == [0] * 5
+    assert values(figures, "fact_rows", "orphan_customers", "orphan_products", "orphan_dates") == [(2, 2, 0, 1)]
+
+
+def test_only_changes_are_sent_and_a_stopped_transfer_is_finished(spark, database, warehouse):
+    import_star(small_star(spark, [fact(), fact(invoice_no="untouched")]), warehouse)
+    with pytest.raises(LookupError):
+        jobs.send_changes(warehouse, database)
+    jobs.export_release(warehouse.current(), database)
+    merged = merge_deliveries(delivered(spark, line(delivered_at=datetime(2024, 4, 1), stock_code="new")), warehouse)
+    append, sent = Database.append, {}
+
+    def stop_after_the_facts(self, table, rows):
+        append(self, table, rows)
+        sent[table] = rows.count()
+        if table == "fact_sales":
+            raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Database, "append", stop_after_the_facts)
+        jobs.send_changes(warehouse, database)
+    assert [(table, rows) for table, rows in sent.items() if rows] == [("dim_product", 1), ("fact_sales", 1)]
+
+    jobs.send_changes(warehouse, database)
+    jobs.send_changes(warehouse, database)
+    for table in STAR_SCHEMAS:
+        assert_same_rows(database.query(f"SELECT * FROM {table}").collect(), merged.read(table).collect())
+
+
 def test_keys_can_be_resolved_against_the_database(spark, database):
     export_dimensions(small_star(spark, []), database)
     resolved = resolve_keys(clean_transactions(raw(spark, line(country="Peru"))), read_lookups(database))
@@ -63,7 +119,7 @@ def test_settings_come_from_the_session_and_must_be_complete(spark):
     session.conf.set(SETTINGS_PREFIX + "url", "jdbc:mysql://db.invalid/shop")
     session.conf.set(SETTINGS_PREFIX + "user", "loader")
     with pytest.raises(ValueError, match="jdbc.password"):
-        Database.configured_or_embedded(session)
+        Database.configured_or_embedded(session).__enter__()
 
     session.conf.set(SETTINGS_PREFIX + "password", "made-up")
     database = Database.configured(session)

@@ -7,9 +7,11 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import fact, line, raw, small_star, values
+from tests.builders import CSV_HEADER, fact, line, raw, small_star, values
 from tillhouse.operators.cleaning import clean_transactions
-from tillhouse.plans import load
+from tillhouse.plans import load, sign_off
+from tillhouse.schemas import STAR_SCHEMAS
+from tillhouse.sources.csv_export import read_records
 from tillhouse.sources.snapshots import write_snapshot
 
 
@@ -57,9 +59,58 @@ def test_the_fact_job_fails_without_dimensions(snapshot_of, warehouse):
 
 
 def test_new_dimension_keys_never_meet_old_facts(spark, snapshot_of, warehouse):
+    def live_star():
+        return {table: warehouse.current().tables[table] for table in STAR_SCHEMAS}
+
+    load.import_star(small_star(spark, [fact(), fact()]), warehouse)
+    old_star, snapshots = live_star(), snapshot_of(line(customer_id=99)).folder
+    load.load_dimensions(snapshots, warehouse)
+    assert live_star() == old_star
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(load.validation, "orphan_keys", lambda star: 1 / 0)
+        load.load_fact(snapshots, warehouse)
+    assert live_star() == old_star
+
+    assert load.load_fact(snapshots, warehouse).published
+    star = warehouse.current().star()
+    assert values(star.facts.join(star.customers, "customer_key"), "customer_id") == [99]
+    assert not any(table.startswith("staged") for table in warehouse.current().tables)
+
+
+def test_broken_rules_are_listed_and_stop_only_an_enforcing_load(spark, snapshot_of, warehouse):
     load.import_star(small_star(spark, [fact()]), warehouse)
-    load.load_dimensions(snapshot_of(line(customer_id=99)).folder, warehouse)
-    assert warehouse.current().star().facts.isEmpty()
+    snapshot = snapshot_of(line(stock_code="9" * 51), line(stock_code="8" * 50), line(country="FRANCE "))
+    for mode, published, facts in (("enforce", False, 1), ("report", True, 3)):
+        report, release = load.rebuild(snapshot, warehouse, mode=mode), warehouse.current()
+        assert (report.too_long_rows, report.repeated_rows, report.published) == (1, 1, published)
+        assert release.notes[load.LOAD_REPORT]["too_long_rows"] == "1"
+        assert release.star().facts.count() == facts
+        assert values(release.read(load.OFFENDING_ROWS), "column_name", "check_name", "value") == [
+            ("country_name", "unique", "France"),
+            ("stock_code", "max_length", "9" * 51),
+        ]
+
+
+def test_every_line_of_a_build_is_traced_to_its_outcome(spark, tmp_path, warehouse):
+    # Faulty records, made up for the test.
+    outcomes = {
+        CSV_HEADER: "skipped",
+        "1,10,MUG,two,1/2/2024 9:00,1,7,France": "unreadable",
+        "C2,10,MUG,-1,1/2/2024 9:00,1,7,France": "cancelled_orders",
+        "3,10,MUG,1,,1,7,France": "unmatched",
+        ",10,MUG,1,1/2/2024 9:00,1,7,France": "unfit",
+        "5,10,MUG,3,1/2/2024 9:00,0.335,7,France": "stored",
+        '"5",10,MUG,3,1/2/2024 9:00,0.335,7,France': "duplicates",
+    }
+    export = tmp_path / "export.csv"
+    export.write_text("\n".join(outcomes))
+    load.build_warehouse(str(export), str(tmp_path / "snapshots"), warehouse, database=None)
+    totals = sign_off.reconcile_export(read_records(spark, str(export)), warehouse)
+    traced = warehouse.current().read(sign_off.LINE_OUTCOMES)
+    assert values(traced, "line_number", "outcome") == list(enumerate(outcomes.values(), 1))
+    stored = totals.where("outcome = 'stored'")
+    assert values(stored, "source_amount", "stored_amount") == [(Decimal("1.005"), Decimal("1.01"))]
 
 
 @pytest.mark.parametrize(

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import scattered_session
-from tests.comparison import result_of
-from tillhouse.operators.frames import lookup
+from tests.comparison import result_of, written_plans
+from tillhouse.operators.frames import lookup, salted_lookup
 from tillhouse.queries import all_queries
 
 
@@ -49,6 +49,42 @@ def test_full_rankings_sort_only_bands(plan_of, name):
     assert windows and all("_band" in window for window in windows)
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("vw_product_performance", "total_amount"),
+        ("vw_customer_summary", "total_amount"),
+        ("product_category_rank", "total_amount"),
+        ("profile_summary", ""),
+    ],
+)
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_the_large_table_is_scanned_once(spark, scattered, data_root, name, column, broadcasts):
+    result = all_queries()[name](spark if broadcasts else scattered, f"{data_root}/sf0.001")
+    final_plan = result_of(result).plan.partition("== Initial Plan ==")[0]
+    assert len(re.findall(rf"FileScan parquet \[[^]]*{column}", final_plan)) == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["price_outliers", "returns_table", "merge_fact_deliveries", "refresh_monthly_revenue"]
+)
+def test_raw_rows_are_joined_on_salted_keys(scattered, data_root, name):
+    with written_plans() as plans:
+        result = result_of(all_queries()[name](scattered, f"{data_root}/sf0.001"))
+    assert re.search(r"Join \[.*_salt", "".join([result.plan, *plans[scattered]]))
+
+
+@pytest.mark.parametrize(("how", "expected"), [("inner", 2000), ("left", 3000), ("left_semi", 2000)])
+def test_salts_spread_a_hot_key_that_is_too_small_for_adaptive_execution(spark, how, expected):
+    session = scattered_session(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    rows = session.range(3000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    members = rows.where("id % 3 < 2").select("key").distinct()
+    joined = salted_lookup(rows, members, ["key"], how, spread_by="id")
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == expected and max(per_task) < 250
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_between_aggregates_on_it(spark, how):
     session = scattered_session(spark)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from inspect import getmodule
 
 import pytest
 
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.builders import scattered_session
-from tests.comparison import Result, assert_same_rows, result_of, result_of_statement
+from tests.comparison import Result, assert_same_rows, result_of, result_of_statement, written_plans
 from tillhouse.queries import all_queries
 
 QUERIES = all_queries()
@@ -50,12 +51,15 @@ def running(request, spark, data):
     kind, data_dir = data
 
     def run(name: str) -> Result:
-        return result_of(QUERIES[name](scattered_session(spark) if kind == "awkward" else spark.newSession(), data_dir))
+        session = scattered_session(spark) if kind == "awkward" else spark.newSession()
+        result = result_of(QUERIES[name](session, data_dir))
+        return replace(result, plan="".join([result.plan, *plans.pop(session, [])]))
 
     cases = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {case["name"]: pool.submit(run, case["name"]) for case in cases if case["data"] == kind}
-    pool.shutdown(cancel_futures=True)
+    with written_plans() as plans:
+        pool = ThreadPoolExecutor(4)
+        yield {case["name"]: pool.submit(run, case["name"]) for case in cases if case["data"] == kind}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)

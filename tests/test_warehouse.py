@@ -52,6 +52,13 @@ def test_replacing_parts_leaves_the_others_in_place(spark, warehouse):
     assert values(spark.read.option("recursiveFileLookup", True).parquet(*unused), "id") == [0, 0, 1, 2, 3, 4, 10]
 
 
+def test_retained_releases_and_running_jobs_keep_their_folders(spark, warehouse):
+    for number in (1, 2, 3):
+        warehouse.store("a", spark.range(number, number + 1))
+    warehouse.draft().replace("a", spark.range(9))
+    assert values(spark.read.parquet(*warehouse.current().unused_folders(retain=2)), "id") == [1]
+
+
 def test_parts_of_a_table_that_has_none_are_an_error(spark, warehouse):
     warehouse.store("a", spark.range(5))
     with pytest.raises(ValueError, match="not stored in parts"):

@@ -6,15 +6,16 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import Any
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillhouse.models import anomalies, clusters, forecast, recommendations, repeat_purchase
 from tillhouse.operators import cube, customers, daily, products, profiling, reports, validation
 from tillhouse.operators.views import REPORT_VIEWS
-from tillhouse.plans import database, incremental, load
+from tillhouse.plans import database, incremental, load, summaries
 from tillhouse.plans.clean_export import clean_export
+from tillhouse.plans.sign_off import reconcile_export
 from tillhouse.queries import all_queries
 from tillhouse.schemas import DELIVERED_LINES, RAW_LINES
 from tillhouse.session import build_session
@@ -96,30 +97,59 @@ def _profile(spark: SparkSession, options: Namespace) -> None:
 
 def _clean(spark: SparkSession, options: Namespace) -> None:
     """Clean CSV exports into a new snapshot, with a quality report."""
-    formats = {"snapshot_format": options.snapshot_format, "export_format": _export_format(options)}
+    formats = {"snapshot_format": options.snapshot_format or "csv", "export_format": _export_format(options)}
     _print(clean_export(spark, options.export, options.snapshots, **formats).counts)
 
 
 def _load_dimensions(spark: SparkSession, options: Namespace) -> None:
-    """Replace the four dimensions from the newest snapshot."""
+    """Replace the four dimensions from the newest snapshot. Beside live facts they are staged until load-fact."""
     _print(load.load_dimensions(options.snapshots, Warehouse(spark, options.warehouse)))
 
 
 def _load_fact(spark: SparkSession, options: Namespace) -> bool:
-    """Replace the fact from the newest snapshot and the stored dimensions."""
-    return _load_outcome(load.load_fact(options.snapshots, Warehouse(spark, options.warehouse)))
+    """Replace the fact from the newest snapshot, and publish it together with any staged dimensions."""
+    return _load_outcome(load.load_fact(options.snapshots, Warehouse(spark, options.warehouse), options.mode))
 
 
 def _rebuild(spark: SparkSession, options: Namespace) -> bool:
     """Replace all five tables at once from the newest snapshot."""
-    return _load_outcome(load.rebuild(latest_snapshot(spark, options.snapshots), Warehouse(spark, options.warehouse)))
+    snapshot = latest_snapshot(spark, options.snapshots)
+    return _load_outcome(load.rebuild(snapshot, Warehouse(spark, options.warehouse), mode=options.mode))
 
 
 def _build(spark: SparkSession, options: Namespace) -> bool:
-    """Clean CSV exports and rebuild the warehouse from them."""
-    formats = {"snapshot_format": options.snapshot_format, "export_format": _export_format(options)}
-    warehouse = Warehouse(spark, options.warehouse)
-    return _load_outcome(load.build_warehouse(options.export, options.snapshots, warehouse, **formats))
+    """Clean CSV exports, rebuild the warehouse from them, and attach it to a catalog database."""
+    report = load.build_warehouse(
+        options.export,
+        options.snapshots,
+        Warehouse(spark, options.warehouse),
+        database=options.database,
+        mode=options.mode,
+        snapshot_format=options.snapshot_format or "parquet",
+        export_format=_export_format(options),
+    )
+    return _load_outcome(report)
+
+
+def _attach(spark: SparkSession, options: Namespace) -> None:
+    """Keep the warehouse's five tables and four views readable in a catalog database, through all later loads."""
+    Warehouse(spark, options.warehouse).attach(options.database)
+
+
+def _sign_off(spark: SparkSession, options: Namespace) -> None:
+    """Account for every line of the exports that the warehouse was just built from."""
+    records = read_records(spark, options.export, _export_format(options))
+    _deliver(reconcile_export(records, Warehouse(spark, options.warehouse)).orderBy("file_name", "outcome"), options)
+
+
+def _merge_twins(spark: SparkSession, options: Namespace) -> None:
+    """Merge the customers, products and countries that are stored twice."""
+    incremental.merge_twins(_star(spark, options), Warehouse(spark, options.warehouse))
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Bring the stored monthly revenue up to date, and show the months that were restated."""
+    _deliver(summaries.refresh_monthly_revenue(Warehouse(spark, options.warehouse)).where("restated"), options)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
@@ -171,11 +201,20 @@ def _create_schema(spark: SparkSession, options: Namespace) -> None:
     catalog.publish_database_views(spark, options.database)
 
 
-def _export(spark: SparkSession, options: Namespace) -> None:
-    """Copy the warehouse to the SQL database named by the spark.tillhouse.jdbc.* settings."""
-    star, target = _star(spark, options), Database.configured(spark)
-    database.export_dimensions(star, target)
-    database.export_fact(star.facts, target)
+def _export(spark: SparkSession, options: Namespace) -> bool:
+    """Copy the warehouse to the SQL database named by the spark.tillhouse.jdbc.* settings, and count orphans there."""
+    release = Warehouse(spark, options.warehouse).current()
+    return _database_outcome(database.export_release(release, Database.configured(spark)))
+
+
+def _send_changes(spark: SparkSession, options: Namespace) -> None:
+    """Send the SQL database only the rows that changed since the release that it last received."""
+    database.send_changes(Warehouse(spark, options.warehouse), Database.configured(spark))
+
+
+def _load_database(spark: SparkSession, options: Namespace) -> bool:
+    """Load the newest snapshot straight into the SQL database, and check it there."""
+    return _database_outcome(database.load_database(options.snapshots, Database.configured(spark)))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -196,8 +235,8 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, options: Namespace) -> None:
-    """List the warehouse's folders that its current release does not need."""
-    print(*Warehouse(spark, options.warehouse).current().unused_folders(), sep="\n")
+    """List the warehouse's folders that none of its newest releases needs."""
+    print(*Warehouse(spark, options.warehouse).current().unused_folders(options.retain), sep="\n")
 
 
 def _list(spark: SparkSession, options: Namespace) -> None:
@@ -229,7 +268,10 @@ def _parser() -> ArgumentParser:
         "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
         "--encoding": {"default": DEFAULT_FORMAT.encoding, "help": "default: %(default)s"},
         "--time-format": {"default": DEFAULT_FORMAT.time_format, "help": "default: %(default)s"},
-        "--snapshot-format": {"choices": ("csv", "parquet"), "default": "csv", "help": "default: %(default)s"},
+        "--snapshot-format": {"choices": ("csv", "parquet"), "help": "default: csv for clean, parquet for build"},
+        "--mode": {"choices": get_args(load.Mode), "default": "report", "help": "enforce: broken rules stop the load"},
+        "--database": {"default": load.DEFAULT_DATABASE, "help": "the catalog database (default: %(default)s)"},
+        "--retain": {"type": int, "default": 1, "help": "the releases to keep readable (default: %(default)s)"},
         "--copy-from": {"help": "a warehouse whose rows fill the new tables"},
         "--interval": {"help": "keep running, and look for files this often, such as '1 minute'"},
         "--files-per-batch": {"type": int, "help": "the most files in one batch"},
@@ -243,10 +285,14 @@ def _parser() -> ArgumentParser:
         "profile": (_profile, "export", *csv),
         "clean": (_clean, "export", "snapshots", "--snapshot-format", *csv),
         "load-dimensions": (_load_dimensions, "snapshots", "warehouse"),
-        "load-fact": (_load_fact, "snapshots", "warehouse"),
-        "rebuild": (_rebuild, "snapshots", "warehouse"),
-        "build": (_build, "export", "snapshots", "warehouse", "--snapshot-format", *csv),
+        "load-fact": (_load_fact, "snapshots", "warehouse", "--mode"),
+        "rebuild": (_rebuild, "snapshots", "warehouse", "--mode"),
+        "build": (_build, "export", "snapshots", "warehouse", "--database", "--mode", "--snapshot-format", *csv),
+        "attach": (_attach, "warehouse", "database"),
+        "sign-off": (_sign_off, "export", "warehouse", *csv, *result),
         "merge": (_merge, "deliveries", "warehouse"),
+        "refresh": (_refresh, "warehouse", *result),
+        "merge-twins": (_merge_twins, "warehouse"),
         "check": (_check, "warehouse"),
         "repair": (_repair, "warehouse"),
         "report": (_report, "report", "warehouse", *result),
@@ -254,9 +300,11 @@ def _parser() -> ArgumentParser:
         "sql": (_sql, "statement", "warehouse", *result),
         "create-schema": (_create_schema, "database", "location", "--copy-from"),
         "export": (_export, "warehouse"),
+        "send-changes": (_send_changes, "warehouse"),
+        "load-database": (_load_database, "snapshots"),
         "stream": (_stream, "job", "arrivals", "warehouse", *batches, *csv),
         "compact": (_compact, "table", "warehouse"),
-        "unused": (_unused, "warehouse"),
+        "unused": (_unused, "warehouse", "--retain"),
         "list": (_list,),
         "query": (_query, "query", "data_dir", *result),
     }
@@ -283,6 +331,12 @@ def _load_outcome(report: Row) -> bool:
     return report.published
 
 
+def _database_outcome(figures: DataFrame) -> bool:
+    row = figures.first()
+    _print(row.asDict())
+    return not any(row[name] for name in validation.ORPHAN_COUNTS.values())
+
+
 def _print(figures: Mapping[str, Any]) -> None:
     for name, figure in figures.items():
         print(f"{name:<20}{figure}")

@@ -14,7 +14,7 @@ from tillhouse.functions.text import strip_upper
 from tillhouse.operators import dimensions
 from tillhouse.operators.cleaning import clean_transactions
 from tillhouse.operators.facts import conform_to_schema, key_lookup, normalize_join_keys, unfit_value
-from tillhouse.operators.frames import lookup, stack
+from tillhouse.operators.frames import lookup, salted_lookup, stack
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import STAR_SCHEMAS
 from tillhouse.sources.scratch import materialize
@@ -35,14 +35,19 @@ def latest_deliveries(delivered: DataFrame) -> DataFrame:
     """The lines of each invoice's newest delivery. Lines without an invoice number belong to none."""
     numbered = delivered.where(F.col("invoice_no").isNotNull())
     newest = numbered.groupBy("invoice_no").agg(F.max("delivered_at").alias("delivered_at"))
-    return lookup(numbered, newest, ["invoice_no", "delivered_at"], "left_semi")
+    return _lines_of(numbered, newest)
 
 
 def of_same_invoices(rows: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The rows whose invoice number occurs among the delivered lines."""
+    """Of rows that are few per invoice, those whose invoice number occurs among the delivered lines."""
     return lookup(rows, delivered.select("invoice_no").distinct(), ["invoice_no"], "left_semi")
 
 
+def earlier_lines(received: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The received lines whose invoice number occurs among the delivered lines."""
+    return _lines_of(received, delivered.select("invoice_no").distinct())
+
+
 def fresh_lines(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
     """The delivered lines that are not among those received earlier."""
     line_id = ["delivered_at", "source_order"]
@@ -64,8 +69,7 @@ def changed_invoices(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def lines_to_load(fresh: DataFrame, earlier: DataFrame, changed: DataFrame) -> DataFrame:
     """All lines of the changed invoices' newest deliveries. Fresh lines without an invoice come along to be refused."""
-    newest = lookup(fresh.unionByName(earlier), changed, ["invoice_no", "delivered_at"], "left_semi")
-    return newest.unionByName(fresh.where(F.col("invoice_no").isNull()))
+    return _lines_of(fresh.unionByName(earlier), changed).unionByName(fresh.where(F.col("invoice_no").isNull()))
 
 
 def replaced_days(facts: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ def replaced_days(facts: DataFrame, delivered: DataFrame) -> DataFrame:
 def surviving_facts(facts: DataFrame, delivered: DataFrame) -> DataFrame:
     """The stored facts that the delivered invoices leave in place."""
     replaced = delivered.select("invoice_no").distinct().withColumn("resent", F.lit(True))
-    marked = lookup(facts, replaced, ["invoice_no"], "left")
+    marked = salted_lookup(facts, replaced, ["invoice_no"], "left", spread_by="sales_id")
     return marked.where(F.isnull("resent") | ~is_replaceable()).drop("resent")
 
 
@@ -183,6 +187,10 @@ def apply_changes(members: DataFrame, changes: DataFrame, dimension: Dimension)
     return untouched.withColumn("action", F.lit("unchanged")).unionByName(changes)
 
 
+def _lines_of(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    return salted_lookup(lines, invoices, invoices.columns, "left_semi", spread_by="source_order")
+
+
 def _changes(
     inserted: DataFrame, updated: DataFrame, star: Star, dimension: Dimension, loaded_at: datetime
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.star import COUNTRY, DATE, DIMENSIONS, PRODUCT, Star
 
 ALL_DIMENSIONS = "all_dimensions"
-_ORPHAN_COUNTS = {
+ORPHAN_COUNTS = {
     "customer_key": "orphan_customers",
     "product_key": "orphan_products",
     "date_key": "orphan_dates",
@@ -30,12 +30,16 @@ _ORPHAN_COUNTS = {
 
 @dataclass(frozen=True)
 class Constraint:
-    """A rule on one column. ``violations`` makes the aggregate that counts the offending rows."""
+    """A rule on one column. ``violations`` makes the aggregate that counts the offending rows.
+
+    ``offenders``, where a rule has it, picks those rows from the table.
+    """
 
     table: str
     column: str
     check: str
     violations: Callable[[Column], Column]
+    offenders: Callable[[DataFrame], DataFrame] | None = None
 
 
 def not_null(table: str, column: str) -> Constraint:
@@ -45,7 +49,11 @@ def not_null(table: str, column: str) -> Constraint:
 
 def max_length(table: str, column: str, limit: int) -> Constraint:
     """No text has more than ``limit`` characters."""
-    return Constraint(table, column, "max_length", lambda value: F.count_if(F.length(value) > limit))
+
+    def too_long(rows: DataFrame) -> DataFrame:
+        return rows.where(F.length(column) > limit)
+
+    return Constraint(table, column, "max_length", lambda value: F.count_if(F.length(value) > limit), too_long)
 
 
 def money_in_range(column: str) -> Constraint:
@@ -59,8 +67,18 @@ def primary_key(table: str, column: str) -> Constraint:
 
 
 def unique(table: str, column: str, compared_as: Callable[[Column], Column] = lambda value: value) -> Constraint:
-    """No value repeats an earlier one. Nulls may."""
-    return Constraint(table, column, "unique", lambda value: F.count(value) - F.count_distinct(compared_as(value)))
+    """No value repeats that of a row with a lower key. Nulls may."""
+
+    def count(value: Column) -> Column:
+        return F.count(value) - F.count_distinct(compared_as(value))
+
+    def repeats(rows: DataFrame) -> DataFrame:
+        key = STAR_SCHEMAS[table].names[0]
+        compared = rows.where(F.col(column).isNotNull()).withColumn("compared", compared_as(F.col(column)))
+        firsts = compared.groupBy("compared").agg(F.min(key).alias("first_key"))
+        return lookup(compared, firsts, ["compared"]).where(F.col(key) > F.col("first_key"))
+
+    return Constraint(table, column, "unique", count, repeats)
 
 
 STAR_CONSTRAINTS = (
@@ -100,6 +118,27 @@ def constraint_violations(star: Star, constraints: Iterable[Constraint] = STAR_C
     return stack(check(*entry) for entry in by_table.items()).withColumn("passed", F.col("violations") == 0)
 
 
+def offending_rows(star: Star, constraints: Iterable[Constraint] = STAR_CONSTRAINTS) -> DataFrame:
+    """Every row that breaks a length or unique rule: its table, column, rule, ``row_key`` and ``value``."""
+    return stack(
+        rule.offenders(star.table(rule.table)).select(
+            F.lit(rule.table).alias("table_name"),
+            F.lit(rule.column).alias("column_name"),
+            F.lit(rule.check).alias("check_name"),
+            F.col(STAR_SCHEMAS[rule.table].names[0]).alias("row_key"),
+            F.col(rule.column).cast("string").alias("value"),
+        )
+        for rule in constraints
+        if rule.offenders
+    )
+
+
+def offender_counts() -> list[Column]:
+    """Aggregates over ``offending_rows`` that count each row once per kind of rule."""
+    row, checks = F.struct("table_name", "row_key"), {"too_long_rows": "max_length", "repeated_rows": "unique"}
+    return [F.count_distinct(F.when(F.col("check_name") == check, row)).alias(name) for name, check in checks.items()]
+
+
 def table_row_counts(star: Star, names: Mapping[str, str] | None = None) -> DataFrame:
     """The rows of each table and of the four dimensions together. ``names`` renames tables in the result."""
 
@@ -193,7 +232,7 @@ def missing_members(star: Star) -> DataFrame:
 def orphan_keys(star: Star) -> DataFrame:
     """One row: per dimension, the facts that point at no member. A null key counts."""
     key_name, facts = F.col("key_name"), F.col("facts")
-    counts = [total(F.when(key_name == key, facts)).alias(name) for key, name in _ORPHAN_COUNTS.items()]
+    counts = [total(F.when(key_name == key, facts)).alias(name) for key, name in ORPHAN_COUNTS.items()]
     return missing_members(star).agg(*counts, (F.count("*") == 0).alias("passed"))
 
 

@@ -5,28 +5,36 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from functools import partial
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators import facts, validation
+from tillhouse.operators.deliveries import highest_key
 from tillhouse.operators.dimensions import dimension_builders
 from tillhouse.operators.frames import side_by_side
 from tillhouse.plans.clean_export import clean_export
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import DELIVERED_LINES, FACT_SALES, STAR_SCHEMAS
 from tillhouse.session import run_together
-from tillhouse.sources import catalog
 from tillhouse.sources.csv_export import DEFAULT_FORMAT, ExportFormat
 from tillhouse.sources.scratch import job_scratch, materialize
 from tillhouse.sources.snapshots import FileFormat, Snapshot, latest_snapshot
-from tillhouse.sources.warehouse import FACT_LAYOUT, Warehouse
+from tillhouse.sources.warehouse import FACT_LAYOUT, LAST_SALES_ID, Draft, Warehouse
 from tillhouse.star import DIMENSIONS, Star
 
 LOAD_REPORT = "load_report"
 SET_ASIDE_LINES = "set_aside_lines"
 RECEIVED_LINES = "received_lines"
+OFFENDING_ROWS = "offending_rows"
+DEFAULT_DATABASE = "tillhouse"
+
+# What a load does about rows that break a length or unique rule: list them and go on, or keep the old star.
+Mode = Literal["report", "enforce"]
+
+_STAGED = {dimension.table: f"staged_{dimension.table}" for dimension in DIMENSIONS}
 
 logger = logging.getLogger(__name__)
 
@@ -36,40 +44,53 @@ def import_star(star: Star, warehouse: Warehouse, tables: Iterable[str] = tuple(
     draft = warehouse.draft()
 
     def copy(table: str) -> None:
-        draft.replace(table, star.table(table), FACT_LAYOUT if table == "fact_sales" else None)
+        if table == "fact_sales":
+            store_fact(draft, star.facts)
+        else:
+            draft.replace(table, star.table(table))
 
     run_together(warehouse.spark, *[partial(copy, table) for table in tables])
     draft.publish()
     return warehouse
 
 
+def store_fact(draft: Draft, rows: DataFrame) -> None:
+    """Replace the whole fact, and note its highest id so that no merge has to look for it."""
+    draft.replace("fact_sales", rows, FACT_LAYOUT)
+    draft.figures("fact_sales")[LAST_SALES_ID] = highest_key(draft.read("fact_sales"), "sales_id")
+
+
 def load_dimensions(snapshot_folder: str, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> dict[str, int]:
     """Replace the four dimensions from the newest snapshot, and return their row counts.
 
-    Their keys are numbered afresh, so the fact is emptied with them until ``load_fact`` has run.
-    ``rebuild`` does both in one step, and is the one to use while people read the warehouse.
+    Their keys are numbered afresh and must not meet older facts. A warehouse that has facts therefore only stages the
+    new dimensions: readers see the whole old star until ``load_fact`` publishes all five tables together.
     """
+    live = warehouse.current()
     with job_scratch(warehouse.spark):
         load = FullLoad(latest_snapshot(warehouse.spark, snapshot_folder), warehouse, rules)
         load.write_dimensions()
-    counts = dimension_counts(load.draft.publish().star())
+    counts = dimension_counts(load.draft.star())
+    if "fact_sales" in live.tables and not live.star().facts.isEmpty():
+        load.draft.tables = live.tables | {staged: load.draft.tables[table] for table, staged in _STAGED.items()}
+    load.draft.publish()
     logger.info("Loaded dimensions from %s: %s", load.snapshot.name, counts)
     return counts
 
 
-def load_fact(snapshot_folder: str, warehouse: Warehouse) -> Row:
-    """Replace the fact from the newest snapshot and the stored dimensions, and return the load report."""
+def load_fact(snapshot_folder: str, warehouse: Warehouse, mode: Mode = "report") -> Row:
+    """Replace the fact from the newest snapshot and the staged or stored dimensions, and return the load report."""
     with job_scratch(warehouse.spark):
         load = FullLoad(latest_snapshot(warehouse.spark, snapshot_folder), warehouse)
-        return load.check_and_publish(load.write_fact())
+        return load.check_and_publish(load.write_fact(), mode)
 
 
-def rebuild(snapshot: Snapshot, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Row:
+def rebuild(snapshot: Snapshot, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, mode: Mode = "report") -> Row:
     """Replace all five tables at once, and return the load report. Until then, readers see the old star."""
     with job_scratch(warehouse.spark):
         load = FullLoad(snapshot, warehouse, rules)
         load.write_dimensions()
-        return load.check_and_publish(load.write_fact())
+        return load.check_and_publish(load.write_fact(), mode)
 
 
 def build_warehouse(
@@ -77,22 +98,22 @@ def build_warehouse(
     snapshot_folder: str,
     warehouse: Warehouse,
     *,
-    snapshot_format: FileFormat = "csv",
+    database: str | None = DEFAULT_DATABASE,
+    mode: Mode = "report",
+    snapshot_format: FileFormat = "parquet",
     export_format: ExportFormat = DEFAULT_FORMAT,
     rules: Rules = DEFAULT_RULES,
 ) -> Row:
-    """Clean CSV exports, rebuild the star from that snapshot and publish its views in this session.
+    """Clean CSV exports, rebuild the star from that snapshot, and attach it with its views to a catalog database.
 
-    Returns the load report, with the number of ``parsed_lines`` added.
+    Returns the load report, with the number of ``parsed_lines`` added. A Parquet snapshot is loaded as it lies,
+    while one in CSV has to be parsed and copied once more.
     """
-    spark = warehouse.spark
-    cleaned = clean_export(
-        spark, export_path, snapshot_folder, snapshot_format=snapshot_format, export_format=export_format, rules=rules
-    )
-    report = rebuild(cleaned.snapshot, warehouse, rules)
-    if report.published:
-        catalog.register_star(warehouse.current().star())
-        catalog.publish_session_views(spark)
+    formats = {"snapshot_format": snapshot_format, "export_format": export_format}
+    cleaned = clean_export(warehouse.spark, export_path, snapshot_folder, rules=rules, **formats)
+    report = rebuild(cleaned.snapshot, warehouse, rules, mode)
+    if report.published and database:
+        warehouse.attach(database)
     return Row(parsed_lines=cleaned.counts["initial_rows"], **report.asDict())
 
 
@@ -117,16 +138,19 @@ class FullLoad:
     def __init__(self, snapshot: Snapshot, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
         self.snapshot = snapshot
         self.draft = warehouse.draft()
+        for table, staged in _STAGED.items():
+            if staged in self.draft.tables:
+                self.draft.tables[table] = self.draft.tables.pop(staged)
         self._spark = warehouse.spark
         self._rules = rules
         self._loaded_at = utc_now()
         lines = snapshot.read(self._spark)
         # Each of the five tables needs its own few columns, which only Parquet can read alone.
-        self._cleaned = lines if snapshot.file_format == "parquet" else materialize(lines, "snapshot")
+        self.cleaned = lines if snapshot.file_format == "parquet" else materialize(lines, "snapshot")
 
     def write_dimensions(self) -> None:
         """Write the four dimensions, and an empty fact in place of one that points at the old keys."""
-        builders = dimension_builders(self._cleaned, self._rules)
+        builders = dimension_builders(self.cleaned, self._rules)
         run_together(self._spark, *[partial(self._write_dimension, *builder) for builder in builders.items()])
         self._discard_facts()
         self.draft.notes["dimensions_from"] = self.snapshot.name
@@ -135,7 +159,7 @@ class FullLoad:
         """Write the fact and the lines set aside. Returns all lines with their keys, for the check."""
         if self.draft.notes.get("dimensions_from") != self.snapshot.name:
             logger.warning("The dimensions were not built from %s and may lack members", self.snapshot.name)
-        resolved = facts.fact_columns(facts.resolve_keys(self._cleaned, self.draft.star()))
+        resolved = facts.fact_columns(facts.resolve_keys(self.cleaned, self.draft.star()))
         lines = facts.number_facts(resolved, F.coalesce(facts.missing_key(), facts.unfit_value()))
         self._discard_facts()
         stored = facts.conform_to_schema(facts.accepted(lines), FACT_SALES, self._loaded_at)
@@ -146,12 +170,15 @@ class FullLoad:
         )
         return lines
 
-    def check_and_publish(self, lines: DataFrame) -> Row:
+    def check_and_publish(self, lines: DataFrame, mode: Mode = "report") -> Row:
         """Compare the stored tables with the built lines, publish them unless damaged, and return the report.
 
-        Lost rows or orphans keep the old star in place. A revenue mismatch is only reported, because
+        Lost rows or orphans keep the old star in place. So do rows that break a length or unique rule if the mode is
+        ``enforce``; in both modes they are listed in ``offending_rows``. A revenue mismatch is only reported, because
         rounding many lines below a penny can cause one in a sound load.
         """
+        if mode not in get_args(Mode):
+            raise ValueError(f"Unknown mode: {mode}")
         star = self.draft.star()
         checks = run_together(
             self._spark,
@@ -159,18 +186,32 @@ class FullLoad:
             lambda: dimension_counts(star),
             lambda: validation.reconcile_load(facts.accepted(lines), star.facts).first().asDict(),
             lambda: validation.orphan_keys(star).first().asDict(),
+            lambda: self._list_offenders(star),
         )
         report = {name: figure for check in checks for name, figure in check.items()}
         report["orphan_rows"] = 0 if report.pop("passed") else validation.orphan_facts(star).count()
-        report["published"] = report["rows_match"] and report["orphan_rows"] == 0
+        offends = report["too_long_rows"] + report["repeated_rows"] > 0
+        refused = offends and mode == "enforce"
+        report["published"] = report["rows_match"] and report["orphan_rows"] == 0 and not refused
 
+        noted = {LOAD_REPORT: {name: str(figure) for name, figure in report.items()}}
         if report["published"]:
-            self.draft.notes[LOAD_REPORT] = {name: str(figure) for name, figure in report.items()}
+            self.draft.figures("fact_sales")[LAST_SALES_ID] = report["built_rows"]
+            self.draft.notes.update(noted)
             self.draft.publish()
-        flawless = report["published"] and report["revenue_matches"] and report["dropped_lines"] == 0
+        elif refused:
+            findings = self.draft.warehouse.draft()
+            findings.tables.update({name: self.draft.tables[name] for name in (OFFENDING_ROWS, SET_ASIDE_LINES)})
+            findings.notes.update(noted)
+            findings.publish()
+        flawless = report["published"] and report["revenue_matches"] and not report["dropped_lines"] and not offends
         logger.log(logging.INFO if flawless else logging.WARNING, "Load of %s: %s", self.snapshot.name, report)
         return Row(**report)
 
+    def _list_offenders(self, star: Star) -> dict[str, int]:
+        self.draft.replace(OFFENDING_ROWS, validation.offending_rows(star))
+        return self.draft.read(OFFENDING_ROWS).agg(*validation.offender_counts()).first().asDict()
+
     def _write_dimension(self, table: str, build: Callable[[], DataFrame]) -> None:
         self.draft.replace(table, facts.conform_to_schema(build(), STAR_SCHEMAS[table], self._loaded_at))
 

@@ -5,61 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators import deliveries
-from tillhouse.operators.cleaning import clean_transactions
-from tillhouse.operators.facts import resolve_keys
 from tillhouse.operators.reports import monthly_revenue
-from tillhouse.rules import DEFAULT_RULES, Rules
-from tillhouse.schemas import FACT_SALES
-from tillhouse.sources.scratch import job_scratch, materialize
-from tillhouse.sources.warehouse import Layout, Warehouse
-from tillhouse.star import DATE, Star
+from tillhouse.sources.warehouse import CHANGED_DAYS, Layout, Warehouse
 
 MONTHLY_REVENUE = "monthly_revenue"
 _BY_MONTH = Layout("summary_month", "year * 100 + month")
-_SUMMARIZED = ("invoice_no", "date_key", "total_amount", "is_return")
 
 
-def store_monthly_revenue(star: Star, warehouse: Warehouse) -> None:
-    """Store the monthly revenue report, one folder per month."""
-    draft = warehouse.draft()
-    draft.replace(MONTHLY_REVENUE, monthly_revenue(star), _BY_MONTH)
-    draft.publish()
-
-
-def refresh_monthly_revenue(
-    delivered: DataFrame, star: Star, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Replace the stored months that deliveries touch, given the star as it was before them.
+def refresh_monthly_revenue(warehouse: Warehouse) -> DataFrame:
+    """Store the monthly revenue report, one folder per month, or bring it up to date.
 
-    Returns every month's figures after and before, and whether it was ``restated``.
+    Merges note the days that they change, and only the months of those are read and written again. After any other
+    change to the fact, all months are. Returns each month's figures after and before, and whether it was ``restated``.
     """
     draft = warehouse.draft()
-    before = draft.read(MONTHLY_REVENUE)
-    with job_scratch(warehouse.spark):
-        months, summary = _touched_months(delivered, star, rules)
-        draft.replace_parts(MONTHLY_REVENUE, summary, _BY_MONTH, months)
+    star, figures = draft.star(), draft.figures("fact_sales")
+    before = draft.read(MONTHLY_REVENUE) if MONTHLY_REVENUE in draft.tables else monthly_revenue(star).limit(0)
+    if CHANGED_DAYS in figures:
+        # One row per day of the calendar.
+        month_of = dict(star.dates.selectExpr("date_key", _BY_MONTH.expression).collect())
+        months = {month_of[day] for day in figures[CHANGED_DAYS] if day in month_of}
+        facts = draft.facts_of_days([day for day, month in month_of.items() if month in months])
+        draft.replace_parts(MONTHLY_REVENUE, monthly_revenue(star.with_tables(fact_sales=facts)), _BY_MONTH, months)
+    else:
+        draft.replace(MONTHLY_REVENUE, monthly_revenue(star), _BY_MONTH)
+    figures[CHANGED_DAYS] = []
     return _restatements(before, draft.publish().read(MONTHLY_REVENUE))
 
 
-def _touched_months(delivered: DataFrame, star: Star, rules: Rules) -> tuple[set[int], DataFrame]:
-    """The months that gain or lose facts, and their summary after the merge."""
-    cleaned = clean_transactions(deliveries.latest_deliveries(delivered), rules)
-    lines = materialize(cleaned.where(deliveries.unloadable().isNull()), "delivered-lines")
-    calendar = materialize(star.dates.unionByName(deliveries.new_members(lines, star, DATE)), "calendar")
-    incoming = resolve_keys(lines, star.with_tables(dim_date=calendar), [DATE]).select(*_SUMMARIZED)
-    incoming = incoming.withColumn("total_amount", F.col("total_amount").cast(FACT_SALES["total_amount"].dataType))
-    stored = star.facts.select(*_SUMMARIZED)
-
-    changed_days = deliveries.replaced_days(stored, delivered).union(incoming.select("date_key").distinct())
-    months = _BY_MONTH.parts(calendar.join(changed_days, "date_key", "left_semi"))
-    days = calendar.where(F.expr(_BY_MONTH.expression).isin(months))
-    # As constants, the bounds reach the scan, which then skips the years that no delivery touches.
-    first_key, last_key = days.agg(F.min("date_key"), F.max("date_key")).first()
-    surviving = deliveries.surviving_facts(stored.where(F.col("date_key").between(first_key, last_key)), delivered)
-    return months, monthly_revenue(star.with_tables(fact_sales=surviving.unionByName(incoming), dim_date=days))
-
-
 def _restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     month = ["year", "month"]
     previous = before.select(*month, "revenue", "orders").toDF(*month, "previous_revenue", "previous_orders")

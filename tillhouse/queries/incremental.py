@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.plans import incremental, summaries
 from tillhouse.plans.load import import_star
@@ -76,49 +77,49 @@ def merge_fact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.merge_deliveries(delivered_lines(spark, data_dir), warehouse).star().facts.drop(*_AUDIT_COLUMNS)
 
 
-def _with_new_members(dimension: str, natural_key: str, of_line: str, of_member: str) -> str:
-    """SQL for a stored dimension's keys, and those of the members that the ``incoming`` lines add."""
-    return f"""(
-        SELECT {dimension}_key, {natural_key} FROM wh_{dimension}
-        UNION ALL
-        SELECT (SELECT coalesce(max({dimension}_key), 0) FROM wh_{dimension}) + row_number() OVER (ORDER BY member),
-               member
-        FROM (SELECT {of_line} AS member FROM incoming EXCEPT SELECT {of_member} FROM wh_{dimension})
-    )"""
-
-
-_MERGED_STAR = f"""
-    WITH incoming AS {sql.INCOMING_LINES},
-    merged_customer AS {_with_new_members("customer", "customer_id", "customer_id", "customer_id")},
-    merged_product AS
-        {_with_new_members("product", "stock_code", sql.strip("stock_code"), sql.strip("upper(stock_code)"))},
-    merged_country AS {_with_new_members("country", "country_name", sql.strip("country"), sql.strip("country_name"))},
-    merged_date AS (
-        SELECT date_key, full_date FROM wh_date
-        UNION ALL
-        SELECT strftime(new_day, '%Y%m%d')::BIGINT, new_day
-        FROM (SELECT invoice_date::DATE AS new_day FROM incoming EXCEPT SELECT full_date FROM wh_date)
-    ), merged_sales AS (
-        SELECT * EXCLUDE (created_at) FROM {sql.SURVIVING_FACTS}
-        UNION ALL
-        SELECT (SELECT coalesce(max(sales_id), 0) FROM wh_sales) + row_number() OVER (ORDER BY source_order),
-               invoice_no, customer_key, product_key, date_key, country_key, quantity,
-               round(unit_price, 2)::DECIMAL(10, 2), round(total_amount, 2)::DECIMAL(12, 2), false
-        FROM {sql.resolved("incoming", "merged_")}
+MERGE_FACT_DELIVERIES_SQL = f"{sql.MERGED_STAR} SELECT * FROM merged_sales"
+
+
+def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the customers, products and countries that are stored twice, and read back each fact's keys."""
+    star, keys = stored_star(spark, data_dir), ["customer_key", "product_key", "country_key"]
+    merged = incremental.merge_twins(star, Warehouse.in_scratch(spark)).star().facts
+    before = star.facts.select("sales_id", F.struct(*keys).alias("old_keys"))
+    rekeyed = F.struct(*keys) != F.col("old_keys")
+    return merged.join(before, "sales_id").select("sales_id", *keys, "total_amount", rekeyed.alias("rekeyed"))
+
+
+MERGE_DUPLICATE_MEMBERS_SQL = """
+    SELECT sales_id, coalesce(customer, customer_key) AS customer_key, coalesce(product, product_key) AS product_key,
+           coalesce(country, country_key) AS country_key, total_amount,
+           coalesce(customer, product, country) IS NOT NULL AS rekeyed
+    FROM wh_sales
+""" + "".join(
+    f"""
+    LEFT JOIN (
+        SELECT {name}_key, min({name}_key) OVER (PARTITION BY {natural_key}) AS {name}
+        FROM wh_{name} WHERE {natural_key} IS NOT NULL
+        QUALIFY {name}_key > min({name}_key) OVER (PARTITION BY {natural_key})
+    ) USING ({name}_key)
+    """
+    for name, natural_key in (
+        ("customer", "customer_id"),
+        ("product", f"upper({sql.strip('stock_code')})"),
+        ("country", sql.strip("country_name")),
     )
-"""
-MERGE_FACT_DELIVERIES_SQL = f"{_MERGED_STAR} SELECT * FROM merged_sales"
+)
 
 
 def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly revenue table, refresh the months that the deliveries touch, and show the restatements."""
-    star, warehouse = stored_star(spark, data_dir), Warehouse.in_scratch(spark)
-    summaries.store_monthly_revenue(star, warehouse)
-    return summaries.refresh_monthly_revenue(delivered_lines(spark, data_dir), star, warehouse)
+    warehouse = import_star(stored_star(spark, data_dir), Warehouse.in_scratch(spark))
+    summaries.refresh_monthly_revenue(warehouse)
+    incremental.merge_deliveries(delivered_lines(spark, data_dir), warehouse)
+    return summaries.refresh_monthly_revenue(warehouse)
 
 
 REFRESH_MONTHLY_REVENUE_SQL = f"""
-    {_MERGED_STAR}
+    {sql.MERGED_STAR}
     SELECT year(full_date)::INT AS year, month(full_date)::INT AS month,
            coalesce(sum(total_amount) FILTER (merged), 0)::DECIMAL(22, 2) AS revenue,
            count(DISTINCT invoice_no) FILTER (merged) AS orders,

@@ -12,16 +12,19 @@ from tillhouse.operators.cleaning import clean_transactions, clean_with_repeats
 from tillhouse.operators.dimensions import dim_product
 from tillhouse.operators.facts import conform_to_schema
 from tillhouse.operators.frames import stack
+from tillhouse.operators.ordering import number_rows
 from tillhouse.plans import load
+from tillhouse.plans.sign_off import reconcile_export
 from tillhouse.queries import sql_parts as sql
 from tillhouse.schemas import DIM_PRODUCT
 from tillhouse.session import run_together
 from tillhouse.sources import catalog
+from tillhouse.sources.csv_export import as_archived, read_records, restore_files
 from tillhouse.sources.scratch import job_scratch, scratch_path
 from tillhouse.sources.snapshots import Snapshot, write_snapshot
-from tillhouse.sources.tables import STORED_NAMES, csv_folder, raw_lines, stored_star
+from tillhouse.sources.tables import STORED_NAMES, archived_csv, csv_folder, raw_lines, stored_star
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.star import COUNTRY, CUSTOMER, DATE, PRODUCT
+from tillhouse.star import COUNTRY, CUSTOMER, DATE, DIMENSIONS, PRODUCT
 
 DATABASE = "tillhouse_star"
 
@@ -186,5 +189,83 @@ RECONCILE_ROW_COUNT_SQL = """
 """
 
 
+def checked_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the typed export over a copy of the stored star, first enforcing the schema's rules and then reporting."""
+    warehouse = Warehouse.in_scratch(spark)
+    snapshot, _ = run_together(
+        spark, lambda: _snapshot(spark, data_dir), lambda: load.import_star(stored_star(spark, data_dir), warehouse)
+    )
+
+    def outcome(mode: load.Mode) -> DataFrame:
+        report, release = load.rebuild(snapshot, warehouse, mode=mode), warehouse.current()
+        built = {"fact_sales": report.built_rows} | {each.table: report[f"{each.name}_rows"] for each in DIMENSIONS}
+        built_rows = F.coalesce(*[F.when(F.col("table_name") == table, rows) for table, rows in built.items()])
+        figures = *validation.offender_counts(), F.min("row_key").alias("first_offender")
+        offenders = release.read(load.OFFENDING_ROWS).groupBy("table_name").agg(*figures)
+        return validation.table_totals(release.star()).join(offenders, "table_name", "left").select(
+            F.lit(mode).alias("mode"),
+            "table_name",
+            built_rows.cast("bigint").alias("built_rows"),
+            *[F.coalesce(name, F.lit(0)).alias(name) for name in ("too_long_rows", "repeated_rows")],
+            "first_offender",
+            F.lit(report.published).alias("published"),
+            F.col("row_count").alias("live_rows"),
+        )
+
+    return stack([outcome("enforce"), outcome("report")])
+
+
+CHECKED_LOAD_JOB_SQL = f"""
+    {sql.built_star()}, checked (table_name, row_key, too_long, repeated) AS (
+        SELECT 'fact_sales', sales_id, false, false FROM fact_sales
+        UNION ALL SELECT 'dim_date', date_key, false, false FROM dim_date
+        UNION ALL SELECT 'dim_customer', customer_key, length(country) > 100, false FROM dim_customer
+        UNION ALL
+        SELECT 'dim_product', product_key, length(stock_code) > 50 OR length(description) > 500, false FROM dim_product
+        UNION ALL
+        SELECT 'dim_country', country_key, length(country_name) > 100,
+               country_key > min(country_key) OVER (PARTITION BY lower(rtrim(country_name, ' ')))
+        FROM dim_country
+    ), stored (table_name, stored_rows) AS (
+        {" UNION ALL ".join(f"SELECT '{table}', count(*) FROM {stored}" for table, stored in STORED_NAMES.items())}
+    ), runs (mode, published) AS (
+        SELECT 'report', true UNION ALL SELECT 'enforce', NOT EXISTS (FROM checked WHERE too_long OR repeated)
+    )
+    SELECT mode, table_name, count(row_key) AS built_rows, count(*) FILTER (too_long) AS too_long_rows,
+           count(*) FILTER (repeated) AS repeated_rows, min(row_key) FILTER (too_long OR repeated) AS first_offender,
+           published, if(published, built_rows, stored_rows) AS live_rows
+    FROM runs, stored LEFT JOIN checked USING (table_name) GROUP BY mode, table_name, published, stored_rows
+"""
+
+
+def reconcile_csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV exports, and account for all lines and money of each file by what became of them."""
+    archive = archived_csv(spark, data_dir).withColumnRenamed("source_order", "place")
+    archive = number_rows(archive, ["file_name", "place"], "source_order")
+    exports, warehouse = restore_files(archive, scratch_path(spark, "exports")), Warehouse.in_scratch(spark)
+    load.build_warehouse(exports, scratch_path(spark, "snapshots"), warehouse, database=None)
+    return reconcile_export(as_archived(read_records(spark, exports), archive), warehouse)
+
+
+_RECORDS_BY_FILE = f"""(
+    SELECT * REPLACE (row_number() OVER (ORDER BY file_name, source_order) AS source_order) FROM {sql.CSV_RECORDS}
+)"""
+_LINES_BY_FILE = f"(SELECT * EXCLUDE (reason) FROM {_RECORDS_BY_FILE} WHERE reason IS NULL)"
+RECONCILE_CSV_TO_WAREHOUSE_SQL = f"""
+    {sql.built_star(_LINES_BY_FILE)}, outcomes AS (
+        SELECT file_name, {sql.AMOUNT} AS amount,
+               CASE WHEN reason IS NOT NULL THEN reason
+                    WHEN source_order IN (SELECT source_order FROM keyed WHERE {sql.FITS_FACT}) THEN 'stored'
+                    WHEN source_order IN (SELECT source_order FROM keyed) THEN 'unfit' ELSE 'unmatched' END AS outcome
+        FROM {sql.judged(_LINES_BY_FILE)}
+        UNION ALL SELECT file_name, NULL, 'unreadable' FROM {sql.CSV_RECORDS} WHERE reason IS NOT NULL
+        UNION ALL SELECT file_name, NULL, 'skipped' FROM invoice_csv ANTI JOIN {sql.CSV_RECORDS} USING (source_order)
+    )
+    SELECT file_name, outcome, count(*) AS line_count, coalesce(sum(amount), 0)::DECIMAL(38, 6) AS source_amount,
+           coalesce(sum(round(amount, 2)) FILTER (outcome = 'stored'), 0)::DECIMAL(22, 2) AS stored_amount
+    FROM outcomes GROUP BY file_name, outcome
+"""
+
+
 def _snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
     return write_snapshot(clean_transactions(raw_lines(spark, data_dir)), scratch_path(spark, "snapshots"), utc_now())

@@ -159,6 +159,39 @@ SURVIVING_FACTS = """(
     FROM wh_sales WHERE is_return OR invoice_no NOT IN (SELECT invoice_no FROM delta_lines WHERE invoice_no IS NOT NULL)
 )"""
 
+
+def _with_new_members(dimension: str, natural_key: str, of_line: str, of_member: str) -> str:
+    """A stored dimension's keys, and those of the members that the ``incoming`` lines add."""
+    return f"""(
+        SELECT {dimension}_key, {natural_key} FROM wh_{dimension}
+        UNION ALL
+        SELECT (SELECT coalesce(max({dimension}_key), 0) FROM wh_{dimension}) + row_number() OVER (ORDER BY member),
+               member
+        FROM (SELECT {of_line} AS member FROM incoming EXCEPT SELECT {of_member} FROM wh_{dimension})
+    )"""
+
+
+# The start of a statement that defines the keys of the four dimensions after the deliveries, and ``merged_sales``.
+MERGED_STAR = f"""
+    WITH incoming AS {INCOMING_LINES},
+    merged_customer AS {_with_new_members("customer", "customer_id", "customer_id", "customer_id")},
+    merged_product AS {_with_new_members("product", "stock_code", strip("stock_code"), strip("upper(stock_code)"))},
+    merged_country AS {_with_new_members("country", "country_name", strip("country"), strip("country_name"))},
+    merged_date AS (
+        SELECT date_key, full_date FROM wh_date
+        UNION ALL
+        SELECT strftime(new_day, '%Y%m%d')::BIGINT, new_day
+        FROM (SELECT invoice_date::DATE AS new_day FROM incoming EXCEPT SELECT full_date FROM wh_date)
+    ), merged_sales AS (
+        SELECT * EXCLUDE (created_at) FROM {SURVIVING_FACTS}
+        UNION ALL
+        SELECT (SELECT coalesce(max(sales_id), 0) FROM wh_sales) + row_number() OVER (ORDER BY source_order),
+               invoice_no, customer_key, product_key, date_key, country_key, quantity,
+               round(unit_price, 2)::DECIMAL(10, 2), round(total_amount, 2)::DECIMAL(12, 2), false
+        FROM {resolved("incoming", "merged_")}
+    )
+"""
+
 SALES = "(FROM wh_sales WHERE NOT is_return)"
 DATED_SALES = f"(FROM {SALES} JOIN wh_date USING (date_key))"
 

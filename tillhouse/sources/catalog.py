@@ -14,7 +14,7 @@ from tillhouse.operators.views import REPORT_VIEWS
 from tillhouse.schemas import STAR_SCHEMAS
 from tillhouse.session import run_together
 from tillhouse.sources.files import Location, OwnFolder
-from tillhouse.star import Star
+from tillhouse.star import DIMENSIONS, Star
 
 
 def quoted(name: str) -> str:
@@ -22,13 +22,19 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def create_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create a catalog database unless it exists."""
+    uri = Location(spark, location).uri
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {{location}}", location=uri)
+
+
 def create_star_schema(spark: SparkSession, database: str, location: str) -> None:
     """Create the database if it is absent, and drop and recreate its five tables, empty.
 
     The tables are external and get new folders under ``location``, so dropping them deletes no file.
     """
     location = Location(spark, location).uri
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {{location}}", location=location)
+    create_database(spark, database, location)
     for table, schema in STAR_SCHEMAS.items():
         name = f"{quoted(database)}.{table}"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -82,8 +88,34 @@ def publish_session_views(
 def publish_database_views(spark: SparkSession, database: str) -> None:
     """Create or replace the report views in a database, over its own tables."""
     names = {table: f"{quoted(database)}.{table}" for table in STAR_SCHEMAS}
-    for view, query in REPORT_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{view} AS {query.format(**names)}")
+    define_views(spark, database, {view: query.format(**names) for view, query in REPORT_VIEWS.items()})
+
+
+def define_views(spark: SparkSession, database: str, queries: Mapping[str, str]) -> None:
+    """Create or replace views in a database. Every session resolves them anew at each read."""
+    statements = [f"CREATE OR REPLACE VIEW {quoted(database)}.{view} AS {query}" for view, query in queries.items()]
+    run_together(spark, *[partial(spark.sql, statement) for statement in statements])
+
+
+def object_totals(spark: SparkSession, database: str) -> DataFrame:
+    """Read a database's five tables and four views by name, and return the rows and revenue of each.
+
+    For a dimension, these are those of the facts whose key it holds.
+    """
+    prefix = quoted(database)
+    facts = f"{prefix}.fact_sales"
+    sources = {"fact_sales": (facts, "total_amount")}
+    for dimension in DIMENSIONS:
+        with_member = f"{facts} SEMI JOIN {prefix}.{dimension.table} USING ({dimension.key})"
+        sources[dimension.table] = with_member, "total_amount"
+    for view in REPORT_VIEWS:
+        sources[view] = f"{prefix}.{view}", "total_revenue" if view == "vw_customer_summary" else "revenue"
+
+    def totals(name: str, source: str, amount: str) -> DataFrame:
+        figures = F.count("*").alias("row_count"), money(total(amount)).alias("revenue")
+        return spark.sql(f"SELECT {amount} FROM {source}").agg(F.lit(name).alias("object_name"), *figures)
+
+    return stack(run_together(spark, *[partial(totals, name, *source) for name, source in sources.items()]))
 
 
 def view_totals(spark: SparkSession) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SETTINGS_PREFIX = "spark.tillhouse.jdbc."
 REQUIRED_SETTINGS = ("url", "user", "password")
@@ -38,10 +42,19 @@ class Database:
         return cls(spark, {"url": f"jdbc:derby:memory:{name};create=true", "user": "app", "password": "unused"})
 
     @classmethod
-    def configured_or_embedded(cls, spark: SparkSession) -> Database:
-        """The configured database, or an embedded one for a local session without any database setting."""
-        is_local = spark.sparkContext.master.partition("[")[0] == "local"
-        return cls.embedded(spark) if is_local and not _settings(spark) else cls.configured(spark)
+    @contextmanager
+    def configured_or_embedded(cls, spark: SparkSession) -> Iterator[Database]:
+        """The configured database. A local session without any such setting gets an embedded one for the block."""
+        if spark.sparkContext.master.partition("[")[0] != "local" or _settings(spark):
+            yield cls.configured(spark)
+            return
+        name = uuid4().hex
+        try:
+            yield cls.embedded(spark, name)
+        finally:
+            # Derby answers with an error even when it has freed the database.
+            with suppress(Py4JJavaError):
+                spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:memory:{name};drop=true")
 
     @property
     def connections(self) -> int:
@@ -55,13 +68,36 @@ class Database:
     def replace_table(self, table: str, rows: DataFrame, column_types: str | None = None) -> None:
         """Empty a table, or create it, and insert the rows in batches. If emptying fails, nothing is inserted.
 
-        ``column_types`` overrides the types of a table that has to be created, as in ``name VARCHAR(50)``.
+        A table that has to be created gets an index on its first column, and ``column_types`` overrides its types,
+        as in ``name VARCHAR(50)``.
         """
-        options = {"batchsize": BATCH_ROWS, "numPartitions": self.connections, **self.options}
-        writer = rows.write.format("jdbc").options(**options).options(dbtable=table, truncate=True)
+        existed = self.column_widths(table) is not None
+        writer = self._writer(table, rows).option("truncate", True)
         if column_types:
             writer = writer.option("createTableColumnTypes", column_types)
         writer.mode("overwrite").save()
+        if not existed:
+            self.execute(f"CREATE INDEX {table}_by_key ON {table} ({self.quoted(rows.columns[0])})")
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Insert rows in batches."""
+        self._writer(table, rows).mode("append").save()
+
+    def execute(self, sql: str) -> int:
+        """Have the database run a statement that returns no rows. Returns the number of rows that it changed."""
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
+            return statement.executeUpdate(sql)
+
+    def column_widths(self, table: str) -> dict[str, int] | None:
+        """The characters or digits that each column holds, by its name in lower case; None without such a table."""
+        with self._connection() as connection:
+            metadata = connection.getMetaData()
+            name = table.upper() if metadata.storesUpperCaseIdentifiers() else table
+            widths = {}
+            with closing(metadata.getColumns(connection.getCatalog(), connection.getSchema(), name, None)) as columns:
+                while columns.next():
+                    widths[columns.getString("COLUMN_NAME").lower()] = columns.getInt("COLUMN_SIZE")
+        return widths or None
 
     def query(self, sql: str, split_by: str | None = None) -> DataFrame:
         """The result of a query that the database runs.
@@ -77,6 +113,19 @@ class Database:
                 options.update(ranges, numPartitions=self.connections)
         return self.spark.read.format("jdbc").options(**options).load()
 
+    def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
+        options = {"batchsize": BATCH_ROWS, "numPartitions": self.connections, **self.options, "dbtable": table}
+        return rows.write.format("jdbc").options(**options)
+
+    def _connection(self) -> closing[JavaObject]:
+        jvm = self.spark._jvm
+        if "driver" in self.options:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.options["driver"])
+        properties = jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        return closing(jvm.java.sql.DriverManager.getConnection(self.options["url"], properties))
+
 
 def _settings(spark: SparkSession) -> dict[str, str]:
     settings = spark.conf.getAll

@@ -5,11 +5,14 @@ then publishes a *release*: one small JSON file that lists the folders of every
 newest release. A job that stops early leaves only folders that no release lists, and is simply run again.
 
 One job writes to a warehouse at a time; a draft that another has overtaken refuses to publish.
+A warehouse that is attached to a catalog database points that database's names at every release it publishes.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import astuple, dataclass, field
 from typing import Any
@@ -19,14 +22,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.frames import stack
+from tillhouse.schemas import STAR_SCHEMAS
+from tillhouse.sources import catalog
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.star import Star
 
+_DATABASE = "catalog_database"
+_VERSION = re.compile("([0-9]+)-[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class Layout:
-    """Splits a table into one folder per value of a whole-number SQL ``expression``, so that parts can be replaced."""
+    """Splits a table into one folder per value of a whole-number SQL ``expression``, so that parts can be replaced.
+
+    Rows can also be replaced by their value in the first of the ``sorted_by`` columns.
+    """
 
     name: str
     expression: str
@@ -38,6 +50,8 @@ class Layout:
 
 
 FACT_LAYOUT = Layout("sales_month", "date_key DIV 100", sorted_by=("date_key", "invoice_no"))
+# Figures of the fact: the highest id given out, and the days that merges have changed since the last summary.
+LAST_SALES_ID, CHANGED_DAYS = "last_sales_id", "changed_days"
 
 
 @dataclass(frozen=True)
@@ -54,9 +68,12 @@ class Warehouse:
 
     def current(self) -> Release:
         """What readers see now. It stays readable whatever is published later."""
-        releases = Location(self.spark, f"{self.root}/_releases")
-        newest = releases.last_name("*.json")
-        return Release(self, **json.loads((releases / newest).read_text())) if newest else Release(self)
+        newest = self._releases.last_name("*.json")
+        return self.release(int(newest.removesuffix(".json"))) if newest else Release(self)
+
+    def release(self, number: int) -> Release:
+        """A published release. The first has the number 1."""
+        return Release(self, **json.loads(self._release_file(number).read_text()))
 
     def draft(self) -> Draft:
         """Start the next release from the current one."""
@@ -69,16 +86,35 @@ class Warehouse:
         draft.replace(name, rows)
         return draft.publish().read(name)
 
+    def attach(self, database: str) -> None:
+        """Make the star and its report views readable in a catalog database, by any session, now and after each load.
+
+        The database is created if it is absent. It holds only views, so no data is copied.
+        """
+        draft = self.draft()
+        draft.notes[_DATABASE] = database
+        catalog.create_database(self.spark, database, f"{self.root}/_catalog")
+        draft.publish()
+        catalog.publish_database_views(self.spark, database)
+
     def compact(self, name: str) -> None:
         """Write a table again in few, well-sized files. Each merge and each batch of a stream adds a folder."""
         draft = self.draft()
-        rows, layout = draft.read(name), draft.tables[name]["layout"]
+        rows, layout, figures = draft.read(name), draft.tables[name]["layout"], draft.figures(name)
         if layout:
             draft.replace(name, rows, Layout(*layout))
         else:
             draft.replace(name, rows.hint("rebalance"))
+        draft.figures(name).update(figures)
         draft.publish()
 
+    @property
+    def _releases(self) -> Location:
+        return Location(self.spark, f"{self.root}/_releases")
+
+    def _release_file(self, number: int) -> Location:
+        return self._releases / f"{number:012}.json"
+
 
 @dataclass
 class Release:
@@ -96,24 +132,89 @@ class Release:
         table = self.tables[name]
         if parts is not None and None in table["folders"].values():
             raise ValueError(f"The table {name} is not stored in parts")
-        folders = [folder for folder, part in table["folders"].items() if parts is None or part in parts]
-        return self._read_folders(folders, StructType.fromJson(table["schema"]))
+        schema = StructType.fromJson(table["schema"])
+        groups = self._folders_by_condition(name, parts) or {"true": []}
+        return stack(self._read_folders(folders, schema).where(condition) for condition, folders in groups.items())
+
+    def read_in_sql(self, name: str, schema: StructType) -> str:
+        """A Spark SQL query that reads a table as of this release. An absent table is empty."""
+        groups = self._folders_by_condition(name) if name in self.tables else {}
+        if not groups:
+            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema]
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        root = re.sub(r"[][{}*?\\]", r"\\\g<0>", Location(self.warehouse.spark, self.warehouse.root).uri)
+        paths = {condition: catalog.quoted(f"{root}/{{{','.join(folders)}}}") for condition, folders in groups.items()}
+        columns = ", ".join(schema.names)
+        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{paths[each]} WHERE {each}" for each in paths)
+
+    def figures(self, name: str) -> dict[str, Any]:
+        """What jobs have noted about a table's contents. Writing the table forgets it."""
+        return self.tables[name].setdefault("figures", {})
 
     def star(self) -> Star:
         return Star(self.read)
 
-    def unused_folders(self) -> list[str]:
-        """The folders of earlier releases and stopped jobs. They may be expired once nothing reads or writes them."""
+    def facts_of_days(self, date_keys: Collection[int]) -> DataFrame:
+        """The facts of some days. Only the folders of their months are opened."""
+        # The layout's DIV rounds toward zero.
+        months = {key // 100 if key >= 0 else -(-key // 100) for key in date_keys}
+        return self.read("fact_sales", months).where(f"date_key IN ({', '.join(map(str, date_keys)) or 'NULL'})")
+
+    def changes_since(self, earlier: Release, name: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that a table has lost, and those it has gained. What both releases share is not read."""
+        lost, gained = earlier._not_shared_with(self, name), self._not_shared_with(earlier, name)
+        return lost.exceptAll(gained), gained.exceptAll(lost)
+
+    def unused_folders(self, retain: int = 1) -> list[str]:
+        """The folders that neither this release nor the ``retain - 1`` before it need. They may be expired.
+
+        Folders written since this release are left out, because their job may still be running.
+        """
+        if retain < 1:
+            raise ValueError("At least one release must be retained")
+        retained = [self, *map(self.warehouse.release, range(max(self.number - retain + 1, 1), self.number))]
+        needed = {folder for release in retained for table in release.tables.values() for folder in table["folders"]}
+        needed_in_part = {folder.rpartition("/")[0] for folder in needed}
         root = Location(self.warehouse.spark, self.warehouse.root)
-        unused = []
-        for name, table in self.tables.items():
-            for version in (f"{name}/{child}" for child in (root / name).names()):
-                if any(folder.startswith(f"{version}/") for folder in table["folders"]):
-                    candidates = [f"{version}/{child}" for child in (root / version).names() if "=" in child]
+        candidates = []
+        for name in self.tables:
+            for version in (root / name).names():
+                if not (written := _VERSION.fullmatch(version)) or int(written[1]) > self.number:
+                    continue
+                folder = f"{name}/{version}"
+                if folder in needed_in_part:
+                    candidates += [f"{folder}/{child}" for child in (root / folder).names() if "=" in child]
                 else:
-                    candidates = [version]
-                unused += [f"{root.path}/{folder}" for folder in candidates if folder not in table["folders"]]
-        return unused
+                    candidates.append(folder)
+        return [f"{root.path}/{folder}" for folder in candidates if folder not in needed]
+
+    def _folders_by_condition(self, name: str, parts: Collection[int] | None = None) -> dict[str, list[str]]:
+        """A table's folders, by the SQL condition that leaves out those of their rows that were replaced later."""
+        groups = defaultdict(list)
+        for folder, part in self.tables[name]["folders"].items():
+            if parts is None or part in parts:
+                replaced = ", ".join(map(str, self._replaced_values(name, folder)))
+                groups[f"{self._sort_column(name)} NOT IN ({replaced})" if replaced else "true"].append(folder)
+        return groups
+
+    def _replaced_values(self, name: str, folder: str) -> list[int]:
+        return self.tables[name].get("replaced", {}).get(_version_of(folder), [])
+
+    def _sort_column(self, name: str) -> str:
+        return Layout(*self.tables[name]["layout"]).sorted_by[0]
+
+    def _not_shared_with(self, other: Release, name: str) -> DataFrame:
+        """The rows that this release reads from folders, or parts of folders, that the other does not."""
+        schema, pieces = StructType.fromJson(self.tables[name]["schema"]), defaultdict(list)
+        for condition, folders in self._folders_by_condition(name).items():
+            for folder in folders:
+                if folder not in other.tables[name]["folders"]:
+                    pieces[condition].append(folder)
+                elif values := set(other._replaced_values(name, folder)) - set(self._replaced_values(name, folder)):
+                    listed = ", ".join(map(str, sorted(values)))
+                    pieces[f"{other._sort_column(name)} IN ({listed})"].append(folder)
+        groups = pieces or {"true": []}
+        return stack(self._read_folders(folders, schema).where(condition) for condition, folders in groups.items())
 
     def _read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
         spark, root = self.warehouse.spark, self.warehouse.root
@@ -138,6 +239,16 @@ class Draft(Release):
         """Drop the given parts and add the rows, which may also fall into other parts."""
         self._write(name, rows, layout, keep=lambda part: part not in parts)
 
+    def replace_values(self, name: str, rows: DataFrame, layout: Layout, values: Collection[int]) -> None:
+        """Drop the rows with these values in the layout's first sort column, such as some days, and add the rows.
+
+        Only the added rows are written. Readers skip the dropped ones in the older folders until ``compact``.
+        """
+        older = {_version_of(folder) for folder in self.tables[name]["folders"]}
+        self._write(name, rows, layout, keep=lambda part: True)
+        replaced = self.tables[name]["replaced"]
+        replaced.update({version: sorted({*replaced.get(version, []), *values}) for version in older})
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, which need not exist yet, and return just those rows as stored."""
         return self._read_folders(self._write(name, rows, None, keep=lambda part: True), rows.schema)
@@ -145,8 +256,13 @@ class Draft(Release):
     def publish(self) -> Release:
         """Make all writes visible at once."""
         contents = json.dumps({"number": self.number, "tables": self.tables, "notes": self.notes})
-        Location(self.warehouse.spark, f"{self.warehouse.root}/_releases/{self.number:012}.json").create_text(contents)
-        return Release(self.warehouse, **json.loads(contents))
+        self.warehouse._release_file(self.number).create_text(contents)
+        release = Release(self.warehouse, **json.loads(contents))
+        if database := self.notes.get(_DATABASE):
+            queries = {table: release.read_in_sql(table, schema) for table, schema in STAR_SCHEMAS.items()}
+            catalog.create_database(self.warehouse.spark, database, f"{self.warehouse.root}/_catalog")
+            catalog.define_views(self.warehouse.spark, database, queries)
+        return release
 
     def _write(
         self, name: str, rows: DataFrame, layout: Layout | None, keep: Callable[[int | None], bool]
@@ -163,11 +279,18 @@ class Draft(Release):
         else:
             rows.write.parquet(target.path)
             added = {version: None}
-        earlier = self.tables[name]["folders"] if name in self.tables else {}
-        kept = {folder: part for folder, part in earlier.items() if keep(part)}
+        earlier = self.tables.get(name, {})
+        kept = {folder: part for folder, part in earlier.get("folders", {}).items() if keep(part)}
+        kept_versions = set(map(_version_of, kept))
         self.tables[name] = {
             "schema": rows.schema.jsonValue(),
             "layout": layout and astuple(layout),
             "folders": kept | added,
+            "replaced": {old: values for old, values in earlier.get("replaced", {}).items() if old in kept_versions},
         }
         return added
+
+
+def _version_of(folder: str) -> str:
+    """The name of the write that made a folder."""
+    return folder.split("/")[1]
