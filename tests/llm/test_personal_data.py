@@ -63,7 +63,8 @@ def test_patterns_learned_from_seeds_and_from_discoveries_find_new_identifiers(s
         [],
         [],
     ]
-    assert {row[:2] for row in found.patterns.collect()} == {("me at _", "phone"), ("hotline _", "phone")}
+    trusted = dict(row[:2] for row in found.patterns.collect())
+    assert trusted == dict.fromkeys(["<phone>", "me at _", "hotline _"], "phone")
 
 
 def test_redaction_changes_only_the_spans_and_keeps_odd_rows(spark):
@@ -71,6 +72,9 @@ def test_redaction_changes_only_the_spans_and_keeps_odd_rows(spark):
         "é jo@example.org, 10.0.0.256 or 10.0.0.25!": "é [EMAIL], 10.0.0.256 or [IP]!",
         "4111 1111 1111 1111 but not 4111111111111112": "[CARD] but not 4111111111111112",
         "root@10.1.2.3 +1 (555) 010-9999": "[EMAIL] [PHONE]",
+        "+1 (555) 010-7777 10.20.30.40": "[PHONE] [IP]",
+        "+1 (555) 010-8888 1234567890123456": "[PHONE] 1234567890123456",
+        ", ".join(f"+44 20 7946 000{digit}" for digit in range(9)): ", ".join(["[PHONE]"] * 9),
     }
     rows = ODD_DOCUMENTS + [(doc_id, text) for doc_id in (9, 9, None) for text in changes]
     documents = documents_of(spark, rows)

@@ -55,7 +55,7 @@ class ChainModel:
         return np.logaddexp(log_odds + self.coupling, 0) - np.logaddexp(log_odds, self.coupling)
 
 
-def fit_chains(chains: Ragged, labels: np.ndarray, penalty: float = 10.0, max_steps: int = 100) -> ChainModel:
+def fit_chains(chains: Ragged, labels: np.ndarray, penalty: float = 2.0, max_steps: int = 100) -> ChainModel:
     """Maximize the likelihood of the items' labels, less ``penalty / 2`` times the squared parameters."""
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:

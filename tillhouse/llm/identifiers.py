@@ -15,9 +15,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _CANDIDATE = re.compile(
     r"""(?<![\w@.%+-]) (?:
-        [+(]? [0-9]++ (?: [ ()./-]{1,2} [0-9]++ ){1,7} (?![\w@])    # groups of digits
-      | (?: [0-9A-Fa-f]{0,4} : ){3,7} [0-9A-Fa-f]{1,4} (?!\w)       # hexadecimal groups between colons
-      | (?= [\w@.%+-]*? [0-9@] ) [\w@.%+-]* \w                      # one word with a digit or an at sign
+        [+(]? [0-9]{1,11}+ (?: [ ()./-]{1,2} [0-9]{1,11}+ ){1,7} (?![\w@])   # short groups of digits
+      | (?: [0-9A-Fa-f]{0,4} : ){3,7} [0-9A-Fa-f]{1,4} (?!\w)               # hexadecimal groups between colons
+      | (?= [\w@.%+-]*? [0-9@] ) [\w@.%+-]* \w                              # one word with a digit or an at sign
     )""",
     re.VERBOSE,
 )
@@ -46,20 +46,26 @@ def seed_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str, seeds: list[Span]) -> list[Span]:
-    """Whatever else looks like an identifier and touches no seed."""
-    taken = bytearray(len(text))
-    for _, start, end in seeds:
-        taken[start:end] = b"\1" * (end - start)
-    spans = (Span(None, *match.span()) for match in _CANDIDATE.finditer(text) if len(match[0]) >= _SHORTEST_CANDIDATE)
-    return [span for span in spans if taken.find(1, span.start, span.end) < 0]
+    """Whatever looks like an identifier between the seeds."""
+    spans, position = [], 0
+    for start, end in [*sorted(seed[1:] for seed in seeds), (len(text), len(text))]:
+        spans += [Span(None, *match.span()) for match in _CANDIDATE.finditer(text, position, start)]
+        position = max(position, end)
+    return [span for span in spans if span.end - span.start >= _SHORTEST_CANDIDATE]
 
 
 def context_patterns(text: str, span: Span) -> list[str]:
-    """Lexical patterns from the nearest words on the span's line, such as ``call me _``, with ``_`` for the span."""
+    """Lexical patterns from the nearest words on the span's line, such as ``call me _``, with ``_`` for the span.
+
+    A span that would be a seed if it stood alone also has that form as a pattern, such as ``<card>``. The rules miss
+    such a number when the digits of another follow it.
+    """
+    alone = text[span.start : span.end]
+    forms = [f"<{seed.kind}>" for seed in seed_spans(alone) if seed.end - seed.start == len(alone)]
     before = text[max(span.start - _CONTEXT_CHARS, 0) : span.start].rpartition("\n")[2]
     after = text[span.end : span.end + _CONTEXT_CHARS].partition("\n")[0]
     left, right = _CONTEXT_WORD.findall(before.lower()), _CONTEXT_WORD.findall(after.lower())
-    return [
+    return forms + [
         " ".join([*left[len(left) - words_before :], "_", *right[:words_after]])
         for words_before, words_after in ((1, 0), (2, 0), (1, 1), (0, 2))
         if words_before <= len(left) and words_after <= len(right)

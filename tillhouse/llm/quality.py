@@ -59,8 +59,8 @@ def train_quality_model(
     """Fit a model to a sample, chosen by hash, of at most ``max_documents`` labelled ids and ``max_lines`` lines.
 
     ``labels`` has ``doc_id`` and ``quality``, which is 1 for good and 0 for bad. Null labels and ids are ignored, an
-    id with several labels takes their majority and is good on a tie, and a repeated document counts once. Without
-    any labelled line, the model gives every line 0.5.
+    id with several labels takes their majority and is good on a tie, and a repeated document counts once. One that
+    would fill over half the sample is passed over. Without any labelled line, the model gives every line 0.5.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
@@ -83,9 +83,10 @@ def train_quality_model(
         lot = F.xxhash64("doc_id", "text").alias("lot")
         examples = examples.select(lot, "is_good", features("text").alias("lines"))
         examples = materialize(examples.dropDuplicates(["lot"]), "quality-examples")
-        sizes = examples.select("lot", F.size("lines").alias("size")).orderBy("lot").limit(max_documents)
+        sizes = examples.select("lot", (F.size("lines") / len(FEATURES)).alias("size"))
+        sizes = sizes.where(F.col("size") <= max_lines / 2).orderBy("lot").limit(max_documents)
         filled = sizes.select("lot", F.sum("size").over(Window.orderBy("lot")).alias("filled"))
-        within_bounds = F.broadcast(filled.where(F.col("filled") <= max_lines * len(FEATURES)))
+        within_bounds = F.broadcast(filled.where(F.col("filled") <= max_lines))
         sample = examples.join(within_bounds, "lot", "left_semi").toArrow().sort_by("lot")
 
     values, offsets = Ragged.of_lists(sample["lines"].combine_chunks())

@@ -95,13 +95,14 @@ def search(file: ApproximationFile, queries: DataFrame, k: int, block_values: in
 
     Queries are ``integer_vectors``. Ties go to the lower id, and a query never finds its own id. Repeated rows of
     the file are separate results, a repeated query is asked once, and different queries with one id are ranked
-    together. A block of the file holds about ``block_values`` components, and a block of queries an eighth of that.
+    together. A block of the file, or of queries, holds about ``block_values`` components at most.
     """
     grid = file.grid
     queries = queries.select(F.col("vec_id").alias("query_id"), _resized(grid.dimensions)).distinct()
     queries = materialize(queries, "search-queries")
     file_blocks = max(1, ceil(file.size * grid.dimensions / block_values))
-    query_blocks = max(1, ceil(8 * queries.count() * grid.dimensions / block_values))
+    for_all_cores = queries.sparkSession.sparkContext.defaultParallelism / file_blocks
+    query_blocks = ceil(max(queries.count() * grid.dimensions / block_values, for_all_cores))
 
     def tiles(rows: DataFrame, own: str, key: Column, other: str) -> DataFrame:
         counts = {"file_block": file_blocks, "query_block": query_blocks}
