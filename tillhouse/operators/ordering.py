@@ -10,12 +10,13 @@ stored before they are read twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arrays import constant_array
 from tillhouse.operators.frames import lookup
 from tillhouse.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
         # One row per shuffle partition.
         sizes = dict(placed.groupBy(slice_number).count().collect())
         rows_before = accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0)
-        number += _constant_array(rows_before)[slice_number]
+        number += constant_array(rows_before)[slice_number]
     return placed.select(number.alias(name), *rows.columns)
 
 
@@ -108,13 +109,13 @@ def with_step_value(rows: DataFrame, position: str, steps: Mapping[int, int], na
     ``steps`` maps starts to values. It becomes part of the plan, which finds a row's step by binary search.
     """
     starts = sorted(steps)
-    start_of = _constant_array(starts)
+    start_of = constant_array(starts)
     found = rows.withColumn("_step", F.lit(-1))
     for bit in reversed(range(len(starts).bit_length())):
         further = F.col("_step") + 2**bit
         reached = F.get(start_of, further) <= F.col(position)
         found = found.withColumn("_step", F.when(reached, further).otherwise(F.col("_step")))
-    return found.withColumn(name, F.get(_constant_array(map(steps.get, starts)), "_step")).drop("_step")
+    return found.withColumn(name, F.get(constant_array(map(steps.get, starts)), "_step")).drop("_step")
 
 
 def _running(
@@ -146,8 +147,3 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def _with_carried(rows: DataFrame, carried: DataFrame, by: Sequence[str]) -> DataFrame:
     # Only one group can cross each cut, so there are fewer carried rows than shuffle partitions.
     return lookup(rows, F.broadcast(carried), [*by, "_slice"], "left")
-
-
-def _constant_array(numbers: Iterable[int]) -> Column:
-    # One literal that Spark folds, where lit(list) would call the JVM for every element.
-    return F.split(F.lit(",".join(map(str, numbers))), ",").try_cast("array<bigint>")
