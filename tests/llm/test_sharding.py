@@ -19,8 +19,8 @@ def loads(shards: list[int], sizes: list[int]) -> list[int]:
 
 
 def test_odd_documents_are_stored_once_at_gapless_positions(scattered, store, tmp_path):
-    stored = write_shards(shard_documents(documents_of(scattered, ODD_DOCUMENTS), store, 3), str(tmp_path / "shards"))
-    rows = stored.collect()
+    placed = shard_documents(documents_of(scattered, ODD_DOCUMENTS), store, shards=3, slots=5)
+    rows = write_shards(placed, str(tmp_path / "shards")).collect()
     expected = Counter((doc_id, text, len((text or "").encode()) + 1) for doc_id, text in ODD_DOCUMENTS)
     assert Counter((row.doc_id, row.text, row.size) for row in rows) == expected
     assert all(row.shard == store.latest().shard_of_slot[row.virtual_slot] and row.score == "extra" for row in rows)

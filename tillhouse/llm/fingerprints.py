@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import bind, constant_array
+from tillhouse.functions.arrays import constant_array
+from tillhouse.llm.expressions import bind
 
 _PROBES = 24
 _BITS_PER_WORD = 32

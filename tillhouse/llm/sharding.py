@@ -10,15 +10,18 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import NamedTuple
+from itertools import cycle
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import constant_array
+from tillhouse.functions.arrays import constant_array
 from tillhouse.sources.files import Location
 
 DEFAULT_SLOTS = 4096
+# Rows are numbered within cells, which are parts of slots, so that no task has to sort a whole slot.
+_CELLS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -31,13 +34,6 @@ class SlotMap:
         return [slot for slot, shard in enumerate(self.shard_of_slot) if shard != earlier.shard_of_slot[slot]]
 
 
-class SlotLoads(NamedTuple):
-    """The rows and bytes of each virtual slot."""
-
-    rows: list[int]
-    sizes: list[int]
-
-
 class SlotMapStore:
     """A folder with one JSON file per version of a slot map. Versions are never changed or removed."""
 
@@ -70,22 +66,24 @@ def shard_documents(
     Adds, or replaces, ``size`` (the UTF-8 bytes of the text plus one separator; a null text has none),
     ``virtual_slot``, ``shard`` and ``position``, which counts each shard's rows from 0. The id and the text decide the
     slot, so null or repeated ids are spread, and only rows that agree in both stay together. ``slots`` applies to a
-    new store; choose it well above the number of shards and so that a task can sort one slot. A new version is
-    stored only if the map changes.
+    new store; choose it well above the number of shards. A new version is stored only if the map changes.
     """
     current = store.latest()
     slots = len(current.shard_of_slot) if current else slots
-    slotted = documents.withColumns(
-        {
-            "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1,
-            "virtual_slot": F.pmod(F.xxhash64(F.col("doc_id").cast("long"), "text"), F.lit(slots)).cast("int"),
-        }
-    )
-    loads = _slot_loads(slotted, slots)
-    shard_of_slot = rebalance(current.shard_of_slot if current else [None] * slots, loads.sizes, shards, tolerance)
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = slots * ceil(_CELLS_PER_PARTITION * partitions / slots)
+    cell = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), "text"), F.lit(cells)).cast("int")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+
+    rows_of_cell, size_of_slot = [0] * cells, [0] * slots
+    # One row per cell.
+    for number, rows, total in documents.groupBy(cell).agg(F.count("*"), F.sum(size)).collect():
+        rows_of_cell[number] = rows
+        size_of_slot[number % slots] += total
+    shard_of_slot = rebalance(current.shard_of_slot if current else [None] * slots, size_of_slot, shards, tolerance)
     if not current or (current.shards, current.shard_of_slot) != (shards, shard_of_slot):
         store.save(SlotMap(current.version + 1 if current else 1, shards, shard_of_slot))
-    return _placed(slotted, shard_of_slot, loads.rows)
+    return _placed(documents.withColumn("size", size), cell, shard_of_slot, rows_of_cell)
 
 
 def write_shards(placed: DataFrame, folder: str) -> DataFrame:
@@ -139,24 +137,17 @@ def _best_move(
     return None
 
 
-def _slot_loads(slotted: DataFrame, slots: int) -> SlotLoads:
-    loads = SlotLoads([0] * slots, [0] * slots)
-    # One row per slot.
-    for slot, rows, size in slotted.groupBy("virtual_slot").agg(F.count("*"), F.sum("size")).collect():
-        loads.rows[slot], loads.sizes[slot] = rows, size
-    return loads
-
-
-def _placed(slotted: DataFrame, shard_of_slot: list[int], rows_of_slot: list[int]) -> DataFrame:
+def _placed(documents: DataFrame, cell: Column, shard_of_slot: list[int], rows_of_cell: list[int]) -> DataFrame:
     filled, rows_before = [0] * (max(shard_of_slot) + 1), []
-    for shard, rows in zip(shard_of_slot, rows_of_slot):
+    for shard, rows in zip(cycle(shard_of_slot), rows_of_cell):
         rows_before.append(filled[shard])
         filled[shard] += rows
-    slot = F.col("virtual_slot")
-    in_slot = F.row_number().over(Window.partitionBy(slot).orderBy("doc_id", "text")) - 1
-    return slotted.withColumns(
+    slot = cell % len(shard_of_slot)
+    in_cell = F.row_number().over(Window.partitionBy(cell).orderBy("doc_id", "text")) - 1
+    return documents.withColumns(
         {
+            "virtual_slot": slot,
             "shard": constant_array(shard_of_slot)[slot].cast("int"),
-            "position": constant_array(rows_before)[slot] + in_slot,
+            "position": constant_array(rows_before)[cell] + in_cell,
         }
     )
