@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money
-from tillhouse.operators.frames import lookup, stack
+from tillhouse.operators.frames import lookup, salted_lookup, stack
 from tillhouse.operators.ordering import number_rows
 from tillhouse.sources.scratch import materialize
 from tillhouse.star import Star
@@ -33,11 +33,9 @@ def revenue_cube(star: Star) -> DataFrame:
     ``rolled_up`` adds 8, 4, 2 and 1 for those of the four attributes that a row totals over.
     """
     slots = number_rows(star.products.select("product_category").distinct(), ["product_category"], "slot")
-    sales = (
-        star.dated_sales.join(star.countries, "country_key")
-        .join(star.products, "product_key")
-        .join(star.customers, "customer_key")
-    )
+    sales = star.dated_sales.join(star.countries, "country_key")
+    for members, key in ((star.products, "product_key"), (star.customers, "customer_key")):
+        sales = salted_lookup(sales, members, [key], spread_by="sales_id", counted_in=star.facts)
     reduced = materialize(_cells_and_invoices(lookup(sales, slots, ["product_category"])), "cube-base")
     is_cell = F.col("slot").isNotNull()
     figures = (

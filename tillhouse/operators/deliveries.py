@@ -43,6 +43,14 @@ def of_same_invoices(rows: DataFrame, delivered: DataFrame) -> DataFrame:
     return lookup(rows, delivered.select("invoice_no").distinct(), ["invoice_no"], "left_semi")
 
 
+def in_invoice_range(delivered: DataFrame) -> Column:
+    """Whether an invoice number lies between the lowest and the highest delivered one.
+
+    As constants the bounds reach a scan, which then skips the row groups that hold only other numbers.
+    """
+    return F.col("invoice_no").between(*delivered.agg(F.min("invoice_no"), F.max("invoice_no")).first())
+
+
 def earlier_lines(received: DataFrame, delivered: DataFrame) -> DataFrame:
     """The received lines whose invoice number occurs among the delivered lines."""
     return _lines_of(received, delivered.select("invoice_no").distinct())
