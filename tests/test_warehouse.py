@@ -52,6 +52,16 @@ def test_replacing_parts_leaves_the_others_in_place(spark, warehouse):
     assert values(spark.read.option("recursiveFileLookup", True).parquet(*unused), "id") == [0, 0, 1, 2, 3, 4, 10]
 
 
+def test_replaced_values_stay_gone_when_additions_are_folded(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse._MAX_ADDITIONS", 2)
+    layout, draft = Layout("tens", "id DIV 10", sorted_by=("id",)), warehouse.draft()
+    draft.replace("a", spark.range(3), layout)
+    for dropped, added in ((0, 4), (4, 5), (1, 0), (9, 6)):
+        draft.replace_values("a", spark.range(added, added + 1), layout, [dropped])
+    table = draft.publish().read("a")
+    assert (values(table, "id"), len(table.inputFiles())) == ([0, 2, 5, 6], 3)
+
+
 def test_retained_releases_and_running_jobs_keep_their_folders(spark, warehouse):
     for number in (1, 2, 3):
         warehouse.store("a", spark.range(number, number + 1))

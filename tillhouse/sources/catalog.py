@@ -91,6 +91,15 @@ def publish_database_views(spark: SparkSession, database: str) -> None:
     define_views(spark, database, {view: query.format(**names) for view, query in REPORT_VIEWS.items()})
 
 
+def point_database(spark: SparkSession, database: str, location: str, tables: Mapping[str, str]) -> None:
+    """Define a database's five table names by queries. The database and its report views are created if absent."""
+    create_database(spark, database, location)
+    define_views(spark, database, tables)
+    listed = spark.sql(f"SHOW VIEWS IN {quoted(database)}").collect()
+    if REPORT_VIEWS.keys() - {view.viewName for view in listed if not view.isTemporary}:
+        publish_database_views(spark, database)
+
+
 def define_views(spark: SparkSession, database: str, queries: Mapping[str, str]) -> None:
     """Create or replace views in a database. Every session resolves them anew at each read."""
     statements = [f"CREATE OR REPLACE VIEW {quoted(database)}.{view} AS {query}" for view, query in queries.items()]

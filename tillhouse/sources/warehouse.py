@@ -30,6 +30,7 @@ from tillhouse.sources.scratch import scratch_path
 from tillhouse.star import Star
 
 _DATABASE = "catalog_database"
+_MAX_ADDITIONS = 32
 _VERSION = re.compile("([0-9]+)-[0-9a-f]{32}")
 
 
@@ -93,9 +94,7 @@ class Warehouse:
         """
         draft = self.draft()
         draft.notes[_DATABASE] = database
-        catalog.create_database(self.spark, database, f"{self.root}/_catalog")
         draft.publish()
-        catalog.publish_database_views(self.spark, database)
 
     def compact(self, name: str) -> None:
         """Write a table again in few, well-sized files. Each merge and each batch of a stream adds a folder."""
@@ -132,9 +131,7 @@ class Release:
         table = self.tables[name]
         if parts is not None and None in table["folders"].values():
             raise ValueError(f"The table {name} is not stored in parts")
-        schema = StructType.fromJson(table["schema"])
-        groups = self._folders_by_condition(name, parts) or {"true": []}
-        return stack(self._read_folders(folders, schema).where(condition) for condition, folders in groups.items())
+        return self._read_groups(name, self._folders_by_condition(name, parts))
 
     def read_in_sql(self, name: str, schema: StructType) -> str:
         """A Spark SQL query that reads a table as of this release. An absent table is empty."""
@@ -205,7 +202,7 @@ class Release:
 
     def _not_shared_with(self, other: Release, name: str) -> DataFrame:
         """The rows that this release reads from folders, or parts of folders, that the other does not."""
-        schema, pieces = StructType.fromJson(self.tables[name]["schema"]), defaultdict(list)
+        pieces = defaultdict(list)
         for condition, folders in self._folders_by_condition(name).items():
             for folder in folders:
                 if folder not in other.tables[name]["folders"]:
@@ -213,7 +210,10 @@ class Release:
                 elif values := set(other._replaced_values(name, folder)) - set(self._replaced_values(name, folder)):
                     listed = ", ".join(map(str, sorted(values)))
                     pieces[f"{other._sort_column(name)} IN ({listed})"].append(folder)
-        groups = pieces or {"true": []}
+        return self._read_groups(name, pieces)
+
+    def _read_groups(self, name: str, groups: dict[str, list[str]]) -> DataFrame:
+        schema, groups = StructType.fromJson(self.tables[name]["schema"]), groups or {"true": []}
         return stack(self._read_folders(folders, schema).where(condition) for condition, folders in groups.items())
 
     def _read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
@@ -242,9 +242,16 @@ class Draft(Release):
     def replace_values(self, name: str, rows: DataFrame, layout: Layout, values: Collection[int]) -> None:
         """Drop the rows with these values in the layout's first sort column, such as some days, and add the rows.
 
-        Only the added rows are written. Readers skip the dropped ones in the older folders until ``compact``.
+        Only the added rows are written. Readers skip the dropped ones in the older folders until ``compact``. So that
+        their plans stay small, many such additions are now and then folded into one.
         """
-        older = {_version_of(folder) for folder in self.tables[name]["folders"]}
+        table = self.tables[name]
+        older = list(dict.fromkeys(map(_version_of, table["folders"])))
+        if len(older) > _MAX_ADDITIONS:
+            folders, older = table["folders"], older[:1]
+            table["folders"] = {folder: part for folder, part in folders.items() if _version_of(folder) not in older}
+            rows = rows.unionByName(self.read(name))
+            table["folders"] = {folder: part for folder, part in folders.items() if _version_of(folder) in older}
         self._write(name, rows, layout, keep=lambda part: True)
         replaced = self.tables[name]["replaced"]
         replaced.update({version: sorted({*replaced.get(version, []), *values}) for version in older})
@@ -260,8 +267,7 @@ class Draft(Release):
         release = Release(self.warehouse, **json.loads(contents))
         if database := self.notes.get(_DATABASE):
             queries = {table: release.read_in_sql(table, schema) for table, schema in STAR_SCHEMAS.items()}
-            catalog.create_database(self.warehouse.spark, database, f"{self.warehouse.root}/_catalog")
-            catalog.define_views(self.warehouse.spark, database, queries)
+            catalog.point_database(self.warehouse.spark, database, f"{self.warehouse.root}/_catalog", queries)
         return release
 
     def _write(
