@@ -19,6 +19,7 @@ from tillhouse.plans.clean_export import clean_export
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import DELIVERED_LINES, FACT_SALES, STAR_SCHEMAS
 from tillhouse.session import run_together
+from tillhouse.sources.catalog import use_in_session
 from tillhouse.sources.csv_export import DEFAULT_FORMAT, ExportFormat
 from tillhouse.sources.scratch import job_scratch, materialize
 from tillhouse.sources.snapshots import FileFormat, Snapshot, latest_snapshot
@@ -106,14 +107,15 @@ def build_warehouse(
 ) -> Row:
     """Clean CSV exports, rebuild the star from that snapshot, and attach it with its views to a catalog database.
 
-    Returns the load report, with the number of ``parsed_lines`` added. A Parquet snapshot is loaded as it lies,
-    while one in CSV has to be parsed and copied once more.
+    This session can read the nine names without that of the database. Returns the load report, with the number of
+    ``parsed_lines`` added. A Parquet snapshot is loaded as it lies; one in CSV has to be parsed and copied once more.
     """
     formats = {"snapshot_format": snapshot_format, "export_format": export_format}
     cleaned = clean_export(warehouse.spark, export_path, snapshot_folder, rules=rules, **formats)
     report = rebuild(cleaned.snapshot, warehouse, rules, mode)
     if report.published and database:
         warehouse.attach(database)
+        use_in_session(warehouse.spark, database)
     return Row(parsed_lines=cleaned.counts["initial_rows"], **report.asDict())
 
 

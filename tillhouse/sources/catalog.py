@@ -85,6 +85,13 @@ def publish_session_views(
     run_together(spark, *[partial(spark.sql, statement) for statement in statements])
 
 
+def use_in_session(spark: SparkSession, database: str) -> None:
+    """Let this session read a database's five tables and four views without naming it. They stay as current as it."""
+    names = [*STAR_SCHEMAS, *REPORT_VIEWS]
+    statements = [f"CREATE OR REPLACE TEMPORARY VIEW {name} AS TABLE {quoted(database)}.{name}" for name in names]
+    run_together(spark, *[partial(spark.sql, statement) for statement in statements])
+
+
 def publish_database_views(spark: SparkSession, database: str) -> None:
     """Create or replace the report views in a database, over its own tables."""
     names = {table: f"{quoted(database)}.{table}" for table in STAR_SCHEMAS}
