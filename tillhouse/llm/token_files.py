@@ -54,7 +54,7 @@ def write_token_files(
     """Tokenize every document once, append ``end_id``, and write a new token folder.
 
     A null or empty text is the end id alone. Every row is written, repeats too; rows with the same id are ordered
-    by their bytes, and rows without an id come last. An empty table gives a folder that reads back empty. A task
+    by a hash, and rows without an id come last. An empty table gives a folder that reads back empty. A task
     reads one file at a time, so choose fewer ``documents_per_file`` for a corpus of books.
     """
     spark = documents.sparkSession
@@ -78,7 +78,7 @@ def write_token_files(
         rank_of_id[id_of_rank] = np.arange(len(id_of_rank))
         (
             tokenized.select("doc_id", _record(rank_of_id, narrow_id).alias("record"))
-            .orderBy(F.asc_nulls_last("doc_id"), "record")
+            .orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("record"))
             .select(F.col("record").cast("string"))
             .write.option("maxRecordsPerFile", documents_per_file)
             .text(f"{folder}/tokens", compression="none", lineSep=_RECORD_END)
