@@ -120,7 +120,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, and whether its label was held out from training."""
+    """Every document's quality score and prediction, and whether its label was held out from training."""
     documents = corpus_table(spark, data_dir, "documents")
     return score_quality(documents, quality_model(documents, data_dir)).select(
         "doc_id",
