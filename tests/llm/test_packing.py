@@ -3,11 +3,12 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from itertools import accumulate, batched
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents_of, library_ids, prose, unpacked
-from tillhouse.llm.packing import assemble_sequences, pack_documents, plan_best_fit
+from tillhouse.llm.packing import assemble_sequences, pack_documents, plan_best_fit, rank_buckets
 from tillhouse.llm.queries import WORD_TOKENIZER
 from tillhouse.llm.tokenizing import tokenizer_file
 
@@ -42,6 +43,7 @@ def test_odd_documents_and_one_common_length_are_packed_whole_and_without_gaps(s
     rows = [(doc_id, text and text[:3000]) for doc_id, text in ODD_DOCUMENTS]
     rows += [(100 + number, prose(number, number)) for number in range(40)]
     rows += [(1000 + number, "the same length") for number in range(900)] + [(1, "a " * 63), (2, "a " * 64)]
+    rows += [(None, "the same length")] * 400 + [(8, f"one id, {number}") for number in range(300)]
     placed = pack_documents(documents_of(scattered, rows), tokenizer_file(WORD_TOKENIZER), end_id=0, capacity=64)
     pieces = placed.collect()
 
@@ -59,6 +61,13 @@ def test_odd_documents_and_one_common_length_are_packed_whole_and_without_gaps(s
         assert sequence.token_ids == b"".join(row.token_ids for row in own)
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "7"])
+def test_an_id_on_a_third_of_the_pieces_crowds_no_bucket(spark, hot_id):
+    columns = [f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "0 AS piece", "5 AS length", "id AS number"]
+    buckets = rank_buckets(spark.range(30_000).selectExpr(*columns), {5: 30_000})
+    assert max(count for _, count in buckets.groupBy("bucket").count().collect()) < 400
+
+
 def test_a_very_long_text_is_packed_to_its_end(spark):
     text = prose(1, 60_000)
     pieces = pack_documents(documents_of(spark, [(1, text)]), tokenizer_file(WORD_TOKENIZER), end_id=0).collect()

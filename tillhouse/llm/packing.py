@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.arrays import constant_array
 from tillhouse.llm.batches import Ragged, document_chunks, ranges
 from tillhouse.llm.expressions import quotient
+from tillhouse.llm.skew import hot_keys
 from tillhouse.llm.tokenizing import TOKENIZER_CHUNK_BYTES, share_tokenizer, text_encoder
 from tillhouse.sources.scratch import materialize
 
@@ -52,14 +53,18 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, capac
     Only longer documents are cut, into full pieces and a rest. Returns one row per piece: ``doc_id``, ``piece``
     (from 0), ``start`` in its document, ``length``, ``token_ids`` (little-endian unsigned 32-bit numbers),
     ``sequence_id`` and ``offset`` in that sequence. A null or empty text is the end id alone. Every row is packed,
-    also repeats and rows without an id. No rows give no pieces.
+    also repeats and rows without an id. No rows give no pieces. The order of the rows does not matter, unless
+    one id, or null, is on very many: those are then spread by where they are stored, into equally full sequences.
     """
-    pieces = materialize(_pieces(documents, tokenizer_path, end_id, capacity), "pieces", "zstd")
-    return place_pieces(pieces, capacity)
+    pieces = _pieces(documents, tokenizer_path, end_id, capacity).withColumn("number", F.monotonically_increasing_id())
+    return place_pieces(materialize(pieces, "pieces", "zstd"), capacity).drop("number")
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored pieces, which have ``doc_id``, ``piece`` and ``length``."""
+    """Add ``sequence_id`` and ``offset`` to stored pieces.
+
+    They must have ``doc_id``, ``piece``, ``length`` and a ``number`` that tells repeats apart.
+    """
     # One row per possible length.
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = np.array(plan_best_fit(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
@@ -79,6 +84,18 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def rank_buckets(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Each stored piece as ``row``, with its ``length`` and the ``bucket`` in which one task ranks it.
+
+    A common length has many buckets, and the pieces of a hot id are salted over all of them.
+    """
+    length, key = F.col("length"), F.xxhash64("doc_id", "piece")
+    is_hot = key.isin(hot_keys(pieces, key, sum(histogram.values())))
+    lot = F.when(is_hot, F.xxhash64("number")).otherwise(key)
+    buckets = constant_array(_bucket_counts(histogram))[length.cast("int")]
+    return pieces.select(F.struct("*").alias("row"), length, F.pmod(lot, buckets).alias("bucket"))
+
+
 def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     """Best fit decreasing over counts: each piece goes to the sequence with the least room that holds it.
 
@@ -143,12 +160,8 @@ def _pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: in
 
 
 def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """``row``, ``length`` and a gapless ``rank`` from 0. A common length is ranked in many hash buckets."""
-    length = F.col("length")
-    buckets = constant_array(_bucket_counts(histogram))[length.cast("int")]
-    bucket = F.pmod(F.xxhash64("doc_id", "piece"), buckets)
-    bucketed = pieces.select(F.struct("*").alias("row"), length, bucket.alias("bucket"))
-
+    """``row``, ``length`` and a gapless ``rank`` from 0."""
+    bucketed = rank_buckets(pieces, histogram)
     so_far = Window.partitionBy("length").orderBy("bucket")
     sizes = bucketed.groupBy("length", "bucket").count()
     before = sizes.select("length", "bucket", (F.sum("count").over(so_far) - F.col("count")).alias("before"))
