@@ -44,6 +44,21 @@ def test_bytes_are_even_despite_copies_and_a_new_shard_edits_the_stored_map(spar
     assert grown.version == 2 and {grown.shard_of_slot[slot] for slot in moved} == {8} and len(moved) < 4096 / 9
 
 
+def test_a_record_that_is_a_third_of_all_rows_is_spread_and_moves_no_other(scattered, store):
+    others = [(number, "x" * (number % 900)) for number in range(4000)]
+    rows = others + [(-1, "again " * 100)] * 2000
+    placed = shard_documents(documents_of(scattered, rows), store, 8).collect()
+    assert Counter(row[:2] for row in placed) == Counter(rows)
+    sizes = loads([row.shard for row in placed], [row.size for row in placed])
+    assert len(sizes) == 8 and max(sizes) < 1.01 * min(sizes)
+    assert max(Counter(row.virtual_slot for row in placed).values()) < 20
+    for shard, count in Counter(row.shard for row in placed).items():
+        assert sorted(row.position for row in placed if row.shard == shard) == list(range(count))
+
+    alone = shard_documents(documents_of(scattered, others), store, 8).select("doc_id", "virtual_slot").collect()
+    assert dict(alone) == {row.doc_id: row.virtual_slot for row in placed if row.doc_id >= 0}
+
+
 def test_removing_a_shard_moves_only_its_own_slots():
     sizes = Random(1).choices(range(1000), k=2048)
     before = rebalance([None] * 2048, sizes, 8, 0.01)

@@ -17,11 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arrays import constant_array
+from tillhouse.llm.skew import hot_from, hot_keys
 from tillhouse.sources.files import Location
+from tillhouse.sources.scratch import materialize
 
 DEFAULT_SLOTS = 4096
 # Rows are numbered within cells, which are parts of slots, so that no task has to sort a whole slot.
 _CELLS_PER_PARTITION = 8
+# A record's hash waits in a column that placing it replaces, so that no other column of the documents is lost.
+_HASH = "virtual_slot"
 
 
 @dataclass(frozen=True)
@@ -65,25 +69,27 @@ def shard_documents(
 
     Adds, or replaces, ``size`` (the UTF-8 bytes of the text plus one separator; a null text has none),
     ``virtual_slot``, ``shard`` and ``position``, which counts each shard's rows from 0. The id and the text decide the
-    slot, so null or repeated ids are spread, and only rows that agree in both stay together. ``slots`` applies to a
-    new store; choose it well above the number of shards. A new version is stored only if the map changes.
+    slot, so null or repeated ids are spread, and only rows that agree in both stay together. The exception is a record
+    whose repeats are over a thousandth of all rows, and 32 or more: they are dealt to all slots, anew in each run.
+
+    ``slots`` applies to a new store; choose it well above the number of shards. A new version is stored only if the
+    map changes. No documents give a whole map and no rows.
     """
     current = store.latest()
     slots = len(current.shard_of_slot) if current else slots
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cells = slots * ceil(_CELLS_PER_PARTITION * partitions / slots)
-    cell = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), "text"), F.lit(cells)).cast("int")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    hashed = documents.withColumns({"size": size, _HASH: F.xxhash64(F.col("doc_id").cast("long"), "text")})
 
-    rows_of_cell, size_of_slot = [0] * cells, [0] * slots
-    # One row per cell.
-    for number, rows, total in documents.groupBy(cell).agg(F.count("*"), F.sum(size)).collect():
-        rows_of_cell[number] = rows
-        size_of_slot[number % slots] += total
+    rows_of_cell, size_of_slot = _measure(hashed, cells, slots)
+    if max(rows_of_cell) >= hot_from(sum(rows_of_cell)):
+        hashed = _salt_hot_records(hashed, sum(rows_of_cell))
+        rows_of_cell, size_of_slot = _measure(hashed, cells, slots)
     shard_of_slot = rebalance(current.shard_of_slot if current else [None] * slots, size_of_slot, shards, tolerance)
     if not current or (current.shards, current.shard_of_slot) != (shards, shard_of_slot):
         store.save(SlotMap(current.version + 1 if current else 1, shards, shard_of_slot))
-    return _placed(documents.withColumn("size", size), cell, shard_of_slot, rows_of_cell)
+    return _placed(hashed, shard_of_slot, rows_of_cell)
 
 
 def write_shards(placed: DataFrame, folder: str) -> DataFrame:
@@ -137,14 +143,35 @@ def _best_move(
     return None
 
 
-def _placed(documents: DataFrame, cell: Column, shard_of_slot: list[int], rows_of_cell: list[int]) -> DataFrame:
+def _cell(cells: int) -> Column:
+    return F.pmod(_HASH, F.lit(cells)).cast("int")
+
+
+def _measure(hashed: DataFrame, cells: int, slots: int) -> tuple[list[int], list[int]]:
+    """The rows of each cell and the bytes of each slot."""
+    rows_of_cell, size_of_slot = [0] * cells, [0] * slots
+    for cell, rows, size in hashed.groupBy(_cell(cells)).agg(F.count("*"), F.sum("size")).collect():
+        rows_of_cell[cell] = rows
+        size_of_slot[cell % slots] += size
+    return rows_of_cell, size_of_slot
+
+
+def _salt_hot_records(hashed: DataFrame, total_rows: int) -> DataFrame:
+    """Give each repeat of a hot record a hash of its own. These are stored, so that a repeated task sees the same."""
+    is_hot = F.col(_HASH).isin(hot_keys(hashed, F.col(_HASH), total_rows))
+    salted = hashed.where(is_hot).withColumn(_HASH, F.xxhash64(F.monotonically_increasing_id()))
+    return hashed.where(~is_hot).union(materialize(salted, "hot-records"))
+
+
+def _placed(hashed: DataFrame, shard_of_slot: list[int], rows_of_cell: list[int]) -> DataFrame:
     filled, rows_before = [0] * (max(shard_of_slot) + 1), []
     for shard, rows in zip(cycle(shard_of_slot), rows_of_cell):
         rows_before.append(filled[shard])
         filled[shard] += rows
+    cell = _cell(len(rows_of_cell))
     slot = cell % len(shard_of_slot)
     in_cell = F.row_number().over(Window.partitionBy(cell).orderBy("doc_id", "text")) - 1
-    return documents.withColumns(
+    return hashed.withColumns(
         {
             "virtual_slot": slot,
             "shard": constant_array(shard_of_slot)[slot].cast("int"),
