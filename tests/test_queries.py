@@ -77,6 +77,6 @@ def test_query(name, data, running):
         assert result.column(column) == expected.column(column)
 
 
-def test_only_estimates_and_models_lack_a_statement():
+def test_only_estimates_models_and_folder_counts_lack_a_statement():
     modules = {QUERIES[name].__module__ for name, statement in STATEMENTS.items() if statement is None}
-    assert modules == {"tillhouse.queries.estimates", "tillhouse.queries.models"}
+    assert modules == {"tillhouse.queries.estimates", "tillhouse.queries.models", "tillhouse.queries.retention"}

@@ -225,7 +225,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     else:
         stream = arrivals.arriving_csv_lines(spark, options.arrivals, options.files_per_batch)
         job = partial(job, export_format=_export_format(options))
-    stream_options = arrivals.StreamOptions(options.interval, options.state_partitions)
+    stream_options = arrivals.StreamOptions(options.interval, options.state_partitions, options.keep_releases)
     job(stream, Warehouse(spark, options.warehouse), stream_options).awaitTermination()
 
 
@@ -276,11 +276,12 @@ def _parser() -> ArgumentParser:
         "--interval": {"help": "keep running, and look for files this often, such as '1 minute'"},
         "--files-per-batch": {"type": int, "help": "the most files in one batch"},
         "--state-partitions": {"type": int, "help": "fixed at the first start (default: the shuffle partitions)"},
+        "--keep-releases": {"type": int, "help": "expire older ones after each batch (default: keep all)"},
         "--output": {"help": "write the whole result to this new Parquet folder"},
         "--rows": {"type": int, "default": 50, "help": "rows to show without --output (default: %(default)s)"},
     }
     csv, result = ("--encoding", "--time-format"), ("--output", "--rows")
-    batches = ("--interval", "--files-per-batch", "--state-partitions")
+    batches = ("--interval", "--files-per-batch", "--state-partitions", "--keep-releases")
     commands = {
         "profile": (_profile, "export", *csv),
         "clean": (_clean, "export", "snapshots", "--snapshot-format", *csv),

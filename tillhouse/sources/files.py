@@ -59,15 +59,22 @@ class Location:
             raise FileExistsError(target.path)
 
 
-class OwnFolder(Location):
-    """A new folder with a name of its own. These are the only folders that this library ever removes."""
+class OwnPath(Location):
+    """An ``OwnFolder``, or something written into one. These are the only paths that this library ever removes."""
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+
+class OwnFolder(OwnPath):
+    """A new folder with a name of its own."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
         self._file_system.mkdirs(self._path)
 
-    def remove(self) -> None:
-        self._file_system.delete(self._path, True)
+    def entries(self) -> list[OwnPath]:
+        return [OwnPath(self._spark, f"{self.path}/{name}") for name in self.names()]
 
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)

@@ -16,7 +16,6 @@ from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import astuple, dataclass, field
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.frames import stack
 from tillhouse.schemas import STAR_SCHEMAS
 from tillhouse.sources import catalog
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import Location, OwnFolder, OwnPath
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.star import Star
 
@@ -61,6 +60,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _written: dict[str, OwnPath] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -68,13 +68,20 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def current(self) -> Release:
-        """What readers see now. It stays readable whatever is published later."""
+        """What readers see now. It stays readable whatever is published later, until it is expired."""
         newest = self._releases.last_name("*.json")
-        return self.release(int(newest.removesuffix(".json"))) if newest else Release(self)
+        return self._read_release(int(newest.removesuffix(".json"))) if newest else Release(self)
 
     def release(self, number: int) -> Release:
-        """A published release. The first has the number 1."""
-        return Release(self, **json.loads(self._release_file(number).read_text()))
+        """A published release that has not expired. The first has the number 1."""
+        if number < self.oldest_number():
+            raise LookupError(f"Release {number} of the warehouse at {self.root} has expired")
+        return self._read_release(number)
+
+    def oldest_number(self) -> int:
+        """The number of the oldest release that can still be opened."""
+        mark = self._releases.last_name("*.oldest")
+        return int(mark.removesuffix(".oldest")) if mark else 1
 
     def draft(self) -> Draft:
         """Start the next release from the current one."""
@@ -107,6 +114,26 @@ class Warehouse:
         draft.figures(name).update(figures)
         draft.publish()
 
+    def expire(self, retain: int) -> list[str]:
+        """Close all but the ``retain`` newest releases, remove the folders that those do not need, and return them.
+
+        Only folders written through this object are removed, so this suits a stream or a series of merges. Those of
+        other runs stay, and ``unused_folders`` lists them. Releases are closed first, so none can be opened half
+        removed, and calling again finishes after an error.
+        """
+        current = self.current()
+        own = [folder for folder in current.unused_folders(retain) if folder in self._written]
+        if (oldest := current.number - retain + 1) > self.oldest_number():
+            (self._releases / f"{oldest:012}.oldest").create_text("")
+        for folder in own:
+            self._written[folder].remove()
+            for path in [path for path in self._written if _lies_in(path, folder)]:
+                del self._written[path]
+        return own
+
+    def _read_release(self, number: int) -> Release:
+        return Release(self, **json.loads(self._release_file(number).read_text()))
+
     @property
     def _releases(self) -> Location:
         return Location(self.spark, f"{self.root}/_releases")
@@ -162,6 +189,11 @@ class Release:
         lost, gained = earlier._not_shared_with(self, name), self._not_shared_with(earlier, name)
         return lost.exceptAll(gained), gained.exceptAll(lost)
 
+    def uses(self, path: str) -> bool:
+        """Whether any table is read from this folder, or from one inside it."""
+        folders = (folder for table in self.tables.values() for folder in table["folders"])
+        return any(_lies_in(f"{self.warehouse.root}/{folder}", path) for folder in folders)
+
     def unused_folders(self, retain: int = 1) -> list[str]:
         """The folders that neither this release nor the ``retain - 1`` before it need. They may be expired.
 
@@ -169,7 +201,8 @@ class Release:
         """
         if retain < 1:
             raise ValueError("At least one release must be retained")
-        retained = [self, *map(self.warehouse.release, range(max(self.number - retain + 1, 1), self.number))]
+        oldest = max(self.number - retain + 1, self.warehouse.oldest_number())
+        retained = [self, *map(self.warehouse.release, range(oldest, self.number))]
         needed = {folder for release in retained for table in release.tables.values() for folder in table["folders"]}
         needed_in_part = {folder.rpartition("/")[0] for folder in needed}
         root = Location(self.warehouse.spark, self.warehouse.root)
@@ -274,16 +307,18 @@ class Draft(Release):
         self, name: str, rows: DataFrame, layout: Layout | None, keep: Callable[[int | None], bool]
     ) -> Collection[str]:
         """Write rows to new folders, and return those. The table is then they and the old parts that it keeps."""
-        version = f"{name}/{self.number}-{uuid4().hex}"
-        target = Location(self.warehouse.spark, f"{self.warehouse.root}/{version}")
+        target = OwnFolder(self.warehouse.spark, f"{self.warehouse.root}/{name}", str(self.number))
+        version = target.path.removeprefix(f"{self.warehouse.root}/")
+        self.warehouse._written[target.path] = target
         if layout:
             # Rebalancing gives each part few, well-sized files, and spreads a large part over many tasks.
             arranged = rows.withColumn(layout.name, F.expr(layout.expression)).hint("rebalance", layout.name)
             arranged = arranged.sortWithinPartitions(layout.name, *layout.sorted_by)
-            arranged.write.parquet(target.path, partitionBy=layout.name)
+            arranged.write.parquet(target.path, mode="append", partitionBy=layout.name)
+            self.warehouse._written.update({part.path: part for part in target.entries()})
             added = {f"{version}/{child}": int(child.split("=")[1]) for child in target.names() if "=" in child}
         else:
-            rows.write.parquet(target.path)
+            rows.write.parquet(target.path, mode="append")
             added = {version: None}
         earlier = self.tables.get(name, {})
         kept = {folder: part for folder, part in earlier.get("folders", {}).items() if keep(part)}
@@ -297,6 +332,10 @@ class Draft(Release):
         return added
 
 
+def _lies_in(path: str, folder: str) -> bool:
+    return f"{path}/".startswith(f"{folder}/")
+
+
 def _version_of(folder: str) -> str:
     """The name of the write that made a folder."""
     return folder.split("/")[1]

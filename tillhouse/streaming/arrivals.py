@@ -37,10 +37,12 @@ class StreamOptions:
 
     With an ``interval`` such as "1 minute" it keeps looking for files; without, it ends when it has caught up.
     ``state_partitions`` defaults to the session's shuffle partitions, and is fixed when a stream first starts.
+    With ``retain``, each batch expires all but that many releases, and frees what this run wrote for them.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
+    retain: int | None = None
 
     def partitions(self, spark: SparkSession) -> int:
         return self.state_partitions or int(spark.conf.get(_SHUFFLE_PARTITIONS))
@@ -104,6 +106,8 @@ def apply_batches(
             apply(warehouse.spark.read.schema(batch.schema).parquet(path), draft)
         draft.notes[note] = number
         draft.publish()
+        if options.retain is not None:
+            warehouse.expire(options.retain)
 
     return start(changes.writeStream.outputMode("update").foreachBatch(apply_once), warehouse, name, options)
 
