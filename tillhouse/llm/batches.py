@@ -91,11 +91,15 @@ def text_chunks(columns: Iterable[pa.Array], limit: int = CHUNK_BYTES) -> Iterat
 def document_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, pa.StringArray]]:
-    """Rows and their whole texts, a few megabytes at a time. Null texts become empty."""
+    """Rows and their whole texts, a few megabytes at a time. Null texts become empty.
+
+    A Python worker outlives its task, so at the end Arrow returns its free memory to the system.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
         for rows in chunks(sizes, limit):
             yield batch[rows], batch["text"][rows].fill_null("").cast(pa.string())
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
