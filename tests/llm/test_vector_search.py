@@ -3,6 +3,7 @@ from __future__ import annotations
 from math import floor, inf, nan
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.llm.vector_search import Grid, build_approximation_file, integer_vectors, refine, score_bounds, search
@@ -36,6 +37,15 @@ def test_fewer_candidates_than_k_are_all_returned(spark):
     assert sorted(found.collect()) == [(1, 1, 2, -64), (2, 1, 1, -64)]
 
 
+@pytest.mark.parametrize(("highest", "stored_as"), [(127, "tinyint"), (128, "smallint")])
+def test_narrow_storage_never_overflows_a_score(spark, highest, stored_as):
+    file = build_approximation_file(vectors_of(spark, [(1, [-2.0] * 4), (2, [highest / 64] * 4)]))
+    assert dict(file.rows.dtypes)["vector"] == f"array<{stored_as}>"
+    for component in (-128, -64_000):
+        found = search(file, vectors_of(spark, [(3, [component / 64] * 4)]), k=2)
+        assert sorted(found.collect()) == [(3, 1, 1, -512 * component), (3, 2, 2, 4 * highest * component)]
+
+
 def test_no_vectors_give_no_results(spark):
     vectors = vectors_of(spark, [])
     assert search(build_approximation_file(vectors), vectors, k=20).collect() == []

@@ -5,7 +5,8 @@ numbers, a few bits each (Weber, Schek and Blott, 1998). A scan of the approxima
 sides. Exact vectors are then scored in the order of their best possible score, which is their least possible
 distance, until no unread vector can displace the k-th result.
 
-A task searches one block of queries in one block of the file and returns ``k`` rows per query at most.
+A task searches one block of queries in one block of the file and returns ``k`` rows per query at most. Blocks travel
+to many tasks, so exact vectors are kept in the narrowest integers that hold them, and widened only when scored.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from tillhouse.llm.cluster import prepare_workers
 from tillhouse.sources.scratch import materialize
 
 _BOUNDS_AT_ONCE = 1 << 20
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,7 @@ def build_approximation_file(vectors: DataFrame, bits: int = 5) -> Approximation
         return Ragged.of_lengths(packed.ravel(), np.full(len(packed), packed.shape[1])).to_binary()
 
     rows = vectors.withColumn("cells", approximate("vector")).withColumn("place", F.monotonically_increasing_id())
+    rows = rows.withColumn("vector", _narrowed(grid.edges.min(), grid.edges.max() - 1))
     return ApproximationFile(grid, materialize(rows, "approximations"), size)
 
 
@@ -100,9 +103,12 @@ def search(file: ApproximationFile, queries: DataFrame, k: int, block_values: in
     grid = file.grid
     queries = queries.select(F.col("vec_id").alias("query_id"), _resized(grid.dimensions)).distinct()
     queries = materialize(queries, "search-queries")
+    extremes = F.min(F.array_min("vector")), F.max(F.array_max("vector"))
+    query_count, lowest, highest = queries.agg(F.count("*"), *extremes).first()
+    queries = queries.withColumn("vector", _narrowed(lowest or 0, highest or 0))
     file_blocks = max(1, ceil(file.size * grid.dimensions / block_values))
     for_all_cores = queries.sparkSession.sparkContext.defaultParallelism / file_blocks
-    query_blocks = ceil(max(queries.count() * grid.dimensions / block_values, for_all_cores))
+    query_blocks = ceil(max(query_count * grid.dimensions / block_values, for_all_cores))
 
     def tiles(rows: DataFrame, own: str, key: Column, other: str) -> DataFrame:
         counts = {"file_block": file_blocks, "query_block": query_blocks}
@@ -155,7 +161,8 @@ def _search_tile(grid: Grid, asked: pa.Table, stored: pa.Table, k: int) -> pa.Ta
         ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["vector"].combine_chunks(), grid.dimensions)
         corners = grid.corners(Ragged.of_binary(stored["cells"].combine_chunks()).values.reshape(len(ids), -1))
         for batch in asked.to_batches(max(grid.dimensions, _BOUNDS_AT_ONCE // len(ids))):
-            query_ids, queries = batch["query_id"].to_numpy(), _matrix(batch["vector"], grid.dimensions)
+            query_ids = batch["query_id"].to_numpy()
+            queries = _matrix(batch["vector"], grid.dimensions).astype(np.int64)
             least, greatest = score_bounds(queries, *corners)
             own = query_ids[:, None] == ids
             least[own] = greatest[own] = -np.inf
@@ -177,5 +184,11 @@ def _resized(dimensions: int) -> Column:
     return F.slice(F.concat("vector", F.array_repeat(F.lit(0).cast("long"), dimensions)), 1, dimensions).alias("vector")
 
 
+def _narrowed(lowest: int, highest: int) -> Column:
+    magnitude = max(-1 - int(lowest), int(highest))
+    narrowest = next(name for name, bits in _INTEGER_BITS.items() if magnitude.bit_length() < bits)
+    return F.col("vector").cast(f"array<{narrowest}>")
+
+
 def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(-1, dimensions)
