@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 
 from tests.builders import calendar, fact, key_of, small_star, values
-from tests.comparison import assert_same_rows, result_of_statement
+from tests.comparison import assert_same_rows, result_of, result_of_statement
 from tillhouse.models.anomalies import unusual_invoices
 from tillhouse.models.categories import classify_products
 from tillhouse.models.clusters import customer_clusters
@@ -205,3 +206,22 @@ def test_planted_oddities_lead_the_unusual_invoices(spark):
         ("huge order", "quantity_for_product"),
         ("wrong price", "price_for_product"),
     ]
+
+
+def test_recommendations_get_more_tasks_for_more_evidence_and_stay_the_same(spark, monkeypatch):
+    history = [
+        sale(90, customer_key=customer, product_key=(customer + step * step) % 12, invoice_no=str(customer))
+        for customer in range(100)
+        for step in range(3)
+    ]
+    star = star_of_2024(spark, history)
+    expected = product_recommendations(star, count=4).collect()
+
+    monkeypatch.setattr("tillhouse.models.recommendations._EVIDENCE_PER_TASK", 100)
+    monkeypatch.setattr("tillhouse.models.recommendations._RANKS_PER_BAND", 5)
+    found = result_of(product_recommendations(star, count=4))
+    # Each of 300 owned products has six rules, one popular candidate and one mark as owned.
+    tasks = max(24, spark.sparkContext.defaultParallelism)
+    assert re.search(rf"hashpartitioning\(customer_key#\w+, band#\w+, {tasks}\)", found.plan)
+    assert len(expected) == 400
+    assert_same_rows(found.rows, expected)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.holdout import cutoff_day
@@ -10,11 +10,14 @@ from tillhouse.operators.baskets import basket_pairs
 from tillhouse.operators.customers import customer_sales
 from tillhouse.operators.frames import as_rows, lookup, stack
 from tillhouse.operators.ordering import number_rows
-from tillhouse.session import run_together
+from tillhouse.session import run_together, task_count
 from tillhouse.sources.scratch import materialize
 from tillhouse.star import Star
 
+# How the work is cut up. These sizes never change a result.
 _RANKS_PER_ROW = 10_000
+_RANKS_PER_BAND = 250_000
+_EVIDENCE_PER_TASK = 1_000_000
 
 
 def product_recommendations(
@@ -29,32 +32,59 @@ def product_recommendations(
 
     def rank_products() -> tuple[DataFrame, DataFrame]:
         bought = materialize(history.select("customer_key", "product_key").distinct(), "owned-products")
-        buyers = bought.groupBy("product_key").count()
-        return bought, number_rows(buyers, [F.desc("count"), "product_key"], "popularity").drop("count")
+        buyers = bought.groupBy("product_key").agg(F.count("*").alias("buyers"))
+        return bought, number_rows(buyers, [F.desc("buyers"), "product_key"], "popularity")
 
     spark = history.sparkSession
     (owned, ranks), pairs = run_together(spark, rank_products, lambda: basket_pairs(history, min_baskets))
     rules = materialize(_rules(pairs, ranks, min_confidence), "association-rules")
 
+    # Each rule speaks once per buyer. Spark sizes tasks by what they read, and cannot foresee how that multiplies.
+    loads = lookup(ranks, rules.groupBy("product_key").count(), ["product_key"], "left")
+    votes = (F.col("buyers") * F.coalesce("count", F.lit(0))).alias("votes")
+    loads = materialize(loads.select("product_key", "buyers", votes), "product-loads")
+    products, rows = loads.agg(F.count("*"), F.sum(F.col("votes") + 2 * F.col("buyers"))).first()
+    tasks = task_count(spark, rows or 0, _EVIDENCE_PER_TASK)
+
     # From here on a product goes by its place in the popularity list.
     evidence = stack(
         [
-            lookup(owned, rules, ["product_key"]).select("customer_key", "popularity", "confidence"),
-            _popular_candidates(owned, ranks.count(), count),
+            _votes(owned, rules, loads, tasks),
+            _popular_candidates(owned, products, count, tasks),
             lookup(owned, ranks, ["product_key"]).select("customer_key", "popularity", F.lit(True).alias("owned")),
         ]
     )
-    best_first = Window.partitionBy("customer_key").orderBy(F.desc_nulls_last("score"), "popularity")
-    chosen = (
-        evidence.groupBy("customer_key", "popularity")
+
+    def best(scored: DataFrame, *within: str) -> DataFrame:
+        best_first = Window.partitionBy(*within).orderBy(F.desc_nulls_last("score"), "popularity")
+        return scored.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
+
+    # A task scores one band of the list for a customer, and lets out only the best of that band.
+    scored = (
+        evidence.withColumn("band", F.floor(F.col("popularity") / _RANKS_PER_BAND))
+        .repartition(tasks, "customer_key", "band")
+        .groupBy("customer_key", "band", "popularity")
         .agg(F.sum("confidence").alias("score"), F.bool_or("owned").alias("owned"))
         .where(F.col("owned").isNull())
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= count)
     )
+    chosen = best(best(scored, "customer_key", "band"), "customer_key")
     return lookup(chosen, ranks, ["popularity"]).select("customer_key", "place", "product_key")
 
 
+def _votes(owned: DataFrame, rules: DataFrame, loads: DataFrame, tasks: int) -> DataFrame:
+    """Each rule for each owner of its product. The owners of a product with many votes are spread over tasks."""
+    salts = F.least("buyers", F.ceil(4 * F.col("votes") / _EVIDENCE_PER_TASK)).alias("salts")
+    salted = loads.where(F.col("votes") > 0).select("product_key", salts)
+    keys = ["product_key", "salt"]
+
+    def dealt(rows: DataFrame, salt: Column) -> DataFrame:
+        return lookup(rows, salted, ["product_key"]).withColumn("salt", salt).repartition(tasks, *keys)
+
+    owners = dealt(owned, F.pmod(F.xxhash64("customer_key"), F.col("salts")))
+    copies = dealt(rules, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return owners.join(copies.hint("merge"), keys).select("customer_key", "popularity", "confidence")
+
+
 def _rules(pairs: DataFrame, ranks: DataFrame, min_confidence: float) -> DataFrame:
     """From ``product_key`` to the ``popularity`` rank of a product that goes with it. Decimal sums make ties exact."""
     a, b = F.col("product_a"), F.col("product_b")
@@ -71,14 +101,14 @@ def _rules(pairs: DataFrame, ranks: DataFrame, min_confidence: float) -> DataFra
     )
 
 
-def _popular_candidates(owned: DataFrame, products: int, count: int) -> DataFrame:
+def _popular_candidates(owned: DataFrame, products: int, count: int, tasks: int) -> DataFrame:
     """For a customer who owns n products, the n + ``count`` most popular ones: enough that ``count`` are new."""
     first, last = F.col("first"), F.col("last")
     return (
         owned.groupBy("customer_key")
         .agg(F.least(F.count("*") + count, F.lit(products)).alias("last"))
         .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
-        .repartition("customer_key", "first")
+        .repartition(tasks, "customer_key", "first")
         .withColumn("last", F.least(first + _RANKS_PER_ROW - 1, last))
         .select("customer_key", F.explode(F.sequence(first, last)).alias("popularity"))
     )
