@@ -22,7 +22,7 @@ from tillhouse.sources.warehouse import Draft
 from tillhouse.streaming import cancellations, cleaning, totals
 from tillhouse.streaming.arrivals import STATE_SETTINGS, StreamOptions, arriving_csv_lines, arriving_rows
 from tillhouse.streaming.deliveries import merge_arriving_deliveries
-from tillhouse.streaming.replay import replay_deliveries
+from tillhouse.streaming.replay import replay, replay_deliveries
 
 
 @pytest.fixture(scope="module")
@@ -174,3 +174,14 @@ def test_a_replay_brings_whole_deliveries_in_time_order(spark, tmp_path):
         writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(values(batch, "delivered_at")))
         writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert [[time.day for time in batch] for batch in batches] == [[1, 1, 2], [5], [9, 9]]
+
+
+def test_a_larger_table_is_replayed_in_more_batches_not_in_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.replay._MAX_ROWS_PER_CORE", 10)
+    most_rows = 10 * spark.sparkContext.defaultParallelism
+    batches = []
+    stream = replay(spark.range(5 * most_rows), batches=2)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(values(batch, "id")))
+    writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
+    assert max(map(len, batches)) <= most_rows
+    assert sorted(number for batch in batches for number in batch) == list(range(5 * most_rows))

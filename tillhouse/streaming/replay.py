@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import seconds_between
@@ -15,23 +15,25 @@ from tillhouse.sources.scratch import scratch_path
 from tillhouse.streaming.arrivals import StreamOptions, arriving_csv_lines, arriving_rows
 
 _MIN_ROWS_PER_FILE = 25_000
+_MAX_ROWS_PER_CORE = 500_000
 _ROWS_PER_STATE_PARTITION = 5_000_000
 
 
 def replay(rows: DataFrame, batches: int) -> DataFrame:
-    """Stream a table in about so many batches."""
+    """Stream a table in about so many batches, or in more if those would be too large for the cluster."""
     spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "arrivals")
-    rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches)).parquet(folder)
+    per_file = _rows_per_file(rows, batches)
+    rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
     files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    return arriving_rows(spark, folder, rows.schema, ceil(len(files) / batches))
+    return arriving_rows(spark, folder, rows.schema, _files_per_batch(spark, len(files), per_file, batches))
 
 
 def replay_csv(archive: DataFrame, batches: int) -> DataFrame:
-    """Stream archived CSV lines as files, in about so many batches."""
-    spark = archive.sparkSession
-    folder = restore_files(archive, scratch_path(spark, "arrivals"), _rows_per_file(archive, batches))
+    """Stream archived CSV lines as files, in batches like those of ``replay``."""
+    spark, per_file = archive.sparkSession, _rows_per_file(archive, batches)
+    folder = restore_files(archive, scratch_path(spark, "arrivals"), per_file)
     files = spark.read.text(folder).inputFiles()
-    return arriving_csv_lines(spark, folder, ceil(len(files) / batches))
+    return arriving_csv_lines(spark, folder, _files_per_batch(spark, len(files), per_file, batches))
 
 
 def replay_deliveries(delivered: DataFrame, waves: int) -> Iterator[DataFrame]:
@@ -59,4 +61,10 @@ def _rows_per_file(rows: DataFrame, batches: int) -> int:
     """Few enough that every core gets a file of each batch, as long as the files stay worth opening."""
     per_batch = ceil(rows.count() / batches)
     files = min(max(per_batch // _MIN_ROWS_PER_FILE, 1), rows.sparkSession.sparkContext.defaultParallelism)
-    return ceil(per_batch / files)
+    return min(ceil(per_batch / files), _MAX_ROWS_PER_CORE)
+
+
+def _files_per_batch(spark: SparkSession, files: int, rows_per_file: int, batches: int) -> int:
+    """A task holds its share of a batch in memory, so a larger table gets more batches instead of larger ones."""
+    most_rows = spark.sparkContext.defaultParallelism * _MAX_ROWS_PER_CORE
+    return min(ceil(files / batches), most_rows // max(rows_per_file, 1))
