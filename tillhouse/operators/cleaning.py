@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import first_label, is_cancellation
 from tillhouse.functions.money import line_amount, share_of_rows, total
 from tillhouse.functions.text import strip_upper
+from tillhouse.operators.copies import merge_copies
 from tillhouse.operators.frames import aggregate_each, lookup, stack
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import EXPORT_COLUMNS, RAW_LINES
@@ -77,12 +78,13 @@ def sound_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES, keep_guests: boo
 
 
 def drop_duplicate_rows(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Keep the first of the lines that are equal in all export columns. Copies collapse before the shuffle.
+    """Keep the first of the lines that are equal in all export columns. Very many copies collapse before the shuffle.
 
     ``within`` names further columns that separate sets of lines, each of which is treated on its own.
     """
     first = F.min("source_order").alias("source_order")
-    return lines.groupBy(whole_line().alias("line"), *within).agg(first).select("source_order", "line.*", *within)
+    merged = merge_copies(lines.withColumn("line", whole_line()), [first], *within)
+    return merged.select("source_order", "line.*", *within)
 
 
 def normalize_text(lines: DataFrame) -> DataFrame:
@@ -108,10 +110,11 @@ def clean_with_repeats(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 
 def cleaning_funnel(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The quality report: lines at the start, lines removed by each rule, and lines left, in one scan."""
+    """The quality report: lines at the start, lines removed by each rule, and lines left."""
     sound = F.col("fault").isNull()
     # Faulty lines need no comparing, so they reach the shuffle as one row per fault.
-    groups = lines.withColumn("fault", first_fault(rules)).groupBy("fault", F.when(sound, whole_line())).count()
+    judged = lines.withColumn("fault", first_fault(rules)).withColumn("line", F.when(sound, whole_line()))
+    groups = merge_copies(judged, [F.count("*").alias("count")], "fault")
 
     count = F.col("count")
     steps = {
@@ -132,10 +135,11 @@ def rejected_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every line that cleaning removes, unchanged, with its ``reason`` and the line that a repeat is a copy of."""
     faulty = lines.withColumn("reason", first_fault(rules)).where(F.col("reason").isNotNull())
     sound = sound_lines(lines, rules)
+    figures = [F.min("source_order").alias("duplicate_of"), F.count("*").alias("copies")]
     repeated = (
-        sound.groupBy(*EXPORT_COLUMNS)
-        .agg(F.min("source_order").alias("duplicate_of"), F.count("*").alias("copies"))
+        merge_copies(sound.withColumn("line", whole_line()), figures)
         .where(F.col("copies") > 1)
+        .select("line.*", "duplicate_of")
     )
     repeats = (
         lookup(sound, repeated, EXPORT_COLUMNS)
