@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import line, raw, values
 from tests.comparison import assert_same_rows, result_of
-from tillhouse.operators import cleaning, copies
+from tillhouse.operators import cleaning, copies, profiling
 
 LINES_PER_TASK = 200
 
@@ -43,3 +43,17 @@ def test_a_large_export_is_cleaned_like_a_small_one(export, monkeypatch, operato
     large = result_of(operator(export))
     assert "REPARTITION_BY_NUM" in large.plan and "REPARTITION_BY_NUM" not in small.plan
     assert_same_rows(large.rows, small.rows)
+
+
+@pytest.mark.parametrize("operator", [profiling.duplicates, profiling.summary])
+def test_a_large_export_is_profiled_like_a_small_one(export, monkeypatch, operator):
+    small = operator(export).first()
+    treat_as_large(monkeypatch)
+    large = result_of(operator(export))
+    assert "REPARTITION_BY_NUM" in large.plan and small.duplicate_rows == 2022
+    assert_same_rows(large.rows, [small])
+
+
+def test_repeats_in_a_large_export_can_be_counted_without_the_invoice(export, monkeypatch):
+    treat_as_large(monkeypatch)
+    assert values(profiling.duplicates(export, ["stock_code"]), "duplicate_rows") == [7026 - 3002]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import invoice_day, seconds_between
 from tillhouse.functions.labels import is_cancellation
 from tillhouse.functions.money import percentage, share_of_rows, total
+from tillhouse.operators.copies import merge_copies
 from tillhouse.operators.frames import aggregate_each
 from tillhouse.operators.ordering import exact_quantiles, with_step_value
 from tillhouse.rules import DEFAULT_RULES, Rules
@@ -102,7 +103,7 @@ def anomalies(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def duplicates(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """One row: the number of lines that repeat an earlier one."""
-    return lines.groupBy(F.struct(*columns)).count().agg(total(F.col("count") - 1).alias("duplicate_rows"))
+    return _counted_lines(lines, columns).agg(total(F.col("count") - 1).alias("duplicate_rows"))
 
 
 def date_span(lines: DataFrame, column: str = "invoice_date") -> DataFrame:
@@ -124,7 +125,7 @@ def max_length(lines: DataFrame, column: str = "description") -> DataFrame:
 def summary(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row with the export's size, gaps, anomalies, repeats, distinct counts and time span.
 
-    The export is read once. Equal lines are merged, and every figure is taken from those, weighted by their copies.
+    Equal lines are merged once, and every figure is taken from those, weighted by their copies.
     """
 
     def lines_where(condition: Column) -> Column:
@@ -146,7 +147,7 @@ def summary(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "duplicate_rows": rows - F.count("*"),
     }
     counts = [figure.alias(name) for name, figure in figures.items()]
-    merged = lines.groupBy(F.struct(*EXPORT_COLUMNS).alias("line")).count().select("line.*", "count")
+    merged = _counted_lines(lines, EXPORT_COLUMNS).select("line.*", "count")
     return merged.agg(*counts, *_distinct_counts(), *_time_span("invoice_date"))
 
 
@@ -171,6 +172,10 @@ def late_arrivals(lines: DataFrame) -> DataFrame:
     return counted.withColumn("cumulative_pct", percentage(at_most_this_late, all_lines)).orderBy("days_late")
 
 
+def _counted_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return merge_copies(lines.select(F.struct(*columns).alias("line")), [F.count("*").alias("count")])
+
+
 def _distinct_counts() -> list[Column]:
     counted = {"customers": "customer_id", "products": "stock_code", "invoices": "invoice_no", "countries": "country"}
     return [F.count_distinct(column).alias(f"unique_{name}") for name, column in counted.items()]
