@@ -94,3 +94,10 @@ def test_a_hot_key_is_split_even_between_aggregates_on_it(spark, how):
     rows = session.range(0, 50_000, 1, 8).withColumn("key", F.when(F.col("id") % 50 == 0, F.col("id")).otherwise(0))
     members = rows.groupBy("key").count()
     assert "skew=true" in result_of(lookup(rows, members, ["key"], how).groupBy("key").agg(F.max(F.struct("*")))).plan
+
+
+def test_a_full_load_writes_the_numbered_lines_without_shuffling_them_again(spark, data_root):
+    with written_plans() as plans:
+        all_queries()["load_fact_job"](spark, f"{data_root}/sf0.001")
+    (fact_plan,) = [plan for plan in plans[spark] if "AS sales_month" in plan]
+    assert "Exchange" not in fact_plan and re.search(r"Sort \[sales_month.*date_key.*invoice_no", fact_plan)

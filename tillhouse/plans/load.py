@@ -165,9 +165,10 @@ class FullLoad:
         lines = facts.number_facts(resolved, F.coalesce(facts.missing_key(), facts.unfit_value()))
         self._discard_facts()
         stored = facts.conform_to_schema(facts.accepted(lines), FACT_SALES, self._loaded_at)
+        # Numbering has left the lines in even slices of the export, so they are written without another shuffle.
         run_together(
             self._spark,
-            lambda: self.draft.replace("fact_sales", stored, FACT_LAYOUT),
+            lambda: self.draft.replace("fact_sales", stored, FACT_LAYOUT, rebalance=False),
             lambda: self.draft.replace(SET_ASIDE_LINES, facts.set_aside(lines)),
         )
         return lines

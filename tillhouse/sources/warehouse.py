@@ -264,9 +264,12 @@ class Draft(Release):
         """Declare an empty table, in place of any of that name."""
         self.tables[name] = {"schema": schema.jsonValue(), "layout": None, "folders": {}}
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Make these rows a table's whole contents."""
-        self._write(name, rows, layout, keep=lambda part: False)
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None, rebalance: bool = True) -> None:
+        """Make these rows a table's whole contents.
+
+        Without ``rebalance`` they are not shuffled, and each task writes one file for each part that it has rows of.
+        """
+        self._write(name, rows, layout, keep=lambda part: False, rebalance=rebalance)
 
     def replace_parts(self, name: str, rows: DataFrame, layout: Layout, parts: Collection[int]) -> None:
         """Drop the given parts and add the rows, which may also fall into other parts."""
@@ -304,15 +307,22 @@ class Draft(Release):
         return release
 
     def _write(
-        self, name: str, rows: DataFrame, layout: Layout | None, keep: Callable[[int | None], bool]
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout | None,
+        keep: Callable[[int | None], bool],
+        rebalance: bool = True,
     ) -> Collection[str]:
         """Write rows to new folders, and return those. The table is then they and the old parts that it keeps."""
         target = OwnFolder(self.warehouse.spark, f"{self.warehouse.root}/{name}", str(self.number))
         version = target.path.removeprefix(f"{self.warehouse.root}/")
         self.warehouse._written[target.path] = target
         if layout:
-            # Rebalancing gives each part few, well-sized files, and spreads a large part over many tasks.
-            arranged = rows.withColumn(layout.name, F.expr(layout.expression)).hint("rebalance", layout.name)
+            arranged = rows.withColumn(layout.name, F.expr(layout.expression))
+            if rebalance:
+                # Rebalancing gives each part few, well-sized files, and spreads a large part over many tasks.
+                arranged = arranged.hint("rebalance", layout.name)
             arranged = arranged.sortWithinPartitions(layout.name, *layout.sorted_by)
             arranged.write.parquet(target.path, mode="append", partitionBy=layout.name)
             self.warehouse._written.update({part.path: part for part in target.entries()})
