@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from tests.builders import delivered, fact, line, small_star, values
+from tests.comparison import result_of
 from tillhouse.operators.views import REPORT_VIEWS
 from tillhouse.plans import incremental, load
 from tillhouse.sources import catalog
@@ -51,3 +53,13 @@ def test_session_views_follow_the_registered_star(spark):
     assert values(session.table("vw_country_revenue"), "revenue") == [2]
     catalog.register_star(small_star(session, [fact(), fact()]))
     assert values(session.table("vw_country_revenue"), "revenue") == [4]
+
+
+def test_views_rank_only_for_readers_who_select_a_rank(spark, warehouse):
+    products = [{"stock_code": "10"}, {"stock_code": "11"}, {"stock_code": "12", "product_category": "Mugs"}]
+    facts = [fact(product_key=key) for key in (1, 2, 2, 3)]
+    load.import_star(small_star(spark, facts, dim_product=products), warehouse).attach("ranked")
+    plan = result_of(catalog.object_totals(spark, "ranked")).plan.partition("== Initial Plan ==")[0]
+    assert "_band" not in plan and len(re.findall(r"FileScan parquet \[[^]]*total_amount", plan)) == 9
+    ranks = values(spark.table("ranked.vw_product_performance"), "stock_code", "category_rank", "overall_rank")
+    assert ranks == [("10", 2, 2), ("11", 1, 1), ("12", 1, 2)]

@@ -43,6 +43,9 @@ def _rank_join(name: str, rank: Rank) -> str:
 
     Whole rows are counted. Spark would otherwise prune the query's columns for each rank, which makes it a different
     query that is run again; this way every rank reuses the shuffles of the first.
+
+    The last grouping merges no rows, but tells Spark that the join adds none, so a reader who does not select a rank
+    does not pay for it. Comparing hashes too gives the join a shuffle of its own, in which Spark can split a large tie.
     """
     scope = f"struct({', '.join(rank.within)})" if rank.within else "true"
     return f"""
@@ -59,9 +62,13 @@ def _rank_join(name: str, rank: Rank) -> str:
                        ) - count(_row) AS _above
                 FROM banded
                 GROUP BY _scope, _band, ROLLUP(_value)
+            ), places AS (
+                SELECT _scope, _value,
+                       1 + _above + max(if(_value IS NULL, _above, NULL)) OVER (PARTITION BY _scope, _band) AS _place
+                FROM tallies
             )
-            SELECT _scope, _value,
-                   1 + _above + max(if(_value IS NULL, _above, NULL)) OVER (PARTITION BY _scope, _band) AS {name}
-            FROM tallies
-        ) AS {name}_of ON {name}_of._scope <=> {scope} AND {name}_of._value <=> {rank.measure}
+            SELECT _scope, _value, min(_place) AS {name} FROM places WHERE _value IS NOT NULL GROUP BY _scope, _value
+        ) AS {name}_of
+          ON {name}_of._scope = {scope} AND {name}_of._value = {rank.measure}
+         AND hash({name}_of._value) = hash({rank.measure})
     """
