@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents_of, library_ids, prose, unpacked
 from tillhouse.llm import varbyte
-from tillhouse.llm.batches import split_words
+from tillhouse.llm.batches import Ragged, split_words
 from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillhouse.llm.token_files import read_records, read_token_files, write_token_files
 from tillhouse.llm.tokenizing import PieceCache, TextEncoder, tokenizer_file
@@ -30,6 +30,13 @@ def test_any_numbers_come_back(numbers):
     assert varbyte.decode(*varbyte.encode(np.array(numbers, np.uint32)), len(numbers)).tolist() == numbers
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2**32 - 1))))
+def test_rows_encoded_together_have_the_bytes_of_each_alone(rows):
+    together = varbyte.encode_rows(Ragged.of_lists(pa.array(rows, pa.list_(pa.uint32()))))
+    assert list(together) == [varbyte.encode(np.array(row, np.uint32)) for row in rows]
+
+
 def test_missing_data_bytes_are_noticed():
     control, data = varbyte.encode(np.array([1, 1000]))
     with pytest.raises(ValueError):

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import varbyte
-from tillhouse.llm.batches import Ragged, text_chunks
+from tillhouse.llm.batches import Ragged, chunks, text_chunks
 from tillhouse.llm.cluster import broadcast_if_few, prepare_workers
 from tillhouse.llm.tokenizing import TOKEN_ID, TOKENIZER_CHUNK_BYTES, id_count, share_tokenizer, text_encoder
 from tillhouse.operators.ordering import running_sums
@@ -33,6 +33,7 @@ from tillhouse.sources.scratch import job_scratch, materialize
 _HEADER = Struct("<?qII")
 _RECORD_END = "\n"
 _RECORDS_PER_BATCH = 512
+_TOKENS_PER_CHUNK = 1 << 17
 
 
 class Record(NamedTuple):
@@ -156,15 +157,18 @@ def _id_of_rank(spark: SparkSession, folder: str) -> np.ndarray:
 def _record(rank_of_id: np.ndarray, id_type: np.dtype) -> Column:
     @F.arrow_udf("binary")
     def records(doc_ids: pa.Array, ids: pa.Array) -> pa.Array:
-        ranks = (rank_of_id.take(np.frombuffer(each.as_buffer(), id_type)) for each in ids)
-        return pa.array(map(_packed, doc_ids.to_pylist(), ranks), pa.binary())
+        packed = []
+        for rows in chunks(Ragged.of_binary(ids, id_type).lengths, _TOKENS_PER_CHUNK):
+            values, offsets = Ragged.of_binary(ids[rows], id_type)
+            packed.extend(_packed(doc_ids[rows].to_pylist(), Ragged(rank_of_id.take(values), offsets)))
+        return pa.array(packed, pa.binary())
 
     return records("doc_id", "ids")
 
 
-def _packed(doc_id: int | None, ranks: np.ndarray) -> bytes:
-    control, data = varbyte.encode(ranks)
-    return _HEADER.pack(doc_id is not None, doc_id or 0, len(ranks), len(data)) + control + data
+def _packed(doc_ids: list[int | None], ranks: Ragged) -> Iterator[bytes]:
+    for doc_id, n_tokens, (control, data) in zip(doc_ids, ranks.lengths.tolist(), varbyte.encode_rows(ranks)):
+        yield _HEADER.pack(doc_id is not None, doc_id or 0, n_tokens, len(data)) + control + data
 
 
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:

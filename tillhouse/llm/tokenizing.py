@@ -4,26 +4,33 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, filterfalse, pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tillhouse.llm.batches import Ragged, split_words
 from tillhouse.llm.cluster import prepare_workers
+from tillhouse.llm.word_boundaries import is_letter
 
 TOKEN_ID = np.dtype("<u4")
 # Each chunk is matched against the whole cache, so chunks are larger here than elsewhere.
 TOKENIZER_CHUNK_BYTES = 4 << 20
 _CACHE_BYTES = 64 << 20
 _TEXTS_PER_CALL = 2048
+_WORDS_PER_TEXT = 128
+_WORD_END = "</w>"
+_PUNCTUATION = '.,;:!?)"'
+_IS_PUNCTUATION = bytes(chr(byte) in _PUNCTUATION for byte in range(256))
+_IS_ASCII_LETTER = np.array([chr(byte) in ascii_letters for byte in range(256)])
 
 # Steps of a tokenizer definition that treat a word the same way whatever stands beyond the white space around it.
 _WORDWISE_NORMALIZERS = [
@@ -33,11 +40,9 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_SPACE_DROPPING_SPLITTERS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-]
+_LETTER_SPLITTER = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_SPACE_DROPPING_SPLITTERS = [{"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _LETTER_SPLITTER]
+_PLAIN_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -76,7 +81,7 @@ class PieceCache:
         return Ragged(ids.values, ids.offsets[texts.offsets])
 
     def _learn(self, pieces: pa.Array) -> pa.BinaryArray:
-        encoded = list(self._encode(pieces.to_pylist()))
+        encoded = list(self._encode(pieces.to_numpy(zero_copy_only=False).tolist()))
         lengths = np.fromiter(map(len, encoded), np.int64)
         ids = Ragged.of_lengths(np.fromiter(chain.from_iterable(encoded), TOKEN_ID), lengths).to_binary()
         if encoded:
@@ -90,26 +95,62 @@ class PieceCache:
 class TextEncoder:
     """The ids that the ``tokenizers`` library gives a text without adding special tokens.
 
-    A tokenizer that is known to drop white space gets one distinct word at a time; any other gets whole texts.
+    A tokenizer that is known to drop white space gets only distinct words; any other gets whole texts. Starting a text
+    costs the library more than a word does, so words of letters share a text if the vocabulary marks their ends.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _drops_white_space(json.loads(definition))
-        self._cache = PieceCache(self._ids_of)
+        steps = json.loads(definition)
+        self._by_word = _drops_white_space(steps)
+        self._letters = _LetterEncoder(self._tokenizer) if self._by_word and _marks_runs_of_letters(steps) else None
+        self._cache = PieceCache(self._ids_of_words if self._letters else self._ids_of)
 
     def encode(self, texts: pa.StringArray, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""
+        if self._letters:
+            texts = _detach_punctuation(texts)
         ids = self._cache.encode(*(split_words(texts) if self._by_word else _whole(texts)))
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
 
-    def _ids_of(self, pieces: list[str]) -> Iterable[list[int]]:
+    def _ids_of(self, pieces: Iterable[str]) -> Iterator[list[int]]:
         for some in batched(pieces, _TEXTS_PER_CALL):
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield encoding.ids
 
+    def _ids_of_words(self, words: list[str]) -> list[Sequence[int]]:
+        groups = batched(filter(str.isalpha, words), _WORDS_PER_TEXT)
+        of_letters = chain.from_iterable(self._letters.encode(some) or self._ids_of(some) for some in groups)
+        of_others = self._ids_of(filterfalse(str.isalpha, words))
+        return [next(of_letters if word.isalpha() else of_others) for word in words]
+
+
+class _LetterEncoder:
+    """A tokenizer's own normalizer and model, applied to many words of letters as one text."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._normalize = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
+        self._tokenizer = Tokenizer(tokenizer.model)
+        # Such a text is cut only at its spaces, which byte-level vocabularies spell as U+0120.
+        self._tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False), pre_tokenizers.CharDelimiterSplit("Ġ")]
+        )
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        for token in vocabulary.keys() - {tokenizer.model.unk_token}:
+            self._ends_word[vocabulary[token]] = token.endswith(_WORD_END)
+
+    def encode(self, words: Sequence[str]) -> list[Sequence[int]] | None:
+        """The ids of each word. None if one is no longer all letters once normalized, or has no token for its end."""
+        text = self._normalize(" ".join(words))
+        if not all(map(is_letter, set(text) - {" "})):
+            return None
+        ids = tuple(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        ends = np.flatnonzero(self._ends_word[np.fromiter(ids, np.intp, len(ids))]) + 1
+        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])] if len(ends) == len(words) else None
+
 
 @lru_cache(maxsize=1)
 def text_encoder(definition: str) -> TextEncoder:
@@ -128,6 +169,15 @@ def _whole(texts: pa.StringArray) -> tuple[pa.Array, Ragged]:
     return coded.dictionary, Ragged(coded.indices.to_numpy(), np.arange(len(texts) + 1))
 
 
+def _detach_punctuation(texts: pa.StringArray) -> pa.StringArray:
+    """Put a space between an ASCII letter and the punctuation after it, so that ``word,`` is not one more word."""
+    content, offsets = Ragged.of_binary(texts)
+    before = np.flatnonzero(np.frombuffer(content[1:].tobytes().translate(_IS_PUNCTUATION), bool))
+    cuts = before[_IS_ASCII_LETTER[content[before]]] + 1
+    spaced = Ragged(np.insert(content, cuts, ord(" ")), offsets + cuts.searchsorted(offsets))
+    return spaced.to_binary().view(pa.string())
+
+
 def _drops_white_space(definition: dict) -> bool:
     normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"]
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
@@ -138,3 +188,13 @@ def _drops_white_space(definition: dict) -> bool:
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
     )
+
+
+def _marks_runs_of_letters(definition: dict) -> bool:
+    """Whether each run of letters is encoded on its own and marked at its end, and no added token interferes."""
+    added = [token["content"] for token in definition["added_tokens"]]
+    return (
+        definition["pre_tokenizer"].get("pretokenizers") == [_LETTER_SPLITTER, _PLAIN_BYTES]
+        and definition["model"].get("end_of_word_suffix") == _WORD_END
+        and all(token.isascii() and not token.isalpha() and set(token).isdisjoint(_PUNCTUATION) for token in added)
+    )

@@ -6,12 +6,18 @@ lowest bits first. This is the layout of Lemire, Kurz and Rupp, "Stream VByte" (
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
+from tillhouse.llm.batches import Ragged, offsets_of
+
 _NUMBER = np.dtype("<u4")
 _SHIFTS = np.array([0, 2, 4, 6], np.uint8)
 # For each control byte, which of the sixteen bytes of its four numbers are stored.
 _STORED_BYTES = (np.arange(4) <= (np.arange(256)[:, None] >> _SHIFTS & 3)[:, :, None]).reshape(256, 16)
+_DATA_SIZES = _STORED_BYTES.sum(axis=1)
 
 
 def control_size(count: int) -> int:
@@ -28,6 +34,19 @@ def encode(numbers: np.ndarray) -> tuple[bytes, bytes]:
     return control.tobytes(), numbers.view(np.uint8)[_stored_places(control, len(numbers))].tobytes()
 
 
+def encode_rows(rows: Ragged) -> Iterator[tuple[bytes, bytes]]:
+    """What ``encode`` gives for each row, computed for all rows at once."""
+    # Zeros fill up each row's last control byte. They take one data byte each, which is left out again.
+    padding = -rows.lengths % 4
+    control, data = encode(np.insert(rows.values, np.repeat(rows.offsets[1:], padding), 0))
+    control_at = offsets_of((rows.lengths + padding) // 4)
+    data_at = offsets_of(_DATA_SIZES.take(np.frombuffer(control, np.uint8)))[control_at]
+    return zip(
+        (control[start:end] for start, end in pairwise(control_at.tolist())),
+        (data[start:end] for start, end in zip(data_at.tolist(), (data_at[1:] - padding).tolist())),
+    )
+
+
 def decode(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The numbers again. One table lookup per control byte tells where all data bytes belong."""
     places = _stored_places(np.frombuffer(control, np.uint8), count)

@@ -43,6 +43,11 @@ def word_starts(content: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return by_byte
 
 
+def is_letter(character: str) -> bool:
+    """Whether the ``tokenizers`` library takes a character for a letter."""
+    return _kind(character) == _LETTER
+
+
 def _kinds(characters: np.ndarray) -> np.ndarray:
     kind_of = np.zeros(characters.max() + 1, np.uint8)
     kind_of[characters] = 1
